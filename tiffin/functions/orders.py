@@ -31,6 +31,11 @@ def in_valid_range(measure: str) -> Column:
     return F.col(measure).between(*VALID_RANGES[measure])
 
 
+def delivery_end() -> Column:
+    """When an order reaches the door: delivery_time minutes after it was placed."""
+    return F.expr("order_date + delivery_time * INTERVAL 1 MINUTE")
+
+
 def amount_paid() -> Column:
     """Value, fee and tip together, with missing amounts as 0."""
     paid = "nvl(order_value, 0.00) + nvl(delivery_fee, 0.00) + nvl(tip_amount, 0.00)"

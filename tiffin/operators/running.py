@@ -69,3 +69,23 @@ def with_preceding(
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each key from 0, without gaps, in ascending ``order``."""
     return with_preceding(rows.withColumn("_one", F.lit(1)), keys, order, {name: sum_of("_one")}).drop("_one")
+
+
+def with_quantile_scores(rows: DataFrame, measures: Mapping[str, Column], groups: int) -> DataFrame:
+    """Score each row from 1 to ``groups`` on several non-null BIGINT measures, by the share of smaller values.
+
+    The score is exactly 1 + floor(groups * rows with a smaller value / all rows), so equal values score
+    alike. Only the distinct values are ranked, to find the least value of each score; the rows themselves
+    are then compared with those few thresholds.
+    """
+    rows = materialize(rows)
+    counts = rows.unpivot([], [measure.alias(name) for name, measure in measures.items()], "measure", "value")
+    ranked = with_preceding(counts.groupBy("measure", "value").count(), ["measure"], ["value"], {"smaller": sum_of("count")})
+    score = F.expr(f"CAST(1 + {groups} * smaller DIV {max(rows.count(), 1)} AS INT)")
+    thresholds = ranked.groupBy("measure", score).agg(F.min("value")).collect()
+
+    def scored(name: str) -> Column:
+        reached = [F.when(measures[name] >= least, score) for measure, score, least in thresholds if measure == name]
+        return F.array_max(F.array(F.lit(1), *reached))
+
+    return rows.withColumns({name: scored(name) for name in measures})

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from tiffin.session import run_concurrently
 from tiffin.storage.location import unique_name
 
 
@@ -25,3 +27,9 @@ class Sink(Protocol):
     """A table that takes each load once, however often it is offered."""
 
     def append(self, rows: DataFrame, load: LoadId | None = None) -> None: ...
+
+
+def append_all(outputs: Sequence[tuple[Sink, DataFrame]], load: LoadId) -> None:
+    """Write one load to several sinks side by side. After a failure, repeating it completes the rest."""
+    spark = outputs[0][1].sparkSession
+    run_concurrently(spark, lambda output: output[0].append(output[1], load), outputs)

@@ -14,7 +14,7 @@ from tiffin.storage.location import Location, unique_name
 from tiffin.storage.workspace import no_rows
 
 # How Spark spells a null in the name of a partition folder.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,15 @@ UNPARTITIONED = Partitioning("part", "0")
 BY_ORDER_DAY = Partitioning("order_day", "CAST(order_date AS DATE)")
 
 
+def by_order_id(ids_per_range: int = 1 << 20, max_partitions: int = 1024) -> Partitioning:
+    """Ranges of order ids, dealt round a fixed number of partitions.
+
+    Senders count ids up, so a micro-batch touches only the few ranges in use. Choose ``max_partitions`` so
+    that one partition of the full table is quick to rewrite.
+    """
+    return Partitioning("id_range", f"pmod(order_id DIV {ids_per_range}, {max_partitions})")
+
+
 @dataclass(frozen=True)
 class _Version:
     """The folder that holds each partition, and the last load taken from each writer."""
@@ -61,8 +70,9 @@ class VersionedTable:
         if self._known.partitioned_by != partitioning.expression:
             raise ValueError(f"{location} is partitioned by {self._known.partitioned_by}")
 
-    def exists(self) -> bool:
-        return self._current().number > 0
+    def version(self) -> int:
+        """How many changes the table has taken; 0 if it has never been written."""
+        return self._current().number
 
     def partitions(self) -> set[str]:
         """The values of the partitions that hold rows."""
@@ -71,7 +81,7 @@ class VersionedTable:
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The values of the partitions that ``rows`` belong in."""
         values = rows.selectExpr(f"CAST({self.partitioning.expression} AS STRING)").distinct()
-        return {value or _NULL_PARTITION for (value,) in values.collect()}
+        return {value or NULL_PARTITION for (value,) in values.collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. Later changes do not affect the result."""

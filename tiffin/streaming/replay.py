@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +41,10 @@ class Replay:
         """A replay of a data folder's records, in a new workspace named after the job."""
         return cls(read_table(spark, data_dir, RECORDS), new_workspace(spark, job))
 
+    @property
+    def waiting_days(self) -> int:
+        return len(self._days)
+
     def stream(self) -> DataFrame:
         return self.log.stream()
 
