@@ -1 +1 @@
-"""Tiffin: a food-delivery warehouse on Spark, from CSV extracts and an order stream to reports and models."""
+"""Tiffin: a warehouse of restaurant orders on Spark, from CSV extracts and a record stream to reports and models."""
