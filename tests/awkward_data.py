@@ -14,7 +14,9 @@ from random import Random
 from tests.support import csv_lines, payload, record
 from tiffin.schema import DIMENSIONS, Dimension
 
-_STATUSES = [*["Delivered"] * 6, " delivered ", "Cancelled", "CANCELLED", *["Processing"] * 3, "on the way", "Livré", ""]
+_STATUSES = ["Delivered"] * 6 + [" delivered ", "Cancelled", "CANCELLED"]
+_STATUSES += ["Processing"] * 3 + ["on the way", "Livré", ""]
+_GRID = timedelta(minutes=10)
 _FAR_IDS = [-70, -65, -64, -1, 0, 63, 64, 5_000_000_000, 2**62]
 
 # The epoch, the instant before it, and times that New York's clocks skip or show twice.
@@ -94,7 +96,7 @@ def _order(random: Random, order_id: int, placed: datetime) -> dict:
 def _fact_rows(random: Random, streamed: list[dict]) -> list[dict]:
     days = [datetime(2025, 12, 1) - timedelta(days=back) for back in (0, 1, 7, 8, 14, 15, 28, 29, 35, 57, 63, 70)]
     rows = [
-        _order(random, random.randrange(900, 1150), random.choice(days) + timedelta(minutes=10 * random.randrange(-6, 9)))
+        _order(random, random.randrange(900, 1150), random.choice(days) + _GRID * random.randrange(-6, 9))
         for _ in range(500)
     ]
     return [*rows, *random.sample(streamed, 60), *random.choices(rows, k=40), *[rows[0]] * 150, {}, {}]
@@ -108,7 +110,7 @@ def _records(random: Random) -> tuple[list[dict], list[dict]]:
     records, orders = [], []
     for number in numbers:
         place = random.randrange(len(midnights))
-        arrived = midnights[place] + timedelta(minutes=10 * random.randrange(-12, 12)) + random.choice(nudges)
+        arrived = midnights[place] + _GRID * random.randrange(-12, 12) + random.choice(nudges)
         placed = arrived - timedelta(minutes=random.choice([0, 0, 10, 120, 250, 1440, 1450, 1460, 43_200]))
         order_id = 1100 if random.random() < 0.2 else 1100 + 25 * place + random.randrange(70)
         orders.append(_order(random, order_id, placed))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -123,3 +125,11 @@ def assert_same_rows(actual, expected) -> None:
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if value is not None and not isinstance(value, float)]
     return [value is None for value in row], exact, [value for value in row if isinstance(value, float)]
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a DataFrame and return the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]

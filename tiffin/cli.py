@@ -183,7 +183,7 @@ def _synthesis_options(parser: ArgumentParser) -> None:
     parser.add_argument("--data-dir", required=True, help="folder with the dimensions as <name>.parquet")
     parser.add_argument("--rows", type=int, help="default: five per customer")
     parser.add_argument("--first-id", type=int, default=DEFAULT_FIRST_ID)
-    parser.add_argument("--end-time", type=datetime.fromisoformat, default=DEFAULT_END_TIME, help="latest order time, UTC")
+    parser.add_argument("--end-time", type=datetime.fromisoformat, default=DEFAULT_END_TIME, help="in UTC")
     parser.add_argument("--seed", type=int, default=0)
 
 

@@ -50,3 +50,8 @@ def money_total(amount: Column | str) -> Column:
 def cents(amount: str) -> Column:
     """An amount as a whole number of cents."""
     return (F.col(amount) * 100).cast("bigint")
+
+
+def from_cents(total: Column) -> Column:
+    """A total in cents as an amount, 0 if it is null."""
+    return (F.zeroifnull(total) * F.expr("0.01")).cast("decimal(18,2)")

@@ -56,17 +56,20 @@ def with_payload_faults(orders: DataFrame) -> DataFrame:
 
     Adds ``reason``, which is null for a sound record and otherwise the first that applies of empty,
     bad_document, bad_field and no_order_id, and ``bad_fields``, the JSON names of the bad fields. A field
-    is bad when the sender gave it a value and decoding still left it null.
+    is bad when the sender gave it a value and decoding still left it null, so only records with a null are
+    parsed a second time, as plain text.
     """
     as_text = ", ".join(f"{field.sender_name} string" for field in ORDERS.fields)
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "_unreadable"}
-    sent = F.from_json(payload_text(), f"{as_text}, _unreadable string", options)
+    is_incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in ORDERS.columns))
+    sent = F.when(is_incomplete, F.from_json(payload_text(), f"{as_text}, _unreadable string", options))
     lost_values = [
         F.expr(f"IF(_sent.{field.sender_name} IS NOT NULL AND {field.name} IS NULL, '{field.sender_name}', NULL)")
         for field in ORDERS.fields
     ]
     reason = (
-        F.when(F.length("payload") == 0, "empty")
+        F.when(~is_incomplete, None)
+        .when(F.length("payload") == 0, "empty")
         .when(F.expr("_sent IS NULL OR _sent._unreadable IS NOT NULL"), "bad_document")
         .when(F.col("bad_fields").isNotNull(), "bad_field")
         .when(F.col("order_id").isNull(), "no_order_id")

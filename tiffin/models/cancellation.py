@@ -5,15 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.orders import has_status
 from tiffin.functions.times import moment
 from tiffin.models.evaluation import DEFAULT_HOLDOUT_START, Measures, areas_under_roc, mean_squared_error, report
-from tiffin.models.features import with_order_features
+from tiffin.models.features import OrderFeatures
+from tiffin.models.logistic import fit_logistic, with_chance
 from tiffin.operators.joins import lookup
 from tiffin.reports.orders import distinct_orders
 from tiffin.schema import CANCELLED, DELIVERED, ORDERS, RESTAURANTS
@@ -22,6 +22,8 @@ from tiffin.storage.location import Location
 from tiffin.storage.workspace import materialize, new_workspace
 from tiffin.warehouse.members import with_attributes
 
+_FEATURES = OrderFeatures(measures=("delivery_fee", "order_value", "restaurant_rating"), categories=("cuisine_type",))
+
 # A restaurant's own record counts for half once about this many cancellations were expected of it.
 _PRIOR_CANCELLATIONS = 20
 
@@ -38,10 +40,10 @@ class CancellationModel:
 
     @classmethod
     def fit(cls, orders: DataFrame) -> CancellationModel:
-        examples = _with_features(orders).withColumn("label", F.col("was_cancelled").cast("double"))
-        regression = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
-        factor = f"(sum(label) + {_PRIOR_CANCELLATIONS}) / (sum(chance) + {_PRIOR_CANCELLATIONS}) AS factor"
-        return cls(regression, _with_chance(regression, examples).groupBy("restaurant_id").agg(F.expr(factor)))
+        regression = fit_logistic(_FEATURES.examples(orders, "was_cancelled", is_class=True))
+        expected = with_chance(regression, _FEATURES.of(orders), "chance")
+        factor = (F.count_if("was_cancelled") + _PRIOR_CANCELLATIONS) / (F.sum("chance") + _PRIOR_CANCELLATIONS)
+        return cls(regression, expected.groupBy("restaurant_id").agg(factor.alias("factor")))
 
     @classmethod
     def load(cls, folder: Location) -> CancellationModel:
@@ -54,7 +56,8 @@ class CancellationModel:
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add cancel_chance. An unknown restaurant leaves the regression's chance as it is."""
-        scored = lookup(_with_chance(self.regression, _with_features(orders)), self.restaurant_factors, "restaurant_id")
+        expected = with_chance(self.regression, _FEATURES.of(orders), "chance")
+        scored = lookup(expected, self.restaurant_factors, "restaurant_id")
         weighted = "chance * nvl(factor, 1)"
         return scored.selectExpr(*orders.columns, f"{weighted} / ({weighted} + (1 - chance)) AS cancel_chance")
 
@@ -68,7 +71,8 @@ def backtest_cancellation(
     orders there are no predictions.
     """
     orders = distinct_orders(fact.where(has_status(DELIVERED, CANCELLED)), "order_date").select(
-        "order_id", "restaurant_id", "order_date", "order_value", "delivery_fee", has_status(CANCELLED).alias("was_cancelled")
+        *("order_id", "restaurant_id", "order_date", "order_value", "delivery_fee"),
+        has_status(CANCELLED).alias("was_cancelled"),
     )
     orders = materialize(with_attributes(orders, restaurants, RESTAURANTS, "cuisine_type", "restaurant_rating"))
     is_held_out = F.col("order_date") >= moment(holdout_start)
@@ -88,14 +92,6 @@ def predict_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_cancellation(fact, restaurants, new_workspace(spark, "cancellation-model"))
 
 
-def _with_features(orders: DataFrame) -> DataFrame:
-    return with_order_features(orders, ("delivery_fee", "order_value", "restaurant_rating"), categories=("cuisine_type",))
-
-
-def _with_chance(regression: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
-    return regression.transform(examples).withColumn("chance", vector_to_array("probability")[1])
-
-
 def _measures(predictions: DataFrame, training: DataFrame) -> Measures:
     """The baselines are a ranking by delivery fee, and always predicting the training share of cancellations."""
     share = training.agg(F.avg(F.col("was_cancelled").cast("int"))).first()[0]

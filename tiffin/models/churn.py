@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import moment, seconds_between
 from tiffin.models.evaluation import Measures, areas_under_roc, mean_squared_error, report
+from tiffin.models.logistic import fit_logistic, with_chance
 from tiffin.reports.orders import distinct_orders
 from tiffin.schema import ORDERS
 from tiffin.sources.tables import read_table
@@ -58,15 +58,16 @@ def backtest_churn(
     """
     orders = materialize(distinct_orders(fact, "customer_id", "order_date").select("customer_id", "order_date"))
     examples = customer_histories(orders, as_of - horizon, horizon)
-    examples = materialize(examples.selectExpr("features", "CAST(churned AS DOUBLE) AS label"))
+    examples = materialize(examples.selectExpr("features", "CAST(churned AS DOUBLE) AS label", "1D AS weight"))
     customers = customer_histories(orders, as_of, horizon)
     if examples.isEmpty():
         forecast = customers.withColumn("churn_chance", F.expr("1 - exp(-idle)"))
     else:
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
+        model = fit_logistic(examples)
         model.save(f"{folder}/regression")
-        forecast = model.transform(customers).withColumn("churn_chance", vector_to_array("probability")[1])
-    forecast = materialize(forecast.select("customer_id", "past_orders", "last_order_date", "churned", "churn_chance", "idle"))
+        forecast = with_chance(model, customers, "churn_chance")
+    columns = ("customer_id", "past_orders", "last_order_date", "churned", "churn_chance", "idle")
+    forecast = materialize(forecast.select(*columns))
     report(folder, _measures(forecast))
     return forecast.drop("idle")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.orders import in_valid_range
 from tiffin.functions.times import moment
 from tiffin.models.evaluation import DEFAULT_HOLDOUT_START, Measures, mean_squared_error, report
-from tiffin.models.features import with_order_features
+from tiffin.models.features import OrderFeatures
 from tiffin.operators.effects import fit_additive_effects
 from tiffin.operators.joins import lookup
 from tiffin.reports.orders import delivered_orders
@@ -22,6 +22,9 @@ from tiffin.storage.location import Location
 from tiffin.storage.workspace import materialize, new_workspace
 from tiffin.warehouse.members import with_attributes
 
+_FEATURES = OrderFeatures(
+    measures=("delivery_fee", "order_value", "driver_rating"), categories=("cuisine_type", "driver_vehicle_type")
+)
 _MEMBER_KEYS = ("restaurant_id", "driver_id")
 
 
@@ -37,9 +40,9 @@ class DeliveryTimeModel:
 
     @classmethod
     def fit(cls, orders: DataFrame) -> DeliveryTimeModel:
-        examples = _with_features(orders)
-        regression = LinearRegression(labelCol="delivery_time", solver="normal", regParam=1e-3).fit(examples)
-        residuals = regression.transform(examples).withColumn("residual", F.expr("delivery_time - prediction"))
+        examples = _FEATURES.examples(orders, "delivery_time")
+        regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-3).fit(examples)
+        residuals = regression.transform(_FEATURES.of(orders)).selectExpr("*", "delivery_time - prediction AS residual")
         effects = fit_additive_effects(residuals, "residual", _MEMBER_KEYS, sweeps=2, shrinkage=3).effects
         return cls(regression, {key: effects[key].select(key, "effect") for key in _MEMBER_KEYS})
 
@@ -55,11 +58,13 @@ class DeliveryTimeModel:
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add predicted_minutes, within the valid range. Unknown members get the average pace."""
-        scored = self.regression.transform(_with_features(orders))
+        scored = self.regression.transform(_FEATURES.of(orders))
         for key, pace in self.paces.items():
-            scored = lookup(scored, pace, key).withColumn("prediction", F.expr("prediction + nvl(effect, 0)")).drop("effect")
+            adjusted = F.expr("prediction + nvl(effect, 0)")
+            scored = lookup(scored, pace, key).withColumn("prediction", adjusted).drop("effect")
         least, greatest = VALID_RANGES["delivery_time"]
-        return scored.selectExpr(*orders.columns, f"least(greatest(prediction, {least}), {greatest}) AS predicted_minutes")
+        minutes = f"least(greatest(prediction, {least}), {greatest}) AS predicted_minutes"
+        return scored.selectExpr(*orders.columns, minutes)
 
 
 def backtest_delivery_time(
@@ -75,7 +80,7 @@ def backtest_delivery_time(
     deliveries there are no predictions.
     """
     orders = delivered_orders(fact.where(in_valid_range("delivery_time")), "order_date")
-    orders = with_attributes(orders, restaurants, RESTAURANTS, "cuisine_type", "restaurant_rating")
+    orders = with_attributes(orders, restaurants, RESTAURANTS, "cuisine_type")
     orders = with_attributes(orders, drivers, DRIVERS, "driver_vehicle_type", "driver_rating")
     orders = materialize(orders.drop("customer_id", "tip_amount", "order_status"))
     is_held_out = F.col("order_date") >= moment(holdout_start)
@@ -95,11 +100,6 @@ def predict_delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_delivery_time(*tables, new_workspace(spark, "delivery-time-model"))
 
 
-def _with_features(orders: DataFrame) -> DataFrame:
-    measures = ("delivery_fee", "order_value", "restaurant_rating", "driver_rating")
-    return with_order_features(orders, measures, categories=("cuisine_type", "driver_vehicle_type"))
-
-
 def _errors(predictions: DataFrame, training: DataFrame) -> Measures:
     """The baseline is the training mean for the same vehicle type and whole fee, else the overall mean."""
     group, whole_fee = ("driver_vehicle_type", "whole_fee"), F.floor("delivery_fee")

@@ -44,13 +44,15 @@ def forecast_week(history: DataFrame) -> DataFrame:
     week. Recent weeks weigh more, and small cuisines borrow the weekly rhythm of all.
     """
     weeks_ago = f"(-1 - hour_no) DIV {_WEEK_HOURS} + 1"
-    past = history.selectExpr("cuisine_type", "orders", f"{weeks_ago} AS weeks_ago", f"pmod(hour_no, {_WEEK_HOURS}) AS hour_no")
+    hour_of_week = f"pmod(hour_no, {_WEEK_HOURS})"
+    past = history.selectExpr("cuisine_type", "orders", f"{weeks_ago} AS weeks_ago", f"{hour_of_week} AS hour_no")
     weight = F.expr(f"sum(orders * pow({_WEEKLY_DECAY}, weeks_ago - 1))")
     total_weight = past.agg(weight).first()[0] or 1.0
     week = F.explode(F.expr(f"sequence(0L, {_WEEK_HOURS - 1})"))
     grid = past.groupBy("cuisine_type").agg(weight.alias("cuisine_weight")).withColumn("hour_no", week)
     grid = lookup(grid, past.groupBy("hour_no").agg((weight / total_weight).alias("common_share")), "hour_no")
-    grid = lookup(grid, past.groupBy("cuisine_type", "hour_no").agg(weight.alias("own_weight")), "cuisine_type", "hour_no")
+    own_rhythms = past.groupBy("cuisine_type", "hour_no").agg(weight.alias("own_weight"))
+    grid = lookup(grid, own_rhythms, "cuisine_type", "hour_no")
     rhythm = F.expr(
         f"(nvl(own_weight, 0) + {_OWN_RHYTHM_ORDERS} * nvl(common_share, 0)) / (cuisine_weight + {_OWN_RHYTHM_ORDERS})"
     )

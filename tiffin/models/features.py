@@ -1,32 +1,65 @@
-"""Feature vectors of orders for linear models. They need no fitted encoder, so any order can be scored."""
+"""Features of orders for linear models. They need no fitted encoder, so any order can be scored."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.schema import VALID_RANGES
+from tiffin.storage.workspace import materialize
 
 _RANGES = VALID_RANGES | {"restaurant_rating": (1, 5), "driver_rating": (1, 5)}
 _CATEGORY_SLOTS = 128
+_BANDS_PER_MEASURE = 4
 
 
-def with_order_features(orders: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    """Add the vector ``features`` from the hour of the order and the named columns.
+@dataclass(frozen=True)
+class OrderFeatures:
+    """The hour of an order, some of its measures and some of its categories, as the vector ``features``.
 
     A measure is scaled to its valid range, and a flag stands in when it is missing or outside it. Categories
     are hashed to a fixed number of indicators, however many different texts they hold.
     """
-    numbers = {f"_hour_{hour}": f"hour(order_date) <=> {hour}" for hour in range(24)}
-    for name in measures:
-        least, greatest = _RANGES[name]
-        is_valid = f"nvl({name} BETWEEN {least} AND {greatest}, false)"
-        numbers[f"_scaled_{name}"] = f"IF({is_valid}, (DOUBLE({name}) - {least}) / {greatest - least} - 0.5, 0)"
-        numbers[f"_missing_{name}"] = f"NOT {is_valid}"
-    rows = orders.withColumns({name: F.expr(number) for name, number in numbers.items()})
-    rows = FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=list(categories), outputCol="_hashed").transform(rows)
-    rows = VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="features").transform(rows)
-    return rows.select(*orders.columns, "features")
+
+    measures: tuple[str, ...]
+    categories: tuple[str, ...]
+
+    def of(self, orders: DataFrame) -> DataFrame:
+        """The orders with their features."""
+        return self._with_vector(self._with_inputs(orders)).select(*orders.columns, "features")
+
+    def examples(self, orders: DataFrame, label: str, is_class: bool = False) -> DataFrame:
+        """Training rows (features, label, weight) that each stand for a group of similar orders, by its means.
+
+        The number of groups does not grow with the orders, so a solver's many passes stay cheap.
+        """
+        bands = [F.floor(F.col(f"_{name}") * _BANDS_PER_MEASURE) for name in self.measures]
+        groups = (
+            self._with_inputs(orders)
+            .groupBy("_hour", *self.categories, *bands, *([label] if is_class else []))
+            .agg(
+                F.count("*").alias("weight"),
+                F.avg(F.col(label).cast("double")).alias("label"),
+                *(F.avg(f"_{name}").alias(f"_{name}") for name in self.measures),
+            )
+        )
+        return materialize(self._with_vector(groups).select("features", "label", "weight"))
+
+    def _with_inputs(self, orders: DataFrame) -> DataFrame:
+        inputs = {"_hour": F.hour("order_date")}
+        for name in self.measures:
+            least, greatest = _RANGES[name]
+            scaled = f"(DOUBLE({name}) - {least}) / {greatest - least} - 0.5"
+            inputs[f"_{name}"] = F.expr(f"IF({name} BETWEEN {least} AND {greatest}, {scaled}, NULL)")
+        return orders.withColumns(inputs)
+
+    def _with_vector(self, inputs: DataFrame) -> DataFrame:
+        numbers = {f"_hour_{hour}": f"_hour <=> {hour}" for hour in range(24)}
+        for name in self.measures:
+            numbers |= {f"_{name}_or_0": f"nvl(_{name}, 0)", f"_{name}_is_missing": f"_{name} IS NULL"}
+        rows = inputs.selectExpr("*", *(f"{number} AS {name}" for name, number in numbers.items()))
+        hasher = FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=list(self.categories), outputCol="_hashed")
+        return VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="features").transform(hasher.transform(rows))

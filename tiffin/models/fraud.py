@@ -59,7 +59,7 @@ def rank_by_suspicion(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]
     ).first()
     (folder / "overall.json").write_json(overall.asDict())
 
-    profiles = run_concurrently(fact.sparkSession, lambda dimension: _saved_profiles(orders, dimension, folder), _HABITS)
+    profiles = run_concurrently(folder.spark, lambda dimension: _saved_profiles(orders, dimension, folder), _HABITS)
     known_hours = orders.where("customer_id IS NOT NULL AND clock_hour IS NOT NULL")
     same_hour = known_hours.groupBy("customer_id", "clock_hour").count().where("count > 1")
     evidence = lookup(orders, same_hour, "customer_id", "clock_hour")
@@ -86,14 +86,14 @@ def _valid(measure: str) -> str:
 
 def _saved_profiles(orders: DataFrame, dimension: Dimension, folder: Location) -> DataFrame:
     """Per member and habit, the count, sum and sum of squares of the valid values."""
-    moments = [
-        F.expr(f"(count({value}) AS n, nvl(sum({value}), 0) AS total, nvl(sum({value} * {value}), 0) AS squares)").alias(
-            f"{dimension.kind}_{name}"
-        )
-        for name in _HABITS[dimension]
-        for value in [_valid(name)]
-    ]
-    profiles = orders.where(f"{dimension.key} IS NOT NULL").groupBy(dimension.key).agg(*moments)
+
+    def moments(measure: str) -> Column:
+        value = _valid(measure)
+        sums = F.expr(f"(count({value}) AS n, sum({value}) AS total, sum({value} * {value}) AS squares)")
+        return sums.alias(f"{dimension.kind}_{measure}")
+
+    by_member = orders.where(f"{dimension.key} IS NOT NULL").groupBy(dimension.key)
+    profiles = by_member.agg(*map(moments, _HABITS[dimension]))
     path = f"{folder}/{dimension.kind}_profiles"
     profiles.write.parquet(path)
     return folder.spark.read.schema(profiles.schema).parquet(path)

@@ -52,8 +52,8 @@ class Recommender:
         favourites = lookup(fans, self._popular, "restaurant_id").withColumn("score", F.expr("count + score"))
         favourites = _ranked(favourites.select("community", "restaurant_id", "score"), ["community"])
         choices = favourites.groupBy("community").agg(F.count("*").alias("choices"))
-        customers = lookup(self._customers.join(communities, "customer_id"), sizes.join(choices, "community"), "community")
-        customers = materialize(customers)
+        customers = self._customers.join(communities, "customer_id")
+        customers = materialize(lookup(customers, sizes.join(choices, "community"), "community"))
         candidates = _leading(customers, favourites, ["community"], count).unionByName(
             _leading(customers.where(f"choices < tried + {count}"), self._popular, [], count)
         )
@@ -110,7 +110,8 @@ def _elect(votes: DataFrame, voter: str) -> DataFrame:
 def _ranked(restaurants: DataFrame, lists: list[str]) -> DataFrame:
     """Number the restaurants of each list from 0, by falling score."""
     falling = restaurants.withColumn("negated_score", -F.col("score"))
-    return materialize(with_position(falling, lists, ["negated_score", "restaurant_id"], "position").drop("negated_score"))
+    numbered = with_position(falling, lists, ["negated_score", "restaurant_id"], "position")
+    return materialize(numbered.drop("negated_score"))
 
 
 def _leading(customers: DataFrame, ranked: DataFrame, lists: list[str], count: int) -> DataFrame:

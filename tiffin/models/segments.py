@@ -31,7 +31,8 @@ class Segmentation:
     def fit(cls, habits: DataFrame, segments: int, seed: int = 0) -> Segmentation:
         """Segments are numbered from the one that orders least often."""
         coordinates = [F.expr(coordinate) for coordinate in _COORDINATES]
-        means, deviations = habits.agg(F.array(*map(F.avg, coordinates)), F.array(*map(F.stddev_pop, coordinates))).first()
+        moments = (F.array(*map(moment, coordinates)) for moment in (F.avg, F.stddev_pop))
+        means, deviations = habits.agg(*moments).first()
         points = habits.select(array_to_vector(_point(means, deviations)).alias("features"))
         model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
         return cls(means, deviations, sorted(centre.tolist() for centre in model.clusterCenters()))
@@ -52,7 +53,7 @@ class Segmentation:
         return (
             habits.withColumn("point", _point(self.means, self.deviations))
             .withColumn("distances", F.expr(f"array({distances})"))
-            .selectExpr(*habits.columns, "CAST(array_position(distances, array_min(distances)) - 1 AS INT) AS segment_no")
+            .selectExpr(*habits.columns, "INT(array_position(distances, array_min(distances)) - 1) AS segment_no")
         )
 
 

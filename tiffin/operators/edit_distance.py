@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import lookup
@@ -18,32 +18,33 @@ def similar_texts(rows: DataFrame, group: str, text: str, max_edits: int, small_
     joined on those shortened forms, so the work grows with the texts and their near matches, not with the
     square of the group. No match is missed.
     """
-    texts = rows.select(group, text).distinct()
-    sizes = texts.groupBy(group).count().where("count > 1")
-    forms = F.when(F.col("count") > small_group, _shortened_forms(text, max_edits)).otherwise(F.lit([""]))
-    indexed = (
-        lookup(texts, sizes, group, how="inner")
-        .withColumn("form", F.explode(forms))
-        .select(group, text, F.xxhash64("form").alias("form"))
+    texts = rows.select(group, text).toDF("group", "text").distinct()
+    sizes = texts.groupBy("group").count().where("count > 1")
+    forms = lookup(texts, sizes, "group", how="inner").selectExpr(
+        "group", "text", f"IF(count > {small_group}, text, '') AS form", "1 AS first_place"
     )
+    for _ in range(max_edits):
+        forms = _delete_at_most_one(forms)
+    indexed = forms.select(F.xxhash64("group", "form").alias("form"), "group", "text")
     return (
-        indexed.withColumnRenamed(text, "first")
-        .join(indexed.withColumnRenamed(text, "second").hint("merge"), [group, "form"])
+        indexed.withColumnRenamed("text", "first")
+        .join(indexed.withColumnRenamed("text", "second").hint("merge"), ["form", "group"])
         .where("first < second")
-        .select(group, "first", "second", F.levenshtein("first", "second", max_edits).alias("edits"))
+        .select("group", "first", "second", F.levenshtein("first", "second", max_edits).alias("edits"))
         .where("edits >= 0")
         .distinct()
+        .withColumnRenamed("group", group)
     )
 
 
-def _shortened_forms(text: str, deletions: int) -> Column:
-    """The distinct texts that remain after deleting up to ``deletions`` characters."""
+def _delete_at_most_one(forms: DataFrame) -> DataFrame:
+    """Each form as it is, and without each character from ``first_place`` on.
 
-    def delete_at_most_one(form: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(form) + 1)
-        return F.transform(places, lambda place: F.overlay(form, F.lit(""), place, 1))
-
-    forms = F.array(text)
-    for _ in range(deletions):
-        forms = F.array_distinct(F.flatten(F.transform(forms, delete_at_most_one)))
-    return forms
+    Deleting from left to right, and only the first of a run of equal characters, avoids most repeats.
+    """
+    return (
+        forms.withColumn("place", F.explode(F.expr("sequence(first_place, length(form) + 1)")))
+        .where("place = first_place OR substr(form, place, 1) != substr(form, place - 1, 1)")
+        .withColumns({"form": F.expr("overlay(form PLACING '' FROM place FOR 1)"), "first_place": F.col("place")})
+        .drop("place")
+    )

@@ -7,12 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import MAX_BROADCAST_BYTES, lookup
+from tiffin.operators.joins import fits_broadcast, lookup
 from tiffin.storage.workspace import materialize
 
-# What one level with its effect takes in a broadcast, with the hash table's overhead.
-_BYTES_PER_EFFECT = 64
-
 
 @dataclass(frozen=True)
 class AdditiveEffects:
@@ -25,33 +22,34 @@ class AdditiveEffects:
 def fit_additive_effects(
     rows: DataFrame, measure: str, factors: tuple[str, str], sweeps: int, shrinkage: float
 ) -> AdditiveEffects:
-    """Fit the effects of two integer factors by backfitting, starting from 0.
+    """Fit the effects of two factors by backfitting, starting from 0. Rows that lack a factor are ignored.
 
     A sweep sets the effect of each level of the first factor to its rows' summed residuals, divided by their
     number plus ``shrinkage``, and then does the same for the second. The rows are reduced once to a count
     and a sum per pair of levels, and all sweeps work on that table.
     """
     first, second = factors
+    rows = rows.where(f"{first} IS NOT NULL AND {second} IS NOT NULL")
     cells = materialize(rows.groupBy(first, second).agg(F.count("*").alias("row_count"), F.sum(measure).alias("total")))
-    mean, *level_counts = cells.agg(
-        F.expr("nvl(sum(total) / sum(row_count), 0D)"), *map(F.approx_count_distinct, factors)
-    ).first()
-    is_small = {factor: count * _BYTES_PER_EFFECT <= MAX_BROADCAST_BYTES for factor, count in zip(factors, level_counts)}
-
-    def refit(factor: str, other: str, others: DataFrame | None) -> DataFrame:
-        if others is None:
-            explained = cells.withColumn("effect", F.lit(0.0))
-        else:
-            others = others.select(other, "effect")
-            explained = lookup(cells, F.broadcast(others) if is_small[other] else others, other)
+    mean = cells.selectExpr("nvl(sum(total) / sum(row_count), 0D)").first()[0]
+
+    def refit(factor: str, explained: DataFrame) -> DataFrame:
         return explained.groupBy(factor).agg(
             F.expr("sum(row_count) AS row_count"),
             F.expr("sum(total) / sum(row_count) AS mean"),
             F.expr(f"sum(total - row_count * ({mean!r}D + effect)) / (sum(row_count) + {shrinkage}D) AS effect"),
         )
 
-    first_effects = second_effects = None
-    for _ in range(sweeps):
-        first_effects = refit(first, second, second_effects)
-        second_effects = materialize(refit(second, first, first_effects))
+    def explained_by(factor: str, effects: DataFrame, is_small: bool) -> DataFrame:
+        effects = effects.select(factor, "effect")
+        return cells.join(F.broadcast(effects), factor) if is_small else lookup(cells, effects, factor)
+
+    # The levels are the same in every sweep, so the first one settles whether they can be broadcast.
+    first_effects = materialize(refit(first, cells.withColumn("effect", F.lit(0.0))))
+    first_is_small = fits_broadcast(first_effects.select(first, "effect"))
+    second_effects = materialize(refit(second, explained_by(first, first_effects, first_is_small)))
+    second_is_small = fits_broadcast(second_effects.select(second, "effect"))
+    for _ in range(sweeps - 1):
+        first_effects = refit(first, explained_by(second, second_effects, second_is_small))
+        second_effects = materialize(refit(second, explained_by(first, first_effects, first_is_small)))
     return AdditiveEffects(mean, {first: first_effects, second: second_effects})

@@ -21,14 +21,19 @@ _BITS_PER_ID = 16
 _PROBES = 6
 
 
+def bit_of(column: str) -> tuple[Column, Column]:
+    """Where an id lies in an exact set: the number of its word, and that word with only its own bit set."""
+    return F.shiftright(column, 6), F.expr(f"shiftleft(1L, CAST({column} & 63 AS INT))")
+
+
 def id_set(rows: DataFrame, column: str) -> DataFrame:
     """The exact set of a column's ids, 64 neighbours to a row. It is tiny when ids are counted up."""
-    return _pack(rows.where(f"{column} IS NOT NULL"), *_exact_place(column))
+    return _pack(rows.where(f"{column} IS NOT NULL"), *bit_of(column))
 
 
 def without_ids(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The rows whose id is not in an ``id_set``."""
-    return _with_match(rows, ids, *_exact_place(column), "_found").where("NOT _found").drop("_found")
+    return _with_match(rows, ids, *bit_of(column), "_found").where("NOT _found").drop("_found")
 
 
 @dataclass(frozen=True)
@@ -58,10 +63,6 @@ class BloomFilter:
         return _with_match(rows, self.words, *_hashed_place(column, self.word_count), name)
 
 
-def _exact_place(column: str) -> tuple[Column, Column]:
-    return F.shiftright(column, 6), F.expr(f"shiftleft(1L, CAST({column} & 63 AS INT))")
-
-
 def _hashed_place(column: str, word_count: int) -> tuple[Column, Column]:
     """All probes of an id fall into one word, so that a lookup is a single join."""
     probes = [f"shiftleft(1L, CAST(xxhash64({column}, {probe}) & 63 AS INT))" for probe in range(_PROBES)]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,14 +49,21 @@ def concurrency(intervals: DataFrame, key: str) -> DataFrame:
     events = intervals.select(key, F.expr("stack(2, starts_at, 1, ends_at, -1) AS (instant, step)"))
     changes = events.groupBy(key, "instant").agg(F.sum("step").alias("step"), F.expr("count_if(step > 0) AS started"))
     swept = with_preceding(changes, [key], ["instant"], {"open_before": sum_of("step")})
-    turns_idle = F.expr("CAST(open_before > 0 AS INT) - CAST(open_before + step > 0 AS INT)")
+    turns_idle = F.expr("CAST(open_before > 0 AS INT) - CAST(open > 0 AS INT)")
     return (
-        swept.groupBy(key)
+        swept.withColumn("open", F.expr("open_before + step"))
+        .groupBy(key, "open")
         .agg(
-            F.sum("started").alias("interval_count"),
-            F.expr("min((-(open_before + step) AS negated_open, instant)) AS peak"),
+            F.sum("started").alias("started"),
+            F.min("instant").alias("instant"),
             F.sum((turns_idle * epoch_micros("instant")).cast("decimal(20,0)")).alias("busy_micros"),
         )
+        .groupBy(key)
+        .agg(
+            F.sum("started").alias("interval_count"),
+            F.expr("min((-open AS negated_open, instant)) AS peak"),
+            F.sum("busy_micros").alias("busy_micros"),
+        )
         .selectExpr(
             key,
             "interval_count",

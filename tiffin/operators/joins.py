@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+from tiffin.session import size_setting
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -21,16 +21,29 @@ def lookup(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "left") -
     return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def stream_lookup(
-    stream: DataFrame, per_key: DataFrame, key: str, spread_by: str, max_bytes: int = MAX_BROADCAST_BYTES, salts: int = 32
-) -> DataFrame:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows measure no more than the session's broadcast threshold. Runs a job, so materialize them first."""
+    variable = [f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([str(8 * (len(rows.columns) + 1)), *variable])
+    limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return rows.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark materialized rows for broadcast if they fit.
+
+    Spark does not know the size of a checkpoint, and would shuffle the other side of a join to find out.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def stream_lookup(stream: DataFrame, per_key: DataFrame, key: str, spread_by: str, salts: int = 32) -> DataFrame:
     """A left ``lookup`` for stateful streams, which run without adaptive execution.
 
-    ``per_key`` is broadcast if it measures at most ``max_bytes``. Otherwise it is copied ``salts`` times,
-    and the rows of each key are dealt out over the copies by the hash of ``spread_by``.
+    ``per_key`` is broadcast if it fits. Otherwise it is copied ``salts`` times, and the rows of each key are
+    dealt out over the copies by the hash of ``spread_by``.
     """
-    size = per_key.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_bytes:
+    if fits_broadcast(per_key):
         return stream.join(F.broadcast(per_key), key, "left")
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).hint("merge")
     salted = stream.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))

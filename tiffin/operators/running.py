@@ -44,7 +44,9 @@ def with_preceding(
     ``order`` should be unique within a key; rows that tie are taken in an arbitrary order. Spark samples
     the ranges anew in every execution, so this stores the rows once, with their range, before it returns.
     """
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    range_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(range_count, *keys, *order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     totals = [running.aggregate(running.column).alias(name) for name, running in aggregates.items()]
@@ -63,7 +65,9 @@ def with_preceding(
         name: running.combine(F.col(f"_carried_{name}"), running.aggregate(running.column).over(earlier_rows))
         for name, running in aggregates.items()
     }
-    return lookup(ranged, F.broadcast(carries), "_range", *keys).withColumns(results).drop("_range", *carried)
+    one_range_per_task = ranged.repartitionById(range_count, "_range")
+    with_carries = lookup(one_range_per_task, F.broadcast(carries), "_range", *keys)
+    return with_carries.withColumns(results).drop("_range", *carried)
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -80,7 +84,8 @@ def with_quantile_scores(rows: DataFrame, measures: Mapping[str, Column], groups
     """
     rows = materialize(rows)
     counts = rows.unpivot([], [measure.alias(name) for name, measure in measures.items()], "measure", "value")
-    ranked = with_preceding(counts.groupBy("measure", "value").count(), ["measure"], ["value"], {"smaller": sum_of("count")})
+    counts = counts.groupBy("measure", "value").count()
+    ranked = with_preceding(counts, ["measure"], ["value"], {"smaller": sum_of("count")})
     score = F.expr(f"CAST(1 + {groups} * smaller DIV {max(rows.count(), 1)} AS INT)")
     thresholds = ranked.groupBy("measure", score).agg(F.min("value")).collect()
 

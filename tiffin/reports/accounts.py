@@ -20,7 +20,8 @@ def similar_accounts(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     Distinct names are matched first and only then expanded to the accounts that bear them.
     """
     accounts = materialize(
-        customers.selectExpr("customer_id", "lower(trim(customer_address)) AS address", "lower(trim(customer_name)) AS name")
+        customers.select("customer_id", F.lower(F.trim("customer_address")), F.lower(F.trim("customer_name")))
+        .toDF("customer_id", "address", "name")
         .where("customer_id IS NOT NULL AND address != '' AND name != ''")
         .distinct()
     )

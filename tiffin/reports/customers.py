@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.orders import amount_paid, cents, money_total
 from tiffin.functions.times import day_of, epoch_micros, moment, month_start, week_start
-from tiffin.operators.joins import lookup
 from tiffin.operators.running import with_quantile_scores
 from tiffin.reports.orders import DEFAULT_REPORT_DAY, delivered_orders
 from tiffin.schema import CUSTOMERS, ORDERS, RESTAURANTS, Dimension
@@ -59,7 +58,8 @@ def retention_by_cohort(fact: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy("cohort_week", F.expr("CAST(datediff(week, cohort_week) DIV 7 AS INT) AS week_no"))
         .agg(F.count("*").alias("active_customers"))
         .join(sizes, "cohort_week")
-        .selectExpr("cohort_week", "week_no", "cohort_size", "active_customers", "active_customers / cohort_size AS retention")
+        .select("cohort_week", "week_no", "cohort_size", "active_customers")
+        .withColumn("retention", F.expr("active_customers / cohort_size"))
     )
 
 
@@ -95,7 +95,8 @@ def daily_customer_sketches(fact: DataFrame, restaurants: DataFrame) -> DataFram
 
 def active_customers(sketches: DataFrame) -> DataFrame:
     """Estimates of the distinct customers per cuisine and day, week and month, from daily sketches alone."""
-    starts = [F.col("order_day").alias("day"), week_start("order_day").alias("week"), month_start("order_day").alias("month")]
+    day = F.col("order_day")
+    starts = [day.alias("day"), week_start(day).alias("week"), month_start(day).alias("month")]
     return (
         sketches.unpivot(["cuisine_type", "customers"], starts, "period_kind", "period_start")
         .groupBy("period_kind", "period_start", "cuisine_type")
@@ -121,5 +122,6 @@ def dormant_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily customer sketches per cuisine and estimate the active customers of every period from them."""
     sketches = AppendTable(new_workspace(spark, "customer-sketches"), CUSTOMER_SKETCH_SCHEMA)
-    sketches.append(daily_customer_sketches(read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, RESTAURANTS)))
+    fact, restaurants = read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, RESTAURANTS)
+    sketches.append(daily_customer_sketches(fact, restaurants))
     return active_customers(sketches.read())

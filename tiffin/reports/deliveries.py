@@ -46,7 +46,8 @@ def minutes_by_vehicle_and_hour(
     Times are whole minutes, so a count per minute is all that has to be sorted.
     """
     group = ("driver_vehicle_type", "order_hour")
-    orders = delivered_orders(fact.where("delivery_time > 0"), "order_date").withColumn("order_hour", F.hour("order_date"))
+    orders = delivered_orders(fact.where("delivery_time > 0"), "order_date")
+    orders = orders.withColumn("order_hour", F.hour("order_date"))
     counts = with_attributes(orders, drivers, DRIVERS, "driver_vehicle_type").groupBy(*group, "delivery_time").count()
     window = Window.partitionBy(*group)
     return (
@@ -84,7 +85,7 @@ def adjusted_delivery_times(fact: DataFrame, sweeps: int = 10, shrinkage: float
     orders = delivered_orders(fact.where(in_valid_range("delivery_time")), "restaurant_id", "driver_id")
     model = fit_additive_effects(orders, "delivery_time", ("restaurant_id", "driver_id"), sweeps, shrinkage)
     columns = ("row_count AS order_count", "mean AS mean_minutes", f"{model.mean!r}D + effect AS adjusted_minutes")
-    return union_all(as_members(model.effects[dimension.key], dimension, *columns) for dimension in (RESTAURANTS, DRIVERS))
+    return union_all(as_members(model.effects[side.key], side, *columns) for side in (RESTAURANTS, DRIVERS))
 
 
 def driver_weekly_earnings(spark: SparkSession, data_dir: str) -> DataFrame:

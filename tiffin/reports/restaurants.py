@@ -90,7 +90,8 @@ def busiest_per_week(fact: DataFrame, count: int = 20) -> DataFrame:
 
 def peak_load(fact: DataFrame) -> DataFrame:
     """The most orders that each restaurant had open at once, and how long it had any. Cancelled ones don't count."""
-    orders = distinct_orders(fact.where("delivery_time > 0").where(~has_status(CANCELLED)), "restaurant_id", "order_date")
+    prepared = fact.where("delivery_time > 0").where(~has_status(CANCELLED))
+    orders = distinct_orders(prepared, "restaurant_id", "order_date")
     intervals = orders.select("restaurant_id", F.col("order_date").alias("starts_at"), delivery_end().alias("ends_at"))
     return concurrency(intervals, "restaurant_id").withColumnRenamed("interval_count", "order_count")
 
@@ -99,7 +100,11 @@ def similar_restaurants(fact: DataFrame, count: int = 5, min_shared: int = 3) ->
     """For each restaurant, the others whose sets of customers are most like its own."""
     visits = fact.selectExpr("restaurant_id AS set_id", "customer_id AS element")
     return most_similar_sets(visits.where("set_id IS NOT NULL AND element IS NOT NULL"), count, min_shared).selectExpr(
-        "set_id AS restaurant_id", "rank_no", "other_id AS other_restaurant_id", "shared AS shared_customers", "similarity"
+        "set_id AS restaurant_id",
+        "rank_no",
+        "other_id AS other_restaurant_id",
+        "shared AS shared_customers",
+        "similarity",
     )
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiffin.functions.orders import has_status, money_total
+from tiffin.functions.orders import cents, from_cents, has_status, money_total
 from tiffin.functions.times import day_of, month_start
+from tiffin.operators.id_sets import bit_of
 from tiffin.reports.orders import delivered_orders, distinct_orders
 from tiffin.schema import CANCELLED, DELIVERED, DRIVERS, ORDERS, RESTAURANTS
 from tiffin.sources.tables import read_table
@@ -46,24 +49,31 @@ def revenue_by_month_cuisine_vehicle(fact: DataFrame, restaurants: DataFrame, dr
     """Totals of the delivered orders for every subset of month, cuisine and vehicle type.
 
     ``rollup_level`` adds 4, 2 and 1 for these three when they are left out, which tells a total from a real
-    null. Orders are totalled per customer and cell first, so the cube multiplies far fewer rows.
+    null. Customers are counted exactly through bit words of 64 ids, which can be rolled up like the sums,
+    so the cube multiplies far fewer rows than there are orders.
     """
     cell = ("month_start", "cuisine_type", "driver_vehicle_type")
     amounts = {"revenue": "order_value", "fees": "delivery_fee", "tips": "tip_amount"}
-    orders = delivered_orders(fact).withColumn("month_start", month_start("order_date"))
-    orders = with_attributes(orders, restaurants, RESTAURANTS, "cuisine_type")
-    orders = with_attributes(orders, drivers, DRIVERS, "driver_vehicle_type")
+    word_no, bit = bit_of("customer_id")
+    orders = with_attributes(delivered_orders(fact), restaurants, RESTAURANTS, "cuisine_type")
+    orders = with_attributes(orders, drivers, DRIVERS, "driver_vehicle_type").withColumns(
+        {"month_start": month_start("order_date"), "word_no": word_no, "customers": bit, "order_count": F.lit(1)}
+        | {name: cents(column) for name, column in amounts.items()}
+    )
+    sums = [F.sum(name).alias(name) for name in ("order_count", *amounts)]
+    rolled_up = [F.bit_or("customers").alias("customers"), *sums]
+    subsets = [[*subset, "word_no"] for size in range(len(cell) + 1) for subset in combinations(cell, size)]
     return (
-        orders.groupBy(*cell, "customer_id")
-        .agg(F.count("*").alias("order_count"), *(F.sum(column).alias(name) for name, column in amounts.items()))
-        .cube(*cell)
+        orders.groupBy("word_no", *cell)
+        .agg(*rolled_up)
+        .groupingSets(subsets, "word_no", *cell)
+        .agg(F.grouping_id().cast("int").alias("rollup_level"), *rolled_up)
+        .groupBy("rollup_level", *cell)
         .agg(
-            F.grouping_id().cast("int").alias("rollup_level"),
             F.sum("order_count").alias("order_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            *(money_total(name).alias(name) for name in amounts),
+            F.sum(F.zeroifnull(F.bit_count("customers"))).alias("customer_count"),
+            *(from_cents(F.sum(name)).alias(name) for name in amounts),
         )
-        .select("rollup_level", *cell, "order_count", "customer_count", *amounts)
     )
 
 

@@ -14,7 +14,7 @@ from tiffin.functions.times import MICROSECOND, day_of, micros_between, seconds_
 from tiffin.operators.groups import first_per_key
 from tiffin.operators.running import max_of, with_preceding
 from tiffin.schema import ARRIVAL_ORDER, RECORDS, STATUSES
-from tiffin.sources.tables import read_table
+from tiffin.sources.tables import read_records, read_table
 from tiffin.storage.workspace import materialize
 
 # From one minute to thirty days.
@@ -68,7 +68,7 @@ def traffic_by_shard(records: DataFrame) -> DataFrame:
         )
         .withColumn("day_share", F.col("record_count") / F.sum("record_count").over(Window.partitionBy("arrival_day")))
     )
-    keys = records.groupBy(*shard_day, F.col("partition_key").alias("top_key")).agg(F.count("*").alias("top_key_records"))
+    keys = records.groupBy(*shard_day, "partition_key").count().toDF(*shard_day, "top_key", "top_key_records")
     top_keys = first_per_key(keys, shard_day, [F.desc("top_key_records"), "top_key"])
     return load.join(top_keys, list(shard_day)).select(
         *shard_day, "record_count", "day_share", "peak_records", "peak_bytes", "top_key", "top_key_records"
@@ -95,7 +95,11 @@ def status_moves(records: DataFrame) -> DataFrame:
             seconds_between("first.arrived_at", next_arrival).alias("seconds"),
         )
         .groupBy("from_status", "to_status")
-        .agg(F.count("*").alias("move_count"), F.avg("seconds").alias("mean_seconds"), F.max("seconds").alias("max_seconds"))
+        .agg(
+            F.count("*").alias("move_count"),
+            F.avg("seconds").alias("mean_seconds"),
+            F.max("seconds").alias("max_seconds"),
+        )
         .withColumn("move_share", F.col("move_count") / F.sum("move_count").over(Window.partitionBy("from_status")))
         .select("from_status", "to_status", "move_count", "move_share", "mean_seconds", "max_seconds")
     )
@@ -117,7 +121,7 @@ def arrival_lag_percentiles(records: DataFrame, percents: Sequence[int] = (50, 9
 
 def lateness_allowance_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each choice of allowed lateness would have cost on the stored stream."""
-    return cost_of_allowances(read_table(spark, data_dir, RECORDS))
+    return cost_of_allowances(read_records(spark, data_dir))
 
 
 def shard_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +131,9 @@ def shard_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves between statuses in the stored stream."""
-    return status_moves(read_table(spark, data_dir, RECORDS))
+    return status_moves(read_records(spark, data_dir))
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long records took to reach the stream, day by day."""
-    return arrival_lag_percentiles(read_table(spark, data_dir, RECORDS))
+    return arrival_lag_percentiles(read_records(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.schema import DIMENSIONS, Dimension, Table
+from tiffin.schema import DIMENSIONS, RECORDS, Dimension, Table
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -12,6 +12,14 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
 
 
+def read_records(spark: SparkSession, data_dir: str, min_splits_per_core: int = 1) -> DataFrame:
+    """The stored stream records. Decoding them is costly, so too few file splits are dealt out to all cores."""
+    records, cores = read_table(spark, data_dir, RECORDS), spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores * min_splits_per_core:
+        return records
+    return records.repartition(cores, RECORDS.key)
+
+
 def read_dimensions(spark: SparkSession, data_dir: str) -> dict[Dimension, DataFrame]:
     return {dimension: read_table(spark, data_dir, dimension) for dimension in DIMENSIONS}
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.functions.orders import cents, has_status
+from tiffin.functions.orders import cents, from_cents, has_status
 from tiffin.functions.payloads import with_order_fields
 from tiffin.functions.times import duration
 from tiffin.operators.running import sum_of, with_preceding
@@ -76,10 +76,10 @@ def with_recent_orders(orders: DataFrame, span: timedelta) -> DataFrame:
     return (
         with_preceding(events, ["customer_id"], ["event_at", "leaves", "sequence_number"], totals)
         .where(~leaves)
-        .selectExpr(
+        .select(
             *orders.columns,
-            "orders_before + 1 AS recent_orders",
-            "CAST((cents_before + cent_step) * 0.01 AS DECIMAL(18,2)) AS recent_value",
+            (F.col("orders_before") + 1).alias("recent_orders"),
+            from_cents(F.col("cents_before") + F.col("cent_step")).alias("recent_value"),
         )
     )
 

@@ -23,7 +23,8 @@ from tiffin.warehouse.members import member_attributes
 
 def cancellation_rate_table(location: Location) -> VersionedTable:
     schema = (
-        "window_start timestamp_ntz, cuisine_type string, order_count bigint, cancelled_count bigint, cancel_rate double"
+        "window_start timestamp_ntz, cuisine_type string, "
+        "order_count bigint, cancelled_count bigint, cancel_rate double"
     )
     return VersionedTable(location, schema, Partitioning("day", "CAST(window_start AS DATE)"))
 

@@ -95,7 +95,8 @@ def start_audited_ingest(
                 "remembered_ids": tally.remembered_ids,
             }
             row = batch.sparkSession.sql("SELECT :day AS batch_day, :no AS batch_no", {"day": day, "no": load.number})
-            outputs.append((metrics, row.select("*", cutoff, *(F.expr(f"{n}L AS {name}") for name, n in counts.items()))))
+            figures = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
+            outputs.append((metrics, row.select("*", cutoff, *figures)))
         append_all(outputs, load)
 
     accepted = accepted_orders(records, lateness).withColumn("accepted", F.lit(True))

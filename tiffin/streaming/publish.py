@@ -17,7 +17,8 @@ DEFAULT_FETCH_SIZE = 10
 
 def order_messages(orders: DataFrame) -> DataFrame:
     """Each order as a JSON payload, routed by its id so that all records of an order share a shard."""
-    return orders.select(F.expr("nvl(CAST(order_id AS STRING), 'null') AS partition_key"), encode_order().alias("payload"))
+    key = F.coalesce(F.col("order_id").cast("string"), F.lit("null"))
+    return orders.select(key.alias("partition_key"), encode_order().alias("payload"))
 
 
 def number_fetches(shard: DataFrame, fetch_size: int = DEFAULT_FETCH_SIZE) -> DataFrame:

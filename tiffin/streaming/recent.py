@@ -26,7 +26,8 @@ class RecentRows:
 
     def before(self, batch: DataFrame) -> DataFrame:
         """The remembered rows followed by those of the batch, told apart by ``is_new``."""
-        return self._table.read().withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+        remembered = self._table.read().withColumn("is_new", F.lit(False))
+        return remembered.unionByName(batch.withColumn("is_new", F.lit(True)))
 
     def advance(self, batch: DataFrame, load: LoadId) -> None:
         """Take in the batch and forget what is too old now. Call it after the batch's output is written."""

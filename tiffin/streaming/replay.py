@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.times import EPOCH, day_of
-from tiffin.schema import RECORDS
 from tiffin.sources.record_log import RecordLog
-from tiffin.sources.tables import read_table
+from tiffin.sources.tables import read_records
 from tiffin.storage.location import Location
 from tiffin.storage.workspace import new_workspace
 from tiffin.streaming.run import StreamRun
 
 DEFAULT_BATCH_COUNT = 3
 
+# A micro-batch holds only some of the days, and should still keep every core busy.
+_MIN_SPLITS_PER_CORE = 8
+
 
 class Replay:
     """Hands stored records to a log day by day, so that a job reading the log sees history unfold.
 
-    The records are split by arrival day in one parallel pass without a shuffle. Releasing days only renames
+    The records are split by arrival day in one parallel pass. Releasing days only renames
     their folders, so a micro-batch is a whole number of days however many files they have. Start a job on
     ``stream()`` with ``run``, keep its tables in ``workspace`` and pass its query to ``feed``.
     """
@@ -33,13 +35,14 @@ class Replay:
         self.log = RecordLog(workspace / "log")
         self.run = StreamRun(workspace / "progress", interval=timedelta(0))
         self._waiting = workspace / "waiting"
-        records.withColumn("day", F.unix_date(day_of("arrived_at"))).write.partitionBy("day").parquet(self._waiting.path)
+        by_day = records.withColumn("day", F.unix_date(day_of("arrived_at")))
+        by_day.write.partitionBy("day").parquet(self._waiting.path)
         self._days = sorted(int(name.removeprefix("day=")) for name in self._waiting.names())
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, job: str) -> Replay:
         """A replay of a data folder's records, in a new workspace named after the job."""
-        return cls(read_table(spark, data_dir, RECORDS), new_workspace(spark, job))
+        return cls(read_records(spark, data_dir, _MIN_SPLITS_PER_CORE), new_workspace(spark, job))
 
     @property
     def waiting_days(self) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -17,6 +18,9 @@ BatchHandler = Callable[[DataFrame, LoadId], None]
 
 DEFAULT_INTERVAL = timedelta(seconds=5)
 
+# Starting a query borrows the session's settings for a moment, so threads take turns.
+_STARTING = threading.Lock()
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 
@@ -70,7 +74,7 @@ class StreamRun:
             finally:
                 batch.unpersist()
 
-        with temporary_settings(spark, self._settings(spark)):
+        with _STARTING, temporary_settings(spark, self._settings(spark)):
             return (
                 stream.writeStream.foreachBatch(on_batch)
                 .outputMode("update")

@@ -29,7 +29,9 @@ def is_current_batch(stamp: str) -> Column:
     return F.col(stamp).eqNullSafe(F.current_timestamp())
 
 
-def drop_late(orders: DataFrame, lateness: timedelta, identity: Sequence[str] = ("shard_no", "sequence_number")) -> DataFrame:
+def drop_late(
+    orders: DataFrame, lateness: timedelta, identity: Sequence[str] = ("shard_no", "sequence_number")
+) -> DataFrame:
     """Drop the records whose order_date is at or before their micro-batch's cutoff.
 
     The cutoff is the greatest order_date of the batches before the previous one, cut to milliseconds, minus

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.orders import stage
 from tiffin.operators.groups import first_per_key, repeat_rows
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import broadcast_if_small, lookup
 from tiffin.schema import ORDERS
 from tiffin.sources.tables import read_table
 from tiffin.storage.append_table import AppendTable
@@ -23,9 +23,8 @@ def split_surplus(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     An id keeps its earliest row, then the most advanced one, then the least by the other columns. Rows
     without an id are all surplus. Only the few contested ids are ever sorted.
     """
-    contested = materialize(
-        fact.groupBy("order_id").agg(F.count("*").alias("source_rows")).where("order_id IS NULL OR source_rows > 1")
-    )
+    counts = fact.groupBy("order_id").agg(F.count("*").alias("source_rows"))
+    contested = broadcast_if_small(materialize(counts.where("order_id IS NULL OR source_rows > 1")))
     single = lookup(fact, contested.select("order_id"), "order_id", how="left_anti")
     versions = materialize(
         lookup(fact, contested, "order_id", how="inner")

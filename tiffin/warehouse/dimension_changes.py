@@ -14,7 +14,7 @@ from tiffin.schema import CUSTOMERS, ORDERS, RESTAURANTS, Dimension
 from tiffin.sources.extracts import BAD_LINE_SCHEMA, check_lines, last_row_per_member, rows_of_sound_files
 from tiffin.sources.tables import read_dimensions, read_extract_lines, read_table
 from tiffin.storage.append_table import AppendTable
-from tiffin.storage.loads import Sink
+from tiffin.storage.loads import LoadId, Sink
 from tiffin.storage.location import Location
 from tiffin.storage.versioned_table import NULL_PARTITION, Partitioning, VersionedTable
 from tiffin.storage.workspace import materialize, new_workspace
@@ -100,20 +100,21 @@ class DimensionHistory:
     def apply_extract(self, lines: DataFrame, day: date, quarantine: Sink) -> None:
         """End the versions that a full extract changes or lacks, and open those it brings.
 
-        Extracts must come in order of their days. Applying one again changes nothing, and a corrected extract
-        of the same day replaces the versions opened that day.
+        Extracts must come in order of their days. An extract takes the place of an earlier one of the same
+        day, so applying it again changes nothing and a corrected one leaves no trace of the mistake.
         """
+        if not self._table.read().where(F.greatest("valid_from", "valid_to") > day).isEmpty():
+            raise ValueError(f"the history already holds changes later than {day}")
         partitions = {NULL_PARTITION, day.isoformat()}
-        incoming = _usable_rows(lines, self.dimension, quarantine)
-        open_versions = self._table.read({NULL_PARTITION})
+        open_the_day_before = self._table.read(partitions).where(F.col("valid_from") < day)
+        incoming = self._opened(_usable_rows(lines, self.dimension, quarantine), day)
         versions = (
-            open_versions.withColumn("extracted", F.lit(False))
-            .unionByName(self._opened(incoming, day).withColumn("extracted", F.lit(True)))
+            open_the_day_before.withColumn("extracted", F.lit(False))
+            .unionByName(incoming.withColumn("extracted", F.lit(True)))
             .groupBy(*self.dimension.columns)
             .agg(F.min("valid_from").alias("valid_from"), F.when(~F.bool_or("extracted"), day).alias("valid_to"))
-            .where("valid_to IS NULL OR valid_from < valid_to")
         )
-        self._table.replace(versions.unionByName(self._table.read({day.isoformat()})), partitions=partitions)
+        self._table.replace(versions, partitions=partitions)
 
     def read(self) -> DataFrame:
         return self._table.read().withColumn("is_current", F.isnull("valid_to"))
@@ -151,7 +152,12 @@ def restaurant_version_history(
 
 
 def _usable_rows(lines: DataFrame, dimension: Dimension, quarantine: Sink) -> DataFrame:
-    """Each id's last good line, after bad lines and lines without an id have gone to ``quarantine``."""
+    """Each id's last good line, after bad lines and lines without an id have gone to ``quarantine``.
+
+    That load is named by a checksum of the extract, so the same extract is never quarantined twice.
+    """
     checked = materialize(check_lines(lines, dimension))
-    quarantine.append(checked.where(f"reason IS NOT NULL OR {dimension.key} IS NULL").fillna({"reason": "no_id"}))
+    checksum = checked.selectExpr("hex(nvl(bit_xor(xxhash64(file_name, line_no, line_text)), 0))").first()[0]
+    unusable = checked.where(f"reason IS NOT NULL OR {dimension.key} IS NULL").fillna({"reason": "no_id"})
+    quarantine.append(unusable, LoadId(f"{dimension.kind}-{checksum}"))
     return last_row_per_member(checked, dimension)

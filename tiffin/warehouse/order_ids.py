@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tiffin.functions.payloads import with_order_fields
 from tiffin.operators.id_sets import BloomFilter, id_set
 from tiffin.operators.running import max_of, with_preceding
-from tiffin.schema import ORDERS, RECORDS
-from tiffin.sources.tables import read_table
+from tiffin.schema import ORDERS
+from tiffin.sources.tables import read_records, read_table
 from tiffin.storage.workspace import new_workspace
 
 # Rows that agree in these columns are the same order, whatever their status and amounts.
@@ -68,19 +68,19 @@ def screen_order_ids(records: DataFrame, stored_ids: BloomFilter) -> DataFrame:
 
 def reused_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that stand for more than one order in the fact table and the stored stream together."""
-    return find_reused_ids(read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, RECORDS))
+    return find_reused_ids(read_table(spark, data_dir, ORDERS), read_records(spark, data_dir))
 
 
 def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in the fact table's ids, and how much of each a backfill could close."""
-    return find_id_gaps(read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, RECORDS))
+    return find_id_gaps(read_table(spark, data_dir, ORDERS), read_records(spark, data_dir))
 
 
 def approx_known_order_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a Bloom filter of the fact table's ids and screen the stored stream with that filter alone."""
     folder = new_workspace(spark, "stored-ids")
     BloomFilter.of(read_table(spark, data_dir, ORDERS), "order_id").save(folder)
-    return screen_order_ids(read_table(spark, data_dir, RECORDS), BloomFilter.load(folder))
+    return screen_order_ids(read_records(spark, data_dir), BloomFilter.load(folder))
 
 
 def _landmark_ids(fact: DataFrame, streamed: DataFrame) -> DataFrame:

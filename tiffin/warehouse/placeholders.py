@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.payloads import with_order_fields
-from tiffin.schema import DIMENSIONS, ORDERS, RECORDS, Dimension
+from tiffin.schema import DIMENSIONS, ORDERS, Dimension
 from tiffin.session import run_concurrently
-from tiffin.sources.tables import read_table
+from tiffin.sources.tables import read_records, read_table
 from tiffin.storage.append_table import AppendTable
 from tiffin.storage.workspace import materialize, new_workspace, no_rows
 from tiffin.warehouse.members import MEMBER, all_members, mentions
@@ -54,5 +54,5 @@ def add_placeholder_members(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {dimension: AppendTable(workspace / dimension.name, dimension.schema) for dimension in DIMENSIONS}
     run_concurrently(spark, lambda dimension: tables[dimension].append(read_table(spark, data_dir, dimension)), tables)
     columns = [*(dimension.key for dimension in DIMENSIONS), "order_date"]
-    streamed = with_order_fields(read_table(spark, data_dir, RECORDS), columns).select(*columns)
+    streamed = with_order_fields(read_records(spark, data_dir), columns).select(*columns)
     return add_placeholders(tables, read_table(spark, data_dir, ORDERS).select(*columns).unionByName(streamed))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tiffin.functions.payloads import with_order_fields
 from tiffin.operators.groups import first_per_key
 from tiffin.operators.joins import lookup
-from tiffin.schema import ARRIVAL_ORDER, ORDERS, RECORDS
-from tiffin.sources.tables import read_table
+from tiffin.schema import ARRIVAL_ORDER, ORDERS
+from tiffin.sources.tables import read_records, read_table
 from tiffin.storage.append_table import AppendTable
 from tiffin.storage.workspace import materialize, new_workspace
 
@@ -72,11 +72,11 @@ def backfill(fact: AppendTable, records: DataFrame) -> DataFrame:
 
 def reconcile_stream_with_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored stream carried against what the fact table holds, order by order."""
-    return reconcile(read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, RECORDS))
+    return reconcile(read_table(spark, data_dir, ORDERS), read_records(spark, data_dir))
 
 
 def backfill_missing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that a backfill from the stored stream adds to a copy of the fact table."""
     fact = AppendTable(new_workspace(spark, "backfill") / ORDERS.name, ORDERS.schema)
     fact.append(read_table(spark, data_dir, ORDERS))
-    return backfill(fact, read_table(spark, data_dir, RECORDS))
+    return backfill(fact, read_records(spark, data_dir))

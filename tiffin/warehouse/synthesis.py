@@ -55,7 +55,8 @@ def random_orders(
     tasks = max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_TASK)
     orders = spark.range(first_id, first_id + row_count, numPartitions=tasks).toDF("order_id")
     for dimension in DIMENSIONS:
-        ids = members.where(F.col("member_kind") == dimension.kind).selectExpr("position", f"member_id AS {dimension.key}")
+        ids = members.where(F.col("member_kind") == dimension.kind)
+        ids = ids.select("position", F.col("member_id").alias(dimension.key))
         position = draw(dimension.key, 0, sizes[dimension.kind] - 1)
         orders = orders.withColumn("position", position).join(ids, "position").drop("position")
     status_no = draw("order_status", 1, len(STATUSES)).cast("int")
