@@ -138,7 +138,8 @@ def test_models_train_on_a_single_bare_order(spark, awkward, folder):
     minutes = backtest_delivery_time(fact, awkward.restaurants, awkward.drivers, folder / "minutes")
     assert tuples(minutes.select("predicted_minutes")) == [(30.0,)]
     chances = backtest_cancellation(fact, awkward.restaurants, folder / "chances")
-    assert tuples(chances.select("cancel_chance")) == [(0.0,)]
+    # One delivered order, and the prior's half order of each outcome.
+    assert chances.first().cancel_chance == pytest.approx(0.5 / 2, abs=0.01)
     assert 0 <= backtest_churn(fact, folder / "churn").first().churn_chance <= 1
     assert tuples(learn_segments(fact, folder / "segments")) == [(1, 2, 20.0, 0.0, 0)]
 

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-
-# Without this, examples that all say no would give a model of a single class, which cannot predict.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+from pyspark.sql import functions as F
 
 
 def fit_logistic(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit on rows of features, a label of 0 or 1, and a weight."""
-    estimator = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
-    return estimator.fit(examples.withMetadata("label", _TWO_CLASSES))
+    """Fit on materialized rows of features, a label of 0 or 1, and a weight.
+
+    Half an average example of each class is added as a prior, so the fit exists even if all labels agree.
+    """
+    average = examples.agg(Summarizer.mean(F.col("features"), F.col("weight").cast("double")).alias("features"))
+    prior = average.selectExpr("features", "explode(array(0D, 1D)) AS label", "0.5D AS weight")
+    return LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(examples.unionByName(prior))
 
 
 def with_chance(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
