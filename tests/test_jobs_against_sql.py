@@ -9,18 +9,23 @@ import pytest
 from tests.support import assert_same_rows, run_sql
 from tiffin.jobs import all_jobs
 from tiffin.plain_sql import plain_sql
+from tiffin.session import temporary_settings
 
 JOBS = all_jobs()
 PATHS = {name: f"{job.__module__.split('.')[1]}/{name}" for name, job in JOBS.items()}
 STATED = [name for name, path in PATHS.items() if files("tiffin").joinpath(f"{path}.sql").is_file()]
 
+# Makes small tables take the paths of large ones: several partitions, and no side small enough to broadcast.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement(spark, request, name, data):
     data_dir = request.getfixturevalue(data)
     expected = run_sql(data_dir, plain_sql(PATHS[name]))
-    actual = JOBS[name](spark, data_dir).toArrow()
+    with temporary_settings(spark, AS_IF_LARGE if data == "awkward_data" else {}):
+        actual = JOBS[name](spark, data_dir).toArrow()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

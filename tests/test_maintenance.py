@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, csv_lines, frame, tuples, values
+from tests.support import assert_same_rows, at, csv_lines, frame, tuples, values
 from tiffin.schema import CUSTOMERS, ORDERS, RECORDS, RESTAURANTS
 from tiffin.sources.extracts import BAD_LINE_SCHEMA
 from tiffin.sources.tables import read_dimensions, read_table
@@ -95,6 +95,12 @@ def test_history_over_several_extracts_with_a_repeat_and_a_correction(spark, fol
             (3, "Old", third, None),
         ],
     )
+    placed = [(2, at("23:59:59")), (2, at("00:00", 2)), (2, at("00:00", 9)), (3, at("12:00", 2)), (2, None)]
+    orders = frame(spark, ORDERS, [{"restaurant_id": key, "order_date": time} for key, time in placed])
+    assert_same_rows(
+        history.as_of_order(orders).select("restaurant_id", "order_date", "restaurant_name"),
+        [(*order, name) for order, name in zip(placed, ["Old", "New", "Old", None, None])],
+    )
     with pytest.raises(ValueError, match="later"):
         apply(second, "1,Old")
 

@@ -25,6 +25,13 @@ from tiffin.operators.set_similarity import most_similar_sets
 from tiffin.session import temporary_settings
 
 
+@pytest.fixture(autouse=True)
+def many_partitions(spark):
+    """Spark would merge these few rows into one partition, and hide mistakes at the borders between them."""
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def table(spark):
     def make(names: str, rows: list[tuple]) -> DataFrame:

@@ -15,7 +15,7 @@ from tiffin.functions.structs import flatten_struct
 from tiffin.functions.times import from_instant
 from tiffin.schema import ORDERS, Field
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # An ISO-8601 date and time in the extended format, and the UTC offset that may follow it.
@@ -45,7 +45,7 @@ def with_order_fields(records: DataFrame, columns: Sequence[str] = tuple(ORDERS.
     """Add the named order columns to records, decoded from ``payload`` in a single parse."""
     fields = [ORDERS.field(name) for name in columns]
     schema = ", ".join(f"{field.sender_name} {_wire_type(field)}" for field in fields)
-    decoded = records.select("*", flatten_struct(F.from_json(payload_text(), schema, _STRICT_JSON)).alias(*columns))
+    decoded = records.select("*", flatten_struct(F.from_json(payload_text(), schema, STRICT_JSON)).alias(*columns))
     if "order_date" in columns:
         decoded = decoded.withColumn("order_date", parse_iso_time(F.col("order_date")))
     return decoded
@@ -60,7 +60,7 @@ def with_payload_faults(orders: DataFrame) -> DataFrame:
     parsed a second time, as plain text.
     """
     as_text = ", ".join(f"{field.sender_name} string" for field in ORDERS.fields)
-    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "_unreadable"}
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_unreadable"}
     is_incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in ORDERS.columns))
     sent = F.when(is_incomplete, F.from_json(payload_text(), f"{as_text}, _unreadable string", options))
     lost_values = [

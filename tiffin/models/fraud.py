@@ -20,7 +20,7 @@ from tiffin.session import run_concurrently
 from tiffin.sources.tables import read_dimensions, read_table
 from tiffin.storage.location import Location
 from tiffin.storage.workspace import materialize, new_workspace
-from tiffin.warehouse.audits import with_unknown_member_flags
+from tiffin.warehouse.audits import member_id_sets, with_unknown_member_flags
 from tiffin.warehouse.members import with_attributes
 
 # The measures in which each kind of member has habits of its own.
@@ -45,7 +45,7 @@ def rank_by_suspicion(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]
     """
     flags = [*(f"unknown_{dimension.kind}" for dimension in dimensions), "before_registration"]
     orders = with_attributes(distinct_orders(fact), dimensions[CUSTOMERS], CUSTOMERS, "registration_date")
-    orders = with_unknown_member_flags(orders, dimensions).withColumns(
+    orders = with_unknown_member_flags(orders, member_id_sets(dimensions)).withColumns(
         {
             "before_registration": F.expr("nvl(CAST(order_date AS DATE) < registration_date, false)"),
             "clock_hour": time_slot("order_date", HOUR),

@@ -31,9 +31,19 @@ def id_set(rows: DataFrame, column: str) -> DataFrame:
     return _pack(rows.where(f"{column} IS NOT NULL"), *bit_of(column))
 
 
+def with_membership(rows: DataFrame, column: str, ids: DataFrame, name: str) -> DataFrame:
+    """Add a flag that says whether the row's id is in an ``id_set``. It is false for a null id."""
+    return _with_match(rows, ids, *bit_of(column), name)
+
+
+def with_ids(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in an ``id_set``."""
+    return with_membership(rows, column, ids, "_found").where("_found").drop("_found")
+
+
 def without_ids(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """The rows whose id is not in an ``id_set``."""
-    return _with_match(rows, ids, *bit_of(column), "_found").where("NOT _found").drop("_found")
+    """The rows that have an id, and one that is not in an ``id_set``."""
+    return with_membership(rows, column, ids, "_found").where(f"{column} IS NOT NULL AND NOT _found").drop("_found")
 
 
 @dataclass(frozen=True)

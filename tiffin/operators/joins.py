@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.session import size_setting
+from tiffin.storage.workspace import materialize
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -29,20 +30,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= limit
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark materialized rows for broadcast if they fit.
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute the side of a join now, and mark it for broadcast if it fits.
 
-    Spark does not know the size of a checkpoint, and would shuffle the other side of a join to find out.
+    Spark overrates the size of aggregates and checkpoints, and would shuffle the other side to find out.
     """
+    rows = materialize(rows)
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def stream_lookup(stream: DataFrame, per_key: DataFrame, key: str, spread_by: str, salts: int = 32) -> DataFrame:
     """A left ``lookup`` for stateful streams, which run without adaptive execution.
 
-    ``per_key`` is broadcast if it fits. Otherwise it is copied ``salts`` times, and the rows of each key are
-    dealt out over the copies by the hash of ``spread_by``.
+    ``per_key`` is computed once and broadcast if it fits. Otherwise it is copied ``salts`` times, and the rows
+    of each key are dealt out over the copies by the hash of ``spread_by``.
     """
+    per_key = materialize(per_key)
     if fits_broadcast(per_key):
         return stream.join(F.broadcast(per_key), key, "left")
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).hint("merge")

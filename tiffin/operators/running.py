@@ -44,9 +44,7 @@ def with_preceding(
     ``order`` should be unique within a key; rows that tie are taken in an arbitrary order. Spark samples
     the ranges anew in every execution, so this stores the rows once, with their range, before it returns.
     """
-    range_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(range_count, *keys, *order)
-    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
 
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     totals = [running.aggregate(running.column).alias(name) for name, running in aggregates.items()]
@@ -65,7 +63,7 @@ def with_preceding(
         name: running.combine(F.col(f"_carried_{name}"), running.aggregate(running.column).over(earlier_rows))
         for name, running in aggregates.items()
     }
-    one_range_per_task = ranged.repartitionById(range_count, "_range")
+    one_range_per_task = ranged.repartitionById(ranged.rdd.getNumPartitions(), "_range")
     with_carries = lookup(one_range_per_task, F.broadcast(carries), "_range", *keys)
     return with_carries.withColumns(results).drop("_range", *carried)
 
@@ -90,7 +88,7 @@ def with_quantile_scores(rows: DataFrame, measures: Mapping[str, Column], groups
     thresholds = ranked.groupBy("measure", score).agg(F.min("value")).collect()
 
     def scored(name: str) -> Column:
-        reached = [F.when(measures[name] >= least, score) for measure, score, least in thresholds if measure == name]
+        reached = [F.when(measures[name] >= least, level) for measure, level, least in thresholds if measure == name]
         return F.array_max(F.array(F.lit(1), *reached))
 
     return rows.withColumns({name: scored(name) for name in measures})

@@ -9,7 +9,7 @@ from tiffin.functions.orders import cents, delivery_end, has_status, money_total
 from tiffin.functions.times import week_start
 from tiffin.operators.groups import top_per_key
 from tiffin.operators.intervals import concurrency
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import lookup, lookup_table
 from tiffin.operators.set_similarity import most_similar_sets
 from tiffin.reports.orders import delivered_orders, distinct_orders
 from tiffin.schema import CANCELLED, DELIVERED, ORDERS, RESTAURANTS
@@ -122,7 +122,7 @@ def unusual_order_values(fact: DataFrame, max_deviations: int = 6, min_orders: i
     spread = _with_median(centred.withColumn("distance", F.expr("abs(value - median)")), "distance", "deviation")
     usual = spread.where("deviation > 0").select("restaurant_id", "median", "deviation").distinct()
     return (
-        lookup(valued, usual, "restaurant_id", how="inner")
+        lookup(valued, lookup_table(usual), "restaurant_id", how="inner")
         .where(F.abs(value - F.col("median")) > max_deviations * F.col("deviation"))
         .distinct()
         .selectExpr(

@@ -18,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Lets Spark drop its own checkpoints once nothing refers to them, which long-running streams need.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One application runs one job. A class loader per stream would only compile the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column expression slows down each micro-batch's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -30,7 +30,7 @@ BY_ORDER_DAY = Partitioning("order_day", "CAST(order_date AS DATE)")
 
 
 def by_order_id(ids_per_range: int = 1 << 17, max_partitions: int = 1024) -> Partitioning:
-    """Ranges of order ids, dealt round a fixed number of partitions.
+    """Ranges of order ids, dealt out over a fixed number of partitions.
 
     Senders count ids up, so a micro-batch touches only the few ranges in use. Choose ``max_partitions`` so
     that one partition of the full table is quick to rewrite.

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.orders import has_status
 from tiffin.functions.payloads import with_order_fields
-from tiffin.functions.times import from_instant, to_instant
+from tiffin.functions.times import HOUR
 from tiffin.operators.joins import stream_lookup
 from tiffin.schema import CANCELLED, RESTAURANTS
 from tiffin.sources.tables import read_table
 from tiffin.storage.location import Location
 from tiffin.storage.versioned_table import Partitioning, VersionedTable
-from tiffin.storage.workspace import materialize
 from tiffin.streaming.replay import Replay
 from tiffin.streaming.run import StreamRun
-from tiffin.streaming.state import BATCH_TIME, is_current_batch, with_batch_time
+from tiffin.streaming.state import BATCH_TIME, from_event_time, is_current_batch, with_batch_time, with_event_time
 from tiffin.warehouse.members import member_attributes
 
 
@@ -36,7 +37,7 @@ def start_cancellation_rate(
     run: StreamRun,
     window: str = "1 hour",
     slide: str = "15 minutes",
-    shard_lag: str = "1 hour",
+    shard_lag: timedelta = HOUR,
 ) -> StreamingQuery:
     """Count the distinct orders, and the cancelled ones, per cuisine in sliding windows of arrival time.
 
@@ -44,19 +45,18 @@ def start_cancellation_rate(
     cancelled there; only these two events change the stored counts. A window's state is dropped once the
     stream is ``shard_lag`` past its end, which must cover how far one shard can fall behind the others.
     """
-    cuisines = materialize(member_attributes(restaurants, RESTAURANTS, "cuisine_type"))
+    cuisines = member_attributes(restaurants, RESTAURANTS, "cuisine_type")
     orders = with_order_fields(records, ["order_id", "restaurant_id", "order_status"]).where("order_id IS NOT NULL")
+    orders = with_batch_time(stream_lookup(orders, cuisines, "restaurant_id", spread_by="sequence_number"))
     changes = (
-        with_batch_time(stream_lookup(orders, cuisines, "restaurant_id", spread_by="sequence_number"))
-        .withColumns({"arrival": to_instant("arrived_at"), "is_cancelled": has_status(CANCELLED)})
-        .withWatermark("arrival", shard_lag)
-        .groupBy(F.window("arrival", window, slide), "cuisine_type", "order_id")
+        with_event_time(orders, "arrived_at", shard_lag)
+        .groupBy(F.window("event_time", window, slide), "cuisine_type", "order_id")
         .agg(
             F.min(BATCH_TIME).alias("seen_in"),
-            F.min(F.when(F.col("is_cancelled"), F.col(BATCH_TIME))).alias("cancelled_in"),
+            F.min(F.when(has_status(CANCELLED), F.col(BATCH_TIME))).alias("cancelled_in"),
         )
         .select(
-            from_instant("window.start").alias("window_start"),
+            from_event_time("window.start").alias("window_start"),
             "cuisine_type",
             is_current_batch("seen_in").cast("bigint").alias("order_count"),
             is_current_batch("cancelled_in").cast("bigint").alias("cancelled_count"),

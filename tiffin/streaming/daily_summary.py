@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.orders import money_total
 from tiffin.operators.id_sets import ID_SET_SCHEMA, id_set, without_ids
+from tiffin.operators.joins import lookup_table
 from tiffin.schema import ORDERS
 from tiffin.sources.tables import read_table
 from tiffin.storage.append_table import AppendTable
@@ -38,7 +39,7 @@ def start_daily_summary(records: DataFrame, fact: DataFrame, summary: VersionedT
     counted = AppendTable(run.progress / "counted_ids", ID_SET_SCHEMA)
     counted.append(id_set(fact, "order_id"), _FROM_FACT_TABLE)
     summary.replace(_add_up(_contributions(fact.distinct())), _FROM_FACT_TABLE)
-    counted_ids = counted.read()
+    counted_ids = lookup_table(counted.read())
 
     def handle(batch: DataFrame, load: LoadId) -> None:
         added = _contributions(without_ids(batch, "order_id", counted_ids))

@@ -19,7 +19,7 @@ from tiffin.storage.loads import LoadId, Sink, append_all
 from tiffin.storage.workspace import cached
 from tiffin.streaming.replay import Replay
 from tiffin.streaming.run import StreamRun
-from tiffin.warehouse.audits import with_unknown_member_flags
+from tiffin.warehouse.audits import member_id_sets, with_unknown_member_flags
 
 SOUND_RECORD_SCHEMA = f"sequence_number bigint, {ORDERS.schema}"
 QUARANTINE_SCHEMA = f"{RECORDS.schema}, reason string, bad_fields string"
@@ -36,9 +36,9 @@ def start_quarantine(records: DataFrame, sound: Sink, quarantine: Sink, run: Str
     return run.start(checked.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))), handle)
 
 
-def with_verdict(orders: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+def with_verdict(orders: DataFrame, id_sets: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Add the first verdict that applies: incomplete, unknown_<kind>, out_of_range, bad_status or accepted."""
-    flags = [f"unknown_{dimension.kind}" for dimension in dimensions]
+    flags = [f"unknown_{dimension.kind}" for dimension in id_sets]
     verdict = F.when(F.expr("order_id IS NULL OR order_date IS NULL"), "incomplete")
     for flag in flags:
         verdict = verdict.when(F.col(flag), flag)
@@ -47,17 +47,21 @@ def with_verdict(orders: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -
         .when(~has_status(*STATUSES), "bad_status")
         .otherwise("accepted")
     )
-    return with_unknown_member_flags(orders, dimensions).withColumn("verdict", verdict).drop(*flags)
+    return with_unknown_member_flags(orders, id_sets).withColumn("verdict", verdict).drop(*flags)
 
 
 def start_validation(
     records: DataFrame, dimensions: Mapping[Dimension, DataFrame], accepted: Sink, rejected: Sink, run: StreamRun
 ) -> StreamingQuery:
-    """Check each record against the dimensions and the valid ranges, and append it to one of two tables."""
+    """Check each record against the dimensions and the valid ranges, and append it to one of two tables.
+
+    The dimensions are read once per start, so a restart picks up new members.
+    """
+    id_sets = member_id_sets(dimensions)
 
     def handle(batch: DataFrame, load: LoadId) -> None:
         is_accepted = F.col("verdict") == "accepted"
-        with cached(with_verdict(batch, dimensions)) as judged:
+        with cached(with_verdict(batch, id_sets)) as judged:
             append_all([(accepted, judged.where(is_accepted)), (rejected, judged.where(~is_accepted))], load)
 
     return run.start(with_order_fields(records).select("sequence_number", *ORDERS.columns), handle, single_use=True)

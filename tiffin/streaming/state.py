@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.payloads import with_order_fields
-from tiffin.functions.times import MICROSECOND, duration, to_instant
+from tiffin.functions.times import MICROSECOND, duration, from_instant, to_instant
 from tiffin.schema import ARRIVAL_ORDER
 
 BATCH_TIME = "batch_time"
@@ -29,6 +29,17 @@ def is_current_batch(stamp: str) -> Column:
     return F.col(stamp).eqNullSafe(F.current_timestamp())
 
 
+def with_event_time(stream: DataFrame, column: str, delay: timedelta) -> DataFrame:
+    """Add ``event_time`` for a TIMESTAMP_NTZ column, with a watermark that trails its maximum by ``delay``."""
+    timed = stream.withColumn("event_time", to_instant(F.col(column) + duration(_EVENT_TIME_LEAD)))
+    return timed.withWatermark("event_time", f"{delay // MICROSECOND} microseconds")
+
+
+def from_event_time(event_time: str) -> Column:
+    """The TIMESTAMP_NTZ that an ``event_time``, or the bound of a window over it, stands for."""
+    return from_instant(event_time) - duration(_EVENT_TIME_LEAD)
+
+
 def drop_late(
     orders: DataFrame, lateness: timedelta, identity: Sequence[str] = ("shard_no", "sequence_number")
 ) -> DataFrame:
@@ -39,13 +50,8 @@ def drop_late(
     step, so this also drops repeats of ``identity`` for as long as they could be on time. By default these
     are the records that the source delivered twice.
     """
-    event_time = to_instant(F.col("order_date") + duration(_EVENT_TIME_LEAD))
-    return (
-        orders.withColumn("event_time", event_time)
-        .withWatermark("event_time", f"{lateness // MICROSECOND} microseconds")
-        .dropDuplicatesWithinWatermark(list(identity))
-        .drop("event_time")
-    )
+    timed = with_event_time(orders, "order_date", lateness)
+    return timed.dropDuplicatesWithinWatermark(list(identity)).drop("event_time")
 
 
 def first_per_order(orders: DataFrame) -> DataFrame:

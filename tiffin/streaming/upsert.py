@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.functions.orders import stage
 from tiffin.functions.payloads import with_order_fields
 from tiffin.operators.groups import first_per_key
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import lookup, lookup_table
 from tiffin.schema import ARRIVAL_ORDER, ORDERS
 from tiffin.sources.tables import read_table
 from tiffin.storage.loads import LoadId
@@ -62,7 +62,7 @@ def apply_records(stored: DataFrame, orders: DataFrame) -> DataFrame:
         .withColumn("outcome", F.expr("IF(was_seeded, 'replaced', 'inserted')"))
         .select(*stored.columns)
     )
-    return lookup(stored, winners.select("order_id"), "order_id", how="left_anti").unionByName(winners)
+    return lookup(stored, lookup_table(winners.select("order_id")), "order_id", how="left_anti").unionByName(winners)
 
 
 def start_upsert(records: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators.groups import union_all
-from tiffin.operators.joins import lookup
+from tiffin.operators.id_sets import id_set, with_membership, without_ids
+from tiffin.operators.joins import lookup_table
 from tiffin.schema import ORDERS, STAR_TABLES, Dimension, Table
+from tiffin.session import run_concurrently
 from tiffin.sources.tables import read_dimensions, read_table
-from tiffin.warehouse.members import MEMBER, as_members, member_attributes
+from tiffin.warehouse.members import MEMBER, as_members
 
 
 def broken_primary_keys(rows: DataFrame, table: Table) -> DataFrame:
@@ -26,31 +28,36 @@ def broken_primary_keys(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def member_id_sets(dimensions: Mapping[Dimension, DataFrame]) -> dict[Dimension, DataFrame]:
+    """Each dimension's keys as an ``id_set``, which can often be broadcast when the keys themselves cannot."""
+    spark = next(iter(dimensions.values())).sparkSession
+    sets = run_concurrently(spark, lambda kind: lookup_table(id_set(dimensions[kind], kind.key)), dimensions)
+    return dict(zip(dimensions, sets))
+
+
 def broken_references(orders: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
     """The ids that orders name and their dimension lacks, per order, with the number of rows concerned.
 
-    Each dimension is joined by itself, so that a small one can be broadcast even when another is large.
+    Each dimension is joined by itself, to just two columns of the orders.
     """
-
-    def dangling(dimension: Dimension) -> DataFrame:
-        named = orders.where(f"{dimension.key} IS NOT NULL")
-        known = member_attributes(dimensions[dimension], dimension)
-        return as_members(lookup(named, known, dimension.key, how="left_anti"), dimension, "order_id")
-
+    dangling = (
+        as_members(without_ids(orders, dimension.key, ids), dimension, "order_id")
+        for dimension, ids in member_id_sets(dimensions).items()
+    )
     return (
-        union_all(map(dangling, dimensions))
+        union_all(dangling)
         .groupBy(*MEMBER, "order_id")
         .agg(F.count("*").alias("row_count"))
         .withColumnRenamed("member_id", "missing_id")
     )
 
 
-def with_unknown_member_flags(orders: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Add ``unknown_<kind>`` for each dimension: whether the order names a member that it lacks."""
-    for dimension, rows in dimensions.items():
-        known = member_attributes(rows, dimension).withColumn("_known", F.lit(True))
-        unknown = F.expr(f"{dimension.key} IS NOT NULL AND _known IS NULL")
-        orders = lookup(orders, known, dimension.key).withColumn(f"unknown_{dimension.kind}", unknown).drop("_known")
+def with_unknown_member_flags(orders: DataFrame, id_sets: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Add ``unknown_<kind>`` for each of the ``member_id_sets``: whether the order names a member it lacks."""
+    for dimension, ids in id_sets.items():
+        flag = f"unknown_{dimension.kind}"
+        orders = with_membership(orders, dimension.key, ids, "_known")
+        orders = orders.withColumn(flag, F.expr(f"{dimension.key} IS NOT NULL AND NOT _known")).drop("_known")
     return orders
 
 

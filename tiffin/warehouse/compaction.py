@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.orders import stage
 from tiffin.operators.groups import first_per_key, repeat_rows
-from tiffin.operators.joins import broadcast_if_small, lookup
+from tiffin.operators.joins import lookup, lookup_table
 from tiffin.schema import ORDERS
 from tiffin.sources.tables import read_table
 from tiffin.storage.append_table import AppendTable
@@ -24,7 +24,7 @@ def split_surplus(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     without an id are all surplus. Only the few contested ids are ever sorted.
     """
     counts = fact.groupBy("order_id").agg(F.count("*").alias("source_rows"))
-    contested = broadcast_if_small(materialize(counts.where("order_id IS NULL OR source_rows > 1")))
+    contested = lookup_table(counts.where("order_id IS NULL OR source_rows > 1"))
     single = lookup(fact, contested.select("order_id"), "order_id", how="left_anti")
     versions = materialize(
         lookup(fact, contested, "order_id", how="inner")
@@ -45,11 +45,12 @@ def compact(fact: DataFrame, target: Location, surplus: Location) -> VersionedTa
     """Store one row per order in folders by order day, and set the other rows aside.
 
     The surplus is saved first and the new version appears last, so no row is ever in neither place, and
-    the old version stays readable throughout. ``fact`` may be read from the target itself.
+    the old version stays readable throughout. Repeating an interrupted run does not save its surplus twice.
+    ``fact`` may be read from the target itself.
     """
     table = VersionedTable(target, f"{ORDERS.schema}, source_rows bigint", BY_ORDER_DAY)
     kept, removed = split_surplus(fact.select(*ORDERS.columns))
-    AppendTable(surplus, ORDERS.schema).append(removed, LoadId("compaction", table.version() + 1))
+    AppendTable(surplus, ORDERS.schema).append(removed, LoadId(f"compaction-of-{fact.count()}", table.version() + 1))
     table.replace(kept)
     return table
 

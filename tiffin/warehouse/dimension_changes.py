@@ -119,6 +119,21 @@ class DimensionHistory:
     def read(self) -> DataFrame:
         return self._table.read().withColumn("is_current", F.isnull("valid_to"))
 
+    def as_of_order(self, orders: DataFrame) -> DataFrame:
+        """Add the member's attributes as they were on the day of each order; nulls if no version covers it.
+
+        A member has at most one version per extract, so they travel as one short list per key.
+        """
+        key, attributes = self.dimension.key, self.dimension.columns[1:]
+        version = F.struct(*attributes, "valid_from", "valid_to")
+        versions = self._table.read().groupBy(key).agg(F.collect_list(version).alias("versions"))
+        covers = "v.valid_from <= DATE(order_date) AND nvl(DATE(order_date) < v.valid_to, true)"
+        return (
+            lookup(orders, versions, key)
+            .withColumn("version", F.expr(f"get(filter(versions, v -> {covers}), 0)"))
+            .select(*orders.columns, *(f"version.{name}" for name in attributes))
+        )
+
     @staticmethod
     def _opened(members: DataFrame, day: date) -> DataFrame:
         return members.withColumns({"valid_from": F.lit(day), "valid_to": F.lit(None).cast("date")})

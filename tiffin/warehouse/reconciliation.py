@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.payloads import with_order_fields
 from tiffin.operators.groups import first_per_key
-from tiffin.operators.joins import lookup
+from tiffin.operators.id_sets import id_set, with_ids, without_ids
+from tiffin.operators.joins import lookup, lookup_table
 from tiffin.schema import ARRIVAL_ORDER, ORDERS
 from tiffin.sources.tables import read_records, read_table
 from tiffin.storage.append_table import AppendTable
@@ -18,7 +19,7 @@ def reconcile(fact: DataFrame, records: DataFrame) -> DataFrame:
     """A finding for each order id that was streamed, or stored with a date since the stream began.
 
     The finding is fact_only, stream_only, equal if some stored row matches the order's first record in all
-    ten fields, or else different.
+    ten fields, or else different. The rest of the fact table is filtered out before it is grouped.
     """
     first = F.min(F.struct(*ARRIVAL_ORDER, F.struct(*ORDERS.columns).alias("fields")))
     streamed = materialize(
@@ -27,32 +28,28 @@ def reconcile(fact: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.count("*").alias("stream_records"), first.alias("first"))
     )
+    recent = fact.where(F.col("order_date") >= records.agg(F.min("arrived_at")).scalar())
+    compared_ids = lookup_table(id_set(recent.select("order_id").union(streamed.select("order_id")), "order_id"))
     stored = (
-        lookup(fact.where("order_id IS NOT NULL"), streamed.select("order_id", "first.fields"), "order_id")
+        lookup(with_ids(fact, "order_id", compared_ids), streamed.select("order_id", "first.fields"), "order_id")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("fact_rows"),
             F.bool_or(F.struct(*ORDERS.columns).eqNullSafe(F.col("fields"))).alias("matched"),
-            F.max("order_date").alias("last_order_date"),
         )
     )
-    stream_start = records.agg(F.min("arrived_at")).scalar()
     finding = (
         F.when(F.isnull("stream_records"), "fact_only")
         .when(F.isnull("fact_rows"), "stream_only")
         .when(F.col("matched"), "equal")
         .otherwise("different")
     )
-    return (
-        streamed.join(stored, "order_id", "full")
-        .where(F.isnotnull("stream_records") | (F.col("last_order_date") >= stream_start))
-        .select(
-            "order_id",
-            finding.alias("finding"),
-            F.zeroifnull("stream_records").alias("stream_records"),
-            F.zeroifnull("fact_rows").alias("fact_rows"),
-            F.col("first.sequence_number").alias("first_sequence"),
-        )
+    return streamed.join(stored, "order_id", "full").select(
+        "order_id",
+        finding.alias("finding"),
+        F.zeroifnull("stream_records").alias("stream_records"),
+        F.zeroifnull("fact_rows").alias("fact_rows"),
+        F.col("first.sequence_number").alias("first_sequence"),
     )
 
 
@@ -62,10 +59,9 @@ def backfill(fact: AppendTable, records: DataFrame) -> DataFrame:
     Returns the appended rows with their sequence_number. They are added in one atomic load, so a run that
     was stopped can simply be repeated, and a second run finds nothing to add.
     """
-    orders = with_order_fields(records).where("order_id IS NOT NULL").select(*ORDERS.columns, *ARRIVAL_ORDER)
-    stored_ids = fact.read().select("order_id").distinct()
-    missing = first_per_key(orders, ["order_id"], ARRIVAL_ORDER).join(stored_ids, "order_id", "left_anti")
-    appended = materialize(missing.drop("arrived_at"))
+    orders = with_order_fields(records).select(*ORDERS.columns, *ARRIVAL_ORDER)
+    missing = without_ids(orders, "order_id", lookup_table(id_set(fact.read(), "order_id")))
+    appended = materialize(first_per_key(missing, ["order_id"], ARRIVAL_ORDER).drop("arrived_at"))
     fact.append(appended)
     return appended
 
