@@ -55,8 +55,8 @@ def audited_ingest(replay, data_dir):
 
 
 def upserting(replay, data_dir):
-    table = upsert.current_orders_table(replay.workspace / "result", NARROW_ID_RANGES)
-    upsert.seed_orders(table, read_table(replay.workspace.spark, data_dir, ORDERS))
+    table = upsert.CurrentOrders(replay.workspace / "result", NARROW_ID_RANGES, max_recent_rows=30)
+    table.seed(read_table(replay.workspace.spark, data_dir, ORDERS))
     return upsert.start_upsert(replay.stream(), table, replay.run), table
 
 

@@ -34,7 +34,8 @@ class Segmentation:
         moments = (F.array(*map(moment, coordinates)) for moment in (F.avg, F.stddev_pop))
         means, deviations = habits.agg(*moments).first()
         points = habits.select(array_to_vector(_point(means, deviations)).alias("features"))
-        model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+        # The block solver fails when there are fewer different points than segments.
+        model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
         return cls(means, deviations, sorted(centre.tolist() for centre in model.clusterCenters()))
 
     @classmethod

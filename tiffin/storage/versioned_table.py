@@ -25,19 +25,20 @@ class Partitioning:
     expression: str
 
 
-UNPARTITIONED = Partitioning("part", "0")
-BY_ORDER_DAY = Partitioning("order_day", "CAST(order_date AS DATE)")
-
-
-def by_order_id(ids_per_range: int = 1 << 17, max_partitions: int = 1024) -> Partitioning:
+def by_order_id(ids_per_range: int, max_partitions: int) -> Partitioning:
     """Ranges of order ids, dealt out over a fixed number of partitions.
 
-    Senders count ids up, so a micro-batch touches only the few ranges in use. Choose ``max_partitions`` so
-    that one partition of the full table is quick to rewrite.
+    Senders count ids up, so the orders of one period share a few ranges. Choose ``max_partitions`` so that
+    one partition of the full table is quick to rewrite.
     """
     return Partitioning("id_range", f"pmod(order_id DIV {ids_per_range}, {max_partitions})")
 
 
+UNPARTITIONED = Partitioning("part", "0")
+BY_ORDER_DAY = Partitioning("order_day", "CAST(order_date AS DATE)")
+BY_ORDER_ID = by_order_id(ids_per_range=1 << 17, max_partitions=4096)
+
+
 @dataclass(frozen=True)
 class _Version:
     """The folder that holds each partition, and the last load taken from each writer."""

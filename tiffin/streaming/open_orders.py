@@ -11,7 +11,7 @@ from tiffin.functions.payloads import with_order_fields
 from tiffin.schema import ARRIVAL_ORDER, CANCELLED, DELIVERED, ON_THE_WAY, PROCESSING, STATUSES
 from tiffin.storage.loads import LoadId
 from tiffin.storage.location import Location
-from tiffin.storage.versioned_table import Partitioning, VersionedTable, by_order_id
+from tiffin.storage.versioned_table import BY_ORDER_ID, Partitioning, VersionedTable
 from tiffin.storage.workspace import cached
 from tiffin.streaming.replay import Replay
 from tiffin.streaming.run import StreamRun
@@ -38,12 +38,12 @@ def board_table(location: Location) -> VersionedTable:
 
 
 def start_board(
-    records: DataFrame, board: VersionedTable, run: StreamRun, finished_layout: Partitioning = by_order_id()
+    records: DataFrame, board: VersionedTable, run: StreamRun, finished_layout: Partitioning = BY_ORDER_ID
 ) -> StreamingQuery:
     """Count each order once on the board, by its most advanced record, taking back what that supersedes.
 
     Every order's current record is kept in a table: the open ones together, the finished ones by id range. A
-    micro-batch reads the open orders and the ranges it names, so its cost does not grow with the history.
+    micro-batch works on the open orders and the ranges of its own ids, and leaves the other ranges alone.
     """
     layout = Partitioning(finished_layout.name, f"IF(is_open, {_OPEN_PARTITION}, {finished_layout.expression})")
     current = VersionedTable(run.progress / "current_records", _CURRENT_RECORD_SCHEMA, layout)

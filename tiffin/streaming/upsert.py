@@ -9,33 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.functions.orders import stage
 from tiffin.functions.payloads import with_order_fields
 from tiffin.operators.groups import first_per_key
-from tiffin.operators.joins import lookup, lookup_table
+from tiffin.operators.id_sets import id_set, with_ids, with_membership
 from tiffin.schema import ARRIVAL_ORDER, ORDERS
 from tiffin.sources.tables import read_table
 from tiffin.storage.loads import LoadId
 from tiffin.storage.location import Location
-from tiffin.storage.versioned_table import Partitioning, VersionedTable, by_order_id
-from tiffin.storage.workspace import materialize
+from tiffin.storage.versioned_table import BY_ORDER_ID, Partitioning, VersionedTable
+from tiffin.storage.workspace import cached
 from tiffin.streaming.replay import Replay
 from tiffin.streaming.run import StreamRun
 
-
-def current_orders_table(location: Location, partitioning: Partitioning = by_order_id()) -> VersionedTable:
-    """A fact table that can be updated.
-
-    ``outcome`` tells a row that was kept from the starting table from one that the stream inserted or
-    replaced; the latter also hold the arrival of their record.
-    """
-    schema = f"{ORDERS.schema}, outcome string, arrived_at timestamp_ntz, sequence_number bigint"
-    return VersionedTable(location, schema, partitioning)
-
-
-def seed_orders(table: VersionedTable, fact: DataFrame) -> None:
-    """Fill the table with a copy of ``fact``, unless that has been done before."""
-    rows = fact.selectExpr(
-        "*", "'kept' AS outcome", "CAST(NULL AS TIMESTAMP_NTZ) AS arrived_at", "CAST(NULL AS BIGINT) AS sequence_number"
-    )
-    table.replace(rows, LoadId("seed"))
+_SCHEMA = f"{ORDERS.schema}, outcome string, arrived_at timestamp_ntz, sequence_number bigint, is_recent boolean"
+_RECENT = "-1"
 
 
 def most_advanced(orders: DataFrame) -> DataFrame:
@@ -43,38 +28,84 @@ def most_advanced(orders: DataFrame) -> DataFrame:
     return first_per_key(orders, ["order_id"], [stage().desc(), *map(F.desc, ARRIVAL_ORDER)])
 
 
-def apply_records(stored: DataFrame, orders: DataFrame) -> DataFrame:
-    """The stored rows after each order's most advanced record has replaced all rows of its id.
+class CurrentOrders:
+    """A fact table that takes updates. Each row's ``outcome`` is kept (from the seed), inserted or replaced.
 
-    A record loses only to a stored row that is further on, or as far and not older. The result therefore
-    depends neither on the order of the micro-batches nor on how often one is applied.
+    Rows are stored by ranges of ids. A handful of late records can touch most ranges, so merged rows first
+    collect in one partition of recent rows, where they hide the older rows of their ids. They move into
+    their ranges together once there are more than ``max_recent_rows``.
     """
-    progress = F.struct(stage().alias("stage"), *ARRIVAL_ORDER)
-    incoming = most_advanced(orders)
-    rivals = (
-        lookup(stored, incoming.select("order_id"), "order_id", how="left_semi")
-        .groupBy("order_id")
-        .agg(F.max(progress).alias("stored_progress"), F.expr("bool_or(outcome != 'inserted') AS was_seeded"))
-    )
-    winners = materialize(
-        incoming.join(rivals, "order_id", "left")
-        .where(F.isnull("stored_progress") | (progress > F.col("stored_progress")))
-        .withColumn("outcome", F.expr("IF(was_seeded, 'replaced', 'inserted')"))
-        .select(*stored.columns)
-    )
-    return lookup(stored, lookup_table(winners.select("order_id")), "order_id", how="left_anti").unionByName(winners)
 
-
-def start_upsert(records: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
-    """Merge every micro-batch into the table, rewriting only the id ranges that it touches."""
+    def __init__(
+        self, location: Location, id_ranges: Partitioning = BY_ORDER_ID, max_recent_rows: int = 10_000_000
+    ) -> None:
+        layout = Partitioning(id_ranges.name, f"IF(is_recent, {_RECENT}, {id_ranges.expression})")
+        self._table = VersionedTable(location, _SCHEMA, layout)
+        self._max_recent_rows = max_recent_rows
+
+    def seed(self, fact: DataFrame) -> None:
+        """Start from a copy of ``fact``, unless the table has been written before."""
+        if self._table.version() == 0:
+            rows = _settled(fact).withColumn("outcome", F.lit("kept"))
+            self._table.replace(self._table.read().unionByName(rows, allowMissingColumns=True))
+
+    def merge(self, orders: DataFrame, load: LoadId | None = None) -> None:
+        """Let each order's most advanced record replace all stored rows of its id.
+
+        A record loses only to a stored row that is further on, or as far and not older. The result therefore
+        depends neither on the order of the micro-batches nor on how often one is applied.
+        """
+        with cached(_winners(orders, self._table.read(self._partitions_with(orders)))) as winners:
+            unchanged = self._table.read({_RECENT}).join(winners, "order_id", "left_anti")
+            self._table.replace(unchanged.unionByName(winners.withColumn("is_recent", F.lit(True))), load, {_RECENT})
+        recent = self._table.read({_RECENT})
+        if recent.count() > self._max_recent_rows:
+            partitions = self._partitions_with(recent)
+            self._table.replace(_settled(self._visible_rows(partitions)), partitions=partitions)
+
+    def read(self) -> DataFrame:
+        return self._visible_rows(self._table.partitions()).select(*ORDERS.columns, "outcome")
+
+    def _partitions_with(self, orders: DataFrame) -> set[str]:
+        """The partitions that may hold rows of these orders."""
+        return self._table.partitions_of(_settled(orders)) | {_RECENT}
+
+    def _visible_rows(self, partitions: set[str]) -> DataFrame:
+        recent, older = self._table.read({_RECENT}), self._table.read(partitions - {_RECENT})
+        older = with_membership(older, "order_id", id_set(recent, "order_id"), "is_hidden")
+        return older.where("NOT is_hidden").drop("is_hidden").unionByName(recent)
+
+
+def start_upsert(records: DataFrame, table: CurrentOrders, run: StreamRun) -> StreamingQuery:
+    """Merge every micro-batch into the table. Records without an order id are ignored."""
     orders = with_order_fields(records).where("order_id IS NOT NULL").select(*ORDERS.columns, *ARRIVAL_ORDER)
-    return run.start(orders, lambda batch, load: table.merge(batch, apply_records, load))
+    return run.start(orders, table.merge)
 
 
 def upsert_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the fact table after the whole stored stream has been merged into it."""
     replay = Replay.of(spark, data_dir, "upsert")
-    table = current_orders_table(replay.workspace / ORDERS.name)
-    seed_orders(table, read_table(spark, data_dir, ORDERS))
+    table = CurrentOrders(replay.workspace / ORDERS.name)
+    table.seed(read_table(spark, data_dir, ORDERS))
     replay.feed(start_upsert(replay.stream(), table, replay.run))
-    return table.read().drop(*ARRIVAL_ORDER)
+    return table.read()
+
+
+def _settled(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("is_recent", F.lit(False))
+
+
+def _winners(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records that beat all stored rows of their id. Seeded rows have no arrival and so lose a tie."""
+    progress = F.struct(stage().alias("stage"), *ARRIVAL_ORDER)
+    rivals = (
+        with_ids(stored, "order_id", id_set(orders, "order_id"))
+        .groupBy("order_id")
+        .agg(F.max(progress).alias("stored_progress"), F.expr("bool_or(outcome != 'inserted') AS was_seeded"))
+    )
+    return (
+        most_advanced(orders)
+        .join(rivals, "order_id", "left")
+        .where(F.isnull("stored_progress") | (progress > F.col("stored_progress")))
+        .select(*orders.columns, F.expr("IF(was_seeded, 'replaced', 'inserted') AS outcome"))
+    )
