@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -34,6 +36,24 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request, spark) -> Iterator[Callable]:
+    """Start the Spark work of all selected cases of a parametrized test, a few at a time.
+
+    Jobs over tiny tables mostly wait, so running them side by side saves much of the suite's time.
+    ``run_ahead(test, work)`` calls ``work(session, **parameters)`` for each case, with a session of its own,
+    and returns the futures by test name.
+    """
+    pool = ThreadPoolExecutor(max_workers=4)
+
+    def start(test: Callable, work: Callable) -> dict[str, Future]:
+        cases = [item for item in request.session.items if item.function is test]
+        return {case.name: pool.submit(work, spark.newSession(), **case.callspec.params) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, tmp_path)

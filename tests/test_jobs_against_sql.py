@@ -19,19 +19,31 @@ STATED = [name for name, path in PATHS.items() if files("tiffin").joinpath(f"{pa
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
+@pytest.fixture(scope="module")
+def folders(small_data, awkward_data, empty_data) -> dict[str, str]:
+    return {"small": small_data, "awkward": awkward_data, "empty": empty_data}
+
+
+@pytest.fixture(scope="module")
+def results(run_ahead, folders):
+    def run(session, name, data="empty"):
+        with temporary_settings(session, AS_IF_LARGE if data == "awkward" else {}):
+            return JOBS[name](session, folders[data]).toArrow()
+
+    return run_ahead(test_job_matches_its_statement, run) | run_ahead(test_other_job_copes_with_empty_tables, run)
+
+
+@pytest.mark.parametrize("data", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    expected = run_sql(data_dir, plain_sql(PATHS[name]))
-    with temporary_settings(spark, AS_IF_LARGE if data == "awkward_data" else {}):
-        actual = JOBS[name](spark, data_dir).toArrow()
+def test_job_matches_its_statement(request, results, folders, name, data):
+    expected = run_sql(folders[data], plain_sql(PATHS[name]))
+    actual = results[request.node.name].result()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
-    assert expected.num_rows or data != "awkward_data", "the awkward tables must exercise every job"
+    assert expected.num_rows or data != "awkward", "the awkward tables must exercise every job"
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
-def test_job_without_a_statement_returns_nothing_for_empty_tables(spark, empty_data, name):
-    assert JOBS[name](spark, empty_data).collect() == []
+def test_other_job_copes_with_empty_tables(request, results, name):
+    assert results[request.node.name].result().num_rows == 0

@@ -95,6 +95,23 @@ JOBS = {
     "maintain_daily_summary": (summarising, 4),
 }
 
+# The workspaces in which every write is followed by a crash at the moment.
+CRASHING: set[str] = set()
+
+
+@pytest.fixture(scope="module")
+def crashes_after_writes():
+    publish = Location.publish_as
+
+    def publish_and_crash(draft: Location, target: Location) -> None:
+        publish(draft, target)
+        if target.path.startswith(tuple(CRASHING)):
+            raise RuntimeError("crash staged for the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "publish_as", publish_and_crash)
+        yield
+
 
 def run_with_crashes(job, replay: Replay, data_dir: str, days_per_batch: int):
     """Run one day, then crash after every single write of the second day until it gets through, then the rest."""
@@ -104,37 +121,40 @@ def run_with_crashes(job, replay: Replay, data_dir: str, days_per_batch: int):
     query.stop()
     replay.release_days(1)
 
-    publish, crashes = Location.publish_as, 0
-
-    def publish_and_crash(draft: Location, target: Location) -> None:
-        publish(draft, target)
-        raise RuntimeError("crash staged for the test")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Location, "publish_as", publish_and_crash)
-        while not query.isActive:
-            query, result = job(replay, data_dir)
-            try:
-                query.processAllAvailable()
-            except StreamingQueryException as error:
-                query.stop()
-                crashes += 1
-                assert "crash staged for the test" in str(error) and crashes < 5
+    crashes = 0
+    CRASHING.add(replay.workspace.path)
+    while not query.isActive:
+        query, result = job(replay, data_dir)
+        try:
+            query.processAllAvailable()
+        except StreamingQueryException as error:
+            query.stop()
+            crashes += 1
+            assert "crash staged for the test" in str(error) and crashes < 5
+    CRASHING.remove(replay.workspace.path)
     assert crashes
     replay.feed(query, days_per_batch)
     return result
 
 
 @pytest.fixture
-def replay(spark, folder, awkward_data) -> Replay:
-    return Replay(read_table(spark, awkward_data, RECORDS), folder)
+def replay(spark, awkward_data, crashes_after_writes) -> Replay:
+    return Replay.of(spark, awkward_data, "recovery")
+
+
+@pytest.fixture(scope="module")
+def recovered_tables(crashes_after_writes, run_ahead, awkward_data):
+    def run(session, name):
+        job, days_per_batch = JOBS[name]
+        return run_with_crashes(job, Replay.of(session, awkward_data, "recovery"), awkward_data, days_per_batch)
+
+    return run_ahead(test_result_is_that_of_an_undisturbed_run, run)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_result_is_that_of_an_undisturbed_run(replay, awkward_data, name):
-    job, days_per_batch = JOBS[name]
-    table = run_with_crashes(job, replay, awkward_data, days_per_batch)
+def test_result_is_that_of_an_undisturbed_run(request, recovered_tables, awkward_data, name):
     expected = run_sql(awkward_data, plain_sql(f"streaming/{name}"))
+    table = recovered_tables[request.node.name].result()
     assert_same_rows(table.read().select(*expected.schema.names), expected)
 
 

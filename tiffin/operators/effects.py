@@ -40,16 +40,18 @@ def fit_additive_effects(
             F.expr(f"sum(total - row_count * ({mean!r}D + effect)) / (sum(row_count) + {shrinkage}D) AS effect"),
         )
 
-    def explained_by(factor: str, effects: DataFrame, is_small: bool) -> DataFrame:
+    # A factor has the same levels in every sweep, so its effects are measured only once.
+    is_small: dict[str, bool] = {}
+
+    def explained_by(factor: str, effects: DataFrame) -> DataFrame:
         effects = effects.select(factor, "effect")
-        return cells.join(F.broadcast(effects), factor) if is_small else lookup(cells, effects, factor)
+        if factor not in is_small:
+            is_small[factor] = fits_broadcast(effects)
+        return cells.join(F.broadcast(effects), factor) if is_small[factor] else lookup(cells, effects, factor)
 
-    # The levels are the same in every sweep, so the first one settles whether they can be broadcast.
     first_effects = materialize(refit(first, cells.withColumn("effect", F.lit(0.0))))
-    first_is_small = fits_broadcast(first_effects.select(first, "effect"))
-    second_effects = materialize(refit(second, explained_by(first, first_effects, first_is_small)))
-    second_is_small = fits_broadcast(second_effects.select(second, "effect"))
+    second_effects = materialize(refit(second, explained_by(first, first_effects)))
     for _ in range(sweeps - 1):
-        first_effects = refit(first, explained_by(second, second_effects, second_is_small))
-        second_effects = materialize(refit(second, explained_by(first, first_effects, first_is_small)))
+        first_effects = refit(first, explained_by(second, second_effects))
+        second_effects = materialize(refit(second, explained_by(first, first_effects)))
     return AdditiveEffects(mean, {first: first_effects, second: second_effects})

@@ -23,7 +23,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "left") -
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows measure no more than the session's broadcast threshold. Runs a job, so materialize them first."""
+    """Whether materialized rows of plain columns measure no more than the session's broadcast threshold."""
     variable = [f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
     row_bytes = " + ".join([str(8 * (len(rows.columns) + 1)), *variable])
     limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")

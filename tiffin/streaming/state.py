@@ -20,7 +20,11 @@ _EVENT_TIME_LEAD = timedelta(days=730_485)
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Stamp rows with the start time of their micro-batch, which Spark saves and reuses in a retry."""
+    """Stamp rows with the start time of their micro-batch, which Spark saves and reuses in a retry.
+
+    The least stamp of a key tells in which batch it first appeared. That holds as long as the clock of the
+    machine that runs the query is not set back by more than the time between two batches.
+    """
     return stream.withColumn(BATCH_TIME, F.current_timestamp())
 
 
