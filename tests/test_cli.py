@@ -65,3 +65,11 @@ def test_jobs_are_listed_and_run_by_name(tiffin, small_data, capsys):
     assert "shard_traffic: The daily load" in capsys.readouterr().out
     tiffin(f"run shard_traffic --data-dir {small_data}")
     assert "top_key_records" in capsys.readouterr().out
+
+
+def test_job_options_are_set_by_name(spark, tiffin, folder, small_data):
+    tiffin(f"run dormant_members --data-dir {small_data} --set report_day=2030-01-01 --output {folder}/dormant")
+    members = run_sql(small_data, plain_sql("warehouse/member_ids"))
+    assert_same_rows(spark.read.parquet(f"{folder}/dormant").select(*members.schema.names), members)
+    with pytest.raises(SystemExit, match="it has: report_day"):
+        tiffin(f"run dormant_members --data-dir {small_data} --set day=2030-01-01")

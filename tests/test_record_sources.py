@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 from tests.support import assert_same_rows, at, frame, record, send, tuples, values
@@ -77,6 +78,13 @@ def test_connector_rows_become_records(spark):
     assert tuples(KINESIS.as_records(kinesis))[0][2:] == ("7", at("12:00"), b"{}")
 
 
+def test_a_broker_gets_messages_under_the_column_names_of_its_connector(spark, folder):
+    stand_in = Broker(spark, replace(KAFKA, format="parquet"), {"path": folder.path})
+    stand_in.publish(order_messages(frame(spark, ORDERS, [{"order_id": 7}])))
+    ((key, value),) = tuples(spark.read.parquet(folder.path).select("key", "value"))
+    assert key == "7" and value.startswith(b'{"OrderID":7,')
+
+
 def test_the_ingest_runs_on_any_streaming_format(spark, folder):
     counter = Connector(
         format="rate-micro-batch",

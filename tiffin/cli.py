@@ -13,11 +13,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.jobs import all_jobs, summary
+from tiffin.jobs import all_jobs, parse_options, summary
 from tiffin.plans.refresh import refresh, refresh_and_start_ingest
 from tiffin.schema import DIMENSIONS, ORDERS, Dimension
 from tiffin.session import build_session
-from tiffin.sources.brokers import CONNECTORS, configured_broker
+from tiffin.sources.brokers import CONNECTORS, Broker, configured_broker
+from tiffin.sources.extracts import CsvDialect
 from tiffin.sources.record_log import DEFAULT_SHARD_COUNT, RecordLog
 from tiffin.sources.tables import read_dimensions
 from tiffin.storage.append_table import AppendTable
@@ -46,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the star schema and load its dimensions from CSV files."""
-    refresh(Warehouse(args.namespace, Location(spark, args.root)), _csv_folders(spark, args), args.delimiter)
+    refresh(Warehouse(args.namespace, Location(spark, args.root)), _csv_folders(spark, args), _dialect(args))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -70,7 +71,7 @@ def _refresh_then_ingest(spark: SparkSession, args: Namespace) -> None:
         lambda progress: _open_source(spark, args, progress),
         args.interval,
         args.lateness,
-        args.delimiter,
+        _dialect(args),
     ).awaitTermination()
 
 
@@ -81,9 +82,9 @@ def _synthesize(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Append a Parquet table of orders to a record log."""
+    """Send a Parquet table of orders to a record log or a broker."""
     orders = spark.read.schema(ORDERS.schema).parquet(args.orders)
-    RecordLog(Location(spark, args.log), args.shards).publish(order_messages(orders))
+    _stream_of(spark, args, args.shards).publish(order_messages(orders))
 
 
 def _scan_shard(spark: SparkSession, args: Namespace) -> None:
@@ -99,15 +100,30 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job on a data folder."""
-    _deliver(all_jobs()[args.job](spark, args.data_dir), args)
+    job = all_jobs()[args.job]
+    try:
+        options = parse_options(job, args.set)
+    except ValueError as error:
+        raise SystemExit(str(error)) from None
+    _deliver(job(spark, args.data_dir, **options), args)
 
 
 def _csv_folders(spark: SparkSession, args: Namespace) -> dict[Dimension, Location]:
     return {dimension: Location(spark, getattr(args, f"{dimension.kind}s")) for dimension in DIMENSIONS}
 
 
+def _dialect(args: Namespace) -> CsvDialect:
+    return CsvDialect(args.delimiter, args.multiline)
+
+
+def _stream_of(spark: SparkSession, args: Namespace, shard_count: int = DEFAULT_SHARD_COUNT) -> RecordLog | Broker:
+    if args.log:
+        return RecordLog(Location(spark, args.log), shard_count)
+    return configured_broker(spark, CONNECTORS[args.broker])
+
+
 def _open_source(spark: SparkSession, args: Namespace, progress: Location) -> DataFrame:
-    source = RecordLog(Location(spark, args.log)) if args.log else configured_broker(spark, CONNECTORS[args.broker])
+    source = _stream_of(spark, args)
     return source.subscribe(progress) if args.start == "latest" else source.stream()
 
 
@@ -155,12 +171,17 @@ def _warehouse_options(parser: ArgumentParser) -> None:
     for dimension in DIMENSIONS:
         parser.add_argument(f"--{dimension.kind}s", required=True, help=f"folder of CSV files for {dimension.name}")
     parser.add_argument("--delimiter", default=",")
+    parser.add_argument("--multiline", action="store_true", help="let quoted fields hold line breaks")
 
 
-def _stream_options(parser: ArgumentParser) -> None:
+def _address_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--log", help="folder of a record log")
     source.add_argument("--broker", choices=CONNECTORS, help="connector, with options from spark.tiffin.broker.*")
+
+
+def _stream_options(parser: ArgumentParser) -> None:
+    _address_options(parser)
     parser.add_argument("--start", choices=("latest", "oldest"), default="latest", help="where the first start begins")
     parser.add_argument("--lateness-minutes", dest="lateness", type=_minutes, default=DEFAULT_LATENESS)
     timing = parser.add_mutually_exclusive_group()
@@ -189,8 +210,8 @@ def _synthesis_options(parser: ArgumentParser) -> None:
 
 def _publish_options(parser: ArgumentParser) -> None:
     parser.add_argument("--orders", required=True, help="Parquet file or folder of orders")
-    parser.add_argument("--log", required=True, help="folder of a record log")
-    parser.add_argument("--shards", type=int, default=DEFAULT_SHARD_COUNT)
+    _address_options(parser)
+    parser.add_argument("--shards", type=int, default=DEFAULT_SHARD_COUNT, help="of a record log")
 
 
 def _shard_options(parser: ArgumentParser) -> None:
@@ -211,6 +232,7 @@ def _archive_options(parser: ArgumentParser) -> None:
 def _job_options(parser: ArgumentParser) -> None:
     parser.add_argument("job", choices=all_jobs(), metavar="job", help="see the jobs command")
     parser.add_argument("--data-dir", required=True, help="folder with the tables as <name>.parquet")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job")
 
 
 def _output_options(parser: ArgumentParser) -> None:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from tiffin import models, plans, reports, streaming, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+_PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
 
 def all_jobs() -> dict[str, Job]:
     """The jobs by name, package by package."""
@@ -29,6 +33,19 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
+def parse_options(job: Job, settings: Iterable[str]) -> dict[str, Any]:
+    """Turn ``name=value`` texts into keyword arguments of a job, typed like the defaults that they replace."""
+    parameters = inspect.signature(job).parameters.values()
+    parsers = {option.name: _PARSERS[type(option.default)] for option in parameters if type(option.default) in _PARSERS}
+    options = {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in parsers:
+            raise ValueError(f"{job.__name__} has no option {name}; it has: {', '.join(parsers) or 'none'}")
+        options[name] = parsers[name](text)
+    return options
+
+
 def _is_job(function: Callable) -> bool:
     parameters = list(inspect.signature(function).parameters)
     return parameters[:2] == ["spark", "data_dir"] and not function.__name__.startswith("_")

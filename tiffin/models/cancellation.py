@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.orders import has_status
 from tiffin.functions.times import moment
-from tiffin.models.evaluation import DEFAULT_HOLDOUT_START, Measures, areas_under_roc, mean_squared_error, report
+from tiffin.models.evaluation import (
+    DEFAULT_HOLDOUT_START,
+    Measures,
+    areas_under_roc,
+    mean_squared_error,
+    repeatable,
+    report,
+)
 from tiffin.models.features import OrderFeatures
 from tiffin.models.logistic import fit_logistic, with_chance
 from tiffin.operators.joins import lookup
@@ -58,8 +65,8 @@ class CancellationModel:
         """Add cancel_chance. An unknown restaurant leaves the regression's chance as it is."""
         expected = with_chance(self.regression, _FEATURES.of(orders), "chance")
         scored = lookup(expected, self.restaurant_factors, "restaurant_id")
-        weighted = "chance * nvl(factor, 1)"
-        return scored.selectExpr(*orders.columns, f"{weighted} / ({weighted} + (1 - chance)) AS cancel_chance")
+        yes, no = F.expr("chance * nvl(factor, 1)"), 1 - F.col("chance")
+        return scored.select(*orders.columns, repeatable(yes / (yes + no)).alias("cancel_chance"))
 
 
 def backtest_cancellation(
@@ -86,10 +93,12 @@ def backtest_cancellation(
     return predictions.select("order_id", "order_date", "was_cancelled", "cancel_chance")
 
 
-def predict_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of cancellation of the last two weeks' finished orders, learned from the earlier ones."""
+def predict_cancellation(
+    spark: SparkSession, data_dir: str, holdout_start: datetime = DEFAULT_HOLDOUT_START
+) -> DataFrame:
+    """The chance of cancellation of the held-out finished orders, learned from the earlier ones."""
     fact, restaurants = read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, RESTAURANTS)
-    return backtest_cancellation(fact, restaurants, new_workspace(spark, "cancellation-model"))
+    return backtest_cancellation(fact, restaurants, new_workspace(spark, "cancellation-model"), holdout_start)
 
 
 def _measures(predictions: DataFrame, training: DataFrame) -> Measures:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import moment, seconds_between
-from tiffin.models.evaluation import Measures, areas_under_roc, mean_squared_error, report
+from tiffin.models.evaluation import Measures, areas_under_roc, mean_squared_error, repeatable, report
 from tiffin.models.logistic import fit_logistic, with_chance
 from tiffin.reports.orders import distinct_orders
 from tiffin.schema import ORDERS
@@ -61,20 +61,20 @@ def backtest_churn(
     examples = materialize(examples.selectExpr("features", "CAST(churned AS DOUBLE) AS label", "1D AS weight"))
     customers = customer_histories(orders, as_of, horizon)
     if examples.isEmpty():
-        forecast = customers.withColumn("churn_chance", F.expr("1 - exp(-idle)"))
+        forecast = customers.withColumn("chance", F.expr("1 - exp(-idle)"))
     else:
         model = fit_logistic(examples)
         model.save(f"{folder}/regression")
-        forecast = with_chance(model, customers, "churn_chance")
-    columns = ("customer_id", "past_orders", "last_order_date", "churned", "churn_chance", "idle")
-    forecast = materialize(forecast.select(*columns))
+        forecast = with_chance(model, customers, "chance")
+    chance = repeatable(F.col("chance")).alias("churn_chance")
+    forecast = materialize(forecast.select("customer_id", "past_orders", "last_order_date", "churned", chance, "idle"))
     report(folder, _measures(forecast))
     return forecast.drop("idle")
 
 
-def predict_customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_customer_churn(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_FORECAST_TIME) -> DataFrame:
     """Every customer's chance of placing no order in four weeks, and whether that came true."""
-    return backtest_churn(read_table(spark, data_dir, ORDERS), new_workspace(spark, "churn-model"))
+    return backtest_churn(read_table(spark, data_dir, ORDERS), new_workspace(spark, "churn-model"), as_of)
 
 
 def _measures(forecast: DataFrame) -> Measures:

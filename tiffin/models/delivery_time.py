@@ -57,14 +57,14 @@ class DeliveryTimeModel:
             pace.write.parquet(f"{folder}/pace_by_{key}")
 
     def predict(self, orders: DataFrame) -> DataFrame:
-        """Add predicted_minutes, within the valid range. Unknown members get the average pace."""
+        """Add predicted_minutes, to two decimals and within the valid range. Unknown members get the average pace."""
         scored = self.regression.transform(_FEATURES.of(orders))
         for key, pace in self.paces.items():
             adjusted = F.expr("prediction + nvl(effect, 0)")
             scored = lookup(scored, pace, key).withColumn("prediction", adjusted).drop("effect")
         least, greatest = VALID_RANGES["delivery_time"]
-        minutes = f"least(greatest(prediction, {least}), {greatest}) AS predicted_minutes"
-        return scored.selectExpr(*orders.columns, minutes)
+        minutes = F.expr(f"round(least(greatest(prediction, {least}), {greatest}), 2)")
+        return scored.select(*orders.columns, minutes.alias("predicted_minutes"))
 
 
 def backtest_delivery_time(
@@ -94,10 +94,12 @@ def backtest_delivery_time(
     return predictions.select("order_id", "order_date", "delivery_time", "predicted_minutes")
 
 
-def predict_delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted and actual delivery times of the last two weeks' orders, learned from the earlier ones."""
+def predict_delivery_time(
+    spark: SparkSession, data_dir: str, holdout_start: datetime = DEFAULT_HOLDOUT_START
+) -> DataFrame:
+    """Predicted and actual delivery times of the held-out orders, learned from the earlier ones."""
     tables = (read_table(spark, data_dir, table) for table in (ORDERS, RESTAURANTS, DRIVERS))
-    return backtest_delivery_time(*tables, new_workspace(spark, "delivery-time-model"))
+    return backtest_delivery_time(*tables, new_workspace(spark, "delivery-time-model"), holdout_start)
 
 
 def _errors(predictions: DataFrame, training: DataFrame) -> Measures:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import HOUR, duration, hour_start, moment
-from tiffin.models.evaluation import mean_squared_error, report
+from tiffin.models.evaluation import mean_squared_error, repeatable, report
 from tiffin.operators.joins import lookup
 from tiffin.reports.orders import distinct_orders
 from tiffin.schema import ORDERS, RESTAURANTS
@@ -57,7 +57,7 @@ def forecast_week(history: DataFrame) -> DataFrame:
         f"(nvl(own_weight, 0) + {_OWN_RHYTHM_ORDERS} * nvl(common_share, 0)) / (cuisine_weight + {_OWN_RHYTHM_ORDERS})"
     )
     expected = _next_weekly_total(past) * F.col("cuisine_weight") / total_weight * rhythm
-    return grid.select("cuisine_type", "hour_no", expected.alias("forecast_orders"))
+    return grid.select("cuisine_type", "hour_no", repeatable(expected).alias("forecast_orders"))
 
 
 def backtest_demand(
@@ -83,10 +83,10 @@ def backtest_demand(
     return forecast.read()
 
 
-def forecast_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and actual orders per cuisine and hour for the last week of the stored orders."""
+def forecast_hourly_demand(spark: SparkSession, data_dir: str, start: datetime = DEFAULT_FORECAST_START) -> DataFrame:
+    """Forecast and actual orders per cuisine and hour for one week, learned from the weeks before."""
     fact, restaurants = read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, RESTAURANTS)
-    return backtest_demand(fact, restaurants, new_workspace(spark, "demand-forecast"))
+    return backtest_demand(fact, restaurants, new_workspace(spark, "demand-forecast"), start)
 
 
 def _next_weekly_total(past: DataFrame, trend_weeks: int = 8) -> float:

@@ -20,6 +20,11 @@ DEFAULT_HOLDOUT_START = datetime(2025, 11, 17)
 Measures = dict[str, float | None]
 
 
+def repeatable(prediction: Column) -> Column:
+    """Cut off the last digits, which vary with the order in which tasks happened to add up their sums."""
+    return F.round(prediction, 6)
+
+
 def mean_squared_error(predicted: Column | str, actual: str) -> Column:
     predicted = F.col(predicted) if isinstance(predicted, str) else predicted
     return F.avg(F.pow(predicted - F.col(actual).cast("double"), 2))

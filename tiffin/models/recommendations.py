@@ -96,9 +96,12 @@ def backtest_suggestions(
     return suggestions.read()
 
 
-def recommend_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five untried restaurants for every customer, learned from all but the last two weeks of orders."""
-    return backtest_suggestions(read_table(spark, data_dir, ORDERS), new_workspace(spark, "recommendations"))
+def recommend_restaurants(
+    spark: SparkSession, data_dir: str, holdout_start: datetime = DEFAULT_HOLDOUT_START
+) -> DataFrame:
+    """Five untried restaurants for every customer, learned from the orders that are not held out."""
+    fact = read_table(spark, data_dir, ORDERS)
+    return backtest_suggestions(fact, new_workspace(spark, "recommendations"), holdout_start)
 
 
 def _elect(votes: DataFrame, voter: str) -> DataFrame:

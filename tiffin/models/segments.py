@@ -17,6 +17,8 @@ from tiffin.storage.location import Location
 from tiffin.storage.workspace import materialize, new_workspace
 
 _COORDINATES = ("ln(order_count)", "mean_value", "mean_tip")
+_MIN_PARTITIONS = 8
+_CUSTOMERS_PER_PARTITION = 500_000
 
 
 @dataclass(frozen=True)
@@ -32,8 +34,11 @@ class Segmentation:
         """Segments are numbered from the one that orders least often."""
         coordinates = [F.expr(coordinate) for coordinate in _COORDINATES]
         moments = (F.array(*map(moment, coordinates)) for moment in (F.avg, F.stddev_pop))
-        means, deviations = habits.agg(*moments).first()
-        points = habits.select(array_to_vector(_point(means, deviations)).alias("features"))
+        customers, means, deviations = habits.agg(F.count("*"), *moments).first()
+        # The first centres are sampled per partition, so the seed repeats a result only on a fixed layout.
+        partitions = max(_MIN_PARTITIONS, customers // _CUSTOMERS_PER_PARTITION)
+        arranged = habits.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+        points = arranged.select(array_to_vector(_point(means, deviations)).alias("features"))
         # The block solver fails when there are fewer different points than segments.
         model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
         return cls(means, deviations, sorted(centre.tolist() for centre in model.clusterCenters()))

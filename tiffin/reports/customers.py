@@ -104,9 +104,9 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_scores(spark: SparkSession, data_dir: str, report_day: date = DEFAULT_REPORT_DAY) -> DataFrame:
     """The recency, frequency and spending scores of all customers with a delivered order."""
-    return score_customers(read_table(spark, data_dir, ORDERS))
+    return score_customers(read_table(spark, data_dir, ORDERS), report_day)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +114,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention_by_cohort(read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, CUSTOMERS))
 
 
-def dormant_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def dormant_members(spark: SparkSession, data_dir: str, report_day: date = DEFAULT_REPORT_DAY) -> DataFrame:
     """The customers, restaurants and drivers with no order in the last four weeks."""
-    return idle_members(read_table(spark, data_dir, ORDERS), read_dimensions(spark, data_dir))
+    return idle_members(read_table(spark, data_dir, ORDERS), read_dimensions(spark, data_dir), report_day)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
