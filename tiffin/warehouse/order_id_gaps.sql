@@ -1,8 +1,9 @@
 WITH gaps AS (
-    SELECT lag(order_id) OVER (ORDER BY order_id) + 1 AS gap_start, order_id - 1 AS gap_end
-    FROM (SELECT DISTINCT order_id FROM fact_orders WHERE order_id IS NOT NULL)
-    QUALIFY gap_start <= gap_end
+    SELECT lag(id) OVER (ORDER BY id) + 1 AS first_id, id - 1 AS last_id
+    FROM (SELECT DISTINCT order_id::HUGEINT AS id FROM fact_orders WHERE order_id IS NOT NULL)
+    QUALIFY first_id <= last_id
 )
-SELECT gap_start, gap_end, gap_end - gap_start + 1 AS missing_ids, count(DISTINCT order_id) AS recoverable_ids
-FROM gaps LEFT JOIN decoded_records ON order_id BETWEEN gap_start AND gap_end
-GROUP BY gap_start, gap_end
+SELECT first_id::BIGINT AS gap_start, last_id::BIGINT AS gap_end,
+    TRY_CAST(last_id - first_id + 1 AS BIGINT) AS missing_ids, count(DISTINCT order_id) AS recoverable_ids
+FROM gaps LEFT JOIN decoded_records ON order_id BETWEEN first_id AND last_id
+GROUP BY first_id, last_id
