@@ -38,6 +38,11 @@ def test_published_orders_reach_the_fact_table_the_archive_and_a_shard_scan(spar
     assert_same_rows(spark.read.parquet(f"{folder}/shard").select("sequence_number"), archived)
 
 
+def test_a_mistyped_log_is_an_error_and_not_an_empty_stream(tiffin, folder):
+    with pytest.raises(SystemExit, match="no record log"):
+        tiffin(f"ingest --log {folder}/mistyped --until-drained --target {folder}/fact --progress {folder}/progress")
+
+
 def test_ingest_into_the_configured_database(spark, tiffin, folder, orders):
     command = f"ingest --log {folder}/log --start oldest --until-drained --database-table orders --progress {folder}/p"
     with pytest.raises(SystemExit, match="spark.tiffin.jdbc.url"):

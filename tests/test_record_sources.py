@@ -48,7 +48,7 @@ def test_reading_one_shard_opens_no_file_of_the_others(spark, folder):
 
 
 def test_a_subscription_skips_the_backlog_but_nothing_that_arrives_during_a_stop(folder):
-    log, run = RecordLog(folder / "log"), StreamRun(folder / "progress", interval=None)
+    log, run = RecordLog.create(folder / "log"), StreamRun(folder / "progress", interval=None)
     deliveries = AppendTable(folder / "deliveries", DELIVERY_SCHEMA)
     for numbers in ([50, 51], [7, 60], [61]):
         send(log, [record(number, at("12:00"), b"") for number in numbers])
@@ -57,7 +57,7 @@ def test_a_subscription_skips_the_backlog_but_nothing_that_arrives_during_a_stop
 
 
 def test_the_archive_fills_in_limited_steps_and_takes_each_record_once(folder):
-    log = RecordLog(folder / "log")
+    log = RecordLog.create(folder / "log")
     for number in range(5):
         send(log, [record(number, at("12:00", day=1 + number // 2), b"\xff" * number)])
     for _ in range(2):

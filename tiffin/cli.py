@@ -17,7 +17,7 @@ from tiffin.jobs import all_jobs, parse_options, summary
 from tiffin.plans.refresh import refresh, refresh_and_start_ingest
 from tiffin.schema import DIMENSIONS, ORDERS, Dimension
 from tiffin.session import build_session
-from tiffin.sources.brokers import CONNECTORS, Broker, configured_broker
+from tiffin.sources.brokers import CONNECTORS, configured_broker
 from tiffin.sources.extracts import CsvDialect
 from tiffin.sources.record_log import DEFAULT_SHARD_COUNT, RecordLog
 from tiffin.sources.tables import read_dimensions
@@ -42,7 +42,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tiffin").setLevel(logging.INFO)
-    args.action(build_session(f"tiffin {args.command}"), args)
+    try:
+        args.action(build_session(f"tiffin {args.command}"), args)
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from None
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -84,7 +87,10 @@ def _synthesize(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send a Parquet table of orders to a record log or a broker."""
     orders = spark.read.schema(ORDERS.schema).parquet(args.orders)
-    _stream_of(spark, args, args.shards).publish(order_messages(orders))
+    if args.log:
+        RecordLog.create(Location(spark, args.log), args.shards).publish(order_messages(orders))
+    else:
+        configured_broker(spark, args.broker).publish(order_messages(orders))
 
 
 def _scan_shard(spark: SparkSession, args: Namespace) -> None:
@@ -116,14 +122,8 @@ def _dialect(args: Namespace) -> CsvDialect:
     return CsvDialect(args.delimiter, args.multiline)
 
 
-def _stream_of(spark: SparkSession, args: Namespace, shard_count: int = DEFAULT_SHARD_COUNT) -> RecordLog | Broker:
-    if args.log:
-        return RecordLog(Location(spark, args.log), shard_count)
-    return configured_broker(spark, CONNECTORS[args.broker])
-
-
 def _open_source(spark: SparkSession, args: Namespace, progress: Location) -> DataFrame:
-    source = _stream_of(spark, args)
+    source = RecordLog(Location(spark, args.log)) if args.log else configured_broker(spark, args.broker)
     return source.subscribe(progress) if args.start == "latest" else source.stream()
 
 

@@ -21,9 +21,16 @@ class RecordLog:
     """A folder of numbered segments, each of which appears at once and never changes. One writer at a time."""
 
     def __init__(self, location: Location, shard_count: int = DEFAULT_SHARD_COUNT) -> None:
+        if not location.exists():
+            raise FileNotFoundError(f"no record log at {location}")
         self.location = location
         self.shard_count = shard_count
+
+    @classmethod
+    def create(cls, location: Location, shard_count: int = DEFAULT_SHARD_COUNT) -> RecordLog:
+        """Open a log, starting an empty one if there is none."""
         location.create_folder()
+        return cls(location, shard_count)
 
     def end(self) -> int:
         """The number that the next segment will get."""

@@ -36,7 +36,7 @@ def number_fetches(shard: DataFrame, fetch_size: int = DEFAULT_FETCH_SIZE) -> Da
 
 def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every fact row to a new log and read the records back, decoded."""
-    log = RecordLog(new_workspace(spark, "publish"))
+    log = RecordLog.create(new_workspace(spark, "publish"))
     log.publish(order_messages(read_table(spark, data_dir, ORDERS)))
     envelope = ("sequence_number", "shard_no", "partition_key", payload_text().alias("payload_text"))
     return with_order_fields(log.read()).select(*envelope, *ORDERS.columns)

@@ -32,7 +32,7 @@ class Replay:
 
     def __init__(self, records: DataFrame, workspace: Location) -> None:
         self.workspace = workspace
-        self.log = RecordLog(workspace / "log")
+        self.log = RecordLog.create(workspace / "log")
         self.run = StreamRun(workspace / "progress", interval=timedelta(0))
         self._waiting = workspace / "waiting"
         by_day = records.withColumn("day", F.unix_date(day_of("arrived_at")))
