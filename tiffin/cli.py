@@ -35,6 +35,7 @@ from tiffin.warehouse.synthesis import DEFAULT_END_TIME, DEFAULT_FIRST_ID, rando
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
     args = _parser().parse_args(argv)
     if args.command == "jobs":
         for name, job in all_jobs().items():

@@ -26,6 +26,7 @@ def repeatable(prediction: Column) -> Column:
 
 
 def mean_squared_error(predicted: Column | str, actual: str) -> Column:
+    """Aggregate: the mean squared error against a number, or against a flag taken as 0 or 1."""
     predicted = F.col(predicted) if isinstance(predicted, str) else predicted
     return F.avg(F.pow(predicted - F.col(actual).cast("double"), 2))
 

@@ -11,7 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import HOUR, time_slot
+from tiffin.functions.times import day_of, hour_start
+from tiffin.models.evaluation import repeatable
 from tiffin.operators.joins import lookup
 from tiffin.operators.running import with_position
 from tiffin.reports.orders import distinct_orders
@@ -23,6 +24,8 @@ from tiffin.storage.workspace import materialize, new_workspace
 from tiffin.warehouse.audits import member_id_sets, with_unknown_member_flags
 from tiffin.warehouse.members import with_attributes
 
+_FLAGS = ("unknown_customer", "unknown_restaurant", "unknown_driver", "before_registration")
+
 # The measures in which each kind of member has habits of its own.
 _HABITS = {
     CUSTOMERS: ("order_value", "tip_amount"),
@@ -43,34 +46,18 @@ def rank_by_suspicion(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]
     The member profiles are learned from valid values only and saved in ``folder``. An order is compared with
     profiles that leave the order itself out, so that it cannot make itself look normal.
     """
-    flags = [*(f"unknown_{dimension.kind}" for dimension in dimensions), "before_registration"]
-    orders = with_attributes(distinct_orders(fact), dimensions[CUSTOMERS], CUSTOMERS, "registration_date")
-    orders = with_unknown_member_flags(orders, member_id_sets(dimensions)).withColumns(
-        {
-            "before_registration": F.expr("nvl(CAST(order_date AS DATE) < registration_date, false)"),
-            "clock_hour": time_slot("order_date", HOUR),
-        }
-    )
-    orders = materialize(orders)
-    overall = orders.agg(
-        *(F.expr(f"nvl(avg({_valid(name)}), 0) AS mean_{name}") for name in VALID_RANGES),
-        *(F.expr(f"greatest(var_pop({_valid(name)}), 0.01) AS variance_{name}") for name in VALID_RANGES),
-        *(F.expr(f"ln((count(*) + 1) / (count_if({flag}) + 1)) AS {flag}") for flag in flags),
-    ).first()
-    (folder / "overall.json").write_json(overall.asDict())
-
+    orders = materialize(_with_flags(distinct_orders(fact), dimensions))
+    overall = _saved_overall_profile(orders, folder)
     profiles = run_concurrently(folder.spark, lambda dimension: _saved_profiles(orders, dimension, folder), _HABITS)
-    known_hours = orders.where("customer_id IS NOT NULL AND clock_hour IS NOT NULL")
-    same_hour = known_hours.groupBy("customer_id", "clock_hour").count().where("count > 1")
-    evidence = lookup(orders, same_hour, "customer_id", "clock_hour")
+    evidence = _with_orders_in_hour(orders)
     for dimension, profile in zip(_HABITS, profiles):
         evidence = lookup(evidence, profile, dimension.key)
 
-    surprises = {flag: F.col(flag).cast("int") * overall[flag] for flag in flags}
-    surprises["many_orders_in_an_hour"] = F.expr(f"{_TAIL_WEIGHT} * ln(count)")
+    surprises = {flag: F.when(F.col(flag), overall[f"rarity_{flag}"]) for flag in _FLAGS}
+    surprises["many_orders_in_an_hour"] = _TAIL_WEIGHT * F.log("orders_in_hour")
     for dimension, measures in _HABITS.items():
         surprises |= {f"{name}_unusual_for_{dimension.kind}": _surprise(dimension, name, overall) for name in measures}
-    return _ranked(evidence.select(*ORDERS.columns, *(F.zeroifnull(s).alias(name) for name, s in surprises.items())))
+    return _ranked(evidence, surprises)
 
 
 def detect_suspicious_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +71,30 @@ def _valid(measure: str) -> str:
     return f"IF({measure} BETWEEN {least} AND {greatest}, DOUBLE({measure}), NULL)"
 
 
+def _with_flags(orders: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    orders = with_unknown_member_flags(orders, member_id_sets(dimensions))
+    orders = with_attributes(orders, dimensions[CUSTOMERS], CUSTOMERS, "registration_date")
+    return orders.withColumn("before_registration", day_of("order_date") < F.col("registration_date"))
+
+
+def _with_orders_in_hour(orders: DataFrame) -> DataFrame:
+    """Add the number of the customer's orders in the same clock hour, where there are several."""
+    orders = orders.withColumn("hour", hour_start("order_date"))
+    counts = orders.groupBy("customer_id", "hour").agg(F.count("*").alias("orders_in_hour"))
+    return lookup(orders, counts.dropna().where("orders_in_hour > 1"), "customer_id", "hour")
+
+
+def _saved_overall_profile(orders: DataFrame, folder: Location) -> Row:
+    """The mean and variance of each measure's valid values, and the surprise of each flag."""
+    overall = orders.agg(
+        *(F.expr(f"nvl(avg({_valid(name)}), 0) AS mean_{name}") for name in VALID_RANGES),
+        *(F.expr(f"greatest(var_pop({_valid(name)}), 0.01) AS variance_{name}") for name in VALID_RANGES),
+        *(F.expr(f"ln((count(*) + 1) / (count_if({flag}) + 1)) AS rarity_{flag}") for flag in _FLAGS),
+    ).first()
+    (folder / "overall.json").write_json(overall.asDict())
+    return overall
+
+
 def _saved_profiles(orders: DataFrame, dimension: Dimension, folder: Location) -> DataFrame:
     """Per member and habit, the count, sum and sum of squares of the valid values."""
 
@@ -111,15 +122,12 @@ def _surprise(dimension: Dimension, measure: str, overall: Row) -> Column:
     return (_TAIL_WEIGHT + 1) / 2 * F.log1p(squared_distance / _TAIL_WEIGHT)
 
 
-def _ranked(surprises: DataFrame) -> DataFrame:
-    signals = [name for name in surprises.columns if name not in ORDERS.columns]
-    largest = f"greatest({', '.join(signals)})"
-    reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in signals)
-    scored = surprises.selectExpr(
+def _ranked(orders: DataFrame, surprises: Mapping[str, Column]) -> DataFrame:
+    reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in surprises)
+    scored = orders.withColumns({name: F.zeroifnull(surprise) for name, surprise in surprises.items()}).select(
+        repeatable(F.expr(" + ".join(surprises))).alias("suspicion_score"),
+        F.expr(f"CASE greatest({', '.join(surprises)}) WHEN 0 THEN NULL {reasons} END AS main_reason"),
         *ORDERS.columns,
-        f"-({' + '.join(signals)}) AS negated_score",
-        f"CASE {largest} WHEN 0 THEN NULL {reasons} END AS main_reason",
-    )
-    return with_position(materialize(scored), [], ["negated_score", *ORDERS.columns], "position").selectExpr(
-        "position + 1 AS rank_no", "abs(negated_score) AS suspicion_score", "main_reason", *ORDERS.columns
     )
+    ranked = with_position(materialize(scored), [], [F.desc("suspicion_score"), *ORDERS.columns], "position")
+    return ranked.selectExpr("position + 1 AS rank_no", *scored.columns)

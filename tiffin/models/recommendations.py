@@ -112,9 +112,7 @@ def _elect(votes: DataFrame, voter: str) -> DataFrame:
 
 def _ranked(restaurants: DataFrame, lists: list[str]) -> DataFrame:
     """Number the restaurants of each list from 0, by falling score."""
-    falling = restaurants.withColumn("negated_score", -F.col("score"))
-    numbered = with_position(falling, lists, ["negated_score", "restaurant_id"], "position")
-    return materialize(numbered.drop("negated_score"))
+    return materialize(with_position(restaurants, lists, [F.desc("score"), "restaurant_id"], "position"))
 
 
 def _leading(customers: DataFrame, ranked: DataFrame, lists: list[str], count: int) -> DataFrame:

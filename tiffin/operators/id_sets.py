@@ -55,6 +55,7 @@ class BloomFilter:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> BloomFilter:
+        """A filter of a column's ids, sized by the number of rows."""
         known = rows.where(f"{column} IS NOT NULL")
         word_count = max(1, math.ceil(known.count() * _BITS_PER_ID / 64))
         return cls(_pack(known, *_hashed_place(column, word_count)), word_count)

@@ -37,9 +37,9 @@ def max_of(column: str) -> Running:
 
 
 def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], aggregates: Mapping[str, Running]
 ) -> DataFrame:
-    """Add aggregates over all rows of the same key that come strictly earlier in ascending ``order``.
+    """Add aggregates over all rows of the same key that come strictly earlier in ``order``.
 
     ``order`` should be unique within a key; rows that tie are taken in an arbitrary order. Spark samples
     the ranges anew in every execution, so this stores the rows once, with their range, before it returns.
@@ -68,8 +68,8 @@ def with_preceding(
     return with_carries.withColumns(results).drop("_range", *carried)
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each key from 0, without gaps, in ascending ``order``."""
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows of each key from 0, without gaps, in ``order``."""
     return with_preceding(rows.withColumn("_one", F.lit(1)), keys, order, {name: sum_of("_one")}).drop("_one")
 
 

@@ -25,4 +25,5 @@ def distinct_orders(fact: DataFrame, *required: str) -> DataFrame:
 
 
 def delivered_orders(fact: DataFrame, *required: str) -> DataFrame:
+    """The ``distinct_orders`` whose status is Delivered."""
     return distinct_orders(fact.where(has_status(DELIVERED)), *required)

@@ -68,6 +68,7 @@ class RecordLog:
             draft.publish_as(self._segment(self.end()))
 
     def read(self) -> DataFrame:
+        """All records so far, as a batch."""
         return self._read(self.location)
 
     def read_shard(self, shard_no: int) -> DataFrame:

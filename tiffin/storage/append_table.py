@@ -37,4 +37,5 @@ class AppendTable:
         draft.publish_as(target)
 
     def read(self) -> DataFrame:
+        """The rows of all loads so far."""
         return self.location.spark.read.schema(self.schema).parquet(self.location.path, recursiveFileLookup=True)

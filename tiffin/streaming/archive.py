@@ -49,7 +49,7 @@ def archive_inventory(records: DataFrame) -> DataFrame:
 def start_delivery(records: DataFrame, deliveries: Sink, run: StreamRun) -> StreamingQuery:
     """Append every record of a subscription to a table of ``DELIVERY_SCHEMA``, dropping nothing."""
     decoded = with_order_fields(records, ["order_id", "order_date", "order_status"])
-    return run.start(decoded.drop("partition_key", "payload"), deliveries.append)
+    return run.start(decoded.drop("partition_key", "payload"), deliveries.append, single_use=True)
 
 
 def replay_stream_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from tiffin.warehouse.members import member_attributes
 
 
 def cancellation_rate_table(location: Location) -> VersionedTable:
+    """One row per window and cuisine, stored by day."""
     schema = (
         "window_start timestamp_ntz, cuisine_type string, "
         "order_count bigint, cancelled_count bigint, cancel_rate double"

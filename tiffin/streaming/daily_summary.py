@@ -23,6 +23,7 @@ _FROM_FACT_TABLE = LoadId("fact-table")
 
 
 def daily_summary_table(location: Location) -> VersionedTable:
+    """One row per restaurant and order day, stored by day."""
     schema = (
         "restaurant_id bigint, order_day date, order_count bigint, "
         "total_value decimal(18,2), total_fees decimal(18,2), total_tips decimal(18,2)"

@@ -29,7 +29,7 @@ DEFAULT_QUIET_TIME = timedelta(minutes=10)
 def start_dedup(records: DataFrame, target: Sink, run: StreamRun) -> StreamingQuery:
     """Append only the first record of each order to a table of ``FIRST_RECORD_SCHEMA``, however late it is."""
     orders = with_order_fields(records).select(*ARRIVAL_ORDER, *ORDERS.columns)
-    return run.start(first_per_order(orders), target.append)
+    return run.start(first_per_order(orders), target.append, single_use=True)
 
 
 def after_silence(orders: DataFrame, quiet_time: timedelta) -> DataFrame:

@@ -16,6 +16,7 @@ from tiffin.streaming.state import new_orders
 
 
 def hourly_revenue_table(location: Location) -> VersionedTable:
+    """One row per restaurant and clock hour, stored by day."""
     schema = (
         "restaurant_id bigint, hour_start timestamp_ntz, order_count bigint, "
         "total_value decimal(18,2), total_fees decimal(18,2), max_value decimal(8,2)"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,28 +30,54 @@ METRICS_SCHEMA = (
 
 
 @dataclass(frozen=True)
-class _Tally:
-    """Where the ingest stands after a micro-batch. Order dates are microseconds since the epoch."""
+class _Account:
+    """What became of one micro-batch. Order dates and the cutoff are microseconds since the epoch."""
 
     batch_no: int = -1
-    newest_order: int | None = None
-    newest_order_before: int | None = None
+    batch_day: str | None = None
+    cutoff: int | None = None
+    input_rows: int = 0
+    late_rows: int = 0
+    written_rows: int = 0
     remembered_ids: int = 0
+    newest_order_before: int | None = None
+    newest_order_after: int | None = None
 
     @classmethod
-    def before(cls, batch_no: int, folder: Location) -> _Tally:
-        """The last tally saved before a batch; empty batches save none."""
+    def last_before(cls, batch_no: int, folder: Location) -> _Account:
+        """The last account saved before a batch; empty batches save none."""
         notes = (folder / f"{number}.json" for number in reversed(range(batch_no)))
         return next((cls(**note.read_json()) for note in notes if note.exists()), cls())
 
-    def cutoff(self, batch_no: int, lateness: timedelta) -> int | None:
-        """The cutoff that Spark's watermark applies to a later batch. It ignores the batch just before."""
-        newest = self.newest_order_before if batch_no == self.batch_no + 1 else self.newest_order
-        return None if newest is None else newest - newest % 1000 - lateness // MICROSECOND
+    def save(self, folder: Location) -> None:
+        (folder / f"{self.batch_no}.json").remember(asdict(self))
+
+    def followed_by(self, batch: DataFrame, batch_no: int, lateness: timedelta) -> _Account:
+        """The account of the next non-empty batch, under the cutoff that Spark's watermark applied to it."""
+        mark = self.newest_order_before if batch_no == self.batch_no + 1 else self.newest_order_after
+        cutoff = None if mark is None else mark - mark % 1000 - lateness // MICROSECOND
+        figures = batch.agg(
+            F.min(day_of("arrived_at")).cast("string").alias("batch_day"),
+            F.count_if(~F.col("accepted")).alias("input_rows"),
+            F.count_if(_is_late(cutoff)).alias("late_rows"),
+            F.count_if("accepted").alias("written_rows"),
+            (F.count_if("accepted") + self.remembered_ids).alias("remembered_ids"),
+            F.greatest(epoch_micros(F.max("order_date")), F.lit(self.newest_order_after)).alias("newest_order_after"),
+        ).first()
+        return _Account(batch_no, cutoff=cutoff, newest_order_before=self.newest_order_after, **figures.asDict())
+
+    def late_records(self, batch: DataFrame) -> DataFrame:
+        return self._with_day_and_cutoff(batch.where(_is_late(self.cutoff)))
+
+    def metrics(self, spark: SparkSession) -> DataFrame:
+        counts = ("input_rows", "late_rows", "written_rows", "remembered_ids")
+        row = spark.range(1, numPartitions=1).selectExpr(
+            f"{self.batch_no} AS batch_no", *(f"{getattr(self, name)}L AS {name}" for name in counts)
+        )
+        return self._with_day_and_cutoff(row).selectExpr("*", "input_rows - late_rows - written_rows AS repeated_rows")
 
-    def after(self, batch_no: int, newest_order: int | None, written_rows: int) -> _Tally:
-        newest = max((time for time in (self.newest_order, newest_order) if time is not None), default=None)
-        return _Tally(batch_no, newest, self.newest_order, self.remembered_ids + written_rows)
+    def _with_day_and_cutoff(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"batch_day": F.lit(self.batch_day).cast("date"), "cutoff": _time(self.cutoff)})
 
 
 def start_audited_ingest(
@@ -67,36 +93,16 @@ def start_audited_ingest(
     Spark discards late rows without a trace, and its own counters count a retried task twice. So a slim
     copy of every record travels beside the accepted orders, and the figures are taken from those rows.
     """
-    tallies = run.progress / "tallies"
+    accounts = run.progress / "accounts"
 
     def handle(batch: DataFrame, load: LoadId) -> None:
-        previous = _Tally.before(load.number, tallies)
-        cutoff = from_epoch_micros(F.lit(previous.cutoff(load.number, lateness)).cast("bigint")).alias("cutoff")
-        is_late = ~F.col("accepted") & (F.col("order_date") <= cutoff)
-        day, newest_order, input_rows, late_rows, written_rows = batch.agg(
-            F.min(day_of("arrived_at")),
-            epoch_micros(F.max("order_date")),
-            F.count_if(~F.col("accepted")),
-            F.count_if(is_late),
-            F.count_if("accepted"),
-        ).first()
-        tally = previous.after(load.number, newest_order, written_rows)
-        (tallies / f"{load.number}.json").remember(asdict(tally))
-
+        account = _Account.last_before(load.number, accounts).followed_by(batch, load.number, lateness)
+        account.save(accounts)
         outputs = [(fact, batch.where("accepted"))]
-        if late and late_rows:
-            outputs.append((late, batch.where(is_late).select("*", F.lit(day).alias("batch_day"), cutoff)))
+        if late and account.late_rows:
+            outputs.append((late, account.late_records(batch)))
         if metrics:
-            counts = {
-                "input_rows": input_rows,
-                "late_rows": late_rows,
-                "repeated_rows": input_rows - late_rows - written_rows,
-                "written_rows": written_rows,
-                "remembered_ids": tally.remembered_ids,
-            }
-            row = batch.sparkSession.sql("SELECT :day AS batch_day, :no AS batch_no", {"day": day, "no": load.number})
-            figures = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
-            outputs.append((metrics, row.select("*", cutoff, *figures)))
+            outputs.append((metrics, account.metrics(batch.sparkSession)))
         append_all(outputs, load)
 
     accepted = accepted_orders(records, lateness).withColumn("accepted", F.lit(True))
@@ -126,3 +132,12 @@ def ingest_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = AppendTable(replay.workspace / "metrics", METRICS_SCHEMA)
     replay.feed(start_audited_ingest(replay.stream(), fact, replay.run, metrics=metrics), days_per_batch=1)
     return metrics.read()
+
+
+def _time(micros: int | None) -> Column:
+    return from_epoch_micros(F.lit(micros).cast("bigint"))
+
+
+def _is_late(cutoff: int | None) -> Column:
+    """Accepted orders are never late, so this picks only copies of records."""
+    return F.col("order_date") <= _time(cutoff)

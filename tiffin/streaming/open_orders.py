@@ -32,6 +32,7 @@ _OPEN_PARTITION = "-1"
 
 
 def board_table(location: Location) -> VersionedTable:
+    """One row per restaurant."""
     counts = ", ".join(f"{name} bigint" for name in _COUNTS)
     schema = f"restaurant_id bigint, {counts}, open_value decimal(18,2), oldest_open_date timestamp_ntz"
     return VersionedTable(location, schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.session import temporary_settings
 from tiffin.storage.loads import LoadId
 from tiffin.storage.location import Location, unique_name
+from tiffin.storage.workspace import cached
 
 BatchHandler = Callable[[DataFrame, LoadId], None]
 
@@ -55,24 +57,26 @@ class StreamRun:
     state_partitions: int | None = None
 
     def start(self, stream: DataFrame, handle: BatchHandler, *, single_use: bool = False) -> StreamingQuery:
-        """Call ``handle`` with each non-empty micro-batch and the id under which to write it.
+        """Call ``handle`` with each micro-batch and the id under which to write it.
 
-        After a crash the last micro-batch may come again with the same id. Each is computed once, in full,
-        and cached while it is handled. A stream without state whose handler reads each batch only once can
-        set ``single_use`` to get its batches as they are, empty ones included.
+        After a crash the last micro-batch comes again with the same id. Batches are computed in full and
+        cached before they are handled, and empty ones are skipped. A handler that reads every row exactly
+        once can set ``single_use`` to do without that.
         """
-        spark = stream.sparkSession
-        writer = (self.progress / "writer.json").remember(unique_name())
+        spark, writer_note = stream.sparkSession, self.progress / "writer.json"
+        may_be_repeated = writer_note.exists()
+        writer = writer_note.remember(unique_name())
         # State fixes the stream's partitions and switches adaptive execution off; handlers need neither.
         batch_settings = {key: spark.conf.get(key) for key in (_SHUFFLE_PARTITIONS, _ADAPTIVE_EXECUTION)}
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            try:
-                if single_use or batch.persist().count():
+            # Tables skip a repeated batch unread, but its state is only saved if its rows are computed.
+            nonlocal may_be_repeated
+            lazy, may_be_repeated = single_use and not may_be_repeated, False
+            with nullcontext() if lazy else cached(batch):
+                if lazy or batch.count():
                     with temporary_settings(batch.sparkSession, batch_settings):
                         handle(batch, LoadId(writer, number))
-            finally:
-                batch.unpersist()
 
         with _STARTING, temporary_settings(spark, self._settings(spark)):
             return (

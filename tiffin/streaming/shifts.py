@@ -25,6 +25,7 @@ _BY_END_WEEK = Partitioning("end_week_no", "floor(unix_date(CAST(shift_end AS DA
 
 
 def shifts_table(location: Location) -> VersionedTable:
+    """One row per shift, stored by the week in which it ends."""
     schema = "driver_id bigint, shift_start timestamp_ntz, shift_end timestamp_ntz, trip_count bigint"
     return VersionedTable(location, schema, _BY_END_WEEK)
 

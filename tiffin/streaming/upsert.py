@@ -64,6 +64,7 @@ class CurrentOrders:
             self._table.replace(_settled(self._visible_rows(partitions)), partitions=partitions)
 
     def read(self) -> DataFrame:
+        """The ten order columns and the outcome of every current row."""
         return self._visible_rows(self._table.partitions()).select(*ORDERS.columns, "outcome")
 
     def _partitions_with(self, orders: DataFrame) -> set[str]:

@@ -117,6 +117,7 @@ class DimensionHistory:
         self._table.replace(versions, partitions=partitions)
 
     def read(self) -> DataFrame:
+        """All versions, with is_current for the open ones."""
         return self._table.read().withColumn("is_current", F.isnull("valid_to"))
 
     def as_of_order(self, orders: DataFrame) -> DataFrame:
