@@ -86,10 +86,7 @@ JOBS = {
         4,
     ),
     "stream_driver_shifts": (updating(shifts.start_shifts, shifts.shifts_table), 4),
-    "stream_open_orders": (
-        updating(open_orders.start_board, open_orders.board_table, finished_layout=NARROW_ID_RANGES),
-        4,
-    ),
+    "stream_open_orders": (updating(open_orders.start_board, open_orders.board_table), 4),
     "stream_cuisine_cancellation_rate": (rating_without_broadcast, 4),
     "upsert_orders_stream": (upserting, 4),
     "maintain_daily_summary": (summarising, 4),

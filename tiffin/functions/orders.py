@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tiffin.schema import CANCELLED, DELIVERED, ON_THE_WAY, PROCESSING, VALID_RANGES
-
-FINISHED_STAGE = 3
+from tiffin.schema import CANCELLED, DELIVERED, ON_THE_WAY, PROCESSING, STATUSES, VALID_RANGES
 
 
 def has_status(*statuses: str) -> Column:
@@ -16,10 +14,15 @@ def has_status(*statuses: str) -> Column:
     return F.coalesce(normalized.isin([status.lower() for status in statuses]), F.lit(False))
 
 
+def known_status() -> Column:
+    """order_status in its agreed spelling, or null if it is none of the four."""
+    return F.coalesce(*(F.when(has_status(status), status) for status in STATUSES))
+
+
 def stage() -> Column:
     """How far an order has come: 1 in the kitchen, 2 on the way, 3 finished, 0 if the status is unknown."""
     return (
-        F.when(has_status(DELIVERED, CANCELLED), FINISHED_STAGE)
+        F.when(has_status(DELIVERED, CANCELLED), 3)
         .when(has_status(ON_THE_WAY), 2)
         .when(has_status(PROCESSING), 1)
         .otherwise(0)

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiffin.functions.orders import has_status
+from tiffin.functions.orders import has_status, known_status
 from tiffin.functions.payloads import with_order_fields
 from tiffin.functions.times import MICROSECOND, day_of, micros_between, seconds_between, time_slot
 from tiffin.operators.groups import first_per_key
@@ -81,13 +81,12 @@ def status_moves(records: DataFrame) -> DataFrame:
     Only an order's first record of each status counts, so an order is reduced to at most four arrivals
     before the shuffle, however often it was sent.
     """
-    status = F.coalesce(*(F.when(has_status(name), name) for name in STATUSES))
     in_arrival_order = Window.partitionBy("order_id").orderBy("first")
     next_arrival = F.lead("first.arrived_at").over(in_arrival_order)
     return (
         with_order_fields(records, ["order_id", "order_status"])
         .where(F.isnotnull("order_id") & has_status(*STATUSES))
-        .groupBy("order_id", status.alias("from_status"))
+        .groupBy("order_id", known_status().alias("from_status"))
         .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
         .select(
             "from_status",

@@ -1,4 +1,10 @@
-"""A live board of each restaurant's orders that are in the kitchen, on the way and finished."""
+"""A live board of each restaurant's orders that are in the kitchen, on the way and finished.
+
+An order counts once, by its *current* record: the one with the highest stage, and the latest among those.
+Nearly every order ends only once, so its *first ending* is added to the board for good. Whatever may have to
+be taken back is kept in a small table of signed, provisional entries: one for each open order, and a pair
+that corrects the first ending where a later one differs. No micro-batch reads the history of finished orders.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.functions.orders import has_status, money_total
+from tiffin.functions.orders import has_status, known_status, money_total, stage
 from tiffin.functions.payloads import with_order_fields
-from tiffin.schema import ARRIVAL_ORDER, CANCELLED, DELIVERED, ON_THE_WAY, PROCESSING, STATUSES
+from tiffin.operators.groups import union_all
+from tiffin.schema import ARRIVAL_ORDER, CANCELLED, DELIVERED, ON_THE_WAY, PROCESSING
 from tiffin.storage.loads import LoadId
 from tiffin.storage.location import Location
-from tiffin.storage.versioned_table import BY_ORDER_ID, Partitioning, VersionedTable
-from tiffin.storage.workspace import cached
+from tiffin.storage.versioned_table import VersionedTable
 from tiffin.streaming.replay import Replay
 from tiffin.streaming.run import StreamRun
-from tiffin.streaming.upsert import most_advanced
+from tiffin.streaming.state import BATCH_TIME, is_current_batch, with_batch_time
 
 _COUNTS = {
     "processing_count": PROCESSING,
@@ -23,12 +29,9 @@ _COUNTS = {
     "delivered_count": DELIVERED,
     "cancelled_count": CANCELLED,
 }
-_ORDER_COLUMNS = ("order_id", "restaurant_id", "order_date", "order_value", "order_status")
-_CURRENT_RECORD_SCHEMA = (
-    "order_id bigint, restaurant_id bigint, order_date timestamp_ntz, order_value decimal(8,2), order_status string, "
-    "arrived_at timestamp_ntz, sequence_number bigint, is_open boolean"
+_ENTRY_SCHEMA = (
+    "order_id bigint, restaurant_id bigint, status string, sign int, open_value decimal(8,2), open_date timestamp_ntz"
 )
-_OPEN_PARTITION = "-1"
 
 
 def board_table(location: Location) -> VersionedTable:
@@ -38,28 +41,26 @@ def board_table(location: Location) -> VersionedTable:
     return VersionedTable(location, schema)
 
 
-def start_board(
-    records: DataFrame, board: VersionedTable, run: StreamRun, finished_layout: Partitioning = BY_ORDER_ID
-) -> StreamingQuery:
-    """Count each order once on the board, by its most advanced record, taking back what that supersedes.
-
-    Every order's current record is kept in a table: the open ones together, the finished ones by id range. A
-    micro-batch works on the open orders and the ranges of its own ids, and leaves the other ranges alone.
-    """
-    layout = Partitioning(finished_layout.name, f"IF(is_open, {_OPEN_PARTITION}, {finished_layout.expression})")
-    current = VersionedTable(run.progress / "current_records", _CURRENT_RECORD_SCHEMA, layout)
+def start_board(records: DataFrame, board: VersionedTable, run: StreamRun) -> StreamingQuery:
+    """Update the board after each micro-batch. Records without an id or a known status are ignored."""
+    provisional = VersionedTable(run.progress / "provisional", _ENTRY_SCHEMA)
 
-    def handle(batch: DataFrame, load: LoadId) -> None:
-        touched = current.partitions_of(batch.withColumn("is_open", F.lit(False))) | {_OPEN_PARTITION}
-        before = current.read(touched)
-        with cached(most_advanced(before.unionByName(batch))) as after:
-            # The board goes first: a batch that is repeated after a crash must still find ``before``.
-            board.replace(_updated_board(board.read(), before, after), load)
-            current.replace(after, load, touched)
+    def handle(orders: DataFrame, load: LoadId) -> None:
+        before = provisional.read()
+        unsettled = orders.where("NOT current <=> first_ending")
+        after = union_all(
+            [
+                before.join(orders, "order_id", "left_anti"),
+                _entries(unsettled, "current", 1),
+                _entries(unsettled, "first_ending", -1),
+            ]
+        )
+        added = after.unionByName(_entries(orders.where("just_ended"), "first_ending", 1))
+        # The board goes first: a batch that is repeated after a crash must still find ``before``.
+        board.replace(_updated_board(board.read(), added, taken_back=before), load)
+        provisional.replace(after, load)
 
-    orders = with_order_fields(records, _ORDER_COLUMNS).where(F.isnotnull("order_id") & has_status(*STATUSES))
-    is_open = has_status(PROCESSING, ON_THE_WAY).alias("is_open")
-    return run.start(orders.select(*_ORDER_COLUMNS, *ARRIVAL_ORDER, is_open), handle)
+    return run.start(_order_outcomes(records), handle)
 
 
 def stream_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +71,39 @@ def stream_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.read()
 
 
-def _updated_board(board: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Counts move by the difference. A minimum cannot be taken back, but ``after`` holds all open orders."""
-    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-    changes = signed.select(
-        "restaurant_id",
-        *((has_status(status).cast("int") * F.col("sign")).alias(name) for name, status in _COUNTS.items()),
-        F.expr("IF(is_open AND sign = 1, order_value, NULL) AS open_value"),
-        F.expr("IF(is_open AND sign = 1, order_date, NULL) AS open_date"),
+def _order_outcomes(records: DataFrame) -> DataFrame:
+    """For each id in a micro-batch, from the state store: where it counts now, and where it first ended."""
+    orders = with_order_fields(records, ["order_id", "restaurant_id", "order_date", "order_value", "order_status"])
+    current = F.max(F.struct(stage().alias("stage"), *ARRIVAL_ORDER, "outcome", "order_value", "order_date"))
+    first_ending = F.min(F.when(has_status(DELIVERED, CANCELLED), F.struct(BATCH_TIME, *ARRIVAL_ORDER, "outcome")))
+    return (
+        with_batch_time(orders.where(F.isnotnull("order_id") & known_status().isNotNull()))
+        .withColumn("outcome", F.struct("restaurant_id", known_status().alias("status")))
+        .groupBy("order_id")
+        .agg(current.alias("record"), first_ending.alias("ending"))
+        .select(
+            "order_id",
+            F.col("record.outcome").alias("current"),
+            F.col("ending.outcome").alias("first_ending"),
+            is_current_batch(f"ending.{BATCH_TIME}").alias("just_ended"),
+            F.when(F.isnull("ending"), F.col("record.order_value")).alias("open_value"),
+            F.when(F.isnull("ending"), F.col("record.order_date")).alias("open_date"),
+        )
     )
+
+
+def _entries(orders: DataFrame, outcome: str, sign: int) -> DataFrame:
+    known = orders.where(F.isnotnull(outcome))
+    return known.select("order_id", f"{outcome}.*", F.lit(sign).alias("sign"), "open_value", "open_date")
+
+
+def _updated_board(board: DataFrame, added: DataFrame, taken_back: DataFrame) -> DataFrame:
+    """Counts move by the difference. A minimum cannot be taken back, but ``added`` holds all open orders."""
+    reversals = taken_back.selectExpr("restaurant_id", "status", "-sign AS sign")
     return (
-        changes.unionByName(board.select("restaurant_id", *_COUNTS), allowMissingColumns=True)
+        added.unionByName(reversals, allowMissingColumns=True)
+        .withColumns({name: F.expr(f"IF(status = '{status}', sign, 0)") for name, status in _COUNTS.items()})
+        .unionByName(board.select("restaurant_id", *_COUNTS), allowMissingColumns=True)
         .groupBy("restaurant_id")
         .agg(
             *(F.sum(name).alias(name) for name in _COUNTS),

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.payloads import with_order_fields
-from tiffin.functions.times import duration, time_slot
+from tiffin.functions.times import day_of, duration, time_slot
 from tiffin.storage.loads import LoadId
 from tiffin.storage.location import Location
-from tiffin.storage.versioned_table import Partitioning, VersionedTable
-from tiffin.storage.workspace import cached
+from tiffin.storage.versioned_table import NULL_PARTITION, Partitioning, VersionedTable
 from tiffin.streaming.replay import Replay
 from tiffin.streaming.run import StreamRun
 from tiffin.streaming.state import BATCH_TIME, is_current_batch, with_batch_time
@@ -21,13 +20,13 @@ from tiffin.streaming.state import BATCH_TIME, is_current_batch, with_batch_time
 DEFAULT_MAX_BREAK = timedelta(hours=2)
 
 _TRIP = ("driver_id", "order_id", "order_date")
-_BY_END_WEEK = Partitioning("end_week_no", "floor(unix_date(CAST(shift_end AS DATE)) / 7)")
 
 
 def shifts_table(location: Location) -> VersionedTable:
-    """One row per shift, stored by the week in which it ends."""
+    """One row per shift, stored by the week in which it ends. Those longer than a day are kept apart."""
     schema = "driver_id bigint, shift_start timestamp_ntz, shift_end timestamp_ntz, trip_count bigint"
-    return VersionedTable(location, schema, _BY_END_WEEK)
+    end_week = "IF(shift_end > shift_start + INTERVAL 1 DAY, NULL, trunc(CAST(shift_end AS DATE), 'week'))"
+    return VersionedTable(location, schema, Partitioning("end_week", end_week))
 
 
 def start_shifts(
@@ -36,24 +35,32 @@ def start_shifts(
     """Keep one row per shift: a run of one driver's trips that are at most ``max_break`` apart.
 
     A trip may come any time later and extend a shift or join two, which rules out session windows: they
-    close for good once a watermark passes. A micro-batch reads only the weeks that its trips can reach, and
-    rewrites only those in which a shift changes.
+    close for good once a watermark passes. A micro-batch rewrites only the weeks that its trips can reach.
     """
 
     def handle(trips: DataFrame, load: LoadId) -> None:
-        earliest_end = trips.agg((F.min("order_date") - duration(max_break)).alias("shift_end"))
-        (first_week,) = shifts.partitions_of(earliest_end)
-        reachable = shifts.read({week for week in shifts.partitions() if int(week) >= int(first_week)})
-        stints = _stints(trips, max_break)
-        nearby = reachable.join(stints, "driver_id", "left_semi")
-        with cached(_pieces_of_changed_shifts(nearby, stints, max_break)) as pieces:
-            touched = shifts.partitions_of(pieces)
-            unchanged = shifts.read(touched).join(pieces, ["driver_id", "shift_start"], "left_anti")
-            shifts.replace(unchanged.unionByName(_joined(pieces)), load, touched)
+        reachable = shifts.partitions_of(_ends_within_reach(trips, max_break)) | {NULL_PARTITION}
+        shifts.replace(join_shifts(shifts.read(reachable).unionByName(trips), max_break), load, reachable)
 
     return run.start(_new_trips(records), handle)
 
 
+def join_shifts(pieces: DataFrame, max_break: timedelta) -> DataFrame:
+    """Join each driver's pieces of shifts that overlap or lie at most ``max_break`` apart.
+
+    Pieces that start in the same time slot of that length belong together anyway. Joining those first
+    leaves the window a few rows per day for any driver, however busy.
+    """
+    in_time_order = Window.partitionBy("driver_id").orderBy("shift_start")
+    reach = F.max("shift_end").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1)) + duration(max_break)
+    numbered = (
+        _joined_by(pieces, time_slot("shift_start", max_break))
+        .withColumn("after_break", F.col("shift_start") > reach)
+        .withColumn("shift_no", F.count_if("after_break").over(in_time_order))
+    )
+    return _joined_by(numbered, F.col("shift_no"))
+
+
 def stream_driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver's shifts once the whole stored stream has passed, unfinished ones included."""
     replay = Replay.of(spark, data_dir, "shifts")
@@ -63,46 +70,32 @@ def stream_driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_trips(records: DataFrame) -> DataFrame:
-    """Each distinct trip once, in the micro-batch that first brings it."""
-    trips = with_order_fields(records, _TRIP).select(*_TRIP).dropna()
-    first_seen = with_batch_time(trips).groupBy(*_TRIP).agg(F.min(BATCH_TIME).alias("seen_in"))
-    return first_seen.where(is_current_batch("seen_in")).select("driver_id", "order_date")
-
-
-def _stints(trips: DataFrame, max_break: timedelta) -> DataFrame:
-    """Trips in one time slot of ``max_break`` share a shift, which leaves any driver a few rows per day."""
+    """Each distinct trip once, as a shift of its own, in the micro-batch that first brings it."""
     return (
-        trips.groupBy("driver_id", time_slot("order_date", max_break).alias("slot"))
-        .agg(
-            F.min("order_date").alias("shift_start"),
-            F.max("order_date").alias("shift_end"),
-            F.count("*").alias("trip_count"),
-        )
-        .drop("slot")
+        with_batch_time(with_order_fields(records, _TRIP).select(*_TRIP).dropna())
+        .groupBy(*_TRIP)
+        .agg(F.min(BATCH_TIME).alias("seen_in"))
+        .where(is_current_batch("seen_in"))
+        .selectExpr("driver_id", "order_date AS shift_start", "order_date AS shift_end", "1L AS trip_count")
     )
 
 
-def _pieces_of_changed_shifts(stored: DataFrame, stints: DataFrame, max_break: timedelta) -> DataFrame:
-    """The new stints and the stored shifts that they touch, numbered by the shift they make up together."""
-    in_time_order = Window.partitionBy("driver_id").orderBy("shift_start", "is_new")
-    reach = F.max("shift_end").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1)) + duration(max_break)
-    return (
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(stints.withColumn("is_new", F.lit(True)))
-        .withColumn("after_break", F.col("shift_start") > reach)
-        .withColumn("shift_no", F.count_if("after_break").over(in_time_order))
-        .withColumn("changed", F.bool_or("is_new").over(Window.partitionBy("driver_id", "shift_no")))
-        .where("changed")
-    )
+def _ends_within_reach(trips: DataFrame, max_break: timedelta) -> DataFrame:
+    """A stand-in shift for every day on which a shift of up to a day can end and still touch one of the trips."""
+    first_day = day_of(F.col("shift_start") - duration(max_break))
+    last_day = day_of(F.col("shift_end") + duration(max_break + timedelta(days=1)))
+    midnight = F.col("day").cast("timestamp_ntz")
+    days = trips.select(F.explode(F.sequence(first_day, last_day)).alias("day"))
+    return days.select(midnight.alias("shift_start"), midnight.alias("shift_end"))
 
 
-def _joined(pieces: DataFrame) -> DataFrame:
+def _joined_by(pieces: DataFrame, group: Column) -> DataFrame:
     return (
-        pieces.groupBy("driver_id", "shift_no")
+        pieces.groupBy("driver_id", group.alias("group"))
         .agg(
             F.min("shift_start").alias("shift_start"),
             F.max("shift_end").alias("shift_end"),
             F.sum("trip_count").alias("trip_count"),
         )
-        .drop("shift_no")
+        .drop("group")
     )

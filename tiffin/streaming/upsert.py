@@ -23,11 +23,6 @@ _SCHEMA = f"{ORDERS.schema}, outcome string, arrived_at timestamp_ntz, sequence_
 _RECENT = "-1"
 
 
-def most_advanced(orders: DataFrame) -> DataFrame:
-    """Each order's record with the highest stage, and the latest among those."""
-    return first_per_key(orders, ["order_id"], [stage().desc(), *map(F.desc, ARRIVAL_ORDER)])
-
-
 class CurrentOrders:
     """A fact table that takes updates. Each row's ``outcome`` is kept (from the seed), inserted or replaced.
 
@@ -52,8 +47,9 @@ class CurrentOrders:
     def merge(self, orders: DataFrame, load: LoadId | None = None) -> None:
         """Let each order's most advanced record replace all stored rows of its id.
 
-        A record loses only to a stored row that is further on, or as far and not older. The result therefore
-        depends neither on the order of the micro-batches nor on how often one is applied.
+        That is the record with the highest stage, and the latest among those. It loses only to a stored row
+        that is further on, or as far and not older. The result therefore depends neither on the order of the
+        micro-batches nor on how often one is applied.
         """
         with cached(_winners(orders, self._table.read(self._partitions_with(orders)))) as winners:
             unchanged = self._table.read({_RECENT}).join(winners, "order_id", "left_anti")
@@ -105,7 +101,7 @@ def _winners(orders: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.max(progress).alias("stored_progress"), F.expr("bool_or(outcome != 'inserted') AS was_seeded"))
     )
     return (
-        most_advanced(orders)
+        first_per_key(orders, ["order_id"], [progress.desc()])
         .join(rivals, "order_id", "left")
         .where(F.isnull("stored_progress") | (progress > F.col("stored_progress")))
         .select(*orders.columns, F.expr("IF(was_seeded, 'replaced', 'inserted') AS outcome"))
