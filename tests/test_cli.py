@@ -1,12 +1,17 @@
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, at, record, run_sql, send, tuples
 from tiffin.cli import main
 from tiffin.plain_sql import plain_sql
+from tiffin.plans.consumers import CONSUMERS
 from tiffin.schema import DIMENSIONS, ORDERS
 from tiffin.session import temporary_settings
+from tiffin.sources.record_log import RecordLog
 from tiffin.storage.database import DatabaseTable, embedded_database
 from tiffin.warehouse.dimension_load import restore_csv_files
 
@@ -38,6 +43,18 @@ def test_published_orders_reach_the_fact_table_the_archive_and_a_shard_scan(spar
     assert_same_rows(spark.read.parquet(f"{folder}/shard").select("sequence_number"), archived)
 
 
+@pytest.mark.parametrize("consumer", CONSUMERS)
+def test_every_consumer_runs_on_a_log(tiffin, folder, small_data, consumer):
+    order = {"customer_id": 1, "restaurant_id": 1, "driver_id": 1, "order_date": at("12:00")}
+    records = [record(number, at("12:00"), order_id=number, order_status="Processing", **order) for number in range(3)]
+    send(RecordLog.create(folder / "log"), [*records, record(3, at("14:00"), b"")])
+    tiffin(
+        f"consume {consumer} --log {folder}/log --start oldest --until-drained --state-partitions 1 "
+        f"--target {folder}/tables --progress {folder}/progress --data-dir {small_data}"
+    )
+    assert sum(pq.read_metadata(file).num_rows for file in Path(f"{folder}/tables").rglob("*.parquet"))
+
+
 def test_a_mistyped_log_is_an_error_and_not_an_empty_stream(tiffin, folder):
     with pytest.raises(SystemExit, match="no record log"):
         tiffin(f"ingest --log {folder}/mistyped --until-drained --target {folder}/fact --progress {folder}/progress")

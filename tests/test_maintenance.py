@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, at, csv_lines, frame, tuples, values
+from tests.support import assert_same_rows, at, csv_lines, frame, record, tuples, values
 from tiffin.schema import CUSTOMERS, ORDERS, RECORDS, RESTAURANTS
 from tiffin.sources.extracts import BAD_LINE_SCHEMA
 from tiffin.sources.tables import read_dimensions, read_table
@@ -18,7 +18,7 @@ from tiffin.warehouse.audits import broken_references
 from tiffin.warehouse.compaction import compact
 from tiffin.warehouse.dimension_changes import DimensionHistory, merge_extract
 from tiffin.warehouse.placeholders import add_placeholders
-from tiffin.warehouse.reconciliation import backfill
+from tiffin.warehouse.reconciliation import backfill, reconcile
 from tiffin.warehouse.wide_orders import store_wide_orders
 
 
@@ -40,6 +40,13 @@ def test_backfill_leaves_stored_rows_alone_and_adds_nothing_twice(spark, folder,
     assert_same_rows(table.read(), fact.unionByName(added))
 
 
+def test_reconciliation_covers_stored_orders_from_the_first_arrival_on(spark):
+    dates = [(1, at("12:00")), (1, at("08:00")), (2, at("11:59:59.999999"))]
+    stored = frame(spark, ORDERS, [{"order_id": order_id, "order_date": time} for order_id, time in dates])
+    unreadable = frame(spark, RECORDS, [record(1, at("12:00"), b"")])
+    assert tuples(reconcile(stored, unreadable)) == [(1, "fact_only", 0, 2, None)]
+
+
 def test_compaction_loses_no_row_and_writes_one_file_per_day(folder, fact):
     kept = compact(fact, folder / "orders", folder / "surplus").read()
     files_per_day = Counter(Path(file).parent.name for file in kept.inputFiles())

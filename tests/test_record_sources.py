@@ -29,12 +29,12 @@ def test_published_orders_are_routed_by_key_and_read_back_exactly(spark, awkward
         assert shard_no == int(hashlib.md5(key.encode()).hexdigest()[:8], 16) % 16
 
 
-def test_later_publishes_are_numbered_above_earlier_ones(spark, folder):
+def test_records_are_numbered_in_order_within_and_across_publishes(spark, folder):
     log = RecordLog(folder, shard_count=4)
     for order_ids in (range(0, 20), [], range(20, 40)):
         log.publish(order_messages(frame(spark, ORDERS, [{"order_id": order_id} for order_id in order_ids])))
     numbers = dict(tuples(with_order_fields(log.read()).select("order_id", "sequence_number")))
-    assert max(numbers[order_id] for order_id in range(20)) < min(numbers[order_id] for order_id in range(20, 40))
+    assert sorted(numbers, key=numbers.get) == list(range(40))
 
 
 def test_reading_one_shard_opens_no_file_of_the_others(spark, folder):

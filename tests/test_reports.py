@@ -1,20 +1,24 @@
-"""The reports that plain SQL cannot state exactly, against brute force or their allowed error."""
+"""Reports against brute force or their allowed error, and at limits that random rows rarely meet."""
 
 from __future__ import annotations
 
 import math
 import re
+from datetime import datetime
+from decimal import Decimal
 from itertools import permutations
 
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, frame, run_sql, tuples
 from tiffin.plain_sql import with_shared_statements
 from tiffin.reports.accounts import link_customer_accounts, match_similar_customers
-from tiffin.reports.customers import approx_active_customers
+from tiffin.reports.customers import approx_active_customers, idle_members
 from tiffin.reports.deliveries import separate_delivery_delays
+from tiffin.reports.restaurants import unusual_order_values
 from tiffin.reports.stream_health import approx_arrival_lag_quantiles
+from tiffin.schema import DRIVERS, ORDERS
 from tiffin.warehouse.order_ids import approx_known_order_screen
 
 
@@ -102,3 +106,29 @@ def test_order_screen_flags_every_stored_id_and_few_others(spark, data_dir):
     stored, flagged = ({order_id for order_id, _, flag in rows if flag} for rows in (exact, screened))
     assert stored and stored <= flagged
     assert len(flagged - stored) <= 0.01 * (len(exact) - len(stored)) + 5
+
+
+def test_an_outlier_lies_strictly_beyond_six_deviations_even_at_half_cents(spark):
+    usual = ["20.00"] * 4 + ["20.01"] * 4
+    amounts = {
+        1: [*usual, "20.03", "20.04", "19.98", "19.97"],
+        2: ["19.00"] * 4 + ["21.00"] * 4 + ["26.00", "13.99"],
+        3: [*usual, "99.00"],
+        4: ["20.00"] * 9 + ["99.00"],
+    }
+    rows = [
+        {"order_id": place, "restaurant_id": restaurant, "order_value": Decimal(amount)}
+        for restaurant, values in amounts.items()
+        for place, amount in enumerate(values)
+    ]
+    assert_same_rows(
+        unusual_order_values(frame(spark, ORDERS, rows + rows)).drop("order_id", "order_date"),
+        [(1, Decimal("20.04"), 20.005, 0.005), (1, Decimal("19.97"), 20.005, 0.005), (2, Decimal("13.99"), 20.0, 1.0)],
+    )
+
+
+def test_the_four_weeks_of_activity_include_their_start_and_exclude_their_end(spark):
+    times = {1: datetime(2025, 11, 3), 2: datetime(2025, 11, 2, 23, 59, 59, 999_999), 3: datetime(2025, 12, 1)}
+    fact = frame(spark, ORDERS, [{"driver_id": key, "order_date": time} for key, time in times.items()])
+    drivers = frame(spark, DRIVERS, [{"driver_id": key} for key in times])
+    assert_same_rows(idle_members(fact, {DRIVERS: drivers}), [("driver", 2, times[2], 29), ("driver", 3, None, None)])

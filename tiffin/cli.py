@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.jobs import all_jobs, parse_options, summary
+from tiffin.plans.consumers import CONSUMERS, Consumers
 from tiffin.plans.refresh import refresh, refresh_and_start_ingest
 from tiffin.schema import DIMENSIONS, ORDERS, Dimension
 from tiffin.session import build_session
@@ -79,6 +80,13 @@ def _refresh_then_ingest(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+def _consume(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the other streaming jobs on a log or a broker."""
+    run = StreamRun(Location(spark, args.progress), args.interval, args.state_partitions)
+    consumers = Consumers(_open_source(spark, args, run.progress), Location(spark, args.target), run, args.data_dir)
+    CONSUMERS[args.consumer](consumers).awaitTermination()
+
+
 def _synthesize(spark: SparkSession, args: Namespace) -> None:
     """Make random orders over the members of stored dimensions."""
     dimensions = read_dimensions(spark, args.data_dir)
@@ -156,8 +164,9 @@ def _parser() -> ArgumentParser:
             add_options(subparser)
 
     command("refresh", _refresh, _warehouse_options)
-    command("ingest", _ingest, _stream_options, _ingest_options)
-    command("refresh-then-ingest", _refresh_then_ingest, _warehouse_options, _stream_options)
+    command("ingest", _ingest, _stream_options, _lateness_option, _progress_options, _ingest_options)
+    command("refresh-then-ingest", _refresh_then_ingest, _warehouse_options, _stream_options, _lateness_option)
+    command("consume", _consume, _stream_options, _progress_options, _consumer_options)
     command("synthesize", _synthesize, _synthesis_options, _output_options)
     command("publish", _publish, _publish_options)
     command("scan-shard", _scan_shard, _shard_options, _output_options)
@@ -184,18 +193,31 @@ def _address_options(parser: ArgumentParser) -> None:
 def _stream_options(parser: ArgumentParser) -> None:
     _address_options(parser)
     parser.add_argument("--start", choices=("latest", "oldest"), default="latest", help="where the first start begins")
-    parser.add_argument("--lateness-minutes", dest="lateness", type=_minutes, default=DEFAULT_LATENESS)
     timing = parser.add_mutually_exclusive_group()
     timing.add_argument("--every-seconds", dest="interval", type=_seconds, default=DEFAULT_INTERVAL)
     timing.add_argument("--until-drained", dest="interval", action="store_const", const=None)
 
 
+def _lateness_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--lateness-minutes", dest="lateness", type=_minutes, default=DEFAULT_LATENESS)
+
+
+def _progress_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--progress", required=True, help="folder for the position and state; reuse it to resume")
+    parser.add_argument("--state-partitions", type=int, help="fixed by the first start; default: one per core")
+
+
+def _consumer_options(parser: ArgumentParser) -> None:
+    described = " ".join(f"{name}: {summary(start)}" for name, start in CONSUMERS.items())
+    parser.add_argument("consumer", choices=CONSUMERS, metavar="consumer", help=described)
+    parser.add_argument("--target", required=True, help="folder for the job's tables")
+    parser.add_argument("--data-dir", help="folder with the stored tables, for the jobs that read one")
+
+
 def _ingest_options(parser: ArgumentParser) -> None:
     target = parser.add_mutually_exclusive_group(required=True)
     target.add_argument("--target", help="folder of a Parquet fact table")
     target.add_argument("--database-table", help="table in the database named by spark.tiffin.jdbc.*")
-    parser.add_argument("--progress", required=True, help="folder for the position and state; reuse it to resume")
-    parser.add_argument("--state-partitions", type=int)
     mode = parser.add_mutually_exclusive_group()
     mode.add_argument("--audit", help="folder for late records and batch metrics")
     mode.add_argument("--forget-ids", action="store_true", help="bound the state by forgetting ids of old orders")

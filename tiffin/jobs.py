@@ -28,7 +28,7 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
-def summary(job: Job) -> str:
+def summary(job: Callable) -> str:
     """The first line of a job's documentation."""
     return inspect.getdoc(job).splitlines()[0]
 

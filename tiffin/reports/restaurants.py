@@ -134,7 +134,7 @@ def unusual_order_values(fact: DataFrame, max_deviations: int = 6, min_orders: i
 
 
 def restaurant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard of every stored restaurant."""
+    """Volume, revenue, cancellations, speed and returning customers of every stored restaurant."""
     return score_restaurants(read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, RESTAURANTS))
 
 

@@ -129,7 +129,7 @@ def shard_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moves between statuses in the stored stream."""
+    """How often and how fast the orders of the stored stream move from one status to another."""
     return status_moves(read_records(spark, data_dir))
 
 

@@ -39,12 +39,12 @@ class RecordLog:
     def publish(self, messages: DataFrame) -> None:
         """Append messages (partition_key, payload) as one segment with a folder per shard.
 
-        The records are numbered above all earlier ones, with gaps. A busy shard is written by several tasks.
+        The records are numbered in the order of the messages and above all earlier ones, with gaps. Nothing
+        is shuffled: every task writes its own file for each shard, so a busy shard holds up no one.
         """
         draft = self.new_draft()
         (
             messages.withColumn("shard", shard_of("partition_key", self.shard_count))
-            .hint("rebalance", "shard")
             .select(
                 (F.monotonically_increasing_id() + self._last_sequence_number() + 1).alias("sequence_number"),
                 F.col("shard").alias("shard_no"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.storage.location import Location, unique_name
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
@@ -25,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, job: str) -> Location:
     """A folder of its own for one run of a job."""
-    return Location(spark, shared_folder(spark)) / f"{job}-{unique_name()}"
+    workspace = Location(spark, shared_folder(spark)) / f"{job}-{unique_name()}"
+    logger.info("This run keeps its tables in %s", workspace)
+    return workspace
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def start_board(records: DataFrame, board: VersionedTable, run: StreamRun) -> St
 
 
 def stream_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The board once the whole stored stream has passed."""
+    """Each restaurant's open and finished orders once the whole stored stream has passed."""
     replay = Replay.of(spark, data_dir, "open-orders")
     board = board_table(replay.workspace / "board")
     replay.feed(start_board(replay.stream(), board, replay.run))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable
 from contextlib import nullcontext
@@ -16,6 +17,8 @@ from tiffin.storage.loads import LoadId
 from tiffin.storage.location import Location, unique_name
 from tiffin.storage.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, LoadId], None]
 
 DEFAULT_INTERVAL = timedelta(seconds=5)
@@ -77,6 +80,7 @@ class StreamRun:
                 if lazy or batch.count():
                     with temporary_settings(batch.sparkSession, batch_settings):
                         handle(batch, LoadId(writer, number))
+            logger.info("Micro-batch %d of %s is written", number, self.progress)
 
         with _STARTING, temporary_settings(spark, self._settings(spark)):
             return (

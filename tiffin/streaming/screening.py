@@ -77,7 +77,7 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every stored record, from the accepted and the rejected table together."""
+    """Whether each stored record is accepted, or why it fails against the dimensions and the valid ranges."""
     replay = Replay.of(spark, data_dir, "validation")
     accepted = AppendTable(replay.workspace / "accepted", VERDICT_SCHEMA)
     rejected = AppendTable(replay.workspace / "rejected", VERDICT_SCHEMA)
