@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Callable
-from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -15,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.session import temporary_settings
 from tiffin.storage.loads import LoadId
 from tiffin.storage.location import Location, unique_name
-from tiffin.storage.workspace import cached
+from tiffin.storage.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -62,9 +61,10 @@ class StreamRun:
     def start(self, stream: DataFrame, handle: BatchHandler, *, single_use: bool = False) -> StreamingQuery:
         """Call ``handle`` with each micro-batch and the id under which to write it.
 
-        After a crash the last micro-batch comes again with the same id. Batches are computed in full and
-        cached before they are handled, and empty ones are skipped. A handler that reads every row exactly
-        once can set ``single_use`` to do without that.
+        After a crash the last micro-batch comes again with the same id. Batches are materialized before
+        they are handled, and empty ones are skipped. Caching would not do: Spark misses the cache when a plan
+        uses the batch twice, and runs the stateful steps again. A handler that reads every row exactly once
+        can set ``single_use`` to get its batches as they are.
         """
         spark, writer_note = stream.sparkSession, self.progress / "writer.json"
         may_be_repeated = writer_note.exists()
@@ -76,10 +76,10 @@ class StreamRun:
             # Tables skip a repeated batch unread, but its state is only saved if its rows are computed.
             nonlocal may_be_repeated
             lazy, may_be_repeated = single_use and not may_be_repeated, False
-            with nullcontext() if lazy else cached(batch):
-                if lazy or batch.count():
-                    with temporary_settings(batch.sparkSession, batch_settings):
-                        handle(batch, LoadId(writer, number))
+            rows = batch if lazy else materialize(batch)
+            if lazy or not rows.isEmpty():
+                with temporary_settings(rows.sparkSession, batch_settings):
+                    handle(rows, LoadId(writer, number))
             logger.info("Micro-batch %d of %s is written", number, self.progress)
 
         with _STARTING, temporary_settings(spark, self._settings(spark)):

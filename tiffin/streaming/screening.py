@@ -28,12 +28,14 @@ VERDICT_SCHEMA = f"{SOUND_RECORD_SCHEMA}, verdict string"
 
 def start_quarantine(records: DataFrame, sound: Sink, quarantine: Sink, run: StreamRun) -> StreamingQuery:
     """Send unreadable records, with their original bytes and the reason, to ``quarantine`` and the rest on."""
+    is_sound = F.isnull("reason")
 
     def handle(batch: DataFrame, load: LoadId) -> None:
-        append_all([(sound, batch.where("reason IS NULL")), (quarantine, batch.where("reason IS NOT NULL"))], load)
+        with cached(batch):
+            append_all([(sound, batch.where(is_sound)), (quarantine, batch.where(~is_sound))], load)
 
     checked = with_payload_faults(with_order_fields(records))
-    return run.start(checked.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))), handle)
+    return run.start(checked.withColumn("payload", F.when(~is_sound, F.col("payload"))), handle, single_use=True)
 
 
 def with_verdict(orders: DataFrame, id_sets: Mapping[Dimension, DataFrame]) -> DataFrame:
