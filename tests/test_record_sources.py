@@ -42,8 +42,9 @@ def test_reading_one_shard_opens_no_file_of_the_others(spark, folder):
     log.publish(order_messages(frame(spark, ORDERS, [{"order_id": order_id} for order_id in range(20)])))
     send(log, [record(1000 + order_id, at("12:00"), order_id=order_id) for order_id in range(3)])
     expected = tuples(log.read().where("shard_no = 1"))
+    # The corruption is made up for the test: opening one of these files would fail the read.
     for file in Path(folder.path).glob("*/shard=0/*.parquet"):
-        file.write_bytes(b"corrupted on purpose for the test")
+        file.write_bytes(b"not Parquet")
     assert_same_rows(log.read_shard(1), expected)
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import duration, moment
+from tiffin.operators.joins import lookup, lookup_table
 from tiffin.operators.running import with_position
 from tiffin.schema import CUSTOMERS, DIMENSIONS, ORDERS, STATUSES, VALID_RANGES, Dimension
 from tiffin.sources.tables import read_dimensions
-from tiffin.storage.workspace import materialize, no_rows
+from tiffin.storage.workspace import no_rows
 from tiffin.warehouse.members import all_members
 
 DEFAULT_FIRST_ID = 1000
@@ -38,7 +39,7 @@ def random_orders(
     retries. Members are drawn by position and fetched with a join, so the dimensions may be of any size.
     """
     spark = dimensions[CUSTOMERS].sparkSession
-    members = materialize(with_position(all_members(dimensions), ["member_kind"], ["member_id"], "position"))
+    members = lookup_table(with_position(all_members(dimensions), ["member_kind"], ["member_id"], "position"))
     sizes = dict(members.groupBy("member_kind").count().collect())
     if len(sizes) < len(DIMENSIONS):
         return no_rows(spark, ORDERS.schema)
@@ -58,7 +59,7 @@ def random_orders(
         ids = members.where(F.col("member_kind") == dimension.kind)
         ids = ids.select("position", F.col("member_id").alias(dimension.key))
         position = draw(dimension.key, 0, sizes[dimension.kind] - 1)
-        orders = orders.withColumn("position", position).join(ids, "position").drop("position")
+        orders = lookup(orders.withColumn("position", position), ids, "position").drop("position")
     status_no = draw("order_status", 1, len(STATUSES)).cast("int")
     return orders.withColumns(
         {
