@@ -106,6 +106,11 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(table):
     assert_same_rows(connected_components(table("a b", edges)), expected)
 
 
+def test_components_of_a_chain_that_needs_many_passes(table):
+    chain = Random(2).sample(range(20_000), 20_000)
+    assert values(connected_components(table("a b", list(zip(chain, chain[1:])))), "root") == {0: 19_999}
+
+
 @pytest.mark.parametrize("small_group", [0, 1000])
 def test_similar_texts_with_and_without_the_index(table, small_group):
     random = Random(3)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import lookup
-from tiffin.storage.workspace import materialize
+from tiffin.storage.workspace import materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("low < high")
-    links = materialize(links.distinct())
+    links = materialize_as_table(links.distinct())
     while True:
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize_as_table(_small_star(_large_star(links)))
         if links.where("moved").isEmpty():
             return links.selectExpr("high AS node", "low AS root")
 

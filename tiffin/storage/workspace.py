@@ -41,6 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops that join their last result to itself.
+
+    A checkpoint inherits the estimated size of its plan, and a join multiplies estimates. After a dozen such
+    passes the planner computes with numbers of millions of digits. A written table has its real size.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/table-{unique_name()}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so a lost partition is computed again."""
