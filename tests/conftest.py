@@ -61,12 +61,12 @@ def folder(spark, tmp_path) -> Location:
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -77,3 +77,9 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from random import Random
 
 import pytest
 
@@ -51,6 +52,29 @@ CASES = {
     b'{"OrderID": 7, "DriverID": 2': ({}, "bad_document", None),
     b'{"OrderID": "7", "DriverID": 2, "OrderStatus": "Deli': ({}, "bad_document", None),
     b'{"OrderID": 7, "OrderStatus": "\xff"}': ({}, "bad_document", None),
+    b'{"OrderID":7,"OrderStatus":"Deliv\n}': ({}, "bad_document", None),
+    b'{"OrderID":7,"OrderStatus":"C:\\x}': ({}, "bad_document", None),
+    b'{"OrderID":8} garbage': ({}, "bad_document", None),
+    b'{"OrderID":8} {"OrderID":9}': ({}, "bad_document", None),
+    b" { } ": ({}, "no_order_id", None),
+    b'{"OrderID":7,"OrderValue":1e999999999,"DeliveryFee":"1e999999999","TipAmount":1e-999999999}': (
+        {"order_id": 7, "tip_amount": Decimal(0)},
+        "bad_field",
+        "OrderValue,DeliveryFee",
+    ),
+    b'{"OrderID":7,"OrderValue":1.00499999999999999999999999999999999999999,"TipAmount":100499999999999999999e-20}': (
+        {"order_id": 7, "order_value": Decimal(1), "tip_amount": Decimal(1)},
+        None,
+        None,
+    ),
+    b'{"OrderID":7,"OrderStatus":": 1.00000000000000000001}"}': (
+        {"order_id": 7, "order_status": ": 1.00000000000000000001}"},
+        None,
+        None,
+    ),
+    b'{"OrderID":7,"OrderDate":"20251201T120000Z"}': ({"order_id": 7, "order_date": at("12:00")}, None, None),
+    b'{"OrderID":7,"OrderDate":"20251201T120000.5-0130"}': ({"order_id": 7, "order_date": at("13:30:00.5")}, None, None),
+    b'{"OrderID":7,"OrderDate":"2025-12-01T12:00:00,5"}': ({"order_id": 7, "order_date": at("12:00:00.5")}, None, None),
 }
 
 
@@ -76,4 +100,35 @@ def test_encoding_writes_every_name_and_decodes_to_the_same_rows(spark, awkward_
 
 def test_filters_on_decoded_fields_do_not_parse_again(spark, awkward_data):
     orders = with_order_fields(read_table(spark, awkward_data, RECORDS))
-    assert executed_plan(orders.where("order_id > 0 AND order_date IS NOT NULL")).count("from_json") == 1
+    filtered = orders.where("order_id > 0 AND order_date IS NOT NULL")
+    assert executed_plan(filtered).count("from_json(StructField(OrderID") == 1
+
+
+@pytest.mark.parametrize("columns", [["order_id"], ["order_id", "order_value", "order_status"]])
+def test_mutated_payloads_are_read_as_a_plain_json_parser_reads_them(spark, columns):
+    random = Random(1)
+    original = b'{"OrderID": 71, "x": [1, {"y": "z\\n"}], "OrderValue": 12.345e1, "OrderStatus": "Livr\\u00e9"}'
+    payloads = []
+    for _ in range(4000):
+        mutated = bytearray(original)
+        for _ in range(random.randint(1, 2)):
+            place = random.randrange(len(mutated) + 1)
+            mutated[place : place + random.randint(0, 2)] = random.choices(b'{}[]",:\\ \n0159e-.x\xc3', k=random.randint(0, 2))
+        payloads.append(bytes(mutated))
+
+    def plainly(raw: bytes) -> dict:
+        try:
+            sent = json.loads(raw.decode(), parse_float=Decimal)
+        except ValueError:
+            return {}
+        order_id, value = sent.get("OrderID"), sent.get("OrderValue")
+        fits = isinstance(value, int | Decimal) and Decimal(value).copy_abs() < Decimal("999999.995")
+        return {
+            "order_id": order_id if isinstance(order_id, int) else None,
+            "order_value": Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP) if fits else None,
+            "order_status": sent.get("OrderStatus"),
+        }
+
+    records = frame(spark, RECORDS, [record(number, at("12:00"), raw) for number, raw in enumerate(payloads)])
+    decoded = {raw: list(fields) for raw, *fields in tuples(with_order_fields(records, columns).select("payload", *columns))}
+    assert decoded == {raw: [plainly(raw).get(name) for name in columns] for raw in payloads}

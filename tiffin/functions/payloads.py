@@ -1,26 +1,31 @@
 """The wire format of an order: one UTF-8 JSON object per stream record.
 
 Decoding never fails. A *bad field*, whose value does not fit its column, becomes null while the other
-fields are kept. A *bad document*, which is not a complete JSON object, has all fields null.
+fields are kept. A *bad document*, which is anything but one complete JSON object, has all fields null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.iso_times import parse_iso_time
 from tiffin.functions.structs import flatten_struct
-from tiffin.functions.times import from_instant
 from tiffin.schema import ORDERS, Field
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-# An ISO-8601 date and time in the extended format, and the UTC offset that may follow it.
-_DATE_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
-_UTC_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+# A number that a double would round. It is put in quotes, so that the parser hands on all its digits.
+_LONG_NUMBER = (
+    r'"(?<=\w")(\s*+:\s*+)(-?(?=[\d.]{17})(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d{1,4}+)?+)(?![\deE.])'
+)
+# Spark works out a decimal digit by digit, which for 1e10000000 takes minutes. Only these spellings get that far.
+_AMOUNT = r"^[+-]?(?:\d{1,999}(?:\.\d{0,999})?|\.\d{1,999})(?:[eE][+-]?\d{1,4})?\z"
+_LAST_BRACE = r"\}[ \t\r\n]*+\z"
+_EMPTY_OBJECT = r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
 
 
 def encode_order() -> Column:
@@ -34,21 +39,27 @@ def payload_text() -> Column:
     return F.expr("try_validate_utf8(CAST(payload AS STRING))")
 
 
-def parse_iso_time(text: Column) -> Column:
-    """An ISO-8601 date and time in UTC, or null. A time without an offset is taken to be UTC already."""
-    return F.when(text.rlike(rf"^{_DATE_TIME}\z"), text.try_cast("timestamp_ntz")).when(
-        text.rlike(rf"^{_DATE_TIME}{_UTC_OFFSET}\z"), from_instant(text.try_cast("timestamp"))
-    )
+def typed_text(text: Column, field: Field) -> Column:
+    """A field's value from its text; null if that is no value of the field's type."""
+    if field.spark_type == "timestamp_ntz":
+        return parse_iso_time(text)
+    if field.spark_type.startswith("decimal"):
+        return F.when(text.rlike(_AMOUNT), text.try_cast(field.spark_type))
+    return text.try_cast(field.spark_type)
 
 
 def with_order_fields(records: DataFrame, columns: Sequence[str] = tuple(ORDERS.columns)) -> DataFrame:
-    """Add the named order columns to records, decoded from ``payload`` in a single parse."""
+    """Add the named order columns to records, decoded from ``payload``.
+
+    A sound record is parsed once. Spark's parser reports a bad field and a bad document alike, so only the
+    records that it objects to are parsed again, without any field. The verdict thus does not depend on ``columns``.
+    """
     fields = [ORDERS.field(name) for name in columns]
-    schema = ", ".join(f"{field.sender_name} {_wire_type(field)}" for field in fields)
-    decoded = records.select("*", flatten_struct(F.from_json(payload_text(), schema, STRICT_JSON)).alias(*columns))
-    if "order_date" in columns:
-        decoded = decoded.withColumn("order_date", parse_iso_time(F.col("order_date")))
-    return decoded
+    sent = _parse({field.sender_name: _wire_type(field) for field in fields})
+    is_document = F.when(F.isnull("_sent._objection"), F.col("_sent._closed")).otherwise(_parse({})["_closed"])
+    values = [typed_text(F.col(f"_sent.{field.sender_name}"), field).alias(field.name) for field in fields]
+    parsed = records.select("*", flatten_struct(F.struct(sent.alias("_sent"))))
+    return parsed.select(*records.columns, flatten_struct(F.when(is_document, F.struct(*values))))
 
 
 def with_payload_faults(orders: DataFrame) -> DataFrame:
@@ -59,10 +70,9 @@ def with_payload_faults(orders: DataFrame) -> DataFrame:
     is bad when the sender gave it a value and decoding still left it null, so only records with a null are
     parsed a second time, as plain text.
     """
-    as_text = ", ".join(f"{field.sender_name} string" for field in ORDERS.fields)
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_unreadable"}
     is_incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in ORDERS.columns))
-    sent = F.when(is_incomplete, F.from_json(payload_text(), f"{as_text}, _unreadable string", options))
+    sent = F.when(is_incomplete, _parse({field.sender_name: "string" for field in ORDERS.fields}))
+    is_document = F.expr("_sent._closed AND _sent._objection IS NULL") | payload_text().rlike(_EMPTY_OBJECT)
     lost_values = [
         F.expr(f"IF(_sent.{field.sender_name} IS NOT NULL AND {field.name} IS NULL, '{field.sender_name}', NULL)")
         for field in ORDERS.fields
@@ -70,18 +80,31 @@ def with_payload_faults(orders: DataFrame) -> DataFrame:
     reason = (
         F.when(~is_incomplete, None)
         .when(F.length("payload") == 0, "empty")
-        .when(F.expr("_sent IS NULL OR _sent._unreadable IS NOT NULL"), "bad_document")
+        .when(~is_document.eqNullSafe(True), "bad_document")
         .when(F.col("bad_fields").isNotNull(), "bad_field")
         .when(F.col("order_id").isNull(), "no_order_id")
     )
     return (
         orders.select("*", flatten_struct(F.struct(sent.alias("_sent"))))
-        .withColumn("bad_fields", F.nullif(F.concat_ws(",", *lost_values), F.lit("")))
+        .withColumn("bad_fields", F.when(is_document, F.nullif(F.concat_ws(",", *lost_values), F.lit(""))))
         .withColumn("reason", reason)
         .drop("_sent")
     )
 
 
+def _parse(types: Mapping[str, str]) -> Column:
+    """The payload's named fields, ``_closed`` if its last brace ends the object, and the parser's ``_objection``.
+
+    The parser stops at the end of the first object and would overlook whatever follows it. A field is therefore
+    slipped in before the last brace, where it is only found if nothing does.
+    """
+    text = F.regexp_replace(payload_text(), _LAST_BRACE, ',"_closed":true}')
+    if any(field.sender_name in types for field in ORDERS.fields if field.spark_type.startswith("decimal")):
+        text = F.regexp_replace(text, _LONG_NUMBER, '"$1"$2"')
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**types, "_closed": "boolean", "_objection": "string"}.items())
+    return F.from_json(text, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "_objection"})
+
+
 def _wire_type(field: Field) -> str:
-    """Times are read as text first, because Spark's JSON reader accepts much that is not ISO-8601."""
-    return "string" if field.spark_type == "timestamp_ntz" else field.spark_type
+    """Times and money are read as text first, because Spark's JSON reader accepts too much."""
+    return field.spark_type if field.spark_type in ("bigint", "int") else "string"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.payloads import STRICT_JSON, parse_iso_time, payload_text, with_order_fields
+from tiffin.functions.payloads import STRICT_JSON, payload_text, typed_text, with_order_fields
 from tiffin.functions.structs import flatten_struct
 from tiffin.schema import ORDERS, Field
 from tiffin.sources.tables import read_records
@@ -93,4 +93,4 @@ def _forgiving_value(field: Field) -> Column:
     """The first non-null value sent under the field's name in any case, if it can be read as its type."""
     is_match = f"lower(entry.key) = '{field.sender_name.lower()}' AND entry.value IS NOT NULL"
     text = F.expr(f"get(filter(map_entries(documents[0]), entry -> {is_match}), 0).value")
-    return parse_iso_time(text) if field.spark_type == "timestamp_ntz" else text.try_cast(field.spark_type)
+    return typed_text(text, field)
