@@ -241,6 +241,15 @@ def test_demand_forecast_beats_repeating_last_week(medium, folder):
     assert measures(folder) == pytest.approx({"model_rmse": model, "baseline_rmse": baseline})
 
 
+def test_demand_forecast_keeps_steady_cuisines_with_their_own_hours_apart(spark, folder):
+    days = [DEFAULT_FORECAST_START + timedelta(days=day) for day in range(-70, 7)]
+    meals = [(key, day + timedelta(hours=hour)) for day in days for key, hour in ((1, 8), (2, 19))] * 100
+    orders = [{"order_id": n, "restaurant_id": key, "order_date": time} for n, (key, time) in enumerate(meals)]
+    cuisines = [{"restaurant_id": 1, "cuisine_type": "Breakfast"}, {"restaurant_id": 2, "cuisine_type": "Dinner"}]
+    backtest_demand(frame(spark, ORDERS, orders), frame(spark, RESTAURANTS, cuisines), folder)
+    assert measures(folder) == {"model_rmse": 0, "baseline_rmse": 0}
+
+
 def test_demand_forecast_ignores_the_future(awkward, folder):
     result = backtest_demand(awkward.fact, awkward.restaurants, folder / "full").drop("actual_orders")
     blind = backtest_demand(awkward.fact_before(DEFAULT_FORECAST_START), awkward.restaurants, folder / "blind")

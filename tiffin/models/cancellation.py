@@ -48,7 +48,7 @@ class CancellationModel:
     @classmethod
     def fit(cls, orders: DataFrame) -> CancellationModel:
         """Learn from finished orders that have was_cancelled and the attributes of their restaurant."""
-        regression = fit_logistic(_FEATURES.examples(orders, "was_cancelled", is_class=True))
+        regression = fit_logistic(_FEATURES.examples(orders, "was_cancelled"))
         expected = with_chance(regression, _FEATURES.of(orders), "chance")
         factor = (F.count_if("was_cancelled") + _PRIOR_CANCELLATIONS) / (F.sum("chance") + _PRIOR_CANCELLATIONS)
         return cls(regression, expected.groupBy("restaurant_id").agg(factor.alias("factor")))

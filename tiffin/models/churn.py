@@ -20,6 +20,8 @@ from tiffin.storage.workspace import materialize, new_workspace
 DEFAULT_FORECAST_TIME = datetime(2025, 11, 3)
 DEFAULT_HORIZON = timedelta(days=28)
 
+_CHANCE_WITHOUT_HISTORY = "1 - exp(-idle)"
+
 
 def customer_histories(orders: DataFrame, as_of: datetime, horizon: timedelta) -> DataFrame:
     """Each customer's record before ``as_of`` as features, and whether the ``horizon`` after it had no order.
@@ -53,15 +55,16 @@ def backtest_churn(
     """Forecast at ``as_of`` who will not order within the horizon, beside what then happened.
 
     The model learns from how things stood one horizon earlier, so its labels end where the forecast begins.
-    It goes to ``folder`` with its measures. If the history is too short to learn from, the chance simply
-    grows with the time since the last order.
+    It goes to ``folder`` with its measures. If the history is too short to learn from, the saved model is a
+    rule by which the chance grows with the time since the last order.
     """
     orders = materialize(distinct_orders(fact, "customer_id", "order_date").select("customer_id", "order_date"))
     examples = customer_histories(orders, as_of - horizon, horizon)
-    examples = materialize(examples.selectExpr("features", "CAST(churned AS DOUBLE) AS label", "1D AS weight"))
+    examples = materialize(examples.selectExpr("features", "CAST(churned AS DOUBLE) AS label"))
     customers = customer_histories(orders, as_of, horizon)
     if examples.isEmpty():
-        forecast = customers.withColumn("chance", F.expr("1 - exp(-idle)"))
+        (folder / "rule.json").write_json({"chance": _CHANCE_WITHOUT_HISTORY})
+        forecast = customers.withColumn("chance", F.expr(_CHANCE_WITHOUT_HISTORY))
     else:
         model = fit_logistic(examples)
         model.save(f"{folder}/regression")

@@ -42,7 +42,7 @@ class DeliveryTimeModel:
     def fit(cls, orders: DataFrame) -> DeliveryTimeModel:
         """Learn from delivered orders that have the attributes of their restaurant and driver."""
         examples = _FEATURES.examples(orders, "delivery_time")
-        regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-3).fit(examples)
+        regression = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
         residuals = regression.transform(_FEATURES.of(orders)).selectExpr("*", "delivery_time - prediction AS residual")
         effects = fit_additive_effects(residuals, "residual", _MEMBER_KEYS, sweeps=2, shrinkage=3).effects
         return cls(regression, {key: effects[key].select(key, "effect") for key in _MEMBER_KEYS})

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from datetime import datetime
-from itertools import combinations
-from statistics import median
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import HOUR, duration, hour_start, moment
@@ -26,8 +24,10 @@ FORECAST_SCHEMA = "cuisine_type string, hour_start timestamp_ntz, actual_orders
 _WEEK_HOURS = 168
 # Each week counts this much as the one after it.
 _WEEKLY_DECAY = 0.85
-# A cuisine's own weekly rhythm counts as much as the common one once it rests on this many orders.
-_OWN_RHYTHM_ORDERS = 20_000
+# Numbers of orders from which a cuisine's own weekly rhythm may count as much as the common one.
+_RHYTHM_PRIORS = (0, 300, 3_000, 30_000)
+# Added to the variance of the weeks' ages, which flattens a trend that rests on very few of them.
+_TREND_RIDGE = 0.1
 
 
 def hourly_counts(fact: DataFrame, restaurants: DataFrame, start: datetime) -> DataFrame:
@@ -40,24 +40,15 @@ def hourly_counts(fact: DataFrame, restaurants: DataFrame, start: datetime) -> D
 def forecast_week(history: DataFrame) -> DataFrame:
     """forecast_orders for each cuisine of the hourly counts and each hour_no of the week after them.
 
-    The forecast is the week's expected total, times the cuisine's share, times the share of that hour of the
-    week. Recent weeks weigh more, and small cuisines borrow the weekly rhythm of all.
+    Of the ``_candidate_forecasts`` it takes the one that would have done best on the last week of history.
     """
-    weeks_ago = f"(-1 - hour_no) DIV {_WEEK_HOURS} + 1"
-    hour_of_week = f"pmod(hour_no, {_WEEK_HOURS})"
-    past = history.selectExpr("cuisine_type", "orders", f"{weeks_ago} AS weeks_ago", f"{hour_of_week} AS hour_no")
-    weight = F.expr(f"sum(orders * pow({_WEEKLY_DECAY}, weeks_ago - 1))")
-    total_weight = past.agg(weight).first()[0] or 1.0
-    week = F.explode(F.expr(f"sequence(0L, {_WEEK_HOURS - 1})"))
-    grid = past.groupBy("cuisine_type").agg(weight.alias("cuisine_weight")).withColumn("hour_no", week)
-    grid = lookup(grid, past.groupBy("hour_no").agg((weight / total_weight).alias("common_share")), "hour_no")
-    own_rhythms = past.groupBy("cuisine_type", "hour_no").agg(weight.alias("own_weight"))
-    grid = lookup(grid, own_rhythms, "cuisine_type", "hour_no")
-    rhythm = F.expr(
-        f"(nvl(own_weight, 0) + {_OWN_RHYTHM_ORDERS} * nvl(common_share, 0)) / (cuisine_weight + {_OWN_RHYTHM_ORDERS})"
-    )
-    expected = _next_weekly_total(past) * F.col("cuisine_weight") / total_weight * rhythm
-    return grid.select("cuisine_type", "hour_no", repeatable(expected).alias("forecast_orders"))
+    earlier = history.where(f"hour_no < -{_WEEK_HOURS}").withColumn("hour_no", F.col("hour_no") + _WEEK_HOURS)
+    last_week = history.withColumn("hour_no", F.col("hour_no") + _WEEK_HOURS)
+    trial = lookup(_candidate_forecasts(earlier), last_week, "cuisine_type", "hour_no").fillna({"orders": 0})
+    errors = trial.select("orders", F.posexplode("forecasts").alias("candidate", "forecast")).groupBy("candidate")
+    best = errors.agg(repeatable(mean_squared_error("forecast", "orders")).alias("error")).sort("error", "candidate").first()
+    forecast = F.col("forecasts")[best.candidate if best else 0]
+    return _candidate_forecasts(history).select("cuisine_type", "hour_no", repeatable(forecast).alias("forecast_orders"))
 
 
 def backtest_demand(
@@ -89,10 +80,46 @@ def forecast_hourly_demand(spark: SparkSession, data_dir: str, start: datetime =
     return backtest_demand(fact, restaurants, new_workspace(spark, "demand-forecast"), start)
 
 
-def _next_weekly_total(past: DataFrame, trend_weeks: int = 8) -> float:
-    """Extend a robust straight line through the last weekly totals, so that one odd week cannot tilt it."""
-    totals = dict(past.where(f"weeks_ago <= {trend_weeks}").groupBy("weeks_ago").sum("orders").collect())
-    if len(totals) < 4:
-        return float(totals.get(1, 0))
-    growth = median((totals[near] - totals[far]) / (far - near) for near, far in combinations(totals, 2))
-    return max(0.0, median(orders + growth * weeks_ago for weeks_ago, orders in totals.items()))
+def _candidate_forecasts(history: DataFrame) -> DataFrame:
+    """An array of ``forecasts`` for each cuisine and hour of the next week. The first repeats the last week.
+
+    The others are the week's expected total, times the cuisine's share, times the share of that hour of the week.
+    Recent weeks weigh more. They differ in how far a cuisine borrows the weekly rhythm of all, and in whether the
+    total follows its trend.
+    """
+    weeks_ago = f"(-1 - hour_no) DIV {_WEEK_HOURS} + 1"
+    past = history.selectExpr(
+        "cuisine_type",
+        "orders",
+        f"{weeks_ago} AS weeks_ago",
+        f"pmod(hour_no, {_WEEK_HOURS}) AS hour_no",
+        f"orders * pow({_WEEKLY_DECAY}, {weeks_ago} - 1) AS weight",
+    )
+    total_weight, *weekly_totals = _next_weekly_totals(past)
+    week = F.explode(F.expr(f"sequence(0L, {_WEEK_HOURS - 1})"))
+    grid = past.groupBy("cuisine_type").agg(F.sum("weight").alias("cuisine_weight")).withColumn("hour_no", week)
+    grid = lookup(grid, past.groupBy("hour_no").agg((F.sum("weight") / total_weight).alias("common_share")), "hour_no")
+    own = past.groupBy("cuisine_type", "hour_no").agg(
+        F.sum("weight").alias("own_weight"), F.expr("sum(orders) FILTER (WHERE weeks_ago = 1) AS last_week")
+    )
+    grid = lookup(grid, own, "cuisine_type", "hour_no").fillna(0)
+
+    def modelled(weekly_total: float, prior: int) -> Column:
+        rhythm = F.expr(f"nvl(try_divide(own_weight + {prior} * common_share, cuisine_weight + {prior}), 0)")
+        return F.col("cuisine_weight") / total_weight * weekly_total * rhythm
+
+    forecasts = [modelled(total, prior) for total in weekly_totals for prior in _RHYTHM_PRIORS]
+    return grid.select("cuisine_type", "hour_no", F.array(F.col("last_week").cast("double"), *forecasts).alias("forecasts"))
+
+
+def _next_weekly_totals(past: DataFrame) -> tuple[float, float, float]:
+    """The weight of all history, and next week's orders by the level and by the line fitted to all weekly totals.
+
+    A week weighs as much as its orders do, so one with only a few strays can hardly tilt the line.
+    """
+    weeks = past.groupBy("weeks_ago").agg(F.sum("orders").alias("orders"), F.sum("weight").alias("weight"))
+    terms = ("weeks_ago", "orders", "weeks_ago * weeks_ago", "weeks_ago * orders")
+    means = [f"nvl(try_divide(sum(weight * {term}), sum(weight)), 0)" for term in terms]
+    weight, age, level, age_squared, age_by_level = weeks.selectExpr("sum(weight)", *means).first()
+    growth = (age * level - age_by_level) / (age_squared - age * age + _TREND_RIDGE)
+    return weight or 1.0, level, max(0.0, level + growth * age)

@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.schema import VALID_RANGES
-from tiffin.storage.workspace import materialize
 
 _RANGES = VALID_RANGES | {"restaurant_rating": (1, 5), "driver_rating": (1, 5)}
 _CATEGORY_SLOTS = 128
-_BANDS_PER_MEASURE = 4
 
 
 @dataclass(frozen=True)
@@ -31,22 +29,9 @@ class OrderFeatures:
         """The orders with their features."""
         return self._with_vector(self._with_inputs(orders)).select(*orders.columns, "features")
 
-    def examples(self, orders: DataFrame, label: str, is_class: bool = False) -> DataFrame:
-        """Training rows (features, label, weight) that each stand for a group of similar orders, by its means.
-
-        The number of groups does not grow with the orders, so a solver's many passes stay cheap.
-        """
-        bands = [F.floor(F.col(f"_{name}") * _BANDS_PER_MEASURE) for name in self.measures]
-        groups = (
-            self._with_inputs(orders)
-            .groupBy("_hour", *self.categories, *bands, *([label] if is_class else []))
-            .agg(
-                F.count("*").alias("weight"),
-                F.avg(F.col(label).cast("double")).alias("label"),
-                *(F.avg(f"_{name}").alias(f"_{name}") for name in self.measures),
-            )
-        )
-        return materialize(self._with_vector(groups).select("features", "label", "weight"))
+    def examples(self, orders: DataFrame, label: str) -> DataFrame:
+        """One training row (features, label) for each order."""
+        return self.of(orders).select("features", F.col(label).cast("double").alias("label"))
 
     def _with_inputs(self, orders: DataFrame) -> DataFrame:
         inputs = {"_hour": F.hour("order_date")}

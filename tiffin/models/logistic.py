@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 
 def fit_logistic(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit on materialized rows of features, a label of 0 or 1, and a weight.
+    """Fit on rows of features and a label of 0 or 1.
 
     Half an average example of each class is added as a prior, so the fit exists even if all labels agree.
     """
-    average = examples.agg(Summarizer.mean(F.col("features"), F.col("weight").cast("double")).alias("features"))
+    average = examples.agg(Summarizer.mean(F.col("features")).alias("features"))
     prior = average.selectExpr("features", "explode(array(0D, 1D)) AS label", "0.5D AS weight")
-    return LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(examples.unionByName(prior))
+    weighted = examples.withColumn("weight", F.lit(1.0)).unionByName(prior)
+    return LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(weighted)
 
 
 def with_chance(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
