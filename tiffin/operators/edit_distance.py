@@ -7,44 +7,47 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.joins import lookup
 
-# Up to this many texts, comparing a group's texts directly is cheaper than indexing them.
-SMALL_GROUP = 64
 
-
-def similar_texts(rows: DataFrame, group: str, text: str, max_edits: int, small_group: int = SMALL_GROUP) -> DataFrame:
+def similar_texts(rows: DataFrame, group: str, text: str, max_edits: int) -> DataFrame:
     """The pairs of different texts in one group at most ``max_edits`` apart: group, first, second, edits.
 
-    Two such texts become equal when at most ``max_edits`` characters are deleted from each. Large groups are
-    joined on those shortened forms, so the work grows with the texts and their near matches, not with the
-    square of the group. No match is missed.
+    Cut into ``max_edits + 1`` segments, the shorter text has one that no edit touches, and the longer holds it at
+    nearly the same place (Li et al., "Pass-Join", 2011). Texts are joined on those segments, which takes a fixed
+    number of rows for each, however long it is. No match is missed.
     """
     texts = rows.select(group, text).toDF("group", "text").distinct()
-    sizes = texts.groupBy("group").count().where("count > 1")
-    forms = lookup(texts, sizes, "group", how="inner").selectExpr(
-        "group", "text", f"IF(count > {small_group}, text, '') AS form", "1 AS first_place"
-    )
-    for _ in range(max_edits):
-        forms = _delete_at_most_one(forms)
-    indexed = forms.select(F.xxhash64("group", "form").alias("form"), "group", "text")
+    texts = lookup(texts, texts.groupBy("group").count().where("count > 1"), "group", how="left_semi")
+    segments = range(max_edits + 1)
+    # Some untouched segment has no more edits before it than segments, and no more after it either.
+    places = [
+        (longer_by, segment, shift)
+        for longer_by in segments
+        for segment in segments
+        for shift in range(-segment, segment + 1)
+        if abs(longer_by - shift) <= max_edits - segment
+    ]
+    shorter = _pieces(texts, [(0, segment, 0) for segment in segments], len(segments)).withColumnRenamed("text", "shorter")
     return (
-        indexed.withColumnRenamed("text", "first")
-        .join(indexed.withColumnRenamed("text", "second").hint("merge"), ["form", "group"])
-        .where("first < second")
-        .select("group", "first", "second", F.levenshtein("first", "second", max_edits).alias("edits"))
+        _pieces(texts, places, len(segments))
+        .join(shorter.hint("merge"), ["piece", "group"])
+        .where("(length(shorter), shorter) < (length(text), text)")
+        .selectExpr("group", "least(shorter, text) AS first", "greatest(shorter, text) AS second")
+        .withColumn("edits", F.levenshtein("first", "second", max_edits))
         .where("edits >= 0")
         .distinct()
         .withColumnRenamed("group", group)
     )
 
 
-def _delete_at_most_one(forms: DataFrame) -> DataFrame:
-    """Each form as it is, and without each character from ``first_place`` on.
-
-    Deleting from left to right, and only the first of a run of equal characters, avoids most repeats.
-    """
+def _pieces(texts: DataFrame, places: list[tuple[int, int, int]], segments: int) -> DataFrame:
+    """For each place, a hash of what the text holds ``shift`` away from a segment of a text ``longer_by`` shorter."""
+    listed = ", ".join(f"struct{place}" for place in places)
+    size = "(length(text) - longer_by)"
+    start, end = (f"CAST({size} * {number} DIV {segments} AS INT)" for number in ("segment", "(segment + 1)"))
     return (
-        forms.withColumn("place", F.explode(F.expr("sequence(first_place, length(form) + 1)")))
-        .where("place = first_place OR substr(form, place, 1) != substr(form, place - 1, 1)")
-        .withColumns({"form": F.expr("overlay(form PLACING '' FROM place FOR 1)"), "first_place": F.col("place")})
-        .drop("place")
+        texts.selectExpr("group", "text", f"inline(array({listed})) AS (longer_by, segment, shift)")
+        .where(f"{size} >= 0 AND {start} + shift >= 0")
+        .selectExpr(
+            f"xxhash64(group, {size}, segment, substr(text, {start} + shift + 1, {end} - {start})) AS piece", "group", "text"
+        )
     )

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.groups import top_per_key
 from tiffin.operators.joins import lookup
+from tiffin.operators.running import with_position
 from tiffin.storage.workspace import materialize
 
-# An element in more sets than this is a hub. Up to 63 hubs fit the bits of one BIGINT.
+# An element in more sets than this is a hub. The result does not depend on it.
 HUB_DEGREE = 200
-_MAX_HUBS = 63
+
+_SKETCH_WORDS = tuple(f"sketch_{word}" for word in range(8))
+_NEIGHBOURS = 32
+# Keeps a bound that is met exactly from being missed by rounding.
+_SLACK = 1e-9
 
 
 def most_similar_sets(memberships: DataFrame, count: int, min_shared: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
@@ -20,68 +25,105 @@ def most_similar_sets(memberships: DataFrame, count: int, min_shared: int, hub_d
     ``memberships`` has the integer columns set_id and element. The result has set_id, other_id, shared,
     similarity and rank_no; ties go to the smaller id.
 
-    Sets meet only through an element they share. A hub would make nearly all sets meet, so the busiest hubs
-    are never joined: each set carries them as a bit mask, and the shared hubs of a pair are counted from the
-    two masks. Pairs that share nothing but hubs are found by ``_pairs_through_hubs``.
+    Sets first meet through their rarer elements, and carry their hubs along as a list. That gives each set a
+    similarity which any further match must reach, and the search through hubs looks only where one still can.
     """
     members = materialize(memberships.select("set_id", "element").distinct())
-    degrees = materialize(members.groupBy("element").agg(F.count("*").alias("degree")).where("degree > 1"))
-    busiest = degrees.where(f"degree > {hub_degree}").orderBy(F.desc("degree"), "element").limit(_MAX_HUBS)
-    hubs = [row.element for row in busiest.collect()]
-    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), F.bit_or(_hub_bit(hubs)).alias("hubs"))
-    sets = materialize(sets.where(f"size >= {min_shared}"))
-
-    ordinary = lookup(members, degrees.where(~F.col("element").isin(hubs)), "element", how="inner")
-    pairs = _pairs_through_elements(ordinary, hub_degree, min_shared - len(hubs))
-    if len(hubs) >= min_shared:
-        pairs = pairs.unionByName(_pairs_through_hubs(sets, count, min_shared))
-        pairs = pairs.groupBy("set_id", "other_id").agg(F.max("shared").alias("shared"))
-    scored = (
-        lookup(lookup(pairs, sets, "set_id"), _as_other(sets), "other_id")
-        .withColumn("shared", F.expr("shared + bit_count(hubs & other_hubs)"))
-        .where(f"shared >= {min_shared}")
-        .selectExpr("set_id", "other_id", "shared", "shared / (size + other_size - shared) AS similarity")
+    degrees = members.groupBy("element").agg(F.count("*").alias("degree"))
+    members = materialize(lookup(members, degrees, "element"))
+    sets = materialize(_describe_sets(members, hub_degree).where(f"size >= {min_shared}"))
+    most_hubs = sets.agg(F.max("hub_count")).first()[0] or 0
+
+    rare = members.where(f"degree BETWEEN 2 AND {hub_degree}")
+    pairs = _pairs_through_elements(rare, min_shared - most_hubs)
+    if most_hubs < min_shared:
+        return _best(pairs, sets, count, min_shared)
+
+    # Of sets with the same hubs a smaller one is always at least as similar, so only the smallest few can rank
+    # by hubs alone: ``count`` of them, and one more in case a set is itself among them.
+    askers = sets.where(f"hub_count >= {min_shared}")
+    smallest = materialize(top_per_key(askers, ["hubs"], ["size", "set_id"], count + 1).drop("rank_no"))
+    so_far = materialize(_best(pairs.unionByName(_neighbours(askers)), sets, count, min_shared, keep_rare=True))
+    bars = so_far.where(f"rank_no = {count}").selectExpr("set_id", f"similarity - {_SLACK} AS bar")
+    challengers = _pairs_through_hubs(lookup(askers, bars, "set_id").fillna({"bar": 0}), smallest, min_shared, hub_degree)
+    return _best(so_far.select(*challengers.columns).unionByName(challengers), sets, count, min_shared)
+
+
+def _describe_sets(members: DataFrame, hub_degree: int) -> DataFrame:
+    """Each set's size, its hubs from the rarest on with their degrees, and a fixed-size sketch of the hubs."""
+    of_hubs = f"FILTER (WHERE degree > {hub_degree})"
+    place = f"pmod(hash(element), {64 * len(_SKETCH_WORDS)})"
+    sketch = [
+        F.expr(f"nvl(bit_or(IF({place} DIV 64 = {number}, shiftleft(1L, {place} % 64), 0)) {of_hubs}, 0) AS {word}")
+        for number, word in enumerate(_SKETCH_WORDS)
+    ]
+    listed = F.expr(f"sort_array(collect_list((degree, element)) {of_hubs}) AS listed")
+    return (
+        members.groupBy("set_id")
+        .agg(F.count("*").alias("size"), listed, *sketch)
+        .selectExpr("* EXCEPT (listed)", "listed.element AS hubs", "listed.degree AS degrees", "size(listed) AS hub_count")
     )
-    return top_per_key(scored, ["set_id"], [F.desc("similarity"), "other_id"], count)
 
 
-def _hub_bit(hubs: list[int]) -> Column:
-    bits = [F.when(F.col("element") == hub, 1 << place) for place, hub in enumerate(hubs)]
-    return F.coalesce(*bits, F.lit(0)).cast("bigint")
+def _as_other(sets: DataFrame) -> DataFrame:
+    return sets.toDF(*("other_id" if name == "set_id" else f"other_{name}" for name in sets.columns))
 
 
-def _as_other(sets: DataFrame) -> DataFrame:
-    return sets.withColumnsRenamed({"set_id": "other_id", "size": "other_size", "hubs": "other_hubs"})
+def _best(pairs: DataFrame, sets: DataFrame, count: int, min_shared: int, keep_rare: bool = False) -> DataFrame:
+    """Score and rank pairs. ``rare`` counts their shared elements that are no hubs; the greatest claim is right."""
+    sets = sets.select("set_id", "size", "hubs")
+    pairs = pairs.groupBy("set_id", "other_id").agg(F.max("rare").alias("rare"))
+    scored = (
+        lookup(lookup(pairs, sets, "set_id"), _as_other(sets), "other_id")
+        .withColumn("shared", F.explode(F.expr("array(rare + size(array_intersect(hubs, other_hubs)))")))
+        .where(f"shared >= {min_shared}")
+        .selectExpr("set_id", "other_id", "shared", "shared / (size + other_size - shared) AS similarity", "rare")
+    )
+    ranked = top_per_key(scored, ["set_id"], [F.desc("similarity"), "other_id"], count)
+    return ranked if keep_rare else ranked.drop("rare")
 
 
-def _pairs_through_elements(members: DataFrame, block_size: int, min_shared: int) -> DataFrame:
-    """Count shared elements per pair, in both directions. A busy element's sets are joined block by block."""
-    blocks = f"ceil(degree / {block_size})"
-    left = members.selectExpr("element", "set_id", f"pmod(xxhash64(set_id), {blocks}) AS block")
-    right = members.selectExpr("element", "set_id AS other_id", f"explode(sequence(0, {blocks} - 1)) AS block")
+def _pairs_through_elements(members: DataFrame, min_shared: int) -> DataFrame:
+    """Count shared elements per pair, in both directions."""
     return (
-        left.join(right.hint("merge"), ["element", "block"])
+        members.select("element", "set_id")
+        .join(members.selectExpr("element", "set_id AS other_id").hint("merge"), "element")
         .where("set_id < other_id")
         .groupBy("set_id", "other_id")
-        .agg(F.count("*").alias("shared"))
-        .where(f"shared >= {min_shared}")
-        .selectExpr("stack(2, set_id, other_id, other_id, set_id) AS (set_id, other_id)", "shared")
+        .agg(F.count("*").alias("rare"))
+        .where(f"rare >= {min_shared}")
+        .selectExpr("stack(2, set_id, other_id, other_id, set_id) AS (set_id, other_id)", "rare")
     )
 
 
-def _pairs_through_hubs(sets: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """The pairs that could rank although they share only hubs.
+def _neighbours(sets: DataFrame) -> DataFrame:
+    """A few likely matches for every set, also one without rare elements: those next to it in order of hubs."""
+    numbered = with_position(sets.select("set_id", "size", "hubs"), [], ["hubs", "size", "set_id"], "position")
+    blocks = numbered.selectExpr("set_id", f"position DIV {_NEIGHBOURS} AS block")
+    together = blocks.join(blocks.withColumnRenamed("set_id", "other_id"), "block")
+    return together.where("set_id != other_id").selectExpr("set_id", "other_id", "0L AS rare")
+
+
+def _pairs_through_hubs(askers: DataFrame, others: DataFrame, min_shared: int, block_size: int) -> DataFrame:
+    """The pairs whose shared hubs alone might reach the asking set's ``bar``.
 
-    Among the sets with the same mask a smaller one is always at least as similar, so only the ``count``
-    smallest of each mask matter, and one more in case a set is itself among them.
+    To share n hubs, a pair must share one that is not among the asker's n - 1 busiest, so those are not joined.
+    The sets of a hub are joined block by block. Every bit in which two sketches differ is a hub that is not
+    shared, which bounds the overlap before the pair leaves the join.
     """
-    eligible = sets.where(f"bit_count(hubs) >= {min_shared}")
-    smallest = top_per_key(eligible, ["hubs"], ["size", "set_id"], count + 1).drop("rank_no")
-    hub = F.explode(F.expr(f"filter(sequence(0, {_MAX_HUBS - 1}), place -> getbit(hubs, place) = 1)"))
-    is_first_shared_hub = "hubs & other_hubs & (shiftleft(1L, hub) - 1) = 0"
+    carried, blocks = ("set_id", "size", "hub_count", *_SKETCH_WORDS), f"ceil(degree / {block_size})"
+    joined_hubs = f"CAST(greatest(hub_count - greatest({min_shared}, ceil(bar * size)) + 1, 0) AS INT)"
+    asking = askers.selectExpr("*", f"inline(slice(arrays_zip(hubs, degrees), 1, {joined_hubs})) AS (hub, degree)")
+    asking = asking.selectExpr(*carried, "bar", "hub", f"pmod(xxhash64(set_id), {blocks}) AS block")
+    offered = others.selectExpr("*", "inline(arrays_zip(hubs, degrees)) AS (hub, degree)")
+    offered = _as_other(offered.selectExpr(*carried, "hub", f"explode(sequence(0, {blocks} - 1)) AS block"))
+
+    differing = " + ".join(f"bit_count({word} ^ other_{word})" for word in _SKETCH_WORDS)
+    most_shared = f"least(hub_count, other_hub_count, (hub_count + other_hub_count - ({differing})) DIV 2)"
+    needed = f"greatest({min_shared}, bar * (size + other_size) / (1 + bar))"
+    same_block = F.expr("hub = other_hub AND block = other_block")
     return (
-        eligible.withColumn("hub", hub)
-        .join(_as_other(smallest.withColumn("hub", hub)), "hub")
-        .where(f"{is_first_shared_hub} AND bit_count(hubs & other_hubs) >= {min_shared} AND set_id != other_id")
-        .selectExpr("set_id", "other_id", "0L AS shared")
+        asking.join(offered.hint("merge"), same_block)
+        .where(f"set_id != other_id AND {most_shared} >= {needed}")
+        .selectExpr("set_id", "other_id", "0L AS rare")
     )
