@@ -47,7 +47,7 @@ _TEXTS = {
     "name": ["Ann Lee", "ann lee ", "Ann Lea", "Anne Leigh", "Ünal Öz", "ünal oz", 'The "Wok", Ltd', "a\\b", "𝒳" * 255],
     "email": ["none", " ", *(f"p{n}@example.org" for n in range(40)), " P1@Example.org "],
     "phone": ["0123", "000-000-0000", "+1 (055) 501-0001x7", *(f"055-501-{n:04d}" for n in range(40))],
-    "address": ["1 Elm Row, Tay", " 1 elm row, tay", "2 Oak Lane", " "],
+    "address": ["1 Elm Row, Tay, QB 01234", " 1 elm row, tay, qb 01234", " 2 Oak Lane,  Ö, ZZ 99999 ", " "],
     "type": ["Bike", "Car", "car", "Crêperie", "Ａ", "\U0001d4b3"],
     "id": ["ABC-0001", "0042"],
 }
@@ -63,7 +63,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         tables[dimension.extract.name] = _extract(random, dimension, members, size)
     for rows in tables.values():
         random.shuffle(rows)
-    return tables
+    return tables | {"restaurant_snapshots": _snapshots(random, tables["dim_restaurants"])}
 
 
 def _with_nulls(random: Random, row: dict) -> dict:
@@ -157,8 +157,15 @@ def _extract(random: Random, dimension: Dimension, stored: list[dict], size: int
             "a.csv": [line(header), *map(line, members()), "", "   "],
             "B 100%+.csv": [line(fields, csv.QUOTE_ALL) for fields in (header, *members())],
             "0001": ["", *map(line, members())],
-            "_faulty.csv": [line(header), *map(line, members()), "", *map(line, faulty), "\t"],
+            "_faulty.csv": [line(header), *map(line, members()), "", *map(line, faulty), "\t", "," * 25_000],
             "swapped.csv": [line([second, first, *rest]) for first, second, *rest in (header, *members())],
             "only-header.csv": [line(dimension.columns)],
         }
     )
+
+
+def _snapshots(random: Random, stored: list[dict]) -> list[dict]:
+    """Extracts in which restaurants change, return to earlier rows and go missing. One shares the stored day."""
+    days = [date(2025, 9, 28), date(2025, 10, 27), date(2025, 11, 3), date(2025, 11, 17), date(2025, 11, 27)]
+    rows = [row | {"snapshot_date": day} for day in days for row in random.choices(stored, k=25)]
+    return [*rows, {"restaurant_name": "No id", "snapshot_date": date(2025, 11, 23)}]

@@ -17,10 +17,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.schema import DIMENSIONS, ORDERS, RECORDS, STAR_TABLES, Table
+from tiffin.schema import DIMENSIONS, ORDERS, RECORDS, RESTAURANT_SNAPSHOTS, STAR_TABLES, Table
 from tiffin.sources.record_log import RecordLog
 
-TABLES = (*STAR_TABLES, RECORDS, *(dimension.extract for dimension in DIMENSIONS))
+TABLES = (*STAR_TABLES, RECORDS, RESTAURANT_SNAPSHOTS, *(dimension.extract for dimension in DIMENSIONS))
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -93,6 +93,11 @@ def send(log: RecordLog, records: Iterable[dict]) -> None:
     log.add_segment(draft)
 
 
+def rows_on_disk(folder) -> int:
+    """The rows in all Parquet files below a folder, current or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(str(folder)).rglob("*.parquet"))
+
+
 def run_sql(data_dir: str, statement: str, **extra_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:

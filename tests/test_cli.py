@@ -12,7 +12,8 @@ from tiffin.plans.consumers import CONSUMERS
 from tiffin.schema import DIMENSIONS, ORDERS
 from tiffin.session import temporary_settings
 from tiffin.sources.record_log import RecordLog
-from tiffin.storage.database import DatabaseTable, embedded_database
+from tiffin.storage.database import Database, embedded_database
+from tiffin.storage.database_table import DatabaseTable
 from tiffin.warehouse.dimension_load import restore_csv_files
 
 
@@ -34,7 +35,7 @@ def test_published_orders_reach_the_fact_table_the_archive_and_a_shard_scan(spar
     tiffin(f"publish --orders {folder}/orders --log {folder}/log --shards 2")
     source = f"--log {folder}/log --start oldest --until-drained"
     tiffin(f"ingest {source} --target {folder}/fact --progress {folder}/progress --audit {folder}/audit")
-    assert_same_rows(spark.read.parquet(f"{folder}/fact").drop("load"), orders)
+    assert_same_rows(spark.read.parquet(f"{folder}/fact").drop("load", "order_day"), orders)
     assert tuples(spark.read.parquet(f"{folder}/audit/metrics").select("input_rows", "repeated_rows")) == [(400, 200)]
 
     tiffin(f"archive --log {folder}/log --target {folder}/archive --progress {folder}/cursor --max-bytes 1")
@@ -60,7 +61,7 @@ def test_a_mistyped_log_is_an_error_and_not_an_empty_stream(tiffin, folder):
         tiffin(f"ingest --log {folder}/mistyped --until-drained --target {folder}/fact --progress {folder}/progress")
 
 
-def test_ingest_into_the_configured_database(spark, tiffin, folder, orders):
+def test_ingest_into_the_configured_database(spark, tiffin, folder, small_data, orders):
     command = f"ingest --log {folder}/log --start oldest --until-drained --database-table orders --progress {folder}/p"
     with pytest.raises(SystemExit, match="spark.tiffin.jdbc.url"):
         tiffin(command)
@@ -69,7 +70,12 @@ def test_ingest_into_the_configured_database(spark, tiffin, folder, orders):
     settings = {f"spark.tiffin.jdbc.{key}": value for key, value in properties.items()}
     with temporary_settings(spark, settings):
         tiffin(command)
-    assert_same_rows(DatabaseTable(spark, database, "orders", ORDERS.schema).read("order_id"), orders)
+        tiffin(f"take-over {command.removeprefix('ingest ')}-anew --set-aside {folder}/set-aside")
+        extracts = " ".join(f"--{kind.kind}s {restore_csv_files(small_data, kind, folder)}" for kind in DIMENSIONS)
+        source = f"--log {folder}/log --start oldest --until-drained"
+        tiffin(f"refresh-then-ingest --in-database --namespace star --root {folder}/star {extracts} {source}")
+    for name in ("orders", "star.fact_orders"):
+        assert_same_rows(DatabaseTable(Database(spark, database), name, ORDERS).read(), orders)
 
 
 def test_refresh_then_ingest_fills_the_fact_table_and_refresh_empties_it(spark, tiffin, folder, small_data, orders):

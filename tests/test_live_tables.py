@@ -8,15 +8,19 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import at, record, send, tuples
+from tests.support import at, frame, record, rows_on_disk, send, tuples
+from tiffin.schema import ORDERS, RESTAURANTS
 from tiffin.sources.record_log import RecordLog
 from tiffin.storage.append_table import AppendTable
 from tiffin.streaming.alerts import BURST_SCHEMA, OVERDUE_SCHEMA, start_burst_alerts, start_overdue_alerts
+from tiffin.streaming.cancellation_rate import cancellation_rate_table, start_cancellation_rate
+from tiffin.streaming.daily_summary import daily_summary_table, start_daily_summary
 from tiffin.streaming.dedup import QUIET_RECORD_SCHEMA, start_bounded_dedup
 from tiffin.streaming.hourly_revenue import hourly_revenue_table, start_hourly_revenue
-from tiffin.streaming.open_orders import board_table, start_board
+from tiffin.streaming.open_orders import Board, start_board
 from tiffin.streaming.run import StreamRun
 from tiffin.streaming.shifts import shifts_table, start_shifts
+from tiffin.streaming.upsert import CurrentOrders, start_upsert
 
 
 @pytest.fixture
@@ -55,7 +59,7 @@ def test_late_trips_join_shifts_across_weeks_and_extend_very_long_ones(running,
 
 
 def test_the_board_takes_back_what_later_records_supersede(running, folder):
-    batch = running(start_board, board_table(folder / "board"))
+    batch = running(start_board, Board(folder / "board"))
 
     def board_after(status: str, restaurant_id: int) -> list[tuple]:
         order = {"order_id": 1, "order_date": at("11:00"), "order_value": Decimal(20)}
@@ -68,7 +72,7 @@ def test_the_board_takes_back_what_later_records_supersede(running, folder):
     assert board_after("Delivered", 1) == [(1, 0, 0, 1, 0, 0, None)]
 
 
-def test_a_late_order_rewrites_only_its_own_day(running, folder):
+def test_a_late_order_corrects_only_its_own_hour(running, folder):
     totals = hourly_revenue_table(folder / "totals")
     batch = running(start_hourly_revenue, totals)
 
@@ -77,7 +81,43 @@ def test_a_late_order_rewrites_only_its_own_day(running, folder):
 
     batch(order(1, day=1), order(2, day=2))
     assert [row[1:3] for row in batch(order(3, day=1))] == [(at("11:00", day=1), 2), (at("11:00", day=2), 1)]
-    assert [path.rpartition("/")[2] for path in totals.superseded_folders()] == ["day=2025-12-01"]
+    assert rows_on_disk(totals.location) == 3
+
+
+@pytest.mark.parametrize("job", ["hourly_revenue", "daily_summary", "shifts", "board", "upsert"])
+def test_a_batch_of_one_record_writes_only_a_few_rows(spark, running, folder, job):
+    def start_summary(records, table, run):
+        return start_daily_summary(records, frame(spark, ORDERS, []), table, run)
+
+    start, open_table = {
+        "hourly_revenue": (start_hourly_revenue, hourly_revenue_table),
+        "daily_summary": (start_summary, daily_summary_table),
+        "shifts": (start_shifts, shifts_table),
+        "board": (start_board, Board),
+        "upsert": (start_upsert, CurrentOrders),
+    }[job]
+    batch = running(start, open_table(folder / "table"))
+
+    def order(number: int) -> tuple:
+        ids = dict.fromkeys(("order_id", "restaurant_id", "driver_id"), number)
+        return at("12:00"), ids | {"order_date": at("11:30"), "order_status": "Processing"}
+
+    assert len(batch(*map(order, range(300)))) == 300
+    before = rows_on_disk(folder)
+    assert len(batch(order(300))) == 301
+    # One row each in the log, the table and the job's state.
+    assert rows_on_disk(folder) - before <= 3
+
+
+def test_a_shard_that_is_hours_behind_still_counts_in_its_windows(spark, running, folder):
+    def start(records, table, run):
+        return start_cancellation_rate(records, frame(spark, RESTAURANTS, []), table, run)
+
+    batch = running(start, cancellation_rate_table(folder / "rates"))
+    batch((at("09:00"), {"order_id": 1}), (at("12:00"), {"order_id": 2}))
+    batch((at("12:01"), {"order_id": 2}))
+    rates = batch((at("09:01"), {"order_id": 1, "order_status": "Cancelled"}), (at("09:02"), {"order_id": 3}))
+    assert [row[2:] for row in rates] == [(2, 1, 0.5)] * 4 + [(1, 0, 0.0)] * 4
 
 
 def test_an_order_that_falls_silent_raises_one_alert_once_the_stream_is_past_its_due_time(running, folder):

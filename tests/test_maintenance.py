@@ -5,18 +5,23 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
-from tests.support import assert_same_rows, at, csv_lines, frame, record, tuples, values
+from tests.support import assert_same_rows, at, csv_lines, executed_plan, frame, record, rows_on_disk, tuples, values
 from tiffin.schema import CUSTOMERS, ORDERS, RECORDS, RESTAURANTS
 from tiffin.sources.extracts import BAD_LINE_SCHEMA
 from tiffin.sources.tables import read_dimensions, read_table
 from tiffin.storage.append_table import AppendTable
+from tiffin.storage.loads import LoadId
 from tiffin.storage.versioned_table import VersionedTable
+from tiffin.streaming.held_orders import WaitingRoom
 from tiffin.warehouse.audits import broken_references
+from tiffin.warehouse.catalog import Warehouse
 from tiffin.warehouse.compaction import compact
 from tiffin.warehouse.dimension_changes import DimensionHistory, merge_extract
+from tiffin.warehouse.erasure import closed_accounts, erase_customers
 from tiffin.warehouse.placeholders import add_placeholders
 from tiffin.warehouse.reconciliation import backfill, reconcile
 from tiffin.warehouse.wide_orders import store_wide_orders
@@ -60,9 +65,12 @@ def test_compaction_loses_no_row_and_writes_one_file_per_day(folder, fact):
 
 def test_the_wide_table_replaces_an_earlier_run(spark, folder, awkward_data, fact):
     dimensions = read_dimensions(spark, awkward_data)
-    store_wide_orders(fact, dimensions, folder)
-    wide = store_wide_orders(frame(spark, ORDERS, [{"order_id": 1}]), dimensions, folder)
-    assert values(wide.read(), "order_id") == {1: 1}
+    warehouse = Warehouse("wide_test", folder)
+    store_wide_orders(fact, dimensions, warehouse)
+    store_wide_orders(frame(spark, ORDERS, [{"order_id": 1}, {"order_id": 2, "order_date": at("12:00")}]), dimensions, warehouse)
+    wide = spark.newSession().table("wide_test.wide_orders")
+    assert values(wide, "order_id") == {1: 1, 2: 1}
+    assert "PartitionFilters: [isnotnull(order_day" in executed_plan(wide.where("order_day = '2025-12-01'"))
 
 
 def test_merging_an_extract_again_changes_nothing(spark, folder, awkward_data, quarantine):
@@ -123,3 +131,41 @@ def test_placeholders_resolve_every_reference_once(spark, folder, awkward_data,
     placeholders = [(member_id, "Unknown", None, None, None) for member_id in values(added, "member_id")]
     assert placeholders
     assert_same_rows(tables[RESTAURANTS].read(), tuples(stored[RESTAURANTS]) + placeholders)
+
+
+def test_an_interrupted_erasure_is_finished_with_the_same_ids(spark, folder):
+    customers = frame(spark, CUSTOMERS, [{"customer_id": key} for key in (1, 2, 3, 4, -5, None)])
+    lines = frame(spark, CUSTOMERS.extract, csv_lines({"a.csv": ["4", '"1",04,4x', "x,C-2,No 3,-5"]}))
+    tables = {
+        CUSTOMERS: customers,
+        ORDERS: frame(spark, ORDERS, [{"order_id": key, "customer_id": key} for key in (1, 4, 9)]),
+        RECORDS: frame(spark, RECORDS, [record(key, at("12:00"), customer_id=key) for key in (1, 4, 9)]),
+    }
+    erase_customers({CUSTOMERS: customers}, closed_accounts(customers, lines), folder)
+    nobody = closed_accounts(customers, lines.where("line_no = 1"))
+    assert nobody.isEmpty()
+    left = erase_customers(tables, nobody, folder)
+    assert_same_rows(left[CUSTOMERS].select("customer_id"), zip([1, 2, 3, -5, None]))
+    assert_same_rows(left[ORDERS].select("order_id", "customer_id"), [(1, 1), (4, None), (9, 9)])
+    assert [rows_on_disk(folder / table.name) for table in tables] == [5, 3, 2]
+
+
+def test_held_orders_are_stored_once_although_members_arrive_between_crash_and_retry(spark, folder):
+    fact, known = AppendTable(folder / "fact", f"{ORDERS.schema}, outcome string"), [1]
+    broken_fact = Mock(**{"append.side_effect": RuntimeError})
+
+    def room(sink) -> WaitingRoom:
+        return WaitingRoom(folder, sink, lambda: {CUSTOMERS: frame(spark, CUSTOMERS, [{"customer_id": n} for n in known])})
+
+    orders = frame(spark, ORDERS, [{"order_id": key, "customer_id": key} for key in (1, 2, 3, 4)])
+    with pytest.raises(RuntimeError):
+        room(broken_fact).admit(orders, LoadId("stream"))
+    known.append(2)
+    room(fact).admit(orders, LoadId("stream"))
+    with pytest.raises(RuntimeError):
+        room(broken_fact).release()
+    known.append(3)
+    for _ in range(2):
+        room(fact).release()
+    assert_same_rows(fact.read().select("order_id", "outcome"), [(1, "direct"), (2, "released"), (3, "released")])
+    assert values(room(fact).waiting(), "order_id") == {4: 1}

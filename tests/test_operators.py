@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, executed_plan, tuples, values
 from tiffin.operators.components import connected_components
 from tiffin.operators.edit_distance import similar_texts
 from tiffin.operators.groups import repeat_rows, top_per_key
-from tiffin.operators.id_sets import BloomFilter, id_set, without_ids
+from tiffin.operators.id_sets import id_set, without_ids
 from tiffin.operators.intervals import overlapping_pairs
 from tiffin.operators.joins import fits_broadcast, lookup
 from tiffin.operators.running import max_of, sum_of, with_position, with_preceding
@@ -111,16 +111,16 @@ def test_components_of_a_chain_that_needs_many_passes(table):
     assert values(connected_components(table("a b", list(zip(chain, chain[1:])))), "root") == {0: 19_999}
 
 
-@pytest.mark.parametrize("small_group", [0, 1000])
-def test_similar_texts_with_and_without_the_index(table, small_group):
+@pytest.mark.parametrize("max_edits", [1, 2, 3])
+def test_similar_texts_equal_all_pairs(table, max_edits):
     random = Random(3)
     rows = [(random.choice("xxy"), "".join(random.choices("aabé𝒳", k=random.randrange(9)))) for _ in range(250)]
     pairs = [(a[0], a[1], b[1]) for a, b in combinations(sorted(set(rows)), 2) if a[0] == b[0]]
-    expected = [(*pair, edits) for pair in pairs if (edits := brute_force.edit_distance(*pair[1:])) <= 2]
-    assert_same_rows(similar_texts(table("place name", rows), "place", "name", 2, small_group), expected)
+    expected = [(*pair, edits) for pair in pairs if (edits := brute_force.edit_distance(*pair[1:])) <= max_edits]
+    assert_same_rows(similar_texts(table("place name", rows), "place", "name", max_edits), expected)
 
 
-@pytest.mark.parametrize("hub_degree", [2, 20, 50, 1000])
+@pytest.mark.parametrize("hub_degree", [1, 2, 6, 20, 50, 1000])
 def test_most_similar_sets_is_exact_however_many_elements_are_hubs(table, hub_degree):
     random = Random(4)
     memberships = [(random.randrange(60), random.randrange(10, 110)) for _ in range(500)]
@@ -168,10 +168,5 @@ def test_exact_id_set_at_word_boundaries_and_extremes(table):
     assert sorted(values(without_ids(table("id", [(value,) for value in members + others]), "id", ids), "id")) == others
 
 
-def test_a_saved_bloom_filter_misses_nothing_and_passes_few_strangers(spark, folder):
-    ids = spark.range(40_000).selectExpr("(id - 20000) * 1000003 AS id", "id % 2 = 0 AS is_member")
-    BloomFilter.of(ids.where("is_member"), "id").save(folder)
-    loaded = BloomFilter.load(folder)
-    passed = values(loaded.screen(ids, "id", "maybe").where("maybe"), "is_member")
-    assert passed[True] == 20_000 and passed[False] < 200
-    assert loaded.words.count() <= 20_000 / 4
+def test_ids_that_count_up_take_one_row_for_every_64(spark):
+    assert id_set(spark.range(-32_000, 32_000).where("id % 10 != 0"), "id").count() == 1000

@@ -14,9 +14,9 @@ from tiffin.sources.brokers import KAFKA, KINESIS, Broker, Connector
 from tiffin.sources.record_log import RecordLog
 from tiffin.sources.tables import read_table
 from tiffin.storage.append_table import AppendTable
-from tiffin.streaming.archive import DELIVERY_SCHEMA, drain_to_archive, start_delivery
+from tiffin.streaming.archive import DELIVERY_SCHEMA, drain_broker, drain_to_archive, start_delivery
 from tiffin.streaming.ingest import start_ingest
-from tiffin.streaming.publish import order_messages, publish_orders
+from tiffin.streaming.publish import number_fetches, order_messages, publish_orders
 from tiffin.streaming.run import StreamRun
 
 
@@ -71,12 +71,34 @@ def test_the_archive_fills_in_limited_steps_and_takes_each_record_once(folder):
 def test_connector_rows_become_records(spark):
     arrival = "TIMESTAMP '2025-12-01 12:00:00Z'"
     kafka = spark.sql(f"SELECT X'37' key, CAST(NULL AS BINARY) value, 3 `partition`, 42L `offset`, {arrival} timestamp")
-    assert tuples(KAFKA.as_records(kafka)) == [(42, 3, "7", at("12:00"), b"")]
+    assert tuples(KAFKA.as_records(kafka)) == [(42, 3, "7", at("12:00"), b"", "42")]
     kinesis = spark.sql(
         f"SELECT X'7B7D' data, '7' partitionKey, repeat('9', 56) sequenceNumber, {arrival} approximateArrivalTimestamp"
     )
-    assert KINESIS.as_records(kinesis).dtypes == frame(spark, RECORDS, []).dtypes
-    assert tuples(KINESIS.as_records(kinesis))[0][2:] == ("7", at("12:00"), b"{}")
+    assert KINESIS.as_records(kinesis).drop("sequence_text").dtypes == frame(spark, RECORDS, []).dtypes
+    assert tuples(KINESIS.as_records(kinesis)) == [(None, None, "7", at("12:00"), b"{}", "9" * 56)]
+    assert values(KINESIS.as_records(kinesis.selectExpr("*", "'shardId-000000000012' AS shardId")), "shard_no") == {12: 1}
+
+
+def test_records_that_arrive_together_keep_the_order_of_their_long_sequence_numbers(spark, folder):
+    messages = spark.range(8, 14, numPartitions=6).selectExpr(
+        "concat(id, repeat('0', 50)) AS sequenceNumber",
+        "concat('shardId-00000000000', id % 2) AS shardId",
+        "'7' AS partitionKey",
+        "TIMESTAMP '2025-12-01 12:00:00Z' AS approximateArrivalTimestamp",
+        "CAST(to_json(named_struct('OrderID', 7, 'DriverID', id)) AS BINARY) AS data",
+    )
+    messages.write.parquet(f"{folder}/backlog")
+    stand_in = replace(KINESIS, format="parquet", fetch_limit="maxFilesPerTrigger", schema=messages.schema.toDDL())
+    broker, fact = Broker(spark, stand_in, {"path": f"{folder}/backlog"}), AppendTable(folder / "fact", ORDERS.schema)
+    start_ingest(broker.stream(), fact, StreamRun(folder / "progress", interval=None)).awaitTermination()
+    assert values(fact.read(), "driver_id") == {8: 1}
+
+    for _ in range(2):
+        archive = drain_broker(broker, folder / "archive", folder / "cursor", fetch_limit=2, shard_no=1)
+    assert archive.load_count() == 3
+    numbered = number_fetches(archive.read()).select("sequence_text", "record_no")
+    assert_same_rows(numbered, [(f"{number}{'0' * 50}", place) for place, number in enumerate((9, 11, 13), start=1)])
 
 
 def test_a_broker_gets_messages_under_the_column_names_of_its_connector(spark, folder):
@@ -91,8 +113,9 @@ def test_the_ingest_runs_on_any_streaming_format(spark, folder):
         format="rate-micro-batch",
         from_oldest={},
         from_newest={},
+        fetch_limit="rowsPerBatch",
         sequence_number="value",
-        shard_no="0",
+        shard="shard",
         partition_key="value",
         arrived_at="timestamp",
         payload="CAST(to_json(named_struct('OrderID', value % 3, 'DriverID', value)) AS BINARY)",

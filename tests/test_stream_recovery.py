@@ -13,13 +13,13 @@ from tiffin.session import temporary_settings
 from tiffin.sources.tables import read_dimensions, read_table
 from tiffin.storage.append_table import AppendTable
 from tiffin.storage.location import Location
-from tiffin.storage.versioned_table import by_order_id
 from tiffin.streaming import (
     alerts,
     cancellation_rate,
     daily_summary,
     dedup,
     hourly_revenue,
+    ledger,
     open_orders,
     screening,
     shifts,
@@ -29,13 +29,11 @@ from tiffin.streaming.ingest import start_ingest
 from tiffin.streaming.ingest_audit import METRICS_SCHEMA, start_audited_ingest
 from tiffin.streaming.replay import Replay
 
-NARROW_ID_RANGES = by_order_id(ids_per_range=32, max_partitions=8)
 
-
-def appending(start, schema):
+def appending(start, schema, **options):
     def job(replay, data_dir):
         table = AppendTable(replay.workspace / "result", schema)
-        return start(replay.stream(), table, replay.run), table
+        return start(replay.stream(), table, replay.run, **options), table
 
     return job
 
@@ -55,7 +53,7 @@ def audited_ingest(replay, data_dir):
 
 
 def upserting(replay, data_dir):
-    table = upsert.CurrentOrders(replay.workspace / "result", NARROW_ID_RANGES, max_recent_rows=30)
+    table = upsert.CurrentOrders(replay.workspace / "result")
     table.seed(read_table(replay.workspace.spark, data_dir, ORDERS))
     return upsert.start_upsert(replay.stream(), table, replay.run), table
 
@@ -76,6 +74,8 @@ def rating_without_broadcast(replay, data_dir):
 # Statement: how to start the job from nothing but its folders, and the days per micro-batch.
 JOBS = {
     "ingest_orders_stream": (appending(start_ingest, ORDERS.schema), 1),
+    "ingest_orders_forgetting_ids": (appending(start_ingest, dedup.FIRST_RECORD_SCHEMA, forget_ids=True), 1),
+    "post_revenue_ledger": (appending(ledger.start_ledger, ledger.LEDGER_SCHEMA), 4),
     "ingest_batch_metrics": (audited_ingest, 1),
     "dedup_orders_stream": (appending(dedup.start_dedup, dedup.FIRST_RECORD_SCHEMA), 4),
     "dedup_with_bounded_memory": (appending(dedup.start_bounded_dedup, dedup.QUIET_RECORD_SCHEMA), 4),
@@ -86,7 +86,7 @@ JOBS = {
         4,
     ),
     "stream_driver_shifts": (updating(shifts.start_shifts, shifts.shifts_table), 4),
-    "stream_open_orders": (updating(open_orders.start_board, open_orders.board_table), 4),
+    "stream_open_orders": (updating(open_orders.start_board, open_orders.Board), 4),
     "stream_cuisine_cancellation_rate": (rating_without_broadcast, 4),
     "upsert_orders_stream": (upserting, 4),
     "maintain_daily_summary": (summarising, 4),

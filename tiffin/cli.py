@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.jobs import all_jobs, parse_options, summary
 from tiffin.plans.consumers import CONSUMERS, Consumers
-from tiffin.plans.refresh import refresh, refresh_and_start_ingest
+from tiffin.plans.refresh import StarSchema, refresh, refresh_and_start_ingest
 from tiffin.schema import DIMENSIONS, ORDERS, Dimension
 from tiffin.session import build_session
 from tiffin.sources.brokers import CONNECTORS, configured_broker
@@ -23,15 +23,19 @@ from tiffin.sources.extracts import CsvDialect
 from tiffin.sources.record_log import DEFAULT_SHARD_COUNT, RecordLog
 from tiffin.sources.tables import read_dimensions
 from tiffin.storage.append_table import AppendTable
-from tiffin.storage.database import DatabaseTable, configured_database
+from tiffin.storage.database import Connection, Database, configured_database
+from tiffin.storage.database_table import DatabaseTable
 from tiffin.storage.loads import Sink
 from tiffin.storage.location import Location
-from tiffin.streaming.archive import drain_to_archive
-from tiffin.streaming.ingest import DEFAULT_LATENESS, start_ingest
+from tiffin.storage.workspace import new_workspace
+from tiffin.streaming.archive import drain_broker, drain_to_archive
+from tiffin.streaming.ingest import DEFAULT_LATENESS, fact_table, start_ingest
 from tiffin.streaming.ingest_audit import LATE_RECORD_SCHEMA, METRICS_SCHEMA, start_audited_ingest
 from tiffin.streaming.publish import DEFAULT_FETCH_SIZE, number_fetches, order_messages
 from tiffin.streaming.run import DEFAULT_INTERVAL, StreamRun
+from tiffin.streaming.takeover import SET_ASIDE_SCHEMA, start_takeover
 from tiffin.warehouse.catalog import Warehouse
+from tiffin.warehouse.in_database import DatabaseWarehouse
 from tiffin.warehouse.synthesis import DEFAULT_END_TIME, DEFAULT_FIRST_ID, random_orders
 
 
@@ -52,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the star schema and load its dimensions from CSV files."""
-    refresh(Warehouse(args.namespace, Location(spark, args.root)), _csv_folders(spark, args), _dialect(args))
+    refresh(_warehouse(spark, args), _csv_folders(spark, args), _dialect(args))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -71,7 +75,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _refresh_then_ingest(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the star schema, then stream orders into its new fact table."""
     refresh_and_start_ingest(
-        Warehouse(args.namespace, Location(spark, args.root)),
+        _warehouse(spark, args),
         _csv_folders(spark, args),
         lambda progress: _open_source(spark, args, progress),
         args.interval,
@@ -80,6 +84,14 @@ def _refresh_then_ingest(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+def _take_over(spark: SparkSession, args: Namespace) -> None:
+    """Stream orders into an existing database table, adding none that it holds."""
+    run = StreamRun(Location(spark, args.progress), args.interval, args.state_partitions)
+    fact = DatabaseTable(Database(spark, _connection(spark)), args.database_table, ORDERS)
+    set_aside = AppendTable(Location(spark, args.set_aside), SET_ASIDE_SCHEMA)
+    start_takeover(_open_source(spark, args, run.progress), fact, set_aside, run).awaitTermination()
+
+
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Run one of the other streaming jobs on a log or a broker."""
     run = StreamRun(Location(spark, args.progress), args.interval, args.state_partitions)
@@ -103,14 +115,22 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _scan_shard(spark: SparkSession, args: Namespace) -> None:
-    """Decode one shard of a record log, from its oldest record."""
-    _deliver(number_fetches(RecordLog(Location(spark, args.log)).read_shard(args.shard), args.fetch_size), args)
+    """Decode one shard of a record log or a broker, from its oldest record."""
+    if args.log:
+        shard = RecordLog(Location(spark, args.log)).read_shard(args.shard)
+    else:
+        broker, workspace = configured_broker(spark, args.broker), new_workspace(spark, "scan-shard")
+        shard = drain_broker(broker, workspace / "records", workspace / "progress", args.fetch_limit, args.shard).read()
+    _deliver(number_fetches(shard, args.fetch_size), args)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
-    """Drain a record log into a raw archive by arrival day."""
-    log = RecordLog(Location(spark, args.log))
-    drain_to_archive(log, Location(spark, args.target), Location(spark, args.progress), args.max_files, args.max_bytes)
+    """Drain a record log or a broker into a raw archive by arrival day."""
+    target, progress = Location(spark, args.target), Location(spark, args.progress)
+    if args.log:
+        drain_to_archive(RecordLog(Location(spark, args.log)), target, progress, args.max_files, args.max_bytes)
+    else:
+        drain_broker(configured_broker(spark, args.broker), target, progress, args.fetch_limit, args.shard)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -138,11 +158,21 @@ def _open_source(spark: SparkSession, args: Namespace, progress: Location) -> Da
 
 def _fact_table(spark: SparkSession, args: Namespace) -> Sink:
     if args.target:
-        return AppendTable(Location(spark, args.target), ORDERS.schema)
+        return fact_table(Location(spark, args.target))
+    return DatabaseTable.create(Database(spark, _connection(spark)), args.database_table, ORDERS, null_misfits=True)
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> StarSchema:
+    if args.in_database:
+        return DatabaseWarehouse(_connection(spark), args.namespace, Location(spark, args.root))
+    return Warehouse(args.namespace, Location(spark, args.root))
+
+
+def _connection(spark: SparkSession) -> Connection:
     connection = configured_database(spark)
     if connection is None:
-        raise SystemExit("--database-table needs the Spark setting spark.tiffin.jdbc.url")
-    return DatabaseTable(spark, connection, args.database_table, ORDERS.schema)
+        raise SystemExit("a database needs the Spark setting spark.tiffin.jdbc.url")
+    return connection
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -166,6 +196,7 @@ def _parser() -> ArgumentParser:
     command("refresh", _refresh, _warehouse_options)
     command("ingest", _ingest, _stream_options, _lateness_option, _progress_options, _ingest_options)
     command("refresh-then-ingest", _refresh_then_ingest, _warehouse_options, _stream_options, _lateness_option)
+    command("take-over", _take_over, _stream_options, _progress_options, _takeover_options)
     command("consume", _consume, _stream_options, _progress_options, _consumer_options)
     command("synthesize", _synthesize, _synthesis_options, _output_options)
     command("publish", _publish, _publish_options)
@@ -176,8 +207,9 @@ def _parser() -> ArgumentParser:
 
 
 def _warehouse_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--namespace", required=True, help="catalog namespace of the four tables")
-    parser.add_argument("--root", required=True, help="folder for the tables' files")
+    parser.add_argument("--namespace", required=True, help="namespace of the four tables")
+    parser.add_argument("--root", required=True, help="folder for the tables' files, load errors and progress")
+    parser.add_argument("--in-database", action="store_true", help="keep the tables in spark.tiffin.jdbc.url")
     for dimension in DIMENSIONS:
         parser.add_argument(f"--{dimension.kind}s", required=True, help=f"folder of CSV files for {dimension.name}")
     parser.add_argument("--delimiter", default=",")
@@ -223,6 +255,11 @@ def _ingest_options(parser: ArgumentParser) -> None:
     mode.add_argument("--forget-ids", action="store_true", help="bound the state by forgetting ids of old orders")
 
 
+def _takeover_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--database-table", required=True, help="table in the database named by spark.tiffin.jdbc.*")
+    parser.add_argument("--set-aside", required=True, help="folder for the records that the table cannot take")
+
+
 def _synthesis_options(parser: ArgumentParser) -> None:
     parser.add_argument("--data-dir", required=True, help="folder with the dimensions as <name>.parquet")
     parser.add_argument("--rows", type=int, help="default: five per customer")
@@ -238,18 +275,21 @@ def _publish_options(parser: ArgumentParser) -> None:
 
 
 def _shard_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--log", required=True, help="folder of a record log")
+    _address_options(parser)
     parser.add_argument("--shard", type=int, required=True)
     parser.add_argument("--fetch-size", type=int, default=DEFAULT_FETCH_SIZE)
+    parser.add_argument("--fetch-limit", type=int, help="most records per micro-batch from a broker")
 
 
 def _archive_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--log", required=True, help="folder of a record log")
+    _address_options(parser)
     parser.add_argument("--target", required=True, help="folder of the archive")
     parser.add_argument("--progress", required=True, help="folder for the cursor; reuse it to go on")
     limit = parser.add_mutually_exclusive_group()
-    limit.add_argument("--max-files", type=int, help="most files per micro-batch")
-    limit.add_argument("--max-bytes", type=int, help="most bytes per micro-batch")
+    limit.add_argument("--max-files", type=int, help="most files per micro-batch from a log")
+    limit.add_argument("--max-bytes", type=int, help="most bytes per micro-batch from a log")
+    limit.add_argument("--fetch-limit", type=int, help="most records per micro-batch from a broker")
+    parser.add_argument("--shard", type=int, help="keep only this shard of a broker")
 
 
 def _job_options(parser: ArgumentParser) -> None:

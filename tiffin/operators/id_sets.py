@@ -1,39 +1,36 @@
-"""Sets of 64-bit ids as tables of bit words, exact or approximate.
+"""Exact sets of 64-bit ids as tables of bit words.
 
-Both kinds are built with an aggregation and probed with a join, so neither has to fit on one machine.
+A set is built with an aggregation and probed with a join, so it never has to fit on one machine.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import lookup
-from tiffin.storage.location import Location
 
 ID_SET_SCHEMA = "word_no bigint, bits bigint"
 
-# With 16 bits per id and 6 probes into one word, about 0.4 percent of absent ids pass a Bloom filter.
-_BITS_PER_ID = 16
-_PROBES = 6
-
 
 def bit_of(column: str) -> tuple[Column, Column]:
-    """Where an id lies in an exact set: the number of its word, and that word with only its own bit set."""
+    """Where an id lies in a set: the number of its word, and that word with only its own bit set."""
     return F.shiftright(column, 6), F.expr(f"shiftleft(1L, CAST({column} & 63 AS INT))")
 
 
 def id_set(rows: DataFrame, column: str) -> DataFrame:
     """The exact set of a column's ids, 64 neighbours to a row. It is tiny when ids are counted up."""
-    return _pack(rows.where(f"{column} IS NOT NULL"), *bit_of(column))
+    return united(rows.where(f"{column} IS NOT NULL").select(*bit_of(column)).toDF("word_no", "bits"))
+
+
+def united(words: DataFrame) -> DataFrame:
+    """One set from the stacked words of several."""
+    return words.groupBy("word_no").agg(F.bit_or("bits").alias("bits"))
 
 
 def with_membership(rows: DataFrame, column: str, ids: DataFrame, name: str) -> DataFrame:
     """Add a flag that says whether the row's id is in an ``id_set``. It is false for a null id."""
-    return _with_match(rows, ids, *bit_of(column), name)
+    return with_bits(rows, ids, *bit_of(column), name)
 
 
 def with_ids(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
@@ -46,44 +43,7 @@ def without_ids(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return with_membership(rows, column, ids, "_found").where(f"{column} IS NOT NULL AND NOT _found").drop("_found")
 
 
-@dataclass(frozen=True)
-class BloomFilter:
-    """About two bytes per id however the ids are spread. It never misses an id, but lets a few others pass."""
-
-    words: DataFrame
-    word_count: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, column: str) -> BloomFilter:
-        """A filter of a column's ids, sized by the number of rows."""
-        known = rows.where(f"{column} IS NOT NULL")
-        word_count = max(1, math.ceil(known.count() * _BITS_PER_ID / 64))
-        return cls(_pack(known, *_hashed_place(column, word_count)), word_count)
-
-    @classmethod
-    def load(cls, folder: Location) -> BloomFilter:
-        words = folder.spark.read.schema(ID_SET_SCHEMA).parquet(f"{folder}/words")
-        return cls(words, (folder / "word_count.json").read_json())
-
-    def save(self, folder: Location) -> None:
-        self.words.write.parquet(f"{folder}/words")
-        (folder / "word_count.json").write_json(self.word_count)
-
-    def screen(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Add a flag that is true if the row's id may be in the set, and false if it certainly is not."""
-        return _with_match(rows, self.words, *_hashed_place(column, self.word_count), name)
-
-
-def _hashed_place(column: str, word_count: int) -> tuple[Column, Column]:
-    """All probes of an id fall into one word, so that a lookup is a single join."""
-    probes = [f"shiftleft(1L, CAST(xxhash64({column}, {probe}) & 63 AS INT))" for probe in range(_PROBES)]
-    return F.pmod(F.xxhash64(column), F.lit(word_count)), F.expr(" | ".join(probes))
-
-
-def _pack(rows: DataFrame, word_no: Column, bits: Column) -> DataFrame:
-    return rows.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("bits"))
-
-
-def _with_match(rows: DataFrame, words: DataFrame, word_no: Column, bits: Column, name: str) -> DataFrame:
+def with_bits(rows: DataFrame, words: DataFrame, word_no: Column, bits: Column, name: str) -> DataFrame:
+    """Add a flag that says whether a set has all the row's ``bits`` in the word ``word_no``."""
     found = F.coalesce(F.col("bits").bitwiseAND(bits) == bits, F.lit(False))
     return lookup(rows.withColumn("word_no", word_no), words, "word_no").withColumn(name, found).drop("word_no", "bits")

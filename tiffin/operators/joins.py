@@ -37,17 +37,3 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     """
     rows = materialize(rows)
     return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
-def stream_lookup(stream: DataFrame, per_key: DataFrame, key: str, spread_by: str, salts: int = 32) -> DataFrame:
-    """A left ``lookup`` for stateful streams, which run without adaptive execution.
-
-    ``per_key`` is computed once and broadcast if it fits. Otherwise it is copied ``salts`` times, and the rows
-    of each key are dealt out over the copies by the hash of ``spread_by``.
-    """
-    per_key = materialize(per_key)
-    if fits_broadcast(per_key):
-        return stream.join(F.broadcast(per_key), key, "left")
-    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).hint("merge")
-    salted = stream.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")

@@ -18,6 +18,7 @@ from tiffin.streaming import (
     daily_summary,
     dedup,
     hourly_revenue,
+    ledger,
     open_orders,
     screening,
     shifts,
@@ -89,7 +90,11 @@ class Consumers:
 
     def open_orders(self) -> StreamingQuery:
         """Keep a board of each restaurant's open and finished orders."""
-        return open_orders.start_board(self.records, open_orders.board_table(self.target), self.run)
+        return open_orders.start_board(self.records, open_orders.Board(self.target), self.run)
+
+    def ledger(self) -> StreamingQuery:
+        """Append bookings and reversals to a revenue ledger."""
+        return ledger.start_ledger(self.records, AppendTable(self.target, ledger.LEDGER_SCHEMA), self.run)
 
     def overdue_alerts(self) -> StreamingQuery:
         """Append an alert for each order that is still open after an hour."""

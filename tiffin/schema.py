@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,9 @@ class Table:
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
+    def without_length_limits(self) -> Table:
+        return Table(self.name, tuple(replace(field, declared_type=field.spark_type) for field in self.fields))
+
 
 @dataclass(frozen=True)
 class Dimension(Table):
@@ -107,6 +110,9 @@ DRIVERS = Dimension(
 
 DIMENSIONS = (CUSTOMERS, RESTAURANTS, DRIVERS)
 
+# Earlier full extracts of the restaurants, each under the day from which it held.
+RESTAURANT_SNAPSHOTS = Table("restaurant_snapshots", (*RESTAURANTS.fields, Field("snapshot_date", "date")))
+
 ORDERS = Table(
     "fact_orders",
     (

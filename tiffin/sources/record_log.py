@@ -25,6 +25,7 @@ class RecordLog:
             raise FileNotFoundError(f"no record log at {location}")
         self.location = location
         self.shard_count = shard_count
+        self._known_end = max((int(name.removeprefix("segment=")) + 1 for name in location.names()), default=0)
 
     @classmethod
     def create(cls, location: Location, shard_count: int = DEFAULT_SHARD_COUNT) -> RecordLog:
@@ -34,7 +35,9 @@ class RecordLog:
 
     def end(self) -> int:
         """The number that the next segment will get."""
-        return max(self._segments(), default=-1) + 1
+        while self._segment(self._known_end).exists():
+            self._known_end += 1
+        return self._known_end
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages (partition_key, payload) as one segment with a folder per shard.
@@ -94,9 +97,6 @@ class RecordLog:
         start = (progress / "first_segment.json").remember(self.end())
         return self.stream(max_files, max_bytes).where(_path_number("segment") >= start)
 
-    def _segments(self) -> list[int]:
-        return [int(name.removeprefix("segment=")) for name in self.location.names()]
-
     def _segment(self, number: int) -> Location:
         return self.location / f"segment={number}"
 

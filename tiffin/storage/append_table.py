@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tiffin.storage.loads import LoadId
 from tiffin.storage.location import Location, unique_name
+from tiffin.storage.workspace import no_rows
 
 
 class AppendTable:
@@ -16,7 +17,7 @@ class AppendTable:
 
     A load is written out of sight and renamed into place, so readers see all of it or nothing, and a load
     that is offered again after a crash is recognised by its folder. ``folders`` names derived columns that
-    split each load into subfolders.
+    split each load into subfolders, which readers see as partition columns.
     """
 
     def __init__(self, location: Location, schema: str, folders: Mapping[str, Column] | None = None) -> None:
@@ -26,6 +27,9 @@ class AppendTable:
         self._columns = StructType.fromDDL(schema).names
         location.create_folder()
 
+    def __str__(self) -> str:
+        return self.location.path
+
     def append(self, rows: DataFrame, load: LoadId | None = None) -> None:
         """Add the table's columns of ``rows``, unless this load has been added before."""
         target = self.location / f"load={load or LoadId()}"
@@ -38,4 +42,20 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows of all loads so far."""
-        return self.location.spark.read.schema(self.schema).parquet(self.location.path, recursiveFileLookup=True)
+        return self._scan(self.location)
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """The rows that meet a condition. Where it is on the columns of ``folders``, other folders are not opened."""
+        spark = self.location.spark
+        schema = no_rows(spark, self.schema).withColumns(self._folders).schema
+        return spark.read.schema(schema).parquet(self.location.path).where(condition).select(*self._columns)
+
+    def read_load(self, load: LoadId) -> DataFrame:
+        """The rows of one load that has been added."""
+        return self._scan(self.location / f"load={load}")
+
+    def load_count(self) -> int:
+        return len(self.location.names())
+
+    def _scan(self, folder: Location) -> DataFrame:
+        return folder.spark.read.schema(self.schema).parquet(folder.path, recursiveFileLookup=True)

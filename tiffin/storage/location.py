@@ -54,6 +54,14 @@ class Location:
         found = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def file_count(self) -> int:
+        """The number of files anywhere below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
+
+    def remove(self) -> None:
+        """Delete this folder. Only for one that the running job has itself written."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def publish_as(self, target: Location) -> None:
         """Rename this file or folder to ``target``, which must not exist yet."""
         if target.exists():

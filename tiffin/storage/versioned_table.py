@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
@@ -25,18 +25,8 @@ class Partitioning:
     expression: str
 
 
-def by_order_id(ids_per_range: int, max_partitions: int) -> Partitioning:
-    """Ranges of order ids, dealt out over a fixed number of partitions.
-
-    Senders count ids up, so the orders of one period share a few ranges. Choose ``max_partitions`` so that
-    one partition of the full table is quick to rewrite.
-    """
-    return Partitioning("id_range", f"pmod(order_id DIV {ids_per_range}, {max_partitions})")
-
-
 UNPARTITIONED = Partitioning("part", "0")
 BY_ORDER_DAY = Partitioning("order_day", "CAST(order_date AS DATE)")
-BY_ORDER_ID = by_order_id(ids_per_range=1 << 17, max_partitions=4096)
 
 
 @dataclass(frozen=True)
@@ -79,11 +69,6 @@ class VersionedTable:
         """The values of the partitions that hold rows."""
         return set(self._current().folders)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The values of the partitions that ``rows`` belong in."""
-        values = rows.selectExpr(f"CAST({self.partitioning.expression} AS STRING)").distinct()
-        return {value or NULL_PARTITION for (value,) in values.collect()}
-
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. Later changes do not affect the result."""
         folders = self._current().folders
@@ -108,13 +93,6 @@ class VersionedTable:
         self._note(version.number).write_json(asdict(version))
         self._known = version
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: LoadId | None = None
-    ) -> None:
-        """Rewrite only the partitions that ``changes`` belong in, as ``combine(stored rows, changes)``."""
-        if not self._current().includes(load) and (touched := self.partitions_of(changes)):
-            self.replace(combine(self.read(touched), changes), load, touched)
-
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to expire."""
         used = set(self._current().folders.values())

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.orders import cents, from_cents, has_status
-from tiffin.functions.payloads import with_order_fields
+from tiffin.functions.records import with_arrival_columns
 from tiffin.functions.times import duration
 from tiffin.operators.running import sum_of, with_preceding
-from tiffin.schema import ARRIVAL_ORDER, CANCELLED, DELIVERED, PROCESSING
+from tiffin.schema import CANCELLED, DELIVERED, PROCESSING
 from tiffin.storage.append_table import AppendTable
-from tiffin.storage.loads import LoadId, Sink
+from tiffin.storage.loads import LoadId, Sink, append_all
 from tiffin.storage.versioned_table import VersionedTable
+from tiffin.storage.workspace import materialize
 from tiffin.streaming.recent import RecentRows
 from tiffin.streaming.replay import Replay
 from tiffin.streaming.run import StreamRun
-from tiffin.streaming.state import BATCH_TIME, is_current_batch, new_orders, with_batch_time
+from tiffin.streaming.state import SeenIds, decoded_orders, start_on_new_orders
 
 OVERDUE_SCHEMA = (
     "order_id bigint, restaurant_id bigint, driver_id bigint, opened_at timestamp_ntz, due_at timestamp_ntz"
@@ -27,9 +28,6 @@ OVERDUE_SCHEMA = (
 BURST_SCHEMA = (
     "order_id bigint, customer_id bigint, arrived_at timestamp_ntz, recent_orders bigint, recent_value decimal(18,2)"
 )
-_RECENT_ORDER_SCHEMA = (
-    "order_id bigint, arrived_at timestamp_ntz, sequence_number bigint, customer_id bigint, order_value decimal(8,2)"
-)
 
 
 def start_overdue_alerts(
@@ -41,9 +39,11 @@ def start_overdue_alerts(
     arrival has passed its due time, so the alert comes even if the order never sends anything again.
     """
     waiting = VersionedTable(run.progress / "waiting", OVERDUE_SCHEMA)
+    opened_before = SeenIds(run.progress / "opened")
 
     def handle(batch: DataFrame, load: LoadId) -> None:
-        opened = batch.where("just_opened").select("order_id", "restaurant_id", "driver_id", "opened_at")
+        ever_opened = batch.where("opened_at IS NOT NULL").select("order_id", "restaurant_id", "driver_id", "opened_at")
+        opened = opened_before.unseen(ever_opened, load)
         unfinished = (
             waiting.read()
             .unionByName(opened.withColumn("due_at", F.col("opened_at") + duration(allowed)))
@@ -51,7 +51,7 @@ def start_overdue_alerts(
             .where("closed_at IS NULL OR closed_at > due_at")
         )
         is_overdue = F.col("due_at") < batch.agg(F.max("last_arrival")).scalar()
-        alerts.append(unfinished.where(is_overdue), load)
+        append_all([(alerts, unfinished.where(is_overdue)), (opened_before, ever_opened)], load)
         waiting.replace(unfinished.where(~is_overdue), load)
 
     return run.start(_order_milestones(records), handle)
@@ -63,18 +63,18 @@ def with_recent_orders(orders: DataFrame, span: timedelta) -> DataFrame:
     An order enters a running total when it arrives and leaves it ``span`` later. Unlike a sliding window
     frame, that takes linear time and is spread over tasks, however busy one customer is.
     """
-    leaves = F.col("leaves")
+    leaves, arrived_at = F.col("leaves"), F.col("arrival.arrived_at")
     step = F.when(leaves, -1).otherwise(1)
     events = orders.withColumn("leaves", F.explode(F.lit([False, True]))).withColumns(
         {
-            "event_at": F.when(leaves, F.col("arrived_at") + duration(span)).otherwise(F.col("arrived_at")),
+            "event_at": F.when(leaves, arrived_at + duration(span)).otherwise(arrived_at),
             "order_step": step,
             "cent_step": step * F.zeroifnull(cents("order_value")),
         }
     )
     totals = {"orders_before": sum_of("order_step"), "cents_before": sum_of("cent_step")}
     return (
-        with_preceding(events, ["customer_id"], ["event_at", "leaves", "sequence_number"], totals)
+        with_preceding(events, ["customer_id"], ["event_at", "leaves", "arrival"], totals)
         .where(~leaves)
         .select(
             *orders.columns,
@@ -88,14 +88,17 @@ def start_burst_alerts(
     records: DataFrame, alerts: Sink, run: StreamRun, span: timedelta = timedelta(minutes=10), min_orders: int = 3
 ) -> StreamingQuery:
     """Append one alert for each order that is at least its customer's ``min_orders``-th within ``span``."""
-    recent = RecentRows(run.progress / "recent", _RECENT_ORDER_SCHEMA, span)
+    columns = ("order_id", "customer_id", "order_value")
+    recent = RecentRows(run.progress / "recent", columns, span)
 
-    def handle(batch: DataFrame, load: LoadId) -> None:
-        counted = with_recent_orders(recent.before(batch), span)
-        alerts.append(counted.where(f"is_new AND recent_orders >= {min_orders}"), load)
-        recent.advance(batch, load)
+    def handle(new_orders: DataFrame, load: LoadId) -> None:
+        batch = materialize(new_orders.where("customer_id IS NOT NULL"))
+        if not batch.isEmpty():
+            counted = with_arrival_columns(with_recent_orders(recent.before(batch), span))
+            alerts.append(counted.where(f"is_new AND recent_orders >= {min_orders}"), load)
+            recent.advance(batch, load)
 
-    return run.start(new_orders(records, ["customer_id", "order_value"]).where("customer_id IS NOT NULL"), handle)
+    return start_on_new_orders(decoded_orders(records, columns).where("order_id IS NOT NULL"), run, handle)
 
 
 def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,19 +122,17 @@ def _order_milestones(records: DataFrame) -> DataFrame:
 
     Records without an id never open an order, but their arrivals move the clock.
     """
-    orders = with_order_fields(records, ["order_id", "restaurant_id", "driver_id", "order_status"])
     opens = has_status(PROCESSING) & F.isnotnull("order_id")
     return (
-        with_batch_time(orders)
+        decoded_orders(records, ["order_id", "restaurant_id", "driver_id", "order_status"])
         .groupBy("order_id")
         .agg(
-            F.min(F.when(opens, F.struct(BATCH_TIME, *ARRIVAL_ORDER, "restaurant_id", "driver_id"))).alias("opening"),
-            F.min(F.when(has_status(DELIVERED, CANCELLED), F.col("arrived_at"))).alias("closed_at"),
-            F.max("arrived_at").alias("last_arrival"),
+            F.min(F.when(opens, F.struct("arrival", "restaurant_id", "driver_id"))).alias("opening"),
+            F.min(F.when(has_status(DELIVERED, CANCELLED), F.col("arrival.arrived_at"))).alias("closed_at"),
+            F.max("arrival.arrived_at").alias("last_arrival"),
         )
         .select(
             *("order_id", "opening.restaurant_id", "opening.driver_id", "closed_at", "last_arrival"),
-            F.col("opening.arrived_at").alias("opened_at"),
-            is_current_batch(f"opening.{BATCH_TIME}").alias("just_opened"),
+            F.col("opening.arrival.arrived_at").alias("opened_at"),
         )
     )

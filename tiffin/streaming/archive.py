@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.payloads import with_order_fields
+from tiffin.functions.records import arrival, sequence_order
 from tiffin.functions.times import day_of
+from tiffin.operators.joins import lookup
+from tiffin.operators.running import with_position
 from tiffin.schema import RECORDS
+from tiffin.sources.brokers import BROKER_RECORD_SCHEMA, Broker
 from tiffin.sources.record_log import RecordLog
 from tiffin.storage.append_table import AppendTable
 from tiffin.storage.loads import Sink
@@ -29,10 +33,30 @@ def drain_to_archive(
 
     Either limit caps a micro-batch, so that a long backlog is worked off in steps that each save their cursor.
     """
-    archive = AppendTable(target, RECORDS.schema, folders={"arrival_day": day_of("arrived_at")})
-    run = StreamRun(progress, interval=None)
-    run.start(log.stream(max_files, max_bytes), archive.append, single_use=True).awaitTermination()
-    return archive
+    return _drain(log.stream(max_files, max_bytes), RECORDS.schema, target, progress)
+
+
+def drain_broker(
+    broker: Broker, target: Location, progress: Location, fetch_limit: int | None = None, shard_no: int | None = None
+) -> AppendTable:
+    """Like ``drain_to_archive``, for all shards of a broker or for one. The whole sequence number is kept as text."""
+    records = broker.stream(fetch_limit)
+    if shard_no is not None:
+        unknown = F.raise_error("this connector does not say which shard a record is from")
+        records = records.where(F.coalesce("shard_no", unknown) == shard_no)
+    return _drain(records, BROKER_RECORD_SCHEMA, target, progress)
+
+
+def record_listing(records: DataFrame) -> DataFrame:
+    """Each archived record of a broker, with its number in its shard and whether it is its order's first."""
+    slim = with_order_fields(records, ["order_id"]).withColumn("payload_bytes", F.length("payload")).drop("payload")
+    numbered = with_position(slim.select("*", arrival(records)), ["shard_no"], sequence_order(records), "position")
+    firsts = numbered.groupBy("order_id").agg(F.min("arrival").alias("first_arrival"))
+    return lookup(numbered, firsts, "order_id").selectExpr(
+        *("sequence_text", "shard_no", "partition_key", "arrived_at", "payload_bytes", "order_id"),
+        "position + 1 AS record_no",
+        "arrival = first_arrival AS is_first",
+    )
 
 
 def archive_inventory(records: DataFrame) -> DataFrame:
@@ -56,6 +80,12 @@ def replay_stream_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain a log that holds all stored records into an archive, in several steps, and list the archive."""
     replay = Replay.of(spark, data_dir, "archive")
     replay.release()
-    max_files = max(1, len(replay.log.read().inputFiles()) // DEFAULT_BATCH_COUNT)
+    max_files = max(1, replay.log.location.file_count() // DEFAULT_BATCH_COUNT)
     archive = drain_to_archive(replay.log, replay.workspace / "archive", replay.run.progress, max_files)
     return archive_inventory(archive.read())
+
+
+def _drain(records: DataFrame, schema: str, target: Location, progress: Location) -> AppendTable:
+    archive = AppendTable(target, schema, folders={"arrival_day": day_of("arrived_at")})
+    StreamRun(progress, interval=None).start(records, archive.append, single_use=True).awaitTermination()
+    return archive

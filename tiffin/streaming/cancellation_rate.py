@@ -2,68 +2,66 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.orders import has_status
-from tiffin.functions.payloads import with_order_fields
-from tiffin.functions.times import HOUR
-from tiffin.operators.joins import stream_lookup
+from tiffin.operators.joins import lookup, lookup_table
 from tiffin.schema import CANCELLED, RESTAURANTS
 from tiffin.sources.tables import read_table
+from tiffin.storage.incremental_table import IncrementalTable
+from tiffin.storage.loads import LoadId, Sink, append_all
 from tiffin.storage.location import Location
-from tiffin.storage.versioned_table import Partitioning, VersionedTable
+from tiffin.storage.workspace import materialize
 from tiffin.streaming.replay import Replay
 from tiffin.streaming.run import StreamRun
-from tiffin.streaming.state import BATCH_TIME, from_event_time, is_current_batch, with_batch_time, with_event_time
+from tiffin.streaming.state import decoded_orders, state_table
 from tiffin.warehouse.members import member_attributes
 
+_SIGHTING = ("order_id", "window_start", "cuisine_type")
+_SIGHTING_SCHEMA = "order_id bigint, window_start timestamp_ntz, cuisine_type string, cancelled boolean"
+
 
-def cancellation_rate_table(location: Location) -> VersionedTable:
-    """One row per window and cuisine, stored by day."""
+def cancellation_rate_table(location: Location) -> IncrementalTable:
+    """One row per window and cuisine."""
     schema = (
         "window_start timestamp_ntz, cuisine_type string, "
         "order_count bigint, cancelled_count bigint, cancel_rate double"
     )
-    return VersionedTable(location, schema, Partitioning("day", "CAST(window_start AS DATE)"))
+    return IncrementalTable(location, schema, _add_up, "window_start")
 
 
 def start_cancellation_rate(
     records: DataFrame,
     restaurants: DataFrame,
-    rates: VersionedTable,
+    rates: Sink,
     run: StreamRun,
     window: str = "1 hour",
     slide: str = "15 minutes",
-    shard_lag: timedelta = HOUR,
 ) -> StreamingQuery:
     """Count the distinct orders, and the cancelled ones, per cuisine in sliding windows of arrival time.
 
-    The state store notes in which micro-batch an order first appeared in a window and in which it was first
-    cancelled there; only these two events change the stored counts. A window's state is dropped once the
-    stream is ``shard_lag`` past its end, which must cover how far one shard can fall behind the others.
+    Only an order's first appearance in a window, and its first cancellation there, change the counts. No window
+    ever closes, so a shard may fall behind the others by any time.
     """
-    cuisines = member_attributes(restaurants, RESTAURANTS, "cuisine_type")
-    orders = with_order_fields(records, ["order_id", "restaurant_id", "order_status"]).where("order_id IS NOT NULL")
-    orders = with_batch_time(stream_lookup(orders, cuisines, "restaurant_id", spread_by="sequence_number"))
-    changes = (
-        with_event_time(orders, "arrived_at", shard_lag)
-        .groupBy(F.window("event_time", window, slide), "cuisine_type", "order_id")
-        .agg(
-            F.min(BATCH_TIME).alias("seen_in"),
-            F.min(F.when(has_status(CANCELLED), F.col(BATCH_TIME))).alias("cancelled_in"),
-        )
-        .select(
-            from_event_time("window.start").alias("window_start"),
-            "cuisine_type",
-            is_current_batch("seen_in").cast("bigint").alias("order_count"),
-            is_current_batch("cancelled_in").cast("bigint").alias("cancelled_count"),
+    cuisines = lookup_table(member_attributes(restaurants, RESTAURANTS, "cuisine_type"))
+    seen = state_table(run.progress / "sightings", _SIGHTING_SCHEMA, _once_per_window)
+
+    def handle(batch: DataFrame, load: LoadId) -> None:
+        windowed = lookup(batch, cuisines, "restaurant_id").withColumn("window", F.window("arrival.arrived_at", window, slide))
+        marked = windowed.withColumns({"window_start": F.col("window.start"), "cancelled": has_status(CANCELLED)})
+        sightings = materialize(_once_per_window(marked))
+        earlier = seen.read_before(load, near=sightings).withColumnRenamed("cancelled", "was_cancelled")
+        changes = lookup(sightings, earlier, *_SIGHTING).selectExpr(
+            "*",
+            "BIGINT(was_cancelled IS NULL) AS order_count",
+            "BIGINT(cancelled AND was_cancelled IS NOT TRUE) AS cancelled_count",
         )
-    )
-    return run.start(changes, lambda batch, load: rates.merge(batch, _add_up, load))
+        append_all([(rates, changes), (seen, sightings)], load)
+
+    orders = decoded_orders(records, ["order_id", "restaurant_id", "order_status"]).where("order_id IS NOT NULL")
+    return run.start(orders, handle, single_use=True)
 
 
 def stream_cuisine_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +72,13 @@ def stream_cuisine_cancellation_rate(spark: SparkSession, data_dir: str) -> Data
     return rates.read()
 
 
-def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _once_per_window(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_SIGHTING).agg(F.bool_or("cancelled").alias("cancelled"))
+
+
+def _add_up(changes: DataFrame) -> DataFrame:
     return (
-        stored.drop("cancel_rate")
-        .unionByName(changes)
-        .groupBy("window_start", "cuisine_type")
+        changes.groupBy("window_start", "cuisine_type")
         .agg(F.sum("order_count").alias("order_count"), F.sum("cancelled_count").alias("cancelled_count"))
         .withColumn("cancel_rate", F.try_divide("cancelled_count", "order_count"))
     )

@@ -12,42 +12,41 @@ from tiffin.operators.joins import lookup_table
 from tiffin.schema import ORDERS
 from tiffin.sources.tables import read_table
 from tiffin.storage.append_table import AppendTable
+from tiffin.storage.incremental_table import IncrementalTable
 from tiffin.storage.loads import LoadId
 from tiffin.storage.location import Location
-from tiffin.storage.versioned_table import Partitioning, VersionedTable
 from tiffin.streaming.replay import Replay
 from tiffin.streaming.run import StreamRun
-from tiffin.streaming.state import new_orders
+from tiffin.streaming.state import decoded_orders, start_on_new_orders
 
-_FROM_FACT_TABLE = LoadId("fact-table")
 
-
-def daily_summary_table(location: Location) -> VersionedTable:
-    """One row per restaurant and order day, stored by day."""
+def daily_summary_table(location: Location) -> IncrementalTable:
+    """One row per restaurant and order day."""
     schema = (
         "restaurant_id bigint, order_day date, order_count bigint, "
         "total_value decimal(18,2), total_fees decimal(18,2), total_tips decimal(18,2)"
     )
-    return VersionedTable(location, schema, Partitioning("day", "order_day"))
+    return IncrementalTable(location, schema, _add_up, "order_day")
 
 
-def start_daily_summary(records: DataFrame, fact: DataFrame, summary: VersionedTable, run: StreamRun) -> StreamingQuery:
+def start_daily_summary(
+    records: DataFrame, fact: DataFrame, summary: IncrementalTable, run: StreamRun
+) -> StreamingQuery:
     """Summarise the distinct fact rows at the first start, then add each streamed order that was not among them.
 
-    Late orders correct old days, and a micro-batch rewrites only the days it touches. The ids that the
+    Late orders correct old days, and a micro-batch writes only the totals it changes. The ids that the
     starting summary covers are saved as a bitmap, so the fact table is never read again and may grow.
     """
     counted = AppendTable(run.progress / "counted_ids", ID_SET_SCHEMA)
-    counted.append(id_set(fact, "order_id"), _FROM_FACT_TABLE)
-    summary.replace(_add_up(_contributions(fact.distinct())), _FROM_FACT_TABLE)
+    counted.append(id_set(fact, "order_id"), LoadId("fact-table"))
+    summary.seed(_contributions(fact.distinct()))
     counted_ids = lookup_table(counted.read())
 
     def handle(batch: DataFrame, load: LoadId) -> None:
-        added = _contributions(without_ids(batch, "order_id", counted_ids))
-        summary.merge(added, lambda stored, changes: _add_up(stored.unionByName(changes)), load)
+        summary.append(_contributions(without_ids(batch, "order_id", counted_ids)), load)
 
-    columns = ["restaurant_id", "order_date", "order_value", "delivery_fee", "tip_amount"]
-    return run.start(new_orders(records, columns), handle)
+    columns = ["order_id", "restaurant_id", "order_date", "order_value", "delivery_fee", "tip_amount"]
+    return start_on_new_orders(decoded_orders(records, columns), run, handle)
 
 
 def maintain_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.functions.payloads import with_order_fields
+from tiffin.functions.records import with_arrival_columns
 from tiffin.functions.times import duration, time_slot
-from tiffin.schema import ARRIVAL_ORDER, ORDERS
+from tiffin.schema import ORDERS
 from tiffin.storage.append_table import AppendTable
 from tiffin.storage.loads import LoadId, Sink
 from tiffin.streaming.recent import RecentRows
 from tiffin.streaming.replay import Replay
 from tiffin.streaming.run import StreamRun
-from tiffin.streaming.state import first_per_order
+from tiffin.streaming.state import decoded_orders, start_on_new_orders
 
 FIRST_RECORD_SCHEMA = f"{ORDERS.schema}, sequence_number bigint"
 QUIET_RECORD_SCHEMA = (
@@ -28,8 +28,11 @@ DEFAULT_QUIET_TIME = timedelta(minutes=10)
 
 def start_dedup(records: DataFrame, target: Sink, run: StreamRun) -> StreamingQuery:
     """Append only the first record of each order to a table of ``FIRST_RECORD_SCHEMA``, however late it is."""
-    orders = with_order_fields(records).select(*ARRIVAL_ORDER, *ORDERS.columns)
-    return run.start(first_per_order(orders), target.append, single_use=True)
+
+    def handle(orders: DataFrame, load: LoadId) -> None:
+        target.append(with_arrival_columns(orders), load)
+
+    return start_on_new_orders(decoded_orders(records), run, handle)
 
 
 def after_silence(orders: DataFrame, quiet_time: timedelta) -> DataFrame:
@@ -38,13 +41,13 @@ def after_silence(orders: DataFrame, quiet_time: timedelta) -> DataFrame:
     Within one time slot of that length only an id's first record can qualify. Each slot is therefore reduced
     to its first record and last arrival before the shuffle, however often an order is repeated.
     """
-    others = [name for name in orders.columns if name not in ARRIVAL_ORDER]
+    others = [name for name in orders.columns if name != "arrival"]
     previous_arrival = F.lag("last_arrival").over(Window.partitionBy("order_id").orderBy("slot"))
     return (
-        orders.groupBy("order_id", time_slot("arrived_at", quiet_time).alias("slot"))
-        .agg(F.min(F.struct(*ARRIVAL_ORDER, *others)).alias("first"), F.max("arrived_at").alias("last_arrival"))
+        orders.groupBy("order_id", time_slot("arrival.arrived_at", quiet_time).alias("slot"))
+        .agg(F.min(F.struct("arrival", *others)).alias("first"), F.max("arrival.arrived_at").alias("last_arrival"))
         .withColumn("quiet_from", previous_arrival + duration(quiet_time))
-        .where("quiet_from IS NULL OR first.arrived_at > quiet_from")
+        .where("quiet_from IS NULL OR first.arrival.arrived_at > quiet_from")
         .select("first.*")
     )
 
@@ -57,14 +60,14 @@ def start_bounded_dedup(
     Every record, kept or not, prolongs its id's stay in memory, which ``dropDuplicatesWithinWatermark``
     cannot express. Only the last ``quiet_time`` of the stream is remembered.
     """
-    recent = RecentRows(run.progress / "recent", QUIET_RECORD_SCHEMA, quiet_time)
+    columns = ("order_id", "order_date", "order_status")
+    recent = RecentRows(run.progress / "recent", columns, quiet_time)
 
     def handle(batch: DataFrame, load: LoadId) -> None:
-        target.append(after_silence(recent.before(batch), quiet_time).where("is_new"), load)
+        target.append(with_arrival_columns(after_silence(recent.before(batch), quiet_time).where("is_new")), load)
         recent.advance(batch, load)
 
-    orders = with_order_fields(records, ["order_id", "order_date", "order_status"])
-    return run.start(orders.drop("shard_no", "partition_key", "payload"), handle)
+    return run.start(decoded_orders(records, columns), handle)
 
 
 def dedup_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:

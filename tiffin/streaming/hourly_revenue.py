@@ -8,37 +8,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.orders import money_total
 from tiffin.functions.times import hour_start
+from tiffin.storage.incremental_table import IncrementalTable
+from tiffin.storage.loads import Sink
 from tiffin.storage.location import Location
-from tiffin.storage.versioned_table import Partitioning, VersionedTable
 from tiffin.streaming.replay import Replay
 from tiffin.streaming.run import StreamRun
-from tiffin.streaming.state import new_orders
+from tiffin.streaming.state import decoded_orders, start_on_new_orders
 
 
-def hourly_revenue_table(location: Location) -> VersionedTable:
-    """One row per restaurant and clock hour, stored by day."""
+def hourly_revenue_table(location: Location) -> IncrementalTable:
+    """One row per restaurant and clock hour."""
     schema = (
         "restaurant_id bigint, hour_start timestamp_ntz, order_count bigint, "
         "total_value decimal(18,2), total_fees decimal(18,2), max_value decimal(8,2)"
     )
-    return VersionedTable(location, schema, Partitioning("day", "CAST(hour_start AS DATE)"))
+    return IncrementalTable(location, schema, _add_up, "hour_start")
 
 
-def start_hourly_revenue(records: DataFrame, totals: VersionedTable, run: StreamRun) -> StreamingQuery:
-    """Add each order's first record to the total of its restaurant and hour, however late it comes.
-
-    A micro-batch rewrites only the days that its new orders fall on.
-    """
-    orders = new_orders(records, ["restaurant_id", "order_date", "order_value", "delivery_fee"])
-    contributions = orders.where("restaurant_id IS NOT NULL AND order_date IS NOT NULL").select(
-        "restaurant_id",
-        hour_start("order_date").alias("hour_start"),
-        F.lit(1).alias("order_count"),
-        F.col("order_value").alias("total_value"),
-        F.col("delivery_fee").alias("total_fees"),
-        F.col("order_value").alias("max_value"),
-    )
-    return run.start(contributions, lambda batch, load: totals.merge(batch, _add_up, load))
+def start_hourly_revenue(records: DataFrame, totals: Sink, run: StreamRun) -> StreamingQuery:
+    """Add each order's first record to the total of its restaurant and hour, however late it comes."""
+    orders = decoded_orders(records, ["order_id", "restaurant_id", "order_date", "order_value", "delivery_fee"])
+    return start_on_new_orders(orders, run, lambda new, load: totals.append(_contributions(new), load))
 
 
 def stream_restaurant_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +39,21 @@ def stream_restaurant_hourly_revenue(spark: SparkSession, data_dir: str) -> Data
     return totals.read()
 
 
-def _add_up(stored: DataFrame, contributions: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(contributions)
-        .groupBy("restaurant_id", "hour_start")
-        .agg(
-            F.sum("order_count").alias("order_count"),
-            money_total("total_value").alias("total_value"),
-            money_total("total_fees").alias("total_fees"),
-            F.max("max_value").alias("max_value"),
-        )
+def _contributions(orders: DataFrame) -> DataFrame:
+    return orders.dropna(subset=["order_id", "restaurant_id", "order_date"]).select(
+        "restaurant_id",
+        hour_start("order_date").alias("hour_start"),
+        F.lit(1).alias("order_count"),
+        F.col("order_value").alias("total_value"),
+        F.col("delivery_fee").alias("total_fees"),
+        F.col("order_value").alias("max_value"),
+    )
+
+
+def _add_up(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy("restaurant_id", "hour_start").agg(
+        F.sum("order_count").alias("order_count"),
+        money_total("total_value").alias("total_value"),
+        money_total("total_fees").alias("total_fees"),
+        F.max("max_value").alias("max_value"),
     )

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.functions.payloads import with_order_fields
-from tiffin.functions.times import MICROSECOND, day_of, epoch_micros, from_epoch_micros
+from tiffin.functions.records import with_arrival_columns
+from tiffin.functions.times import day_of
 from tiffin.operators.joins import lookup
-from tiffin.schema import ARRIVAL_ORDER, ORDERS
+from tiffin.schema import ORDERS
 from tiffin.storage.append_table import AppendTable
 from tiffin.storage.loads import LoadId, Sink, append_all
-from tiffin.storage.location import Location
-from tiffin.streaming.ingest import DEFAULT_LATENESS, accepted_orders
+from tiffin.streaming.ingest import DEFAULT_LATENESS, OrderSieve, fact_table
 from tiffin.streaming.replay import Replay
 from tiffin.streaming.run import StreamRun
+from tiffin.streaming.state import BatchNotes, decoded_orders
 
 LATE_RECORD_SCHEMA = (
     "sequence_number bigint, order_id bigint, order_date timestamp_ntz, batch_day date, cutoff timestamp_ntz"
@@ -29,57 +28,6 @@ METRICS_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class _Account:
-    """What became of one micro-batch. Order dates and the cutoff are microseconds since the epoch."""
-
-    batch_no: int = -1
-    batch_day: str | None = None
-    cutoff: int | None = None
-    input_rows: int = 0
-    late_rows: int = 0
-    written_rows: int = 0
-    remembered_ids: int = 0
-    newest_order_before: int | None = None
-    newest_order_after: int | None = None
-
-    @classmethod
-    def last_before(cls, batch_no: int, folder: Location) -> _Account:
-        """The last account saved before a batch; empty batches save none."""
-        notes = (folder / f"{number}.json" for number in reversed(range(batch_no)))
-        return next((cls(**note.read_json()) for note in notes if note.exists()), cls())
-
-    def save(self, folder: Location) -> None:
-        (folder / f"{self.batch_no}.json").remember(asdict(self))
-
-    def followed_by(self, batch: DataFrame, batch_no: int, lateness: timedelta) -> _Account:
-        """The account of the next non-empty batch, under the cutoff that Spark's watermark applied to it."""
-        mark = self.newest_order_before if batch_no == self.batch_no + 1 else self.newest_order_after
-        cutoff = None if mark is None else mark - mark % 1000 - lateness // MICROSECOND
-        figures = batch.agg(
-            F.min(day_of("arrived_at")).cast("string").alias("batch_day"),
-            F.count_if(~F.col("accepted")).alias("input_rows"),
-            F.count_if(_is_late(cutoff)).alias("late_rows"),
-            F.count_if("accepted").alias("written_rows"),
-            (F.count_if("accepted") + self.remembered_ids).alias("remembered_ids"),
-            F.greatest(epoch_micros(F.max("order_date")), F.lit(self.newest_order_after)).alias("newest_order_after"),
-        ).first()
-        return _Account(batch_no, cutoff=cutoff, newest_order_before=self.newest_order_after, **figures.asDict())
-
-    def late_records(self, batch: DataFrame) -> DataFrame:
-        return self._with_day_and_cutoff(batch.where(_is_late(self.cutoff)))
-
-    def metrics(self, spark: SparkSession) -> DataFrame:
-        counts = ("input_rows", "late_rows", "written_rows", "remembered_ids")
-        row = spark.range(1, numPartitions=1).selectExpr(
-            f"{self.batch_no} AS batch_no", *(f"{getattr(self, name)}L AS {name}" for name in counts)
-        )
-        return self._with_day_and_cutoff(row).selectExpr("*", "input_rows - late_rows - written_rows AS repeated_rows")
-
-    def _with_day_and_cutoff(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"batch_day": F.lit(self.batch_day).cast("date"), "cutoff": _time(self.cutoff)})
-
-
 def start_audited_ingest(
     records: DataFrame,
     fact: Sink,
@@ -88,26 +36,35 @@ def start_audited_ingest(
     metrics: Sink | None = None,
     lateness: timedelta = DEFAULT_LATENESS,
 ) -> StreamingQuery:
-    """Run the ingest and also fill tables of ``LATE_RECORD_SCHEMA`` and ``METRICS_SCHEMA``, where given.
-
-    Spark discards late rows without a trace, and its own counters count a retried task twice. So a slim
-    copy of every record travels beside the accepted orders, and the figures are taken from those rows.
-    """
-    accounts = run.progress / "accounts"
+    """Run the ingest and also fill tables of ``LATE_RECORD_SCHEMA`` and ``METRICS_SCHEMA``, where given."""
+    sieve = OrderSieve(run.progress, lateness)
+    totals = BatchNotes(run.progress / "written_rows")
+
+    def figures(tallies: DataFrame, written: int, load: LoadId) -> DataFrame:
+        remembered = (totals.latest(load.number - 1) or 0) + written
+        totals.save(load.number, remembered)
+        return tallies.selectExpr(
+            f"{load.number} AS batch_no",
+            "sum(records) AS input_rows",
+            "sum(late_records) AS late_rows",
+            f"sum(records - late_records) - {written} AS repeated_rows",
+            f"{written}L AS written_rows",
+            f"{remembered}L AS remembered_ids",
+        )
 
     def handle(batch: DataFrame, load: LoadId) -> None:
-        account = _Account.last_before(load.number, accounts).followed_by(batch, load.number, lateness)
-        account.save(accounts)
-        outputs = [(fact, batch.where("accepted"))]
-        if late and account.late_rows:
-            outputs.append((late, account.late_records(batch)))
+        sifted = sieve.sift(batch, load)
+        accounts = []
+        if late:
+            accounts.append((late, with_arrival_columns(batch.where(sieve.watermark.is_late(load)))))
         if metrics:
-            outputs.append((metrics, account.metrics(batch.sparkSession)))
-        append_all(outputs, load)
+            accounts.append((metrics, figures(sifted.tallies, sifted.accepted.count(), load)))
+        day = batch.agg(F.min(day_of("arrival.arrived_at"))).scalar()
+        stamp = {"batch_day": day, "cutoff": sieve.watermark.cutoff(load)}
+        stamped = [(table, rows.withColumns(stamp)) for table, rows in accounts]
+        append_all([(fact, sifted.accepted), *stamped, *sifted.state_writes], load)
 
-    accepted = accepted_orders(records, lateness).withColumn("accepted", F.lit(True))
-    seen = with_order_fields(records, ["order_id", "order_date"]).select(*ARRIVAL_ORDER, "order_id", "order_date")
-    return run.start(accepted.unionByName(seen.withColumn("accepted", F.lit(False)), allowMissingColumns=True), handle)
+    return run.start(decoded_orders(records), handle)
 
 
 def with_order_lost(late_records: DataFrame, fact: DataFrame) -> DataFrame:
@@ -119,7 +76,7 @@ def with_order_lost(late_records: DataFrame, fact: DataFrame) -> DataFrame:
 def capture_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that a day-by-day ingest drops as late, and whether their orders are lost altogether."""
     replay = Replay.of(spark, data_dir, "late-orders")
-    fact = AppendTable(replay.workspace / ORDERS.name, ORDERS.schema)
+    fact = fact_table(replay.workspace / ORDERS.name)
     late = AppendTable(replay.workspace / "late_records", LATE_RECORD_SCHEMA)
     replay.feed(start_audited_ingest(replay.stream(), fact, replay.run, late=late), days_per_batch=1)
     return with_order_lost(late.read(), fact.read())
@@ -128,16 +85,7 @@ def capture_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each micro-batch of a day-by-day ingest: its cutoff and the records read, dropped and written."""
     replay = Replay.of(spark, data_dir, "ingest-metrics")
-    fact = AppendTable(replay.workspace / ORDERS.name, ORDERS.schema)
+    fact = fact_table(replay.workspace / ORDERS.name)
     metrics = AppendTable(replay.workspace / "metrics", METRICS_SCHEMA)
     replay.feed(start_audited_ingest(replay.stream(), fact, replay.run, metrics=metrics), days_per_batch=1)
     return metrics.read()
-
-
-def _time(micros: int | None) -> Column:
-    return from_epoch_micros(F.lit(micros).cast("bigint"))
-
-
-def _is_late(cutoff: int | None) -> Column:
-    """Accepted orders are never late, so this picks only copies of records."""
-    return F.col("order_date") <= _time(cutoff)

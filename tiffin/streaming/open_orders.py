@@ -1,9 +1,7 @@
 """A live board of each restaurant's orders that are in the kitchen, on the way and finished.
 
-An order counts once, by its *current* record: the one with the highest stage, and the latest among those.
-Nearly every order ends only once, so its *first ending* is added to the board for good. Whatever may have to
-be taken back is kept in a small table of signed, provisional entries: one for each open order, and a pair
-that corrects the first ending where a later one differs. No micro-batch reads the history of finished orders.
+An order counts once, by its *current* record: the one with the highest stage, and the latest among those. When
+that changes, the old record is taken back by an entry with the opposite sign.
 """
 
 from __future__ import annotations
@@ -12,103 +10,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.functions.orders import has_status, known_status, money_total, stage
-from tiffin.functions.payloads import with_order_fields
-from tiffin.operators.groups import union_all
-from tiffin.schema import ARRIVAL_ORDER, CANCELLED, DELIVERED, ON_THE_WAY, PROCESSING
-from tiffin.storage.loads import LoadId
+from tiffin.functions.orders import has_status, money_total, stage
+from tiffin.schema import CANCELLED, DELIVERED, ON_THE_WAY, PROCESSING
+from tiffin.storage.incremental_table import IncrementalTable
+from tiffin.storage.loads import LoadId, append_all
 from tiffin.storage.location import Location
-from tiffin.storage.versioned_table import VersionedTable
 from tiffin.streaming.replay import Replay
 from tiffin.streaming.run import StreamRun
-from tiffin.streaming.state import BATCH_TIME, is_current_batch, with_batch_time
+from tiffin.streaming.state import CurrentRecords, decoded_orders, most_advanced
 
+_COLUMNS = ("order_id", "restaurant_id", "order_date", "order_value", "order_status")
 _COUNTS = {
     "processing_count": PROCESSING,
     "on_the_way_count": ON_THE_WAY,
     "delivered_count": DELIVERED,
     "cancelled_count": CANCELLED,
 }
-_ENTRY_SCHEMA = (
-    "order_id bigint, restaurant_id bigint, status string, sign int, open_value decimal(8,2), open_date timestamp_ntz"
-)
 
 
-def board_table(location: Location) -> VersionedTable:
-    """One row per restaurant."""
-    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
-    schema = f"restaurant_id bigint, {counts}, open_value decimal(18,2), oldest_open_date timestamp_ntz"
-    return VersionedTable(location, schema)
+class Board:
+    """One row per restaurant.
 
+    A minimum cannot be taken back, so open orders are counted per order date until they are finished.
+    """
 
-def start_board(records: DataFrame, board: VersionedTable, run: StreamRun) -> StreamingQuery:
+    def __init__(self, location: Location) -> None:
+        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+        schema = f"restaurant_id bigint, open_date timestamp_ntz, {counts}, open_value decimal(18,2)"
+        self._entries = IncrementalTable(location, schema, _net_entries, "restaurant_id")
+
+    def append(self, signed_orders: DataFrame, load: LoadId) -> None:
+        """Count the orders whose ``sign`` is 1, and take back those with -1."""
+        sign, is_open = F.col("sign"), has_status(PROCESSING, ON_THE_WAY)
+        entries = signed_orders.select(
+            "restaurant_id",
+            F.when(is_open, F.col("order_date")).alias("open_date"),
+            *(F.when(has_status(status), sign).otherwise(0).alias(name) for name, status in _COUNTS.items()),
+            F.when(is_open, sign * F.col("order_value")).alias("open_value"),
+        )
+        self._entries.append(entries, load)
+
+    def read(self) -> DataFrame:
+        return self._entries.read().groupBy("restaurant_id").agg(*_totals(), F.min("open_date").alias("oldest_open_date"))
+
+
+def start_board(records: DataFrame, board: Board, run: StreamRun) -> StreamingQuery:
     """Update the board after each micro-batch. Records without an id or a known status are ignored."""
-    provisional = VersionedTable(run.progress / "provisional", _ENTRY_SCHEMA)
+    current = CurrentRecords(run.progress / "current", _COLUMNS)
 
     def handle(orders: DataFrame, load: LoadId) -> None:
-        before = provisional.read()
-        unsettled = orders.where("NOT current <=> first_ending")
-        after = union_all(
-            [
-                before.join(orders, "order_id", "left_anti"),
-                _entries(unsettled, "current", 1),
-                _entries(unsettled, "first_ending", -1),
-            ]
-        )
-        added = after.unionByName(_entries(orders.where("just_ended"), "first_ending", 1))
-        # The board goes first: a batch that is repeated after a crash must still find ``before``.
-        board.replace(_updated_board(board.read(), added, taken_back=before), load)
-        provisional.replace(after, load)
+        before = current.before(orders, load)
+        after = most_advanced(before.unionByName(orders))
+        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+        append_all([(board, signed), (current, orders)], load)
 
-    return run.start(_order_outcomes(records), handle)
+    return run.start(decoded_orders(records, _COLUMNS).where(F.isnotnull("order_id") & (stage() > 0)), handle)
 
 
 def stream_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's open and finished orders once the whole stored stream has passed."""
     replay = Replay.of(spark, data_dir, "open-orders")
-    board = board_table(replay.workspace / "board")
+    board = Board(replay.workspace / "board")
     replay.feed(start_board(replay.stream(), board, replay.run))
     return board.read()
 
 
-def _order_outcomes(records: DataFrame) -> DataFrame:
-    """For each id in a micro-batch, from the state store: where it counts now, and where it first ended."""
-    orders = with_order_fields(records, ["order_id", "restaurant_id", "order_date", "order_value", "order_status"])
-    current = F.max(F.struct(stage().alias("stage"), *ARRIVAL_ORDER, "outcome", "order_value", "order_date"))
-    first_ending = F.min(F.when(has_status(DELIVERED, CANCELLED), F.struct(BATCH_TIME, *ARRIVAL_ORDER, "outcome")))
-    return (
-        with_batch_time(orders.where(F.isnotnull("order_id") & known_status().isNotNull()))
-        .withColumn("outcome", F.struct("restaurant_id", known_status().alias("status")))
-        .groupBy("order_id")
-        .agg(current.alias("record"), first_ending.alias("ending"))
-        .select(
-            "order_id",
-            F.col("record.outcome").alias("current"),
-            F.col("ending.outcome").alias("first_ending"),
-            is_current_batch(f"ending.{BATCH_TIME}").alias("just_ended"),
-            F.when(F.isnull("ending"), F.col("record.order_value")).alias("open_value"),
-            F.when(F.isnull("ending"), F.col("record.order_date")).alias("open_date"),
-        )
-    )
-
-
-def _entries(orders: DataFrame, outcome: str, sign: int) -> DataFrame:
-    known = orders.where(F.isnotnull(outcome))
-    return known.select("order_id", f"{outcome}.*", F.lit(sign).alias("sign"), "open_value", "open_date")
-
-
-def _updated_board(board: DataFrame, added: DataFrame, taken_back: DataFrame) -> DataFrame:
-    """Counts move by the difference. A minimum cannot be taken back, but ``added`` holds all open orders."""
-    reversals = taken_back.selectExpr("restaurant_id", "status", "-sign AS sign")
-    return (
-        added.unionByName(reversals, allowMissingColumns=True)
-        .withColumns({name: F.expr(f"IF(status = '{status}', sign, 0)") for name, status in _COUNTS.items()})
-        .unionByName(board.select("restaurant_id", *_COUNTS), allowMissingColumns=True)
-        .groupBy("restaurant_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in _COUNTS),
-            money_total("open_value").alias("open_value"),
-            F.min("open_date").alias("oldest_open_date"),
-        )
-        .where(f"{' + '.join(_COUNTS)} > 0")
-    )
+def _totals() -> list:
+    return [*(F.sum(name).alias(name) for name in _COUNTS), money_total("open_value").alias("open_value")]
+
+
+def _net_entries(entries: DataFrame) -> DataFrame:
+    remains = " OR ".join(f"{name} != 0" for name in (*_COUNTS, "open_value"))
+    return entries.groupBy("restaurant_id", "open_date").agg(*_totals()).where(remains)

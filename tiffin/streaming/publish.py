@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.payloads import encode_order, payload_text, with_order_fields
+from tiffin.functions.records import sequence_order
 from tiffin.operators.running import with_position
 from tiffin.schema import ORDERS, RECORDS
 from tiffin.sources.record_log import RecordLog
@@ -24,9 +25,10 @@ def order_messages(orders: DataFrame) -> DataFrame:
 def number_fetches(shard: DataFrame, fetch_size: int = DEFAULT_FETCH_SIZE) -> DataFrame:
     """One shard's records, decoded and numbered from the oldest, with the fetch that would return each."""
     shown = ("order_id", "order_date", "order_status")
-    numbered = with_position(shard.select("sequence_number", "payload"), [], ["sequence_number"], "position")
+    sequence = [name for name in ("sequence_number", "sequence_text") if name in shard.columns]
+    numbered = with_position(shard.select(*sequence, "payload"), [], sequence_order(shard), "position")
     return with_order_fields(numbered, shown).select(
-        "sequence_number",
+        *sequence,
         F.expr("position + 1 AS record_no"),
         F.expr(f"position DIV {fetch_size} + 1 AS fetch_no"),
         payload_text().alias("payload_text"),

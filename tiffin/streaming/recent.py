@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -11,17 +12,18 @@ from tiffin.functions.times import duration
 from tiffin.storage.loads import LoadId
 from tiffin.storage.location import Location
 from tiffin.storage.versioned_table import VersionedTable
+from tiffin.streaming.state import decoded_schema
 
 
 class RecentRows:
-    """The rows that arrived within ``span`` of the newest, carried from one micro-batch to the next.
+    """The ``decoded_orders`` that arrived within ``span`` of the newest, carried from one micro-batch to the next.
 
     Handlers get them as a DataFrame, so they can use windows and joins, which the state store does not
     offer. Micro-batches must follow each other in order of arrival.
     """
 
-    def __init__(self, location: Location, schema: str, span: timedelta) -> None:
-        self._table = VersionedTable(location, schema)
+    def __init__(self, location: Location, columns: Sequence[str], span: timedelta) -> None:
+        self._table = VersionedTable(location, decoded_schema(columns))
         self._span = span
 
     def before(self, batch: DataFrame) -> DataFrame:
@@ -31,5 +33,5 @@ class RecentRows:
 
     def advance(self, batch: DataFrame, load: LoadId) -> None:
         """Take in the batch and forget what is too old now. Call it after the batch's output is written."""
-        oldest = batch.agg(F.max("arrived_at") - duration(self._span)).scalar()
-        self._table.replace(self.before(batch).where(F.col("arrived_at") >= oldest), load)
+        oldest = batch.agg(F.max("arrival.arrived_at") - duration(self._span)).scalar()
+        self._table.replace(self.before(batch).where(F.col("arrival.arrived_at") >= oldest), load)

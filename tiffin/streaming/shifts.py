@@ -8,41 +8,42 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.functions.payloads import with_order_fields
-from tiffin.functions.times import day_of, duration, time_slot
-from tiffin.storage.loads import LoadId
+from tiffin.functions.times import duration, time_slot
+from tiffin.storage.incremental_table import IncrementalTable
+from tiffin.storage.loads import LoadId, Sink, append_all
 from tiffin.storage.location import Location
-from tiffin.storage.versioned_table import NULL_PARTITION, Partitioning, VersionedTable
+from tiffin.storage.workspace import materialize
 from tiffin.streaming.replay import Replay
 from tiffin.streaming.run import StreamRun
-from tiffin.streaming.state import BATCH_TIME, is_current_batch, with_batch_time
+from tiffin.streaming.state import decoded_orders, state_table
 
 DEFAULT_MAX_BREAK = timedelta(hours=2)
 
-_TRIP = ("driver_id", "order_id", "order_date")
+_TRIP = ["driver_id", "order_id", "order_date"]
+_TRIP_SCHEMA = "driver_id bigint, order_id bigint, order_date timestamp_ntz"
 
 
-def shifts_table(location: Location) -> VersionedTable:
-    """One row per shift, stored by the week in which it ends. Those longer than a day are kept apart."""
+def shifts_table(location: Location, max_break: timedelta = DEFAULT_MAX_BREAK) -> IncrementalTable:
+    """One row per shift: a run of one driver's trips that are at most ``max_break`` apart."""
     schema = "driver_id bigint, shift_start timestamp_ntz, shift_end timestamp_ntz, trip_count bigint"
-    end_week = "IF(shift_end > shift_start + INTERVAL 1 DAY, NULL, trunc(CAST(shift_end AS DATE), 'week'))"
-    return VersionedTable(location, schema, Partitioning("end_week", end_week))
+    return IncrementalTable(location, schema, lambda pieces: join_shifts(pieces, max_break), "driver_id")
 
 
-def start_shifts(
-    records: DataFrame, shifts: VersionedTable, run: StreamRun, max_break: timedelta = DEFAULT_MAX_BREAK
-) -> StreamingQuery:
-    """Keep one row per shift: a run of one driver's trips that are at most ``max_break`` apart.
+def start_shifts(records: DataFrame, shifts: Sink, run: StreamRun) -> StreamingQuery:
+    """Add each distinct trip once to a ``shifts_table``, as a shift of its own that the table joins to others.
 
     A trip may come any time later and extend a shift or join two, which rules out session windows: they
-    close for good once a watermark passes. A micro-batch rewrites only the weeks that its trips can reach.
+    close for good once a watermark passes.
     """
+    seen = state_table(run.progress / "trips", _TRIP_SCHEMA, lambda trips: trips)
 
-    def handle(trips: DataFrame, load: LoadId) -> None:
-        reachable = shifts.partitions_of(_ends_within_reach(trips, max_break)) | {NULL_PARTITION}
-        shifts.replace(join_shifts(shifts.read(reachable).unionByName(trips), max_break), load, reachable)
+    def handle(batch: DataFrame, load: LoadId) -> None:
+        trips = materialize(batch.distinct())
+        new = trips.join(seen.read_before(load, near=trips), _TRIP, "left_anti")
+        pieces = new.selectExpr("driver_id", "order_date AS shift_start", "order_date AS shift_end", "1L AS trip_count")
+        append_all([(shifts, pieces), (seen, new)], load)
 
-    return run.start(_new_trips(records), handle)
+    return run.start(decoded_orders(records, _TRIP).select(*_TRIP).dropna(), handle, single_use=True)
 
 
 def join_shifts(pieces: DataFrame, max_break: timedelta) -> DataFrame:
@@ -69,26 +70,6 @@ def stream_driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.read()
 
 
-def _new_trips(records: DataFrame) -> DataFrame:
-    """Each distinct trip once, as a shift of its own, in the micro-batch that first brings it."""
-    return (
-        with_batch_time(with_order_fields(records, _TRIP).select(*_TRIP).dropna())
-        .groupBy(*_TRIP)
-        .agg(F.min(BATCH_TIME).alias("seen_in"))
-        .where(is_current_batch("seen_in"))
-        .selectExpr("driver_id", "order_date AS shift_start", "order_date AS shift_end", "1L AS trip_count")
-    )
-
-
-def _ends_within_reach(trips: DataFrame, max_break: timedelta) -> DataFrame:
-    """A stand-in shift for every day on which a shift of up to a day can end and still touch one of the trips."""
-    first_day = day_of(F.col("shift_start") - duration(max_break))
-    last_day = day_of(F.col("shift_end") + duration(max_break + timedelta(days=1)))
-    midnight = F.col("day").cast("timestamp_ntz")
-    days = trips.select(F.explode(F.sequence(first_day, last_day)).alias("day"))
-    return days.select(midnight.alias("shift_start"), midnight.alias("shift_end"))
-
-
 def _joined_by(pieces: DataFrame, group: Column) -> DataFrame:
     return (
         pieces.groupBy("driver_id", group.alias("group"))

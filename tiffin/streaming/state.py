@@ -1,82 +1,166 @@
-"""The stateful steps that streaming jobs share. Their state lives in Spark's state store."""
+"""What streaming jobs remember from one micro-batch to the next.
+
+State is kept in the job's progress folder, under the number of the micro-batch that brought it. A batch sees
+only what earlier numbers left, so repeating it after a crash gives the same result, and no clock is involved.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tiffin.functions.orders import stage
 from tiffin.functions.payloads import with_order_fields
-from tiffin.functions.times import MICROSECOND, duration, from_instant, to_instant
-from tiffin.schema import ARRIVAL_ORDER
+from tiffin.functions.records import ARRIVAL_TYPE, arrival
+from tiffin.functions.times import MICROSECOND, epoch_micros, from_epoch_micros
+from tiffin.operators.groups import first_per_key
+from tiffin.operators.id_sets import ID_SET_SCHEMA, bit_of, united, with_bits
+from tiffin.operators.joins import lookup
+from tiffin.schema import ORDERS
+from tiffin.session import run_concurrently
+from tiffin.storage.incremental_table import IncrementalTable
+from tiffin.storage.loads import LoadId
+from tiffin.storage.location import Location
+from tiffin.storage.workspace import materialize
+from tiffin.streaming.run import BatchHandler, StreamRun
 
-BATCH_TIME = "batch_time"
+# No id lies in this word of an id set, so it can stand for the null id.
+_WORD_OF_NULL = 2**62
 
-# Spark's watermark starts at 1970, so it would drop orders dated then or earlier before any cutoff exists.
-# Event times are therefore tracked exactly 2,000 years ahead; progress reports show 4025 for 2025.
-_EVENT_TIME_LEAD = timedelta(days=730_485)
 
+def decoded_orders(records: DataFrame, columns: Sequence[str] = tuple(ORDERS.columns)) -> DataFrame:
+    """The named order columns of each record, and its ``arrival``."""
+    return with_order_fields(records, columns).select(*columns, arrival(records))
 
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Stamp rows with the start time of their micro-batch, which Spark saves and reuses in a retry.
 
-    The least stamp of a key tells in which batch it first appeared. That holds as long as the clock of the
-    machine that runs the query is not set back by more than the time between two batches.
-    """
-    return stream.withColumn(BATCH_TIME, F.current_timestamp())
+def state_table(location: Location, schema: str, combine: Callable, key: str = "order_id") -> IncrementalTable:
+    """A table that only its own job reads, so that nothing folded needs to be kept."""
+    return IncrementalTable(location, schema, combine, key, retention=timedelta(0))
 
 
-def is_current_batch(stamp: str) -> Column:
-    """Whether a stamp from ``with_batch_time`` that has passed through state is that of the running batch."""
-    return F.col(stamp).eqNullSafe(F.current_timestamp())
+class BatchNotes:
+    """One number for each micro-batch. Empty batches may leave none."""
 
+    def __init__(self, location: Location) -> None:
+        self._location = location
 
-def with_event_time(stream: DataFrame, column: str, delay: timedelta) -> DataFrame:
-    """Add ``event_time`` for a TIMESTAMP_NTZ column, with a watermark that trails its maximum by ``delay``."""
-    timed = stream.withColumn("event_time", to_instant(F.col(column) + duration(_EVENT_TIME_LEAD)))
-    return timed.withWatermark("event_time", f"{delay // MICROSECOND} microseconds")
+    def save(self, batch_no: int, number: int | None) -> None:
+        (self._location / f"{batch_no}.json").remember(number)
 
+    def latest(self, batch_no: int) -> int | None:
+        """The last number saved up to and including a batch."""
+        notes = (self._location / f"{earlier}.json" for earlier in range(batch_no, -1, -1))
+        return next((note.read_json() for note in notes if note.exists()), None)
 
-def from_event_time(event_time: str) -> Column:
-    """The TIMESTAMP_NTZ that an ``event_time``, or the bound of a window over it, stands for."""
-    return from_instant(event_time) - duration(_EVENT_TIME_LEAD)
 
+class Watermark:
+    """The greatest order_date so far, noted for each micro-batch, and the cutoff that follows from it."""
 
-def drop_late(
-    orders: DataFrame, lateness: timedelta, identity: Sequence[str] = ("shard_no", "sequence_number")
-) -> DataFrame:
-    """Drop the records whose order_date is at or before their micro-batch's cutoff.
+    def __init__(self, location: Location, lateness: timedelta) -> None:
+        self._newest = BatchNotes(location)
+        self._lateness = lateness
 
-    The cutoff is the greatest order_date of the batches before the previous one, cut to milliseconds, minus
-    ``lateness``. Records without an order_date are never late. Spark enforces a watermark only in a stateful
-    step, so this also drops repeats of ``identity`` for as long as they could be on time. By default these
-    are the records that the source delivered twice.
-    """
-    timed = with_event_time(orders, "order_date", lateness)
-    return timed.dropDuplicatesWithinWatermark(list(identity)).drop("event_time")
+    def cutoff(self, load: LoadId) -> Column:
+        """The greatest order_date before the previous batch, cut to milliseconds, minus the lateness; or null."""
+        newest = self._newest.latest(load.number - 2)
+        micros = None if newest is None else newest - newest % 1000 - self._lateness // MICROSECOND
+        return from_epoch_micros(F.lit(micros).cast("bigint"))
+
+    def is_late(self, load: LoadId) -> Column:
+        """Whether order_date is at or before the batch's cutoff; false if either is missing."""
+        return (F.col("order_date") <= self.cutoff(load)).eqNullSafe(True)
+
+    def append(self, orders: DataFrame, load: LoadId) -> None:
+        earlier = F.lit(self._newest.latest(load.number - 1)).cast("bigint")
+        newest = orders.agg(F.greatest(epoch_micros(F.max("order_date")), earlier)).first()[0]
+        self._newest.save(load.number, newest)
+
+
+class SeenIds:
+    """The order ids of earlier micro-batches, at a little over one bit each if they count up. Null is one id."""
+
+    def __init__(self, location: Location) -> None:
+        self._words = state_table(location, ID_SET_SCHEMA, united, "word_no")
+        word_no, bit = bit_of("order_id")
+        self._place = (F.coalesce(word_no, F.lit(_WORD_OF_NULL)), F.coalesce(bit, F.lit(1)))
+
+    def unseen(self, orders: DataFrame, load: LoadId) -> DataFrame:
+        """Those of a batch's materialized orders whose id no earlier batch had."""
+        earlier = self._words.read_before(load, near=self._as_words(orders))
+        return with_bits(orders, earlier, *self._place, "_seen").where("NOT _seen").drop("_seen")
+
+    def append(self, orders: DataFrame, load: LoadId) -> None:
+        self._words.append(self._as_words(orders), load)
+
+    def _as_words(self, orders: DataFrame) -> DataFrame:
+        return orders.select(*self._place).toDF("word_no", "bits")
+
+
+class ExpiringIds:
+    """Like ``SeenIds``, but an id is forgotten as soon as the order that it was added with would be late."""
+
+    def __init__(self, location: Location, watermark: Watermark) -> None:
+        schema = "sort_key bigint, order_id bigint, order_date timestamp_ntz"
+        self._orders = state_table(location, schema, lambda rows: rows, "sort_key")
+        self._watermark = watermark
+
+    def unseen(self, orders: DataFrame, load: LoadId) -> DataFrame:
+        remembered = self._orders.read_before(load, near=self._keyed(orders)).where(~self._watermark.is_late(load))
+        return lookup(orders, remembered.select("order_id"), "order_id", how="left_anti")
 
+    def append(self, orders: DataFrame, load: LoadId) -> None:
+        self._orders.append(self._keyed(orders), load, keep=~self._watermark.is_late(load))
 
-def first_per_order(orders: DataFrame) -> DataFrame:
-    """Pass on the first record of each order_id in arrival order, once and for all. Null is one id.
+    @staticmethod
+    def _keyed(orders: DataFrame) -> DataFrame:
+        return orders.selectExpr("nvl(order_id, 0) AS sort_key", "order_id", "order_date")
 
-    ``dropDuplicates`` would keep an arbitrary record when one micro-batch holds several of an order, and
-    would send every copy of a much repeated order to the same task. Taking the minimum is exact and
-    combines copies before the shuffle. An order is new if its minimum stems from the running batch.
+
+def start_on_new_orders(orders: DataFrame, run: StreamRun, handle: BatchHandler) -> StreamingQuery:
+    """Call ``handle`` with the first of the ``decoded_orders`` of each id, in the micro-batch that brings it.
+
+    ``dropDuplicates`` would keep an arbitrary record when one micro-batch holds several of an order, and would
+    send every copy of a much repeated order to the same task. Here copies are combined before the one shuffle.
     """
-    others = [name for name in orders.columns if name not in ("order_id", *ARRIVAL_ORDER)]
-    return (
-        with_batch_time(orders)
-        .groupBy("order_id")
-        .agg(F.min(F.struct(BATCH_TIME, *ARRIVAL_ORDER, *others)).alias("first"))
-        .where(is_current_batch(f"first.{BATCH_TIME}"))
-        .select("order_id", "first.*")
-        .drop(BATCH_TIME)
-    )
-
-
-def new_orders(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The first record of every order that has an id, with its arrival and the named order columns."""
-    orders = with_order_fields(records, ["order_id", *columns]).where("order_id IS NOT NULL")
-    return first_per_order(orders.select("order_id", *ARRIVAL_ORDER, *columns))
+    seen = SeenIds(run.progress / "seen_ids")
+
+    def on_batch(batch: DataFrame, load: LoadId) -> None:
+        firsts = materialize(first_per_key(batch, ["order_id"], ["arrival"]))
+        steps = [(handle, seen.unseen(firsts, load)), (seen.append, firsts)]
+        run_concurrently(batch.sparkSession, lambda step: step[0](step[1], load), steps)
+
+    return run.start(orders, on_batch, single_use=True)
+
+
+def advancement() -> Column:
+    """A key that sorts an order's records by their stage, and then by arrival."""
+    return F.struct(stage().alias("stage"), "arrival")
+
+
+def most_advanced(orders: DataFrame) -> DataFrame:
+    """Each order's current record: the one with the highest stage, and the latest among those."""
+    return first_per_key(orders, ["order_id"], [advancement().desc()])
+
+
+def decoded_schema(columns: Sequence[str]) -> str:
+    """The schema of ``decoded_orders``."""
+    return ", ".join([*(f"{name} {ORDERS.field(name).spark_type}" for name in columns), f"arrival {ARRIVAL_TYPE}"])
+
+
+class CurrentRecords:
+    """The ``most_advanced`` record of every order of earlier micro-batches. Ids must not be null."""
+
+    def __init__(self, location: Location, columns: Sequence[str]) -> None:
+        self._records = state_table(location, decoded_schema(columns), most_advanced)
+
+    def before(self, orders: DataFrame, load: LoadId) -> DataFrame:
+        """Where the orders of a materialized batch stood before it."""
+        ids = orders.select("order_id").distinct()
+        return self._records.read_before(load, near=orders).join(ids, "order_id", "left_semi")
+
+    def append(self, orders: DataFrame, load: LoadId) -> None:
+        self._records.append(orders, load)

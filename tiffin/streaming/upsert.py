@@ -7,76 +7,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.orders import stage
-from tiffin.functions.payloads import with_order_fields
-from tiffin.operators.groups import first_per_key
 from tiffin.operators.id_sets import id_set, with_ids, with_membership
-from tiffin.schema import ARRIVAL_ORDER, ORDERS
+from tiffin.schema import ORDERS
 from tiffin.sources.tables import read_table
+from tiffin.storage.append_table import AppendTable
+from tiffin.storage.incremental_table import IncrementalTable
 from tiffin.storage.loads import LoadId
 from tiffin.storage.location import Location
-from tiffin.storage.versioned_table import BY_ORDER_ID, Partitioning, VersionedTable
-from tiffin.storage.workspace import cached
 from tiffin.streaming.replay import Replay
 from tiffin.streaming.run import StreamRun
-
-_SCHEMA = f"{ORDERS.schema}, outcome string, arrived_at timestamp_ntz, sequence_number bigint, is_recent boolean"
-_RECENT = "-1"
+from tiffin.streaming.state import decoded_orders, decoded_schema, most_advanced
 
 
 class CurrentOrders:
     """A fact table that takes updates. Each row's ``outcome`` is kept (from the seed), inserted or replaced.
 
-    Rows are stored by ranges of ids. A handful of late records can touch most ranges, so merged rows first
-    collect in one partition of recent rows, where they hide the older rows of their ids. They move into
-    their ranges together once there are more than ``max_recent_rows``.
+    The seed is never rewritten. A merge stores one row for each of its orders, and reading lets these hide the
+    rows that they replace.
     """
 
-    def __init__(
-        self, location: Location, id_ranges: Partitioning = BY_ORDER_ID, max_recent_rows: int = 10_000_000
-    ) -> None:
-        layout = Partitioning(id_ranges.name, f"IF(is_recent, {_RECENT}, {id_ranges.expression})")
-        self._table = VersionedTable(location, _SCHEMA, layout)
-        self._max_recent_rows = max_recent_rows
+    def __init__(self, location: Location) -> None:
+        self._seed = AppendTable(location / "seed", ORDERS.schema)
+        self._merged = IncrementalTable(location / "merged", decoded_schema(ORDERS.columns), most_advanced, "order_id")
 
     def seed(self, fact: DataFrame) -> None:
-        """Start from a copy of ``fact``, unless the table has been written before."""
-        if self._table.version() == 0:
-            rows = _settled(fact).withColumn("outcome", F.lit("kept"))
-            self._table.replace(self._table.read().unionByName(rows, allowMissingColumns=True))
+        """Start from a copy of ``fact``, unless the table has been seeded before."""
+        self._seed.append(fact, LoadId("seed"))
 
-    def merge(self, orders: DataFrame, load: LoadId | None = None) -> None:
+    def merge(self, orders: DataFrame, load: LoadId) -> None:
         """Let each order's most advanced record replace all stored rows of its id.
 
         That is the record with the highest stage, and the latest among those. It loses only to a stored row
         that is further on, or as far and not older. The result therefore depends neither on the order of the
         micro-batches nor on how often one is applied.
         """
-        with cached(_winners(orders, self._table.read(self._partitions_with(orders)))) as winners:
-            unchanged = self._table.read({_RECENT}).join(winners, "order_id", "left_anti")
-            self._table.replace(unchanged.unionByName(winners.withColumn("is_recent", F.lit(True))), load, {_RECENT})
-        recent = self._table.read({_RECENT})
-        if recent.count() > self._max_recent_rows:
-            partitions = self._partitions_with(recent)
-            self._table.replace(_settled(self._visible_rows(partitions)), partitions=partitions)
+        self._merged.append(orders, load)
 
     def read(self) -> DataFrame:
-        """The ten order columns and the outcome of every current row."""
-        return self._visible_rows(self._table.partitions()).select(*ORDERS.columns, "outcome")
-
-    def _partitions_with(self, orders: DataFrame) -> set[str]:
-        """The partitions that may hold rows of these orders."""
-        return self._table.partitions_of(_settled(orders)) | {_RECENT}
-
-    def _visible_rows(self, partitions: set[str]) -> DataFrame:
-        recent, older = self._table.read({_RECENT}), self._table.read(partitions - {_RECENT})
-        older = with_membership(older, "order_id", id_set(recent, "order_id"), "is_hidden")
-        return older.where("NOT is_hidden").drop("is_hidden").unionByName(recent)
+        """The ten order columns and the outcome of every current row. Seeded rows lose a tie."""
+        seeded, merged = self._seed.read(), self._merged.read()
+        contested = with_ids(seeded, "order_id", id_set(merged, "order_id"))
+        winners = (
+            merged.join(contested.groupBy("order_id").agg(F.max(stage()).alias("seeded_stage")), "order_id", "left")
+            .where(F.isnull("seeded_stage") | (stage() >= F.col("seeded_stage")))
+            .select(*ORDERS.columns, F.expr("nvl2(seeded_stage, 'replaced', 'inserted') AS outcome"))
+        )
+        kept = with_membership(seeded, "order_id", id_set(winners, "order_id"), "is_replaced").where("NOT is_replaced")
+        return winners.unionByName(kept.select(*ORDERS.columns, F.lit("kept").alias("outcome")))
 
 
 def start_upsert(records: DataFrame, table: CurrentOrders, run: StreamRun) -> StreamingQuery:
     """Merge every micro-batch into the table. Records without an order id are ignored."""
-    orders = with_order_fields(records).where("order_id IS NOT NULL").select(*ORDERS.columns, *ARRIVAL_ORDER)
-    return run.start(orders, table.merge)
+    return run.start(decoded_orders(records).where("order_id IS NOT NULL"), table.merge, single_use=True)
 
 
 def upsert_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,23 +68,3 @@ def upsert_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table.seed(read_table(spark, data_dir, ORDERS))
     replay.feed(start_upsert(replay.stream(), table, replay.run))
     return table.read()
-
-
-def _settled(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("is_recent", F.lit(False))
-
-
-def _winners(orders: DataFrame, stored: DataFrame) -> DataFrame:
-    """The records that beat all stored rows of their id. Seeded rows have no arrival and so lose a tie."""
-    progress = F.struct(stage().alias("stage"), *ARRIVAL_ORDER)
-    rivals = (
-        with_ids(stored, "order_id", id_set(orders, "order_id"))
-        .groupBy("order_id")
-        .agg(F.max(progress).alias("stored_progress"), F.expr("bool_or(outcome != 'inserted') AS was_seeded"))
-    )
-    return (
-        first_per_key(orders, ["order_id"], [progress.desc()])
-        .join(rivals, "order_id", "left")
-        .where(F.isnull("stored_progress") | (progress > F.col("stored_progress")))
-        .select(*orders.columns, F.expr("IF(was_seeded, 'replaced', 'inserted') AS outcome"))
-    )

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from tiffin.operators.groups import first_per_key, union_all
 from tiffin.operators.joins import lookup
 from tiffin.schema import CUSTOMERS, ORDERS, RESTAURANTS, Dimension
-from tiffin.sources.extracts import BAD_LINE_SCHEMA, check_lines, last_row_per_member, rows_of_sound_files
+from tiffin.sources.extracts import BAD_LINE_SCHEMA, check_lines, last_row_per_member, load_of, rows_of_sound_files
 from tiffin.sources.tables import read_dimensions, read_extract_lines, read_table
 from tiffin.storage.append_table import AppendTable
-from tiffin.storage.loads import LoadId, Sink
+from tiffin.storage.loads import Sink
 from tiffin.storage.location import Location
 from tiffin.storage.versioned_table import NULL_PARTITION, Partitioning, VersionedTable
 from tiffin.storage.workspace import materialize, new_workspace
 from tiffin.warehouse.members import MEMBER, as_members, mentions
+from tiffin.warehouse.versions import LAST_LOAD_DAY, with_version
 
-LAST_LOAD_DAY = date(2025, 11, 27)
 EXTRACT_DAY = date(2025, 12, 7)
 
 
@@ -121,19 +121,8 @@ class DimensionHistory:
         return self._table.read().withColumn("is_current", F.isnull("valid_to"))
 
     def as_of_order(self, orders: DataFrame) -> DataFrame:
-        """Add the member's attributes as they were on the day of each order; nulls if no version covers it.
-
-        A member has at most one version per extract, so they travel as one short list per key.
-        """
-        key, attributes = self.dimension.key, self.dimension.columns[1:]
-        version = F.struct(*attributes, "valid_from", "valid_to")
-        versions = self._table.read().groupBy(key).agg(F.collect_list(version).alias("versions"))
-        covers = "v.valid_from <= DATE(order_date) AND nvl(DATE(order_date) < v.valid_to, true)"
-        return (
-            lookup(orders, versions, key)
-            .withColumn("version", F.expr(f"get(filter(versions, v -> {covers}), 0)"))
-            .select(*orders.columns, *(f"version.{name}" for name in attributes))
-        )
+        """Add the member's version on the day of each order; nulls if none covers it."""
+        return with_version(orders, self._table.read(), self.dimension)
 
     @staticmethod
     def _opened(members: DataFrame, day: date) -> DataFrame:
@@ -173,7 +162,6 @@ def _usable_rows(lines: DataFrame, dimension: Dimension, quarantine: Sink) -> Da
     That load is named by a checksum of the extract, so the same extract is never quarantined twice.
     """
     checked = materialize(check_lines(lines, dimension))
-    checksum = checked.selectExpr("hex(nvl(bit_xor(xxhash64(file_name, line_no, line_text)), 0))").first()[0]
     unusable = checked.where(f"reason IS NOT NULL OR {dimension.key} IS NULL").fillna({"reason": "no_id"})
-    quarantine.append(unusable, LoadId(f"{dimension.kind}-{checksum}"))
+    quarantine.append(unusable, load_of(checked, dimension))
     return last_row_per_member(checked, dimension)

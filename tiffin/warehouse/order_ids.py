@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.payloads import with_order_fields
-from tiffin.operators.id_sets import BloomFilter, id_set
+from tiffin.operators.id_sets import ID_SET_SCHEMA, id_set, with_membership
 from tiffin.operators.running import max_of, with_preceding
 from tiffin.schema import ORDERS
 from tiffin.sources.tables import read_records, read_table
+from tiffin.storage.append_table import AppendTable
 from tiffin.storage.workspace import new_workspace
 
 # Rows that agree in these columns are the same order, whatever their status and amounts.
@@ -59,11 +60,11 @@ def find_id_gaps(fact: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def screen_order_ids(records: DataFrame, stored_ids: BloomFilter) -> DataFrame:
-    """Each streamed id with its number of records, and whether it needs an exact lookup in the fact table."""
+def screen_order_ids(records: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Each streamed id with its number of records, and whether an ``id_set`` of the stored ids holds it."""
     ids = with_order_fields(records, ["order_id"]).where("order_id IS NOT NULL")
     counts = ids.groupBy("order_id").agg(F.count("*").alias("record_count"))
-    return stored_ids.screen(counts, "order_id", "maybe_stored")
+    return with_membership(counts, "order_id", stored_ids, "maybe_stored")
 
 
 def reused_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +78,13 @@ def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_known_order_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a Bloom filter of the fact table's ids and screen the stored stream with that filter alone."""
-    folder = new_workspace(spark, "stored-ids")
-    BloomFilter.of(read_table(spark, data_dir, ORDERS), "order_id").save(folder)
-    return screen_order_ids(read_records(spark, data_dir), BloomFilter.load(folder))
+    """Save a bitmap of the fact table's ids and screen the stored stream with that summary alone.
+
+    Senders count ids up, so the exact bitmap is far smaller than a Bloom filter, and raises no false alarms.
+    """
+    summary = AppendTable(new_workspace(spark, "stored-ids"), ID_SET_SCHEMA)
+    summary.append(id_set(read_table(spark, data_dir, ORDERS), "order_id"))
+    return screen_order_ids(read_records(spark, data_dir), summary.read())
 
 
 def _landmark_ids(fact: DataFrame, streamed: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.functions.orders import amount_paid
+from tiffin.functions.times import day_of
 from tiffin.schema import CUSTOMERS, DRIVERS, ORDERS, RESTAURANTS, Dimension
 from tiffin.sources.tables import read_dimensions, read_table
-from tiffin.storage.location import Location
-from tiffin.storage.versioned_table import BY_ORDER_DAY, VersionedTable
 from tiffin.storage.workspace import new_workspace
+from tiffin.warehouse.catalog import Warehouse
 from tiffin.warehouse.members import with_attributes
 
 REPORTED_ATTRIBUTES = {
@@ -29,15 +29,14 @@ def wide_orders(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> D
     return orders
 
 
-def store_wide_orders(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame], target: Location) -> VersionedTable:
-    """Write the wide table in folders by order day. It replaces an earlier run once it is complete."""
-    orders = wide_orders(fact, dimensions)
-    table = VersionedTable(target, orders.schema.toNullable().toDDL(), BY_ORDER_DAY)
-    table.replace(orders)
-    return table
+def store_wide_orders(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Publish the catalog table wide_orders, partitioned by order_day. It replaces an earlier run once complete."""
+    orders = wide_orders(fact, dimensions).withColumn("order_day", day_of("order_date"))
+    return warehouse.publish("wide_orders", orders, partition_by="order_day")
 
 
 def build_wide_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order joined to its customer, restaurant and driver, as stored for reporting."""
+    warehouse = Warehouse.in_workspace(new_workspace(spark, "wide-orders"))
     fact = read_table(spark, data_dir, ORDERS)
-    return store_wide_orders(fact, read_dimensions(spark, data_dir), new_workspace(spark, "wide-orders")).read()
+    return store_wide_orders(fact, read_dimensions(spark, data_dir), warehouse).drop("order_day")
