@@ -96,7 +96,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses to earlier documents, and a digest of the text that is left."""
     documents = read_corpus_table(spark, data_dir, "documents").selectExpr("doc_id", "nvl(text, '') AS text")
-    kept = apply_bitmaps(documents.withColumn("n_lines", _line_count()), keep_bitmaps(documents), count_as="n_dropped")
+    counted = documents.withColumn("n_lines", F.size(F.split("text", "\n")).cast("long"))
+    kept = apply_bitmaps(counted, keep_bitmaps(documents), count_as="n_dropped")
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
@@ -119,7 +120,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A source counts as an owner, and each of its languages as one of its repositories.
     """
-    documents = on_all_cores(read_corpus_table(spark, data_dir, "documents"))
+    documents = read_corpus_table(spark, data_dir, "documents")
     firm_kinds = [pattern.kind for pattern in PATTERNS if not pattern.tentative]
 
     def having(field: str, *values: str) -> Column:
@@ -137,5 +138,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _line_count() -> Column:
-    return F.size(F.split("text", "\n")).cast("long")
+JOBS = (
+    benchmark_overlap,
+    toxicity_scores,
+    shard_manifest,
+    simhash_groups,
+    deduplicated_lines,
+    packed_pieces,
+    nearest_embeddings,
+    secret_spans,
+)
