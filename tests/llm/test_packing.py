@@ -108,7 +108,7 @@ def test_a_piece_that_cannot_fit_is_an_error(spark):
 
 
 def test_a_full_word_table_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(tokens, "_MAX_TABLE_BYTES", 500)
     by_word, plain = tokens.WordEncoder(tokenizer_file(), 1), tokens.Encoder(tokenizer_file(), 1)
     for texts in ([prose(seed, 50).encode(), b"broken \xff\xc3 bytes"] for seed in range(5)):
         assert by_word.encode(texts) == plain.encode(texts)

@@ -18,10 +18,10 @@ from pyspark.sql.types import DataType
 SLICE_BYTES = 1 << 20
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts that hold SLICE_BYTES plus at most one more text."""
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts that hold ``slice_bytes`` plus at most one more text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    run_of_text = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    run_of_text = (np.cumsum(sizes) - sizes) // slice_bytes
     cuts = [0, *(np.flatnonzero(np.diff(run_of_text)) + 1).tolist(), len(texts)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
@@ -31,14 +31,17 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.to_pylist()]
 
 
-def map_texts(function: Callable[..., Sequence], return_type: str, text: Column, *others: Column) -> Column:
+def map_texts(
+    function: Callable[..., Sequence], return_type: str, text: Column, *others: Column, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """The column that ``function`` computes from a list of UTF-8 texts and a list for each of ``others``."""
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 
     def over_slices(*columns: pa.Array) -> pa.Array:
         texts, *rest = columns
-        results = (function(as_bytes(texts[run]), *(other[run].to_pylist() for other in rest)) for run in slices(texts))
+        runs = slices(texts, slice_bytes)
+        results = (function(as_bytes(texts[run]), *(other[run].to_pylist() for other in rest)) for run in runs)
         return pa.concat_arrays([pa.array(result, arrow_type) for result in results])
 
     # Marked so that the optimizer never copies the call into a filter and runs it twice.

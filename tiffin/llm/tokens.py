@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 from os import PathLike
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,11 @@ from tiffin.llm.batches import broadcast_with_code, map_texts
 
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 500
-_MAX_REMEMBERED_WORDS = 640_000
-_MAX_REMEMBERED_WORD_BYTES = 40
+# The more text is encoded at once, the more often each distinct word in it is repeated.
+_SLICE_BYTES = 4 << 20
+_WORDS_PER_CALL = 100
+_MAX_TABLE_BYTES = 40 << 20
+_WORD_TABLE = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 
 class Encoder:
@@ -41,36 +45,48 @@ class Encoder:
 class WordEncoder(Encoder):
     """The same ids several times faster, for a tokenizer that splits at white space and drops it.
 
-    Such a tokenizer gives a word the same ids wherever it stands, so they are looked up in a table of about
-    100 MB at most. When the table is full it keeps the words that it met first, which are the frequent ones.
+    Such a tokenizer gives a word the same ids wherever it stands, so they are looked up in a table of bounded
+    size. When the table is full it keeps the words that it met first, which are the frequent ones.
     """
 
     def __init__(self, path: str | PathLike[str], end_id: int) -> None:
         super().__init__(path, end_id)
-        self._known: dict[bytes, bytes] = {}
+        self._known: list[pa.RecordBatch] = []
         sample = [b" Two  words,\ttwo\nlines. "]
         if self.encode(sample) != super().encode(sample):
             raise ValueError(f"the ids of {path} depend on white space; use Encoder")
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known = dict(islice(self._known.items(), _MAX_REMEMBERED_WORDS * 3 // 4))
-        words_of = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(words_of)).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        encoded = [b"".join([*map(self._known.__getitem__, words), self._end]) for words in words_of]
-        for word in new:
-            if len(word) > _MAX_REMEMBERED_WORD_BYTES:
-                del self._known[word]
-        return encoded
-
-    def _learn(self, words: list[bytes]) -> None:
+        words_of = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = words_of.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(words_of.offsets, ids), b"")
+        return [text_ids + self._end for text_ids in joined.to_pylist()]
+
+    def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
+        known = pa.Table.from_batches(self._known, _WORD_TABLE)
+        hits = known.set_column(0, "place", pc.index_in(known["word"], distinct_words)).drop_null()
+        new_places = np.delete(np.arange(len(distinct_words)), hits["place"].to_numpy())
+        ids = pa.concat_arrays([*hits["ids"].chunks, self._learn(distinct_words.take(new_places))])
+        return ids.take(np.argsort(np.concatenate([hits["place"].to_numpy(), new_places])))
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        calls = (listed[start : start + _WORDS_PER_CALL] for start in range(0, len(listed), _WORDS_PER_CALL))
+        ids = pa.array(list(chain.from_iterable(map(self._tokenize, calls))), pa.binary())
+        if listed:
+            while sum(batch.nbytes for batch in self._known) > _MAX_TABLE_BYTES:
+                self._known.pop()
+            self._known.append(pa.record_batch([words, ids], _WORD_TABLE))
+        return ids
+
+    def _tokenize(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, from one call of the tokenizer for them all."""
         decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = _packed(encoding.ids)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
+        encoding = self._tokenizer.encode(" ".join(decoded), add_special_tokens=False)
+        ids, token_starts = _packed(encoding.ids), [start for start, _ in encoding.offsets]
+        bounds = np.searchsorted(token_starts, np.cumsum([0, *(len(word) + 1 for word in decoded)])) * ID_TYPE.itemsize
+        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
 
 
 def token_pieces(documents: DataFrame, encoder: Encoder, max_tokens: int) -> DataFrame:
@@ -80,7 +96,8 @@ def token_pieces(documents: DataFrame, encoder: Encoder, max_tokens: int) -> Dat
     is one piece that holds the end id. Every row is encoded, whatever its doc_id.
     """
     cut = partial(_cut, broadcast_with_code(documents.sparkSession, encoder), max_tokens * ID_TYPE.itemsize)
-    encoded = documents.select("doc_id", map_texts(cut, "array<binary>", F.col("text")).alias("pieces"))
+    pieces = map_texts(cut, "array<binary>", F.col("text"), slice_bytes=_SLICE_BYTES)
+    encoded = documents.select("doc_id", pieces.alias("pieces"))
     return encoded.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",
