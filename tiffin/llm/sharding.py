@@ -128,5 +128,5 @@ def assign_shards(documents: DataFrame, tree: ShardTree) -> DataFrame:
 def write_shards(documents: DataFrame, tree: ShardTree, path: str) -> DataFrame:
     """Write a new folder with Parquet files under ``shard=<n>``, each in slot order, and return what it holds."""
     sharded = assign_shards(documents, tree)
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, compression="zstd")
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return documents.sparkSession.read.schema(sharded.schema).parquet(path)
