@@ -31,11 +31,12 @@ def unused_name(rows: DataFrame, wish: str) -> str:
 def attach(rows: DataFrame, key: Column, per_key: DataFrame, name: str) -> DataFrame:
     """Add, as column ``name``, the value that a two-column table of (key, value) has for each row's ``key``.
 
-    The join has a shuffle of its own on both sides, which lets adaptive execution split a hot key.
+    The join has a shuffle of its own on both sides, which lets adaptive execution split a hot key. The key is
+    computed ahead of it, so that columns which only the key needs are not shuffled.
     """
-    rows = rows.drop(name)
-    other = unused_name(rows, f"{name}_key")
-    return rows.join(per_key.toDF(other, name), key.eqNullSafe(F.col(other)), "left").drop(other)
+    own, other = unused_name(rows, f"{name}_key"), unused_name(rows, f"{name}_other_key")
+    keyed = rows.withColumn(own, key).drop(name)
+    return keyed.join(per_key.toDF(other, name), F.col(own).eqNullSafe(F.col(other)), "left").drop(own, other)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
