@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.batches import as_bytes, map_texts, slices
 from tiffin.llm.documents import attach, document_key, shuffle_partitions, unused_name
+from tiffin.storage.workspace import materialize_as_table
 
 MIN_KEY_LENGTH = 10
 
@@ -39,7 +40,8 @@ def keep_bitmaps(documents: DataFrame, min_key_length: int = MIN_KEY_LENGTH) ->
     beyond its end stay.
     """
     texts = documents.select(document_key().alias("document"), F.col("text").cast("binary")).select("document.*", "text")
-    occurrences = texts.mapInArrow(partial(_hash_lines, min_key_length), _OCCURRENCES)
+    # Stored, because a task that is run again may cut its batches differently and so route its lines differently.
+    occurrences = materialize_as_table(texts.mapInArrow(partial(_hash_lines, min_key_length), _OCCURRENCES))
 
     # Hashes are uniform, so ranges of equal width need no sample and are the same when a task is run again.
     # A line that lost within its own batch needs no comparing and goes by its document instead. However many
