@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import random
+from functools import reduce
+from operator import add
 from os.path import commonprefix
 
 from tests.llm.corpora import assert_working_names_intact, prose, with_working_names
-from tests.support import executed_plan
-from tiffin.llm.preferences import SIDES, ChatTemplate, format_preferences, gather_pairs
+from tests.support import assert_same_rows, executed_plan
+from tiffin.llm.preferences import SIDES, ChatTemplate, format_preferences, format_turn_rows
 
 TURNS = "array<struct<role: string, text: string>>"
+TURN_ROWS = "id int, side string, turn long, role string, text string"
 QUESTION, GOOD, BAD = ("user", "2+2?"), ("assistant", "4 😀"), ("assistant", "5")
 
 
 def formatted(spark, pairs, **options) -> list:
-    rows = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], f"n int, chosen {TURNS}, rejected {TURNS}")
+    rows = spark.createDataFrame(
+        [(n, *pair) for n, pair in enumerate(pairs)], f"n int, chosen {TURNS}, rejected {TURNS}"
+    )
     return format_preferences(rows, **options).orderBy("n").collect()
 
 
@@ -27,13 +32,17 @@ def trained_text(text: str, mask) -> str:
     return "".join(character for character, trained in zip(text, flags, strict=True) if trained)
 
 
-def test_pairs_equal_a_plain_rendering(spark):
+def random_pairs() -> list[tuple]:
     draw = random.Random(1)
 
     def turns(most: int) -> list:
         return draw.choices([QUESTION, GOOD, BAD, ("system", ""), ("tool", "é\n")], k=draw.randint(0, most))
 
-    pairs = [(start + turns(3), start + turns(3)) for start in (turns(4) for _ in range(200))]
+    return [(start + turns(3), start + turns(3)) for start in (turns(4) for _ in range(200))]
+
+
+def test_pairs_equal_a_plain_rendering(spark):
+    pairs = random_pairs()
     pairs.append(([QUESTION, GOOD] * 5000, [QUESTION, GOOD] * 4000 + [QUESTION, ("assistant", prose(1, 100_000))]))
     for pair, row in zip(pairs, formatted(spark, pairs), strict=True):
         shared = commonprefix(pair)
@@ -68,12 +77,33 @@ def test_turn_rows_are_gathered_in_order(spark):
         *[(1, "chosen", None, "user", "bye"), (1, "rejected", 1, *BAD), (1, "rejected", 1, *GOOD)],
         *[(1, None, 0, *BAD), (None, "chosen", 0, None, None)],
     ]
-    turns = spark.createDataFrame(rows, "id int, side string, turn long, role string, text string")
-    assert [tuple(row) for row in gather_pairs(with_working_names(turns), "id").orderBy("id").collect()] == [
-        (None, [(None, None)], []),
-        (1, [QUESTION, GOOD, ("user", "bye")], [GOOD, BAD]),
+    turns = spark.createDataFrame(rows, TURN_ROWS)
+    result = format_turn_rows(with_working_names(turns), "id").select("id", "part", "chosen", "rejected")
+    assert_same_rows(
+        result,
+        [
+            (None, 0, render([("unknown", "")]), ""),
+            (1, 0, render([QUESTION, GOOD, ("user", "bye")]), render([GOOD, BAD])),
+        ],
+    )
+    assert format_turn_rows(turns.limit(0), "id").count() == 0
+
+
+def test_the_parts_of_long_pairs_add_up_to_the_whole(spark):
+    pairs = [pair for pair in random_pairs() if any(pair)]
+    rows = [
+        (key, side, number * (1 + SIDES.index(side)), *turn)
+        for key, pair in enumerate(pairs)
+        for side, conversation in zip(SIDES, pair)
+        for number, turn in enumerate(conversation)
     ]
-    assert format_preferences(gather_pairs(turns.limit(0), "id")).count() == 0
+    parts = format_turn_rows(spark.createDataFrame(rows * 2, TURN_ROWS), "id", turns_per_row=2).sort("part").collect()
+    assert max(len(part.chosen_mask) // 2 + part.prompt_turns for part in parts) == 2
+    for whole in formatted(spark, pairs):
+        own = [part for part in parts if part.id == whole.n]
+        assert {part.status for part in own} == {whole.status}
+        for name in ("prompt_turns", "prompt", *SIDES, "chosen_mask", "rejected_mask"):
+            assert reduce(add, (part[name] for part in own)) == whole[name]
 
 
 def test_formatting_keeps_other_columns_and_needs_neither_shuffle_nor_python(spark):

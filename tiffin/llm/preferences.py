@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.joins import lookup
+from tiffin.operators.running import with_position
+from tiffin.storage.workspace import materialize_as_table
+
 SIDES = ("chosen", "rejected")
+TURNS_PER_ROW = 2048
 
 
 @dataclass(frozen=True)
@@ -50,21 +56,6 @@ class ChatTemplate:
         return text
 
 
-def gather_pairs(turns: DataFrame, key: str) -> DataFrame:
-    """Turn rows of (``key``, side, turn, role, text) into a row per key, with the arrays ``chosen`` and ``rejected``.
-
-    Turns are ordered by number, null last, then by role and text. Repeated rows count once, rows of any other
-    side are ignored, and all null keys form one pair. A pair becomes one row, so it must fit in a task.
-    """
-    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
-
-    def conversation(side: str) -> Column:
-        ordered = F.sort_array(F.collect_set(F.when(F.col("side") == side, turn)))
-        return F.transform(ordered, lambda turn: turn.dropFields("unnumbered", "turn")).alias(side)
-
-    return turns.groupBy(key).agg(*map(conversation, SIDES))
-
-
 def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Split the conversations ``chosen`` and ``rejected``, arrays of (role, text), where they first differ.
 
@@ -80,29 +71,88 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     """
     same_turns = F.zip_with(*SIDES, lambda chosen, rejected: chosen.eqNullSafe(rejected))
     shared = F.array_position(F.array_append(same_turns, False), False).cast("int") - 1
-    rests = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in SIDES}
-    return (
-        pairs.withColumns({side: _normalised(F.col(side)) for side in SIDES})
-        .withColumn("prompt_turns", shared)
-        .withColumns({"prompt": template.render(F.slice("chosen", 1, F.col("prompt_turns"))), **rests})
-        .withColumns({"status": _status(template), **{f"{side}_mask": template.mask(F.col(side)) for side in SIDES}})
-        .withColumns({side: template.render(F.col(side)) for side in SIDES})
+    rests = [_rest(side) for side in SIDES]
+    status = _status(
+        differ=F.size(rests[0]) + F.size(rests[1]) > 0,
+        replies=[F.exists(rest, template.is_trained) for rest in rests],
+        reply_first=[template.is_trained(F.get(rest, 0)) for rest in rests],
     )
+    normalised = pairs.withColumns({side: F.coalesce(F.transform(side, _normalised), F.array()) for side in SIDES})
+    return _rendered(normalised.withColumn("prompt_turns", shared).withColumn("status", status), template)
 
 
-def _normalised(turns: Column) -> Column:
-    def normalise(turn: Column) -> Column:
-        role = F.coalesce(F.lower(F.trim(turn["role"])), F.lit("unknown"))
-        return F.struct(role.alias("role"), F.coalesce(turn["text"], F.lit("")).alias("text"))
+def format_turn_rows(
+    turns: DataFrame, key: str, template: ChatTemplate = ChatTemplate(), turns_per_row: int = TURNS_PER_ROW
+) -> DataFrame:
+    """Like ``format_preferences``, for pairs that are stored as rows of (``key``, side, turn, role, text).
 
-    return F.coalesce(F.transform(turns, normalise), F.array())
+    Turns are ordered by number, null last, then by role and text. Repeated rows count once, rows of another side
+    than chosen or rejected are ignored, and all null keys form one pair.
+
+    A pair becomes one row, with ``part`` 0. One of more than ``turns_per_row`` turns is never gathered in a task:
+    it becomes several rows with the pair's status, whose prompts, completions and masks are to be joined in
+    the order of ``part``.
+    """
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
+    rows = turns.where(F.col("side").isin(*SIDES)).select(F.col(key).alias("pair"), "side", turn.alias("turn"))
+    long_pairs = materialize_as_table(rows.groupBy("pair").count().where(F.col("count") > turns_per_row).drop("count"))
+
+    def conversation(side: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side)
 
+    gathered = lookup(rows, long_pairs, "pair", how="left_anti").groupBy("pair").agg(*map(conversation, SIDES))
+    whole = format_preferences(gathered.selectExpr("pair", "0L AS part", *SIDES), template)
+    in_parts = _format_in_parts(lookup(rows, long_pairs, "pair", how="left_semi"), template, turns_per_row)
+    return whole.unionByName(in_parts).withColumnRenamed("pair", key)
 
-def _status(template: ChatTemplate) -> Column:
-    chosen, rejected = map(F.col, SIDES)
+
+def _format_in_parts(rows: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:
+    """Lay both sides next to each other turn by turn, so that the first difference is found by an aggregate."""
+    numbered = with_position(rows.distinct(), ["pair", "side"], ["turn"], "position")
+    aligned = numbered.groupBy("pair", "position").agg(
+        *(F.max(F.when(F.col("side") == side, _normalised(F.col("turn")))).alias(side) for side in SIDES)
+    )
+    position, trained = F.col("position"), {side: template.is_trained(F.col(side)) for side in SIDES}
+    difference = F.struct(position, *(flag.alias(side) for side, flag in trained.items()))
+    forks = aligned.groupBy("pair").agg(
+        F.min(F.when(F.expr("NOT chosen <=> rejected"), difference)).alias("fork"),
+        *(F.max(F.when(flag, position)).alias(f"last_{side}_reply") for side, flag in trained.items()),
+    )
+
+    def in_order(side: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.isnotnull(side), F.struct(position, side))))[side].alias(side)
+
+    parts = aligned.groupBy("pair", F.expr(f"position DIV {turns_per_row} AS part")).agg(*map(in_order, SIDES))
+    shared = F.expr(f"CAST(greatest(least(fork.position - part * {turns_per_row}, size(chosen)), 0) AS INT)")
+    status = _status(
+        differ=F.isnotnull("fork"),
+        replies=[(F.col(f"last_{side}_reply") >= F.col("fork.position")).eqNullSafe(True) for side in SIDES],
+        reply_first=[F.col(f"fork.{side}") for side in SIDES],
+    )
+    judged = lookup(parts, forks, "pair").withColumns({"prompt_turns": shared, "status": status})
+    return _rendered(judged.select(*parts.columns, "prompt_turns", "status"), template)
+
+
+def _normalised(turn: Column) -> Column:
+    role = F.coalesce(F.lower(F.trim(turn["role"])), F.lit("unknown"))
+    return F.struct(role.alias("role"), F.coalesce(turn["text"], F.lit("")).alias("text"))
+
+
+def _rest(side: str) -> Column:
+    return F.slice(side, F.col("prompt_turns") + 1, F.size(side))
+
+
+def _status(differ: Column, replies: list[Column], reply_first: list[Column]) -> Column:
     return (
-        F.when(F.size(chosen) + F.size(rejected) == 0, "identical")
-        .when(~(F.exists(chosen, template.is_trained) & F.exists(rejected, template.is_trained)), "no_reply")
-        .when(~(template.is_trained(F.get(chosen, 0)) & template.is_trained(F.get(rejected, 0))), "prompts_differ")
+        F.when(~differ, "identical")
+        .when(~and_(*replies), "no_reply")
+        .when(~and_(*reply_first), "prompts_differ")
         .otherwise("ok")
     )
+
+
+def _rendered(pairs: DataFrame, template: ChatTemplate) -> DataFrame:
+    prompt = template.render(F.slice("chosen", 1, F.col("prompt_turns")))
+    completions = {side: template.render(_rest(side)) for side in SIDES}
+    masks = {f"{side}_mask": template.mask(_rest(side)) for side in SIDES}
+    return pairs.withColumns({"prompt": prompt, **completions, **masks})

@@ -44,7 +44,11 @@ def top_inner_products(
     no part. Every other corpus row is a candidate, repeated or not; of queries that share an id, the one with
     the least vector is asked. ``tile_rows`` and ``fan_in`` only shape the work.
     """
-    integral = all(isinstance(rows.schema["embedding"].dataType.elementType, IntegralType) for rows in (queries, corpus))
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
+    integral = all(
+        isinstance(rows.schema["embedding"].dataType.elementType, IntegralType) for rows in (queries, corpus)
+    )
     number = "long" if integral else "double"
     queries, corpus = (_usable(rows, number) for rows in (queries, corpus))
     (query_count, query_width), (corpus_count, corpus_width) = _measure(queries), _measure(corpus)
@@ -112,7 +116,9 @@ def _search_tile(k: int, skip_same_id: bool, width: int, block: pa.Table, shard:
         rows, columns = _select(scores, allowed, min(k, len(vectors)))
         found.append((ids[rows], columns, scores[rows, columns]))
     asked, columns, scores = map(np.concatenate, zip(*found))
-    return pa.table({"query_id": asked, "shard": shard["shard"].take(columns), "vec_id": vec_ids[columns], "score": scores})
+    return pa.table(
+        {"query_id": asked, "shard": shard["shard"].take(columns), "vec_id": vec_ids[columns], "score": scores}
+    )
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
