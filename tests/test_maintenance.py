@@ -67,7 +67,9 @@ def test_the_wide_table_replaces_an_earlier_run(spark, folder, awkward_data, fac
     dimensions = read_dimensions(spark, awkward_data)
     warehouse = Warehouse("wide_test", folder)
     store_wide_orders(fact, dimensions, warehouse)
-    store_wide_orders(frame(spark, ORDERS, [{"order_id": 1}, {"order_id": 2, "order_date": at("12:00")}]), dimensions, warehouse)
+    store_wide_orders(
+        frame(spark, ORDERS, [{"order_id": 1}, {"order_id": 2, "order_date": at("12:00")}]), dimensions, warehouse
+    )
     wide = spark.newSession().table("wide_test.wide_orders")
     assert values(wide, "order_id") == {1: 1, 2: 1}
     assert "PartitionFilters: [isnotnull(order_day" in executed_plan(wide.where("order_day = '2025-12-01'"))
@@ -155,7 +157,9 @@ def test_held_orders_are_stored_once_although_members_arrive_between_crash_and_r
     broken_fact = Mock(**{"append.side_effect": RuntimeError})
 
     def room(sink) -> WaitingRoom:
-        return WaitingRoom(folder, sink, lambda: {CUSTOMERS: frame(spark, CUSTOMERS, [{"customer_id": n} for n in known])})
+        return WaitingRoom(
+            folder, sink, lambda: {CUSTOMERS: frame(spark, CUSTOMERS, [{"customer_id": n} for n in known])}
+        )
 
     orders = frame(spark, ORDERS, [{"order_id": key, "customer_id": key} for key in (1, 2, 3, 4)])
     with pytest.raises(RuntimeError):

@@ -73,7 +73,9 @@ CASES = {
         None,
     ),
     b'{"OrderID":7,"OrderDate":"20251201T120000Z"}': ({"order_id": 7, "order_date": at("12:00")}, None, None),
-    b'{"OrderID":7,"OrderDate":"20251201T120000.5-0130"}': ({"order_id": 7, "order_date": at("13:30:00.5")}, None, None),
+    b'{"OrderID":7,"OrderDate":"20251201T120000.5-0130"}': (
+        {"order_id": 7, "order_date": at("13:30:00.5")}, None, None
+    ),
     b'{"OrderID":7,"OrderDate":"2025-12-01T12:00:00,5"}': ({"order_id": 7, "order_date": at("12:00:00.5")}, None, None),
 }
 
@@ -113,7 +115,9 @@ def test_mutated_payloads_are_read_as_a_plain_json_parser_reads_them(spark, colu
         mutated = bytearray(original)
         for _ in range(random.randint(1, 2)):
             place = random.randrange(len(mutated) + 1)
-            mutated[place : place + random.randint(0, 2)] = random.choices(b'{}[]",:\\ \n0159e-.x\xc3', k=random.randint(0, 2))
+            mutated[place : place + random.randint(0, 2)] = random.choices(
+                b'{}[]",:\\ \n0159e-.x\xc3', k=random.randint(0, 2)
+            )
         payloads.append(bytes(mutated))
 
     def plainly(raw: bytes) -> dict:
@@ -130,5 +134,7 @@ def test_mutated_payloads_are_read_as_a_plain_json_parser_reads_them(spark, colu
         }
 
     records = frame(spark, RECORDS, [record(number, at("12:00"), raw) for number, raw in enumerate(payloads)])
-    decoded = {raw: list(fields) for raw, *fields in tuples(with_order_fields(records, columns).select("payload", *columns))}
+    decoded = {
+        raw: list(fields) for raw, *fields in tuples(with_order_fields(records, columns).select("payload", *columns))
+    }
     assert decoded == {raw: [plainly(raw).get(name) for name in columns] for raw in payloads}

@@ -77,7 +77,9 @@ def test_connector_rows_become_records(spark):
     )
     assert KINESIS.as_records(kinesis).drop("sequence_text").dtypes == frame(spark, RECORDS, []).dtypes
     assert tuples(KINESIS.as_records(kinesis)) == [(None, None, "7", at("12:00"), b"{}", "9" * 56)]
-    assert values(KINESIS.as_records(kinesis.selectExpr("*", "'shardId-000000000012' AS shardId")), "shard_no") == {12: 1}
+    assert values(
+        KINESIS.as_records(kinesis.selectExpr("*", "'shardId-000000000012' AS shardId")), "shard_no"
+    ) == {12: 1}
 
 
 def test_records_that_arrive_together_keep_the_order_of_their_long_sequence_numbers(spark, folder):

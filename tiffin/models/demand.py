@@ -45,10 +45,11 @@ def forecast_week(history: DataFrame) -> DataFrame:
     earlier = history.where(f"hour_no < -{_WEEK_HOURS}").withColumn("hour_no", F.col("hour_no") + _WEEK_HOURS)
     last_week = history.withColumn("hour_no", F.col("hour_no") + _WEEK_HOURS)
     trial = lookup(_candidate_forecasts(earlier), last_week, "cuisine_type", "hour_no").fillna({"orders": 0})
-    errors = trial.select("orders", F.posexplode("forecasts").alias("candidate", "forecast")).groupBy("candidate")
-    best = errors.agg(repeatable(mean_squared_error("forecast", "orders")).alias("error")).sort("error", "candidate").first()
-    forecast = F.col("forecasts")[best.candidate if best else 0]
-    return _candidate_forecasts(history).select("cuisine_type", "hour_no", repeatable(forecast).alias("forecast_orders"))
+    tried = trial.select("orders", F.posexplode("forecasts").alias("candidate", "forecast"))
+    errors = tried.groupBy("candidate").agg(repeatable(mean_squared_error("forecast", "orders")).alias("error"))
+    best = errors.orderBy("error", "candidate").first()
+    forecast = repeatable(F.col("forecasts")[best.candidate if best else 0])
+    return _candidate_forecasts(history).select("cuisine_type", "hour_no", forecast.alias("forecast_orders"))
 
 
 def backtest_demand(
@@ -109,7 +110,9 @@ def _candidate_forecasts(history: DataFrame) -> DataFrame:
         return F.col("cuisine_weight") / total_weight * weekly_total * rhythm
 
     forecasts = [modelled(total, prior) for total in weekly_totals for prior in _RHYTHM_PRIORS]
-    return grid.select("cuisine_type", "hour_no", F.array(F.col("last_week").cast("double"), *forecasts).alias("forecasts"))
+    return grid.select(
+        "cuisine_type", "hour_no", F.array(F.col("last_week").cast("double"), *forecasts).alias("forecasts")
+    )
 
 
 def _next_weekly_totals(past: DataFrame) -> tuple[float, float, float]:

@@ -26,7 +26,9 @@ def similar_texts(rows: DataFrame, group: str, text: str, max_edits: int) -> Dat
         for shift in range(-segment, segment + 1)
         if abs(longer_by - shift) <= max_edits - segment
     ]
-    shorter = _pieces(texts, [(0, segment, 0) for segment in segments], len(segments)).withColumnRenamed("text", "shorter")
+    shorter = _pieces(
+        texts, [(0, segment, 0) for segment in segments], len(segments)
+    ).withColumnRenamed("text", "shorter")
     return (
         _pieces(texts, places, len(segments))
         .join(shorter.hint("merge"), ["piece", "group"])
@@ -48,6 +50,8 @@ def _pieces(texts: DataFrame, places: list[tuple[int, int, int]], segments: int)
         texts.selectExpr("group", "text", f"inline(array({listed})) AS (longer_by, segment, shift)")
         .where(f"{size} >= 0 AND {start} + shift >= 0")
         .selectExpr(
-            f"xxhash64(group, {size}, segment, substr(text, {start} + shift + 1, {end} - {start})) AS piece", "group", "text"
+            f"xxhash64(group, {size}, segment, substr(text, {start} + shift + 1, {end} - {start})) AS piece",
+            "group",
+            "text",
         )
     )

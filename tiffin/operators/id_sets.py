@@ -30,7 +30,9 @@ def united(words: DataFrame) -> DataFrame:
 
 def with_membership(rows: DataFrame, column: str, ids: DataFrame, name: str) -> DataFrame:
     """Add a flag that says whether the row's id is in an ``id_set``. It is false for a null id."""
-    return with_bits(rows, ids, *bit_of(column), name)
+    word_no, bit = bit_of(column)
+    found = F.col("bits").bitwiseAND(bit).eqNullSafe(bit) & bit.isNotNull()
+    return lookup(rows.withColumn("word_no", word_no), ids, "word_no").withColumn(name, found).drop("word_no", "bits")
 
 
 def with_ids(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
@@ -41,9 +43,3 @@ def with_ids(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
 def without_ids(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The rows that have an id, and one that is not in an ``id_set``."""
     return with_membership(rows, column, ids, "_found").where(f"{column} IS NOT NULL AND NOT _found").drop("_found")
-
-
-def with_bits(rows: DataFrame, words: DataFrame, word_no: Column, bits: Column, name: str) -> DataFrame:
-    """Add a flag that says whether a set has all the row's ``bits`` in the word ``word_no``."""
-    found = F.coalesce(F.col("bits").bitwiseAND(bits) == bits, F.lit(False))
-    return lookup(rows.withColumn("word_no", word_no), words, "word_no").withColumn(name, found).drop("word_no", "bits")

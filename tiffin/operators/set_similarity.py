@@ -36,17 +36,21 @@ def most_similar_sets(memberships: DataFrame, count: int, min_shared: int, hub_d
 
     rare = members.where(f"degree BETWEEN 2 AND {hub_degree}")
     pairs = _pairs_through_elements(rare, min_shared - most_hubs)
-    if most_hubs < min_shared:
-        return _best(pairs, sets, count, min_shared)
+    if most_hubs >= min_shared:
+        pairs = _with_pairs_of_hubs(pairs, sets, count, min_shared, hub_degree)
+    return _best(pairs, sets, count, min_shared).drop("rare")
 
-    # Of sets with the same hubs a smaller one is always at least as similar, so only the smallest few can rank
-    # by hubs alone: ``count`` of them, and one more in case a set is itself among them.
+
+def _with_pairs_of_hubs(pairs: DataFrame, sets: DataFrame, count: int, min_shared: int, block_size: int) -> DataFrame:
+    """Each set's best pairs so far, and those that share only hubs and might still beat the last of them."""
     askers = sets.where(f"hub_count >= {min_shared}")
-    smallest = materialize(top_per_key(askers, ["hubs"], ["size", "set_id"], count + 1).drop("rank_no"))
-    so_far = materialize(_best(pairs.unionByName(_neighbours(askers)), sets, count, min_shared, keep_rare=True))
+    so_far = materialize(_best(pairs.unionByName(_neighbours(askers)), sets, count, min_shared))
     bars = so_far.where(f"rank_no = {count}").selectExpr("set_id", f"similarity - {_SLACK} AS bar")
-    challengers = _pairs_through_hubs(lookup(askers, bars, "set_id").fillna({"bar": 0}), smallest, min_shared, hub_degree)
-    return _best(so_far.select(*challengers.columns).unionByName(challengers), sets, count, min_shared)
+    # Of sets with the same hubs a smaller one is always at least as similar, so only the smallest few can rank
+    # by hubs alone: ``count`` of them, and one more in case a set is itself among them.
+    smallest = top_per_key(askers, ["hubs"], ["size", "set_id"], count + 1)
+    askers = lookup(askers, bars, "set_id").fillna({"bar": 0})
+    return so_far.select(*pairs.columns).unionByName(_pairs_through_hubs(askers, smallest, min_shared, block_size))
 
 
 def _describe_sets(members: DataFrame, hub_degree: int) -> DataFrame:
@@ -61,7 +65,9 @@ def _describe_sets(members: DataFrame, hub_degree: int) -> DataFrame:
     return (
         members.groupBy("set_id")
         .agg(F.count("*").alias("size"), listed, *sketch)
-        .selectExpr("* EXCEPT (listed)", "listed.element AS hubs", "listed.degree AS degrees", "size(listed) AS hub_count")
+        .selectExpr(
+            "* EXCEPT (listed)", "listed.element AS hubs", "listed.degree AS degrees", "size(listed) AS hub_count"
+        )
     )
 
 
@@ -69,7 +75,7 @@ def _as_other(sets: DataFrame) -> DataFrame:
     return sets.toDF(*("other_id" if name == "set_id" else f"other_{name}" for name in sets.columns))
 
 
-def _best(pairs: DataFrame, sets: DataFrame, count: int, min_shared: int, keep_rare: bool = False) -> DataFrame:
+def _best(pairs: DataFrame, sets: DataFrame, count: int, min_shared: int) -> DataFrame:
     """Score and rank pairs. ``rare`` counts their shared elements that are no hubs; the greatest claim is right."""
     sets = sets.select("set_id", "size", "hubs")
     pairs = pairs.groupBy("set_id", "other_id").agg(F.max("rare").alias("rare"))
@@ -79,8 +85,7 @@ def _best(pairs: DataFrame, sets: DataFrame, count: int, min_shared: int, keep_r
         .where(f"shared >= {min_shared}")
         .selectExpr("set_id", "other_id", "shared", "shared / (size + other_size - shared) AS similarity", "rare")
     )
-    ranked = top_per_key(scored, ["set_id"], [F.desc("similarity"), "other_id"], count)
-    return ranked if keep_rare else ranked.drop("rare")
+    return top_per_key(scored, ["set_id"], [F.desc("similarity"), "other_id"], count)
 
 
 def _pairs_through_elements(members: DataFrame, min_shared: int) -> DataFrame:

@@ -4,7 +4,8 @@ WITH addresses AS (
     UNION ALL SELECT 'customer', customer_id, min(customer_address) FROM dim_customers GROUP BY ALL
 ), places AS (
     SELECT kind, member_id, nullif(
-        regexp_extract(trim(address, ' '), ', ([^,]+), ([A-Z]{2}) [0-9]{5}$', ['town', 'state']), {'town': '', 'state': ''}
+        regexp_extract(trim(address, ' '), ', ([^,]+), ([A-Z]{2}) [0-9]{5}$', ['town', 'state']),
+        {'town': '', 'state': ''}
     ) AS place
     FROM addresses
 )

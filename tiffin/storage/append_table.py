@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from tiffin.storage.loads import LoadId
+from tiffin.storage.loads import DRAFT_OPTIONS, LoadId
 from tiffin.storage.location import Location, unique_name
 from tiffin.storage.workspace import no_rows
 
@@ -37,7 +37,7 @@ class AppendTable:
             return
         rows = rows.select(*self._columns, *(column.alias(name) for name, column in self._folders.items()))
         draft = self.location / f"_draft-{unique_name()}"
-        rows.write.partitionBy(*self._folders).parquet(draft.path)
+        rows.write.options(**DRAFT_OPTIONS).partitionBy(*self._folders).parquet(draft.path)
         draft.publish_as(target)
 
     def read(self) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tiffin.storage.loads import LoadId
+from tiffin.session import size_setting
+from tiffin.storage.loads import DRAFT_OPTIONS, LoadId
 from tiffin.storage.location import Location, unique_name
 from tiffin.storage.workspace import no_rows
 
@@ -84,15 +85,17 @@ class IncrementalTable:
         """The current rows."""
         return self._combine(self._scan(self._runs())).select(*self._columns)
 
-    def read_before(self, load: LoadId, near: DataFrame) -> DataFrame:
-        """The rows as they stood before the newest or next load, so that repeating it finds the same.
+    def changes_before(self, load: LoadId, near: DataFrame) -> DataFrame:
+        """The stored rows, not combined, from before the newest or next load, so that repeating it finds the same.
 
-        Only the ranges of the BIGINT key that occur in ``near`` are read.
+        They include all whose BIGINT key occurs in ``near``. Of a table that is too large to broadcast, only the
+        ranges around those keys are read.
         """
         runs = [run for run in self._runs() if run.last <= load.number]
-        if not runs:
+        limit = size_setting(self.location.spark, "spark.sql.autoBroadcastJoinThreshold")
+        if not runs or sum(self._folder(run).size() for run in runs) <= limit:
             return self._scan(runs)
-        return self._combine(self._scan(runs).where(_within_ranges_of(near, self._key))).select(*self._columns)
+        return self._scan(runs).where(_within_ranges_of(near, self._key))
 
     def _runs(self) -> list[_Run]:
         """The folders that no other covers, oldest first."""
@@ -113,7 +116,7 @@ class IncrementalTable:
 
     def _write(self, rows: DataFrame, run: _Run) -> None:
         draft = self.location / f"_draft-{unique_name()}"
-        rows.select(*self._columns).sortWithinPartitions(self._key).write.parquet(draft.path)
+        rows.select(*self._columns).sortWithinPartitions(self._key).write.options(**DRAFT_OPTIONS).parquet(draft.path)
         draft.publish_as(self._folder(run))
         self._written.add(run)
 

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from tiffin.session import run_concurrently
 from tiffin.storage.location import unique_name
 
+# A folder that is renamed into place needs no marker to show that it is complete.
+DRAFT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class LoadId:

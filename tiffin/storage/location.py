@@ -58,6 +58,10 @@ class Location:
         """The number of files anywhere below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def remove(self) -> None:
         """Delete this folder. Only for one that the running job has itself written."""
         self._file_system.delete(self._hadoop_path, True)

@@ -49,11 +49,13 @@ def start_cancellation_rate(
     seen = state_table(run.progress / "sightings", _SIGHTING_SCHEMA, _once_per_window)
 
     def handle(batch: DataFrame, load: LoadId) -> None:
-        windowed = lookup(batch, cuisines, "restaurant_id").withColumn("window", F.window("arrival.arrived_at", window, slide))
+        windowed = lookup(batch, cuisines, "restaurant_id").withColumn(
+            "window", F.window("arrival.arrived_at", window, slide)
+        )
         marked = windowed.withColumns({"window_start": F.col("window.start"), "cancelled": has_status(CANCELLED)})
         sightings = materialize(_once_per_window(marked))
-        earlier = seen.read_before(load, near=sightings).withColumnRenamed("cancelled", "was_cancelled")
-        changes = lookup(sightings, earlier, *_SIGHTING).selectExpr(
+        earlier = _once_per_window(seen.changes_before(load, near=sightings))
+        changes = lookup(sightings, earlier.withColumnRenamed("cancelled", "was_cancelled"), *_SIGHTING).selectExpr(
             "*",
             "BIGINT(was_cancelled IS NULL) AS order_count",
             "BIGINT(cancelled AND was_cancelled IS NOT TRUE) AS cancelled_count",

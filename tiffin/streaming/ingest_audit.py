@@ -53,16 +53,16 @@ def start_audited_ingest(
         )
 
     def handle(batch: DataFrame, load: LoadId) -> None:
-        sifted = sieve.sift(batch, load)
-        accounts = []
-        if late:
-            accounts.append((late, with_arrival_columns(batch.where(sieve.watermark.is_late(load)))))
-        if metrics:
-            accounts.append((metrics, figures(sifted.tallies, sifted.accepted.count(), load)))
         day = batch.agg(F.min(day_of("arrival.arrived_at"))).scalar()
         stamp = {"batch_day": day, "cutoff": sieve.watermark.cutoff(load)}
-        stamped = [(table, rows.withColumns(stamp)) for table, rows in accounts]
-        append_all([(fact, sifted.accepted), *stamped, *sifted.state_writes], load)
+        with sieve.sift(batch, load) as sifted:
+            writes = [(fact, sifted.accepted), *sifted.state_writes]
+            if late:
+                late_records = with_arrival_columns(batch.where(sieve.watermark.is_late(load)))
+                writes.append((late, late_records.withColumns(stamp)))
+            if metrics:
+                writes.append((metrics, figures(sifted.tallies, sifted.accepted.count(), load).withColumns(stamp)))
+            append_all(writes, load)
 
     return run.start(decoded_orders(records), handle)
 

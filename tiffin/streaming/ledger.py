@@ -35,7 +35,9 @@ def ledger_entries(orders: DataFrame, standing: DataFrame) -> DataFrame:
     history = (
         standing.withColumn("is_new", F.lit(False))
         .unionByName(orders.withColumn("is_new", F.lit(True)))
-        .select("order_id", "is_new", "arrival", F.struct(advancement().alias("rank"), charge.alias("charge")).alias("own"))
+        .select(
+            "order_id", "is_new", "arrival", F.struct(advancement().alias("rank"), charge.alias("charge")).alias("own")
+        )
     )
     entries = "stack(2, 'reversal', previous.charge, -1, 'booking', own.charge, 1) AS (entry_kind, charge, sign)"
     return (

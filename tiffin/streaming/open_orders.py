@@ -51,7 +51,9 @@ class Board:
         self._entries.append(entries, load)
 
     def read(self) -> DataFrame:
-        return self._entries.read().groupBy("restaurant_id").agg(*_totals(), F.min("open_date").alias("oldest_open_date"))
+        return self._entries.read().groupBy("restaurant_id").agg(
+            *_totals(), F.min("open_date").alias("oldest_open_date")
+        )
 
 
 def start_board(records: DataFrame, board: Board, run: StreamRun) -> StreamingQuery:

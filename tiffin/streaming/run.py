@@ -27,6 +27,8 @@ _STARTING = threading.Lock()
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
+# Without it, a small batch that is cached would be written as one file per shuffle partition.
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 # Remembered orders outgrow the heap, so state goes to RocksDB and each batch uploads only its changes.
 _STATE_STORE_DEFAULTS = {
@@ -71,6 +73,7 @@ class StreamRun:
         writer = writer_note.remember(unique_name())
         # State fixes the stream's partitions and switches adaptive execution off; handlers need neither.
         batch_settings = {key: spark.conf.get(key) for key in (_SHUFFLE_PARTITIONS, _ADAPTIVE_EXECUTION)}
+        batch_settings[_COALESCE_CACHED_PLANS] = "true"
 
         def on_batch(batch: DataFrame, number: int) -> None:
             # Tables skip a repeated batch unread, but its state is only saved if its rows are computed.

@@ -39,7 +39,7 @@ def start_shifts(records: DataFrame, shifts: Sink, run: StreamRun) -> StreamingQ
 
     def handle(batch: DataFrame, load: LoadId) -> None:
         trips = materialize(batch.distinct())
-        new = trips.join(seen.read_before(load, near=trips), _TRIP, "left_anti")
+        new = trips.join(seen.changes_before(load, near=trips), _TRIP, "left_anti")
         pieces = new.selectExpr("driver_id", "order_date AS shift_start", "order_date AS shift_end", "1L AS trip_count")
         append_all([(shifts, pieces), (seen, new)], load)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +19,19 @@ from tiffin.functions.payloads import with_order_fields
 from tiffin.functions.records import ARRIVAL_TYPE, arrival
 from tiffin.functions.times import MICROSECOND, epoch_micros, from_epoch_micros
 from tiffin.operators.groups import first_per_key
-from tiffin.operators.id_sets import ID_SET_SCHEMA, bit_of, united, with_bits
+from tiffin.operators.id_sets import ID_SET_SCHEMA, united
 from tiffin.operators.joins import lookup
 from tiffin.schema import ORDERS
 from tiffin.session import run_concurrently
 from tiffin.storage.incremental_table import IncrementalTable
 from tiffin.storage.loads import LoadId
 from tiffin.storage.location import Location
-from tiffin.storage.workspace import materialize
+from tiffin.storage.workspace import cached
 from tiffin.streaming.run import BatchHandler, StreamRun
 
-# No id lies in this word of an id set, so it can stand for the null id.
-_WORD_OF_NULL = 2**62
+# An order's place in an id set. No id lies in word 2 ** 62, so that can stand for the null id.
+_WORD_NO = f"nvl(shiftright(order_id, 6), {2**62})"
+_BIT = "shiftleft(1L, CAST(nvl(order_id, 0) & 63 AS INT))"
 
 
 def decoded_orders(records: DataFrame, columns: Sequence[str] = tuple(ORDERS.columns)) -> DataFrame:
@@ -85,19 +87,19 @@ class SeenIds:
 
     def __init__(self, location: Location) -> None:
         self._words = state_table(location, ID_SET_SCHEMA, united, "word_no")
-        word_no, bit = bit_of("order_id")
-        self._place = (F.coalesce(word_no, F.lit(_WORD_OF_NULL)), F.coalesce(bit, F.lit(1)))
 
     def unseen(self, orders: DataFrame, load: LoadId) -> DataFrame:
-        """Those of a batch's materialized orders whose id no earlier batch had."""
-        earlier = self._words.read_before(load, near=self._as_words(orders))
-        return with_bits(orders, earlier, *self._place, "_seen").where("NOT _seen").drop("_seen")
+        """Those of a batch's cached orders whose id no earlier batch had."""
+        earlier = self._words.changes_before(load, near=self._as_words(orders))
+        return orders.join(earlier, F.expr(f"word_no = {_WORD_NO} AND bits & {_BIT} != 0"), "left_anti")
 
     def append(self, orders: DataFrame, load: LoadId) -> None:
+        """Remember those of the orders that are ``unseen``."""
         self._words.append(self._as_words(orders), load)
 
-    def _as_words(self, orders: DataFrame) -> DataFrame:
-        return orders.select(*self._place).toDF("word_no", "bits")
+    @staticmethod
+    def _as_words(orders: DataFrame) -> DataFrame:
+        return orders.selectExpr(f"{_WORD_NO} AS word_no", f"{_BIT} AS bits")
 
 
 class ExpiringIds:
@@ -109,11 +111,11 @@ class ExpiringIds:
         self._watermark = watermark
 
     def unseen(self, orders: DataFrame, load: LoadId) -> DataFrame:
-        remembered = self._orders.read_before(load, near=self._keyed(orders)).where(~self._watermark.is_late(load))
+        remembered = self._orders.changes_before(load, near=self._keyed(orders)).where(~self._watermark.is_late(load))
         return lookup(orders, remembered.select("order_id"), "order_id", how="left_anti")
 
     def append(self, orders: DataFrame, load: LoadId) -> None:
-        self._orders.append(self._keyed(orders), load, keep=~self._watermark.is_late(load))
+        self._orders.append(self._keyed(self.unseen(orders, load)), load, keep=~self._watermark.is_late(load))
 
     @staticmethod
     def _keyed(orders: DataFrame) -> DataFrame:
@@ -129,9 +131,9 @@ def start_on_new_orders(orders: DataFrame, run: StreamRun, handle: BatchHandler)
     seen = SeenIds(run.progress / "seen_ids")
 
     def on_batch(batch: DataFrame, load: LoadId) -> None:
-        firsts = materialize(first_per_key(batch, ["order_id"], ["arrival"]))
-        steps = [(handle, seen.unseen(firsts, load)), (seen.append, firsts)]
-        run_concurrently(batch.sparkSession, lambda step: step[0](step[1], load), steps)
+        with cached(first_per_key(batch, ["order_id"], ["arrival"])) as firsts:
+            steps = [partial(handle, seen.unseen(firsts, load)), partial(seen.append, firsts)]
+            run_concurrently(batch.sparkSession, lambda step: step(load), steps)
 
     return run.start(orders, on_batch, single_use=True)
 
@@ -160,7 +162,7 @@ class CurrentRecords:
     def before(self, orders: DataFrame, load: LoadId) -> DataFrame:
         """Where the orders of a materialized batch stood before it."""
         ids = orders.select("order_id").distinct()
-        return self._records.read_before(load, near=orders).join(ids, "order_id", "left_semi")
+        return most_advanced(self._records.changes_before(load, near=orders).join(ids, "order_id", "left_semi"))
 
     def append(self, orders: DataFrame, load: LoadId) -> None:
         self._records.append(orders, load)

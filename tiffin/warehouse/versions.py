@@ -29,7 +29,8 @@ def versions_from_snapshots(snapshots: DataFrame, dimension: Dimension) -> DataF
     extracts = known.select("snapshot_date").distinct().withColumn("held_until", next_extract)
 
     row, history = F.struct(*attributes), Window.partitionBy(key).orderBy("snapshot_date")
-    continues = F.lag(row).over(history).eqNullSafe(row) & F.lag("held_until").over(history).eqNullSafe(F.col("snapshot_date"))
+    follows_on = F.lag("held_until").over(history).eqNullSafe(F.col("snapshot_date"))
+    continues = follows_on & F.lag(row).over(history).eqNullSafe(row)
     return (
         lookup(members, extracts, "snapshot_date")
         .withColumn("begins", ~continues)
@@ -57,5 +58,7 @@ def with_version(orders: DataFrame, versions: DataFrame, dimension: Dimension) -
 def orders_with_restaurant_version(spark: SparkSession, data_dir: str, loaded_on: date = LAST_LOAD_DAY) -> DataFrame:
     """Every order with its restaurant as it was on that day, by the earlier extracts and the stored dimension."""
     loaded = read_table(spark, data_dir, RESTAURANTS).withColumn("snapshot_date", F.lit(loaded_on))
-    versions = versions_from_snapshots(read_table(spark, data_dir, RESTAURANT_SNAPSHOTS).unionByName(loaded), RESTAURANTS)
+    versions = versions_from_snapshots(
+        read_table(spark, data_dir, RESTAURANT_SNAPSHOTS).unionByName(loaded), RESTAURANTS
+    )
     return with_version(read_table(spark, data_dir, ORDERS).distinct(), versions, RESTAURANTS)
