@@ -17,7 +17,8 @@ def document_key() -> Column:
     Rows that repeat an id with another text get another key, so a decision about one is not applied to both.
     """
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(GREATEST_ID))
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # The type is spelled out as stored keys have it, or a join with them would convert and shuffle again.
+    return F.struct(doc_id, F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def unused_name(rows: DataFrame, wish: str) -> str:

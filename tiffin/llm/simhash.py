@@ -62,10 +62,10 @@ def drop_near_copies(
 
     Rows that tie are told apart by a hash of their text, and then of their other columns.
     """
-    groups = near_copy_groups(documents, shingle_words, max_distance)
+    leaders = near_copy_groups(documents, shingle_words, max_distance).select(F.col("leader").alias("document"))
     keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     once = first_per_key(keyed, ["document"], [F.xxhash64(F.to_json(F.col("row").dropFields("text")))])
-    return once.join(groups.where("document = leader"), "document", "left_semi").select("row.*")
+    return once.join(leaders.distinct(), "document").select("row.*")
 
 
 def _fingerprints(shingle_words: int, texts: list[bytes]) -> list[int]:
