@@ -38,11 +38,13 @@ def map_texts(
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def over_slices(*columns: pa.Array) -> pa.Array:
-        texts, *rest = columns
-        runs = slices(texts, slice_bytes)
-        results = (function(as_bytes(texts[run]), *(other[run].to_pylist() for other in rest)) for run in runs)
-        return pa.concat_arrays([pa.array(result, arrow_type) for result in results])
+    def over_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts, *rest = batch if isinstance(batch, tuple) else [batch]
+            for run in slices(texts, slice_bytes):
+                yield pa.array(function(as_bytes(texts[run]), *(other[run].to_pylist() for other in rest)), arrow_type)
+            # A worker outlives its task, and Arrow's allocator would hold on to all that it has ever needed.
+            pa.default_memory_pool().release_unused()
 
     # Marked so that the optimizer never copies the call into a filter and runs it twice.
     return F.arrow_udf(over_slices, spark_type).asNondeterministic()(text.cast("binary"), *others)

@@ -19,7 +19,7 @@ from tiffin.llm.batches import broadcast_with_code, map_texts
 ID_TYPE = np.dtype("<u4")
 
 # The more text is encoded at once, the more often each distinct word in it is repeated.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 100
 _MAX_TABLE_BYTES = 40 << 20
 _WORD_TABLE = pa.schema({"word": pa.binary(), "ids": pa.binary()})
