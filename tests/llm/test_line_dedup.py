@@ -45,11 +45,13 @@ def test_stored_corpus_equals_its_statement(spark, medium_data):
     assert_same_rows(deduplicated_lines(spark, medium_data), run_statement(medium_data, "deduplicated_lines"))
 
 
-def test_runs_that_span_batches_and_rows_that_share_ids(spark):
+def test_runs_that_span_batches_and_rows_that_share_ids(spark, monkeypatch):
+    monkeypatch.setattr("tiffin.llm.line_dedup._LINES_SORTED_AT_ONCE", 20)
     repeated = [(-500, f"{FOOTER}\n{FOOTER}"), (-500, f"x\n{FOOTER}"), (500, f"y\n{FOOTER}"), (500, f"{FOOTER}\nz")] * 2
     rows = [*shuffled_corpus()[:-2], *repeated, (None, f"{FOOTER}\nonly without an id"), (None, None)]
     expected = [
-        (doc_id, text and "\n".join(kept)) for (doc_id, text), (*_, kept) in zip(rows, brute_force.without_repeated_lines(rows))
+        (doc_id, text and "\n".join(kept))
+        for (doc_id, text), (*_, kept) in zip(rows, brute_force.without_repeated_lines(rows))
     ]
     documents = with_working_names(documents_of(spark, rows))
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):

@@ -24,6 +24,7 @@ from tiffin.storage.workspace import materialize_as_table
 
 MIN_KEY_LENGTH = 10
 
+_LINES_SORTED_AT_ONCE = 200_000
 _ORDER = ("hash_high", "hash_low", "doc_id", "text_hash", "position")
 _OCCURRENCES = ", ".join(f"{name} long" for name in _ORDER) + ", dropped boolean"
 
@@ -39,13 +40,13 @@ def keep_bitmaps(documents: DataFrame, min_key_length: int = MIN_KEY_LENGTH) ->
     ``keep`` is a zlib-compressed bitmap, most significant bit first, with a 1 for each line that stays. Lines
     beyond its end stay.
     """
-    texts = documents.select(document_key().alias("document"), F.col("text").cast("binary")).select("document.*", "text")
+    texts = documents.select(F.inline(F.array(document_key())), F.col("text").cast("binary"))
     # Stored, because a task that is run again may cut its batches differently and so route its lines differently.
     occurrences = materialize_as_table(texts.mapInArrow(partial(_hash_lines, min_key_length), _OCCURRENCES))
 
     # Hashes are uniform, so ranges of equal width need no sample and are the same when a task is run again.
-    # A line that lost within its own batch needs no comparing and goes by its document instead. However many
-    # documents hold a line, its range thus receives only one of them from each batch.
+    # A line that has lost to one hashed along with it needs no comparing and goes by its document instead.
+    # However many documents hold a line, its range thus receives only one of them from each stretch of the corpus.
     ranges = shuffle_partitions(documents)
     routed_by = F.when(F.col("dropped"), F.xxhash64("doc_id", "text_hash")).otherwise(F.col("hash_high"))
     range_no = F.shiftright((F.shiftright(routed_by, 32) + 2**31) * ranges, 32).cast("int")
@@ -79,10 +80,21 @@ def drop_repeated_lines(documents: DataFrame, min_key_length: int = MIN_KEY_LENG
 
 
 def _hash_lines(min_key_length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending, count = [], 0
     for batch in batches:
-        lines = pa.concat_tables(_occurrences(batch[run], min_key_length) for run in slices(batch["text"]))
-        distinct = lines.group_by(list(_ORDER), use_threads=False).aggregate([])
-        yield from _mark_later_documents(distinct.sort_by([(name, "ascending") for name in _ORDER]).to_batches())
+        for run in slices(batch["text"]):
+            pending.append(_occurrences(batch[run], min_key_length))
+            count += len(pending[-1])
+            if count >= _LINES_SORTED_AT_ONCE:
+                yield from _settle_locally(pending)
+                pending, count = [], 0
+    if pending:
+        yield from _settle_locally(pending)
+
+
+def _settle_locally(occurrences: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+    distinct = pa.concat_tables(occurrences).group_by(list(_ORDER), use_threads=False).aggregate([])
+    return _mark_later_documents(distinct.sort_by([(name, "ascending") for name in _ORDER]).to_batches())
 
 
 def _occurrences(documents: pa.RecordBatch, min_key_length: int) -> pa.Table:
