@@ -78,7 +78,9 @@ def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def run_statement(data_dir: str, name: str) -> pa.Table:

@@ -16,7 +16,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(200)]
     texts = {doc_id: (insulting if toxic else prose)(doc_id, 120) for doc_id, toxic in labels}
     texts |= {300: insulting(300, 200), 301: f"{prose(301, 60)}\n{FOOTER}", 302: f"{FOOTER}\n{prose(302, 60)}"}
-    texts |= {303: prose(1, 120, per_line=7), 304: f"{prose(304, 60)} {QUESTION}", 305: f"{prose(305, 2400)} {QUESTION}"}
+    texts |= {
+        303: prose(1, 120, per_line=7), 304: f"{prose(304, 60)} {QUESTION}", 305: f"{prose(305, 2400)} {QUESTION}"
+    }
     rows = [(doc_id, text, "xx", "somewhere", len(text)) for doc_id, text in texts.items()]
     data_dir = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, QUESTION)])
 

@@ -46,7 +46,9 @@ def benchmark_items(spark):
 
 
 @pytest.mark.parametrize(
-    "documents, items", [(DOCUMENTS, BENCHMARK), (DOCUMENTS[:12], []), ([], BENCHMARK)], ids=["odd", "no items", "empty"]
+    "documents, items",
+    [(DOCUMENTS, BENCHMARK), (DOCUMENTS[:12], []), ([], BENCHMARK)],
+    ids=["odd", "no items", "empty"],
 )
 def test_report_equals_brute_force(spark, tmp_path, documents, items):
     data_dir = write_corpus(tmp_path, documents=documents, benchmark=items)
@@ -55,7 +57,8 @@ def test_report_equals_brute_force(spark, tmp_path, documents, items):
 
 def test_stored_corpus_equals_brute_force_without_a_shuffle(spark, medium_data):
     expected = brute_force.overlaps(
-        stored_rows(medium_data, "documents", "doc_id", "text"), stored_rows(medium_data, "benchmark", "item_id", "text")
+        stored_rows(medium_data, "documents", "doc_id", "text"),
+        stored_rows(medium_data, "benchmark", "item_id", "text"),
     )
     report = benchmark_overlap(spark, medium_data)
     assert any(row[-1] for row in expected)
@@ -83,6 +86,8 @@ def test_documents_go_from_a_twentieth_on(spark, benchmark_items):
 
 
 def test_spans_are_cut_out_and_the_rest_is_left(spark, benchmark_items):
-    documents = documents_of(spark, [(1, f"Ünï 😀: «( {QUESTION.upper()}). Then TWO-words; end"), (2, None), (3, "Clean.")])
+    documents = documents_of(
+        spark, [(1, f"Ünï 😀: «( {QUESTION.upper()}). Then TWO-words; end"), (2, None), (3, "Clean.")]
+    )
     cut = decontaminate(documents, benchmark_items, remove="spans")
     assert_same_rows(cut, [(1, "Ünï 😀: «( ). Then ; end"), (2, None), (3, "Clean.")])

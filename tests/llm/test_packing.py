@@ -51,12 +51,16 @@ def count_sound_sequences(packed, capacity: int) -> int:
 
 
 def pieces_of(spark, lengths):
-    return spark.createDataFrame([(n, 0, length) for n, length in enumerate(lengths)], "doc_id long, piece int, length long")
+    return spark.createDataFrame(
+        [(n, 0, length) for n, length in enumerate(lengths)], "doc_id long, piece int, length long"
+    )
 
 
 @pytest.mark.parametrize("corpus", ["odd", "empty", "stored"])
 def test_every_piece_has_the_ids_of_the_tokenizer_and_a_place(spark, tmp_path, small_data, corpus):
-    documents = {"odd": DOCUMENTS, "empty": [], "stored": stored_rows(small_data, "documents", "doc_id", "text")}[corpus]
+    documents = {
+        "odd": DOCUMENTS, "empty": [], "stored": stored_rows(small_data, "documents", "doc_id", "text")
+    }[corpus]
     packed = packed_pieces(spark, write_corpus(tmp_path, documents=documents))
     expected = [(*row[:4], zlib.crc32(row[4])) for row in plain_pieces(documents, 4096)]
     assert_same_rows(packed.drop("sequence_id", "offset"), expected)

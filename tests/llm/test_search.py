@@ -30,9 +30,13 @@ def test_stored_embeddings_equal_their_statement(spark, medium_data):
 
 def test_many_tiles_and_levels_with_ties_and_repeats(spark):
     draw = random.Random(1)
-    corpus = [(n, [2, 2, 2] if n % 3 == 0 else draw.choices(range(-2, 3), k=draw.randint(0, 4))) for n in range(-100, 100)]
+    corpus = [
+        (n, [2, 2, 2] if n % 3 == 0 else draw.choices(range(-2, 3), k=draw.randint(0, 4))) for n in range(-100, 100)
+    ]
     queries, corpus = corpus[::7], corpus + corpus[:10]
-    found = top_inner_products(vectors_of(spark, queries * 2), vectors_of(spark, corpus), 5, True, tile_rows=16, fan_in=3)
+    found = top_inner_products(
+        vectors_of(spark, queries * 2), vectors_of(spark, corpus), 5, True, tile_rows=16, fan_in=3
+    )
     assert_same_rows(found, brute_force(queries, corpus, 5))
 
 
@@ -53,7 +57,9 @@ def test_scores_beyond_the_digits_of_a_double_are_exact(spark, large):
 
 def test_scores_beyond_a_bigint_are_held_at_its_ends(spark):
     corpus = vectors_of(spark, [(1, [2**40]), (2, [-(2**40)])])
-    assert_same_rows(top_inner_products(corpus.where("vec_id = 1"), corpus, 2), [(1, 1, 1, 2**63 - 1), (1, 2, 2, -(2**63))])
+    assert_same_rows(
+        top_inner_products(corpus.where("vec_id = 1"), corpus, 2), [(1, 1, 1, 2**63 - 1), (1, 2, 2, -(2**63))]
+    )
 
 
 def test_real_vectors_give_real_scores(spark):

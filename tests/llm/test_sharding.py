@@ -7,7 +7,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, assert_working_names_intact, documents_of, prose, with_working_names, write_corpus
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_working_names_intact,
+    documents_of,
+    prose,
+    with_working_names,
+    write_corpus,
+)
 from tests.support import assert_same_rows, tuples
 from tiffin.llm.hashing import mix
 from tiffin.llm.jobs import shard_manifest
@@ -60,7 +67,9 @@ def test_a_heavier_shard_draws_rows_only_into_its_own_rack_and_region():
     assert set(after[(after // 3 == before // 3) & (after != before)]) == {4}
 
 
-@pytest.mark.parametrize("regions", [{}, {"r": {"a": {0: 0}}}, {"r": {"a": {1: 1}, "b": {1: 1}}}, {"r": {"a": {-1: 1}}}])
+@pytest.mark.parametrize(
+    "regions", [{}, {"r": {"a": {0: 0}}}, {"r": {"a": {1: 1}, "b": {1: 1}}}, {"r": {"a": {-1: 1}}}]
+)
 def test_an_unusable_tree_is_refused(regions):
     with pytest.raises(ValueError):
         ShardTree.of(regions)
@@ -70,7 +79,9 @@ def test_an_unusable_tree_is_refused(regions):
 def test_the_manifest_lists_every_row_once(spark, tmp_path, documents):
     rows = tuples(shard_manifest(spark, write_corpus(tmp_path, documents=documents)))
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in documents]
-    assert_same_rows([row[:4] for row in rows], [(key, len(text) + 16, zlib.crc32(text), "key") for key, text in encoded])
+    assert_same_rows(
+        [row[:4] for row in rows], [(key, len(text) + 16, zlib.crc32(text), "key") for key, text in encoded]
+    )
     assert all(0 <= shard < 40 and grown in (shard, 40) for *_, shard, _, grown in rows)
     assert_gapless([row[4:6] for row in rows])
 
@@ -89,5 +100,7 @@ def test_files_hold_all_columns_in_slot_order(spark, tmp_path):
     assert_same_rows(stored.select("doc_id", "text"), DOCUMENTS)
     assert_gapless(tuples(stored.select("shard", "slot")))
     assert_working_names_intact(stored)
-    slots_by_file = [pq.ParquetFile(file).read()["slot"].to_pylist() for file in tmp_path.glob("shards/shard=*/*.parquet")]
+    slots_by_file = [
+        pq.ParquetFile(file).read()["slot"].to_pylist() for file in tmp_path.glob("shards/shard=*/*.parquet")
+    ]
     assert len(slots_by_file) > 3 and all(slots == sorted(slots) for slots in slots_by_file)

@@ -29,7 +29,9 @@ def held_out(doc_id: int) -> bool:
 
 
 def train(spark, labels=LABELS, **bounds):
-    return train_toxicity(documents_of(spark, DOCUMENTS), spark.createDataFrame(labels, "doc_id long, toxic int"), **bounds)
+    return train_toxicity(
+        documents_of(spark, DOCUMENTS), spark.createDataFrame(labels, "doc_id long, toxic int"), **bounds
+    )
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,9 @@ def test_held_out_documents_of_the_stored_corpus_are_told_apart(spark, medium_da
 
 def test_held_out_labels_have_no_influence(spark, tmp_path_factory):
     flipped = [(doc_id, 1 - toxic if held_out(doc_id) else toxic) for doc_id, toxic in LABELS]
-    folders = (write_corpus(tmp_path_factory.mktemp("x"), documents=DOCUMENTS, labels=rows) for rows in (LABELS, flipped))
+    folders = (
+        write_corpus(tmp_path_factory.mktemp("x"), documents=DOCUMENTS, labels=rows) for rows in (LABELS, flipped)
+    )
     assert_same_rows(*(toxicity_scores(spark, folder) for folder in folders))
 
 

@@ -91,7 +91,9 @@ def test_rulings_equal_a_replay_of_the_lists(spark):
         entries_of(spark, [(name, domain + prefix, *change) for name, domain, prefix, *change in entries]),
     )
     assert_same_rows(
-        judged.select("url", "fetched_at", "ruling.action", "ruling.list_name", "ruling.pattern", "ruling.active_rules"),
+        judged.select(
+            "url", "fetched_at", "ruling.action", "ruling.list_name", "ruling.pattern", "ruling.active_rules"
+        ),
         [(f"https://{host}{path}", day(fetched), *ruling(host, path, fetched)) for host, path, fetched in captures],
     )
 

@@ -28,7 +28,13 @@ _MIN_RATE_RATIO = 20.0
 # Zero codes around a window make every window compressible, so that none is stored raw and hides a match.
 _LEAD, _TRAIL = 4, 2
 # The fast strategy with a target length leaves literals uncoded: every matched code saves about as much.
-_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 6, "hash_log": 17, "window_log": 17}
+_COMPRESSION = {
+    "strategy": zstandard.STRATEGY_FAST,
+    "target_length": 1,
+    "min_match": 6,
+    "hash_log": 17,
+    "window_log": 17,
+}
 
 
 @dataclass(frozen=True)
@@ -65,7 +71,9 @@ class DictionaryTrainer:
         ordinary, toxic = self._counts[:, folds].sum(axis=1)
         sizes = self._sizes[:, folds].sum(axis=1) + 1
         ordinary_share, toxic_share = sizes / sizes.sum()
-        return DictionaryPair(self._content(ordinary, toxic, ordinary_share), self._content(toxic, ordinary, toxic_share))
+        return DictionaryPair(
+            self._content(ordinary, toxic, ordinary_share), self._content(toxic, ordinary, toxic_share)
+        )
 
     def _count_by_fold(self, used: np.ndarray, folds: np.ndarray) -> np.ndarray:
         in_folds = (np.sort(used[folds == fold]) for fold in range(FOLDS))

@@ -43,7 +43,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int
 
 def _ball(bits: int, radius: int) -> Column:
     """The masks that flip up to ``radius`` of the lowest ``bits`` bits; none for a negative radius."""
-    masks = (sum(1 << bit for bit in flipped) for size in range(radius + 1) for flipped in combinations(range(bits), size))
+    masks = (
+        sum(1 << bit for bit in flipped) for size in range(radius + 1) for flipped in combinations(range(bits), size)
+    )
     signed = ", ".join(f"{mask - 2**64 if mask >= 2**63 else mask}L" for mask in masks)
     return F.expr(f"CAST(array({signed}) AS ARRAY<BIGINT>)")
 

@@ -105,7 +105,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, capacity: int = SEQUENCE_T
     """The sequence and offset of every piece of every document, with a checksum of its token ids."""
     documents = read_corpus_table(spark, data_dir, "documents")
     pieces = token_pieces(on_all_cores(documents), default_encoder(), capacity)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), packing_partitions(documents), capacity)
+    checksummed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(checksummed, packing_partitions(documents), capacity)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:

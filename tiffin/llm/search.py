@@ -6,12 +6,10 @@ neither side is broadcast. Only each query's best candidates leave a tile, and a
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -58,9 +56,9 @@ def top_inner_products(
 
     asked = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     tiles = _tiled(asked, "block", blocks, "shard", shards).cogroup(_tiled(corpus, "shard", shards, "block", blocks))
-    search = partial(_search_tile, k, skip_same_id, width)
     found = tiles.applyInArrow(
-        lambda block, shard: search(block, shard), f"query_id long, shard int, vec_id long, score {number}"
+        lambda block, shard: _search_tile(k, skip_same_id, width, block, shard),
+        f"query_id long, shard int, vec_id long, score {number}",
     )
     while True:
         shards = -(-shards // fan_in)
@@ -82,7 +80,7 @@ def _measure(vectors: DataFrame) -> tuple[int, int]:
     return tuple(vectors.selectExpr("count(*)", "greatest(max(size(embedding)), 1)").first())
 
 
-def _tiled(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int):
+def _tiled(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
     """Deal the vectors out along one side of the grid of tiles, and repeat them along the other."""
     dealt = vectors.withColumn(own, F.pmod(F.hash("vec_id", "embedding"), F.lit(own_count)))
     return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))).groupBy("block", "shard")

@@ -140,7 +140,8 @@ def _fit_curve(cells: np.ndarray) -> tuple[float, tuple[float, ...]]:
 
     def loss(weights: np.ndarray) -> float:
         logits = features @ weights
-        return counts @ (np.logaddexp(0, logits) - toxic * logits) + _PRIOR_STRENGTH / 2 * np.sum((weights - prior) ** 2)
+        penalty = _PRIOR_STRENGTH / 2 * np.sum((weights - prior) ** 2)
+        return counts @ (np.logaddexp(0, logits) - toxic * logits) + penalty
 
     weights = prior
     for _ in range(30):
