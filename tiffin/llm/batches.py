@@ -17,11 +17,22 @@ from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts that hold ``slice_bytes`` plus at most one more text."""
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send Python little more at once than it works on.
+
+    Batches lie outside the JVM's heap and are copied into each worker, so they add to an executor's memory.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 * SLICE_BYTES))
+
+
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts that hold SLICE_BYTES plus at most one more text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    run_of_text = (np.cumsum(sizes) - sizes) // slice_bytes
+    run_of_text = (np.cumsum(sizes) - sizes) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(run_of_text)) + 1).tolist(), len(texts)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
@@ -31,9 +42,7 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.to_pylist()]
 
 
-def map_texts(
-    function: Callable[..., Sequence], return_type: str, text: Column, *others: Column, slice_bytes: int = SLICE_BYTES
-) -> Column:
+def map_texts(function: Callable[..., Sequence], return_type: str, text: Column, *others: Column) -> Column:
     """The column that ``function`` computes from a list of UTF-8 texts and a list for each of ``others``."""
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
@@ -41,7 +50,7 @@ def map_texts(
     def over_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             texts, *rest = batch if isinstance(batch, tuple) else [batch]
-            for run in slices(texts, slice_bytes):
+            for run in slices(texts):
                 yield pa.array(function(as_bytes(texts[run]), *(other[run].to_pylist() for other in rest)), arrow_type)
             # A worker outlives its task, and Arrow's allocator would hold on to all that it has ever needed.
             pa.default_memory_pool().release_unused()

@@ -18,10 +18,8 @@ from tiffin.llm.batches import broadcast_with_code, map_texts
 
 ID_TYPE = np.dtype("<u4")
 
-# The more text is encoded at once, the more often each distinct word in it is repeated.
-_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 100
-_MAX_TABLE_BYTES = 40 << 20
+_MAX_TABLE_BYTES = 24 << 20
 _WORD_TABLE = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 
@@ -96,7 +94,7 @@ def token_pieces(documents: DataFrame, encoder: Encoder, max_tokens: int) -> Dat
     is one piece that holds the end id. Every row is encoded, whatever its doc_id.
     """
     cut = partial(_cut, broadcast_with_code(documents.sparkSession, encoder), max_tokens * ID_TYPE.itemsize)
-    pieces = map_texts(cut, "array<binary>", F.col("text"), slice_bytes=_SLICE_BYTES)
+    pieces = map_texts(cut, "array<binary>", F.col("text"))
     encoded = documents.select("doc_id", pieces.alias("pieces"))
     return encoded.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
         "doc_id",
