@@ -11,10 +11,13 @@ are given. The operators say how each treats nulls, empty texts, ties and repeat
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.llm.batches import use_small_batches
 from tiffin.llm.decontamination import decontaminate
 from tiffin.llm.documents import on_all_cores
 from tiffin.llm.jobs import default_encoder, read_corpus_table, toxicity_model
@@ -25,12 +28,27 @@ from tiffin.llm.toxicity import drop_toxic
 from tiffin.session import build_session
 from tiffin.storage.workspace import new_workspace
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _stage(function: Stage) -> Stage:
+    """Stages may be run one by one, so each sets the session up for itself."""
+
+    @wraps(function)
+    def prepared(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        use_small_batches(spark)
+        return function(spark, docs, sf_dir)
+
+    return prepared
+
+
+@_stage
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model, learned from the labelled ones among them, rejects."""
     return drop_toxic(on_all_cores(docs), toxicity_model(spark, sf_dir, docs))
 
 
+@_stage
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared line in the first document that holds it, and bring ``n_chars`` up to date."""
     cleaned = drop_repeated_lines(docs)
@@ -40,16 +58,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cleaned.withColumn("n_chars", n_chars)
 
 
+@_stage
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies. All texts without words are one group."""
     return drop_near_copies(docs)
 
 
+@_stage
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which benchmark passages make up a twentieth or more."""
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+@_stage
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each piece of each document: its token ids, their checksum and its place in a sequence."""
     return pack_documents(on_all_cores(docs), default_encoder()).withColumn("ids_crc32", F.crc32("ids"))
