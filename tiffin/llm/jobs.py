@@ -17,7 +17,7 @@ from tiffin.llm.documents import on_all_cores
 from tiffin.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tiffin.llm.packing import SEQUENCE_TOKENS, pack_pieces, packing_partitions
 from tiffin.llm.search import quantize, top_inner_products
-from tiffin.llm.secrets import PATTERNS, with_secrets
+from tiffin.llm.secret_scan import PATTERNS, with_secrets
 from tiffin.llm.sharding import ShardTree, write_shards
 from tiffin.llm.simhash import near_copy_groups
 from tiffin.llm.tokens import Encoder, WordEncoder, token_pieces
