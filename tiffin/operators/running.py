@@ -63,7 +63,8 @@ def with_preceding(
         name: running.combine(F.col(f"_carried_{name}"), running.aggregate(running.column).over(earlier_rows))
         for name, running in aggregates.items()
     }
-    one_range_per_task = ranged.repartitionById(ranged.rdd.getNumPartitions(), "_range")
+    most_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_range_per_task = ranged.repartitionById(most_ranges, "_range")
     with_carries = lookup(one_range_per_task, F.broadcast(carries), "_range", *keys)
     return with_carries.withColumns(results).drop("_range", *carried)
 
