@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from tiffin.plain_sql import plain_sql
 from tiffin.plans.consumers import CONSUMERS
 from tiffin.schema import DIMENSIONS, ORDERS
 from tiffin.session import temporary_settings
+from tiffin.sources.brokers import CONNECTORS, KAFKA
 from tiffin.sources.record_log import RecordLog
 from tiffin.storage.database import Database, embedded_database
 from tiffin.storage.database_table import DatabaseTable
@@ -101,3 +103,18 @@ def test_job_options_are_set_by_name(spark, tiffin, folder, small_data):
     assert_same_rows(spark.read.parquet(f"{folder}/dormant").select(*members.schema.names), members)
     with pytest.raises(SystemExit, match="it has: report_day"):
         tiffin(f"run dormant_members --data-dir {small_data} --set day=2030-01-01")
+
+
+def test_a_broker_is_archived_and_scanned_in_limited_fetches(spark, tiffin, folder, monkeypatch):
+    messages = spark.range(6, numPartitions=3).selectExpr(
+        "'7' AS key", "X'7B7D' AS value", "INT(id % 2) AS `partition`", "id AS `offset`", "now() AS timestamp"
+    )
+    messages.write.parquet(f"{folder}/topic")
+    stand_in = replace(KAFKA, format="parquet", fetch_limit="maxFilesPerTrigger", schema=messages.schema.toDDL())
+    monkeypatch.setitem(CONNECTORS, "kafka", stand_in)
+    with temporary_settings(spark, {"spark.tiffin.broker.path": f"{folder}/topic"}):
+        tiffin(f"archive --broker kafka --fetch-limit 1 --target {folder}/archive --progress {folder}/cursor")
+        tiffin(f"scan-shard --broker kafka --fetch-limit 2 --shard 1 --output {folder}/shard")
+    assert len((folder / "archive").names()) == 3
+    scanned = spark.read.parquet(f"{folder}/shard").select("sequence_number", "record_no")
+    assert_same_rows(scanned, [(1, 1), (3, 2), (5, 3)])

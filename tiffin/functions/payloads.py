@@ -101,9 +101,7 @@ def _parse(types: Mapping[str, str]) -> Column:
     text = F.regexp_replace(payload_text(), _LAST_BRACE, ',"_closed":true}')
     if any(field.sender_name in types for field in ORDERS.fields if field.spark_type.startswith("decimal")):
         text = F.regexp_replace(text, _LONG_NUMBER, '"$1"$2"')
-    schema = ", ".join(
-        f"{name} {kind}" for name, kind in {**types, "_closed": "boolean", "_objection": "string"}.items()
-    )
+    schema = "".join(f"{name} {kind}, " for name, kind in types.items()) + "_closed boolean, _objection string"
     return F.from_json(text, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "_objection"})
 
 

@@ -26,12 +26,10 @@ def similar_texts(rows: DataFrame, group: str, text: str, max_edits: int) -> Dat
         for shift in range(-segment, segment + 1)
         if abs(longer_by - shift) <= max_edits - segment
     ]
-    shorter = _pieces(
-        texts, [(0, segment, 0) for segment in segments], len(segments)
-    ).withColumnRenamed("text", "shorter")
+    shorter = _pieces(texts, [(0, segment, 0) for segment in segments], len(segments))
     return (
         _pieces(texts, places, len(segments))
-        .join(shorter.hint("merge"), ["piece", "group"])
+        .join(shorter.withColumnRenamed("text", "shorter").hint("merge"), ["piece", "group"])
         .where("(length(shorter), shorter) < (length(text), text)")
         .selectExpr("group", "least(shorter, text) AS first", "greatest(shorter, text) AS second")
         .withColumn("edits", F.levenshtein("first", "second", max_edits))

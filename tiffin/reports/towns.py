@@ -20,9 +20,8 @@ def member_places(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """The struct ``<kind>_place`` (state, town) of each member whose least address ends in one."""
     column = f"{dimension.kind}_address"
     address = F.trim(column)
-    place = F.struct(
-        F.regexp_extract(address, _PLACE, 2).alias("state"), F.regexp_extract(address, _PLACE, 1).alias("town")
-    )
+    town, state = (F.regexp_extract(address, _PLACE, group) for group in (1, 2))
+    place = F.struct(state.alias("state"), town.alias("town"))
     placed = member_attributes(rows, dimension, column).where(address.rlike(_PLACE))
     return placed.select(dimension.key, place.alias(f"{dimension.kind}_place"))
 

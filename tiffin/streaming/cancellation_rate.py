@@ -49,10 +49,10 @@ def start_cancellation_rate(
     seen = state_table(run.progress / "sightings", _SIGHTING_SCHEMA, _once_per_window)
 
     def handle(batch: DataFrame, load: LoadId) -> None:
-        windowed = lookup(batch, cuisines, "restaurant_id").withColumn(
-            "window", F.window("arrival.arrived_at", window, slide)
+        windowed = batch.withColumn("window", F.window("arrival.arrived_at", window, slide))
+        marked = lookup(windowed, cuisines, "restaurant_id").withColumns(
+            {"window_start": F.col("window.start"), "cancelled": has_status(CANCELLED)}
         )
-        marked = windowed.withColumns({"window_start": F.col("window.start"), "cancelled": has_status(CANCELLED)})
         sightings = materialize(_once_per_window(marked))
         earlier = _once_per_window(seen.changes_before(load, near=sightings))
         changes = lookup(sightings, earlier.withColumnRenamed("cancelled", "was_cancelled"), *_SIGHTING).selectExpr(

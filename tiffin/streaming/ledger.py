@@ -32,13 +32,9 @@ def ledger_entries(orders: DataFrame, standing: DataFrame) -> DataFrame:
     order's entries always add up to its current charge.
     """
     charge = F.when(~has_status(CANCELLED), F.struct("restaurant_id", amount_paid().alias("amount")))
-    history = (
-        standing.withColumn("is_new", F.lit(False))
-        .unionByName(orders.withColumn("is_new", F.lit(True)))
-        .select(
-            "order_id", "is_new", "arrival", F.struct(advancement().alias("rank"), charge.alias("charge")).alias("own")
-        )
-    )
+    own = F.struct(advancement().alias("rank"), charge.alias("charge")).alias("own")
+    records = standing.withColumn("is_new", F.lit(False)).unionByName(orders.withColumn("is_new", F.lit(True)))
+    history = records.select("order_id", "is_new", "arrival", own)
     entries = "stack(2, 'reversal', previous.charge, -1, 'booking', own.charge, 1) AS (entry_kind, charge, sign)"
     return (
         with_preceding(history, ["order_id"], ["is_new", "arrival"], {"previous": max_of("own")})

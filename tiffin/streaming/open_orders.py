@@ -6,7 +6,7 @@ that changes, the old record is taken back by an entry with the opposite sign.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -77,7 +77,7 @@ def stream_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.read()
 
 
-def _totals() -> list:
+def _totals() -> list[Column]:
     return [*(F.sum(name).alias(name) for name in _COUNTS), money_total("open_value").alias("open_value")]
 
 

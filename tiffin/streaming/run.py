@@ -53,7 +53,8 @@ class StreamRun:
 
     ``progress`` holds the job's position and state; starting again with the same folder resumes it.
     ``interval`` is the time between micro-batches, or None to stop once the source is drained.
-    ``state_partitions`` is fixed by the first start and defaults to one per core.
+    ``state_partitions`` is for jobs that use Spark's state store. It is fixed by the first start and defaults to
+    one per core.
     """
 
     progress: Location

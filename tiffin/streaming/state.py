@@ -94,7 +94,6 @@ class SeenIds:
         return orders.join(earlier, F.expr(f"word_no = {_WORD_NO} AND bits & {_BIT} != 0"), "left_anti")
 
     def append(self, orders: DataFrame, load: LoadId) -> None:
-        """Remember those of the orders that are ``unseen``."""
         self._words.append(self._as_words(orders), load)
 
     @staticmethod
@@ -115,6 +114,7 @@ class ExpiringIds:
         return lookup(orders, remembered.select("order_id"), "order_id", how="left_anti")
 
     def append(self, orders: DataFrame, load: LoadId) -> None:
+        """Remember those of the orders that are ``unseen``. Repeats do not prolong an id's stay."""
         self._orders.append(self._keyed(self.unseen(orders, load)), load, keep=~self._watermark.is_late(load))
 
     @staticmethod

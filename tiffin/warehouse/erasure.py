@@ -30,10 +30,8 @@ def closed_accounts(customers: DataFrame, lines: DataFrame) -> DataFrame:
     bad one, alone or after a prefix without digits. An extract without data lines closes nobody.
     """
     lines = data_lines(lines)
-    fields = lines.select(F.explode(split_line("line_text")).alias("field")).select(
-        unquote(F.col("field")).alias("text")
-    )
-    readings = [F.regexp_extract("text", rf"^[^0-9]*?({number})\z", 1) for number in ("0|[1-9][0-9]*", "-[1-9][0-9]*")]
+    fields, text = lines.select(F.explode(split_line("line_text")).alias("field")), unquote(F.col("field"))
+    readings = [F.regexp_extract(text, rf"^[^0-9]*?({number})\z", 1) for number in ("0|[1-9][0-9]*", "-[1-9][0-9]*")]
     mentioned = fields.select(F.explode(F.array(*(reading.try_cast("bigint") for reading in readings))).alias("id"))
     closed = without_ids(customers, CUSTOMERS.key, id_set(mentioned, "id"))
     return id_set(closed.limit(0) if lines.isEmpty() else closed, CUSTOMERS.key)
