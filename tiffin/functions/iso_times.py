@@ -8,14 +8,44 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import from_instant
 
 _USUAL = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
-# The basic or the extended format, with a fraction after a point or a comma, and a UTC offset.
-_ANY_FORMAT = r"^(\d{4})(-?)(\d\d)\2(\d\d)T(\d\d)(:?)(\d\d)\6(\d\d)(?:[.,](\d+))?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+# In the basic or the extended format: a calendar, ordinal or week date; a time to the hour, the minute, the second
+# or a fraction of it; and a UTC offset.
+_ANY_FORMAT = (
+    r"^\d{4}(-?)(?:\d\d\1\d\d|\d{3}|W\d\d\1[1-7])"
+    r"T(?<clock>\d\d(?:(:?)\d\d(?:\3\d\d)?)?)(?:(?<=\d{6}|:\d\d:\d\d)[.,](?<fraction>\d+))?"
+    r"(?<offset>Z|[+-]\d\d(?::?\d\d)?)?\z"
+)
 
 
 def parse_iso_time(text: Column) -> Column:
-    """A calendar date and time in UTC, or null. A time without an offset is taken to be UTC already."""
+    """A date and time in UTC, or null. A time without an offset is taken to be UTC already."""
+    # Spark generates no code for the body of a lambda, so the rare spellings add little to a micro-batch's planning.
+    unusual = F.transform(F.array(text), _parse_any_format)[0]
+    return F.when(text.rlike(_USUAL), text.try_cast("timestamp_ntz")).when(text.rlike(_ANY_FORMAT), unusual)
+
+
+def _parse_any_format(text: Column) -> Column:
+    day = _calendar_date(F.translate(F.substring_index(text, "T", 1), "-", ""))
+    digits = F.rpad(F.translate(F.regexp_replace(text, _ANY_FORMAT, "${clock}"), ":", ""), 6, "0")
+    clock = F.regexp_replace(digits, "(..)(..)(..)", "T$1:$2:$3")
     with_offset = F.regexp_replace(text, r"(T[\d:.,]+)\z", "$1Z")
-    extended = F.regexp_replace(with_offset, _ANY_FORMAT, r"$1-$3-$4T$5:$7:$8.$9\0$10")
-    return F.when(text.rlike(_USUAL), text.try_cast("timestamp_ntz")).when(
-        text.rlike(_ANY_FORMAT), from_instant(extended.try_cast("timestamp"))
+    ending = F.regexp_replace(with_offset, _ANY_FORMAT, ".${fraction}0${offset}")
+    return from_instant(F.concat(day, clock, ending).try_cast("timestamp"))
+
+
+def _calendar_date(basic: Column) -> Column:
+    """20251201, 2025335 or 2025W491 as the text 2025-12-01; null if the year has no such week or ordinal day."""
+
+    def number(start: int, length: int) -> Column:
+        return basic.substr(start, length).try_cast("int")
+
+    year, week = number(1, 4), number(6, 2)
+    # The fourth of January always lies in week 1.
+    fourth = F.make_date(year, F.lit(1), F.lit(4))
+    by_week = F.date_add(fourth, 7 * (week - 1) + number(8, 1) - 1 - F.weekday(fourth))
+    by_ordinal = F.date_add(fourth, number(5, 3) - 4)
+    return (
+        F.when(basic.contains("W"), F.when(F.weekofyear(by_week) == week, by_week).cast("string"))
+        .when(F.length(basic) == 7, F.when(F.year(by_ordinal) == year, by_ordinal).cast("string"))
+        .otherwise(F.regexp_replace(basic, "(....)(..)(..)", "$1-$2-$3"))
     )
