@@ -44,8 +44,8 @@ def _stage(function: Stage) -> Stage:
 
 @_stage
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, learned from the labelled ones among them, rejects."""
-    return drop_toxic(on_all_cores(docs), toxicity_model(spark, sf_dir, docs))
+    """Drop the documents that a model rejects. It learns from the data folder, so ``docs`` need no labels."""
+    return drop_toxic(on_all_cores(docs), toxicity_model(spark, sf_dir))
 
 
 @_stage

@@ -41,6 +41,15 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert_same_rows(corpus_pipeline.pack(spark, docs, data_dir).where("piece = 0").select("doc_id"), zip(safe))
 
 
+def test_a_new_batch_is_judged_by_its_texts_whatever_labels_its_ids_have(spark, tmp_path):
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(200)]
+    labelled = [(doc_id, (insulting if toxic else prose)(doc_id, 120)) for doc_id, toxic in labels]
+    data_dir = write_corpus(tmp_path, documents=labelled, labels=labels)
+    batch = [(0, prose(900, 200)), (1, insulting(300, 200)), (1000, prose(901, 200)), (1001, insulting(300, 200))]
+    kept = corpus_pipeline.remove_toxic(spark, spark.createDataFrame(batch, "doc_id long, text string"), data_dir)
+    assert_same_rows(kept.select("doc_id"), zip([0, 1000]))
+
+
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, prose(1, 100_000)), (None, None)]
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows, labels=[(0, 1), (None, None)]))

@@ -42,9 +42,9 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def toxicity_model(spark: SparkSession, data_dir: str, documents: DataFrame) -> ToxicityModel:
-    """A model learned from those of the folder's labels that are not held out."""
-    labels = read_corpus_table(spark, data_dir, "labels")
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model learned from those of the folder's labelled documents that are not held out."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     return train_toxicity(documents.where(~is_held_out()), labels.where(~is_held_out()))
 
 
@@ -64,7 +64,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic, and whether its label was held out of training."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    score = toxicity_model(spark, data_dir, documents).score(F.col("text"))
+    score = toxicity_model(spark, data_dir).score(F.col("text"))
     scored = on_all_cores(documents).select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= REJECT_FROM).cast("int"))
 
