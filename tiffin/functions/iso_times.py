@@ -19,9 +19,8 @@ _ANY_FORMAT = (
 
 def parse_iso_time(text: Column) -> Column:
     """A date and time in UTC, or null. A time without an offset is taken to be UTC already."""
-    # Spark generates no code for the body of a lambda, so the rare spellings add little to a micro-batch's planning.
-    unusual = F.transform(F.array(text), _parse_any_format)[0]
-    return F.when(text.rlike(_USUAL), text.try_cast("timestamp_ntz")).when(text.rlike(_ANY_FORMAT), unusual)
+    usual = F.when(text.rlike(_USUAL), text.try_cast("timestamp_ntz"))
+    return usual.when(text.rlike(_ANY_FORMAT), _parse_any_format(text))
 
 
 def _parse_any_format(text: Column) -> Column:
