@@ -54,6 +54,12 @@ class Location:
         found = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def hidden_names(self) -> list[str]:
+        """The sorted names in this folder that Spark's readers pass over, without its own markers and checksums."""
+        statuses = self._file_system.globStatus((self / "{_*,.*,*._COPYING_}")._hadoop_path) or []
+        found = {status.getPath().getName() for status in statuses}
+        return sorted(name for name in found if name != "_SUCCESS" and not name.endswith(".crc"))
+
     def file_count(self) -> int:
         """The number of files anywhere below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
