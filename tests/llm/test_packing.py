@@ -19,7 +19,7 @@ from tests.llm.corpora import (
     write_corpus,
 )
 from tests.support import assert_same_rows, tuples
-from tiffin.llm import tokens
+from tiffin.llm import packing, tokens
 from tiffin.llm.jobs import default_encoder, packed_pieces
 from tiffin.llm.packing import assemble_sequences, pack_documents, pack_pieces
 
@@ -106,6 +106,16 @@ def test_many_partitions_waste_little_whatever_the_input_layout(spark):
     assert_same_rows(first, second)
 
 
+def test_handing_up_only_the_emptiest_bins_loses_no_merge(spark, monkeypatch):
+    draw = random.Random(3)
+    lengths = [draw.randint(80, 95) for _ in range(400)] + [60, 65, 70] + [40, 35, 30]
+    pieces = pieces_of(spark, lengths)
+    unmerged = count_sound_sequences(pack_pieces(pieces, 4, capacity=100, nearly_full=0, fan_in=2), 100)
+    with_all = count_sound_sequences(pack_pieces(pieces, 4, capacity=100, fan_in=2), 100)
+    monkeypatch.setattr(packing, "_MIN_BINS_HANDED_UP", 1)
+    assert count_sound_sequences(pack_pieces(pieces, 4, capacity=100, fan_in=2), 100) == with_all < unmerged
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(Exception, match="does not fit"):
         pack_pieces(pieces_of(spark, [101]), partitions=1, capacity=100)
@@ -118,6 +128,16 @@ def test_a_full_word_table_changes_no_ids(monkeypatch):
         assert by_word.encode(texts) == plain.encode(texts)
 
 
+def test_words_get_the_same_ids_where_normalising_changes_their_length():
+    spaces, marks = " \t\n\x0b\x1c\x85\xa0\u2000\u3000", "\u0301\u0323\u0344\u0307\u200d\ufeff"
+    alphabet = [*"ae's1.\x00İẞΣé😀\u1100\u1161\u11a8\u0958\ufb2c\u212b\U0001d160", *spaces, *marks, "<|endoftext|>"]
+    by_word, plain = tokens.WordEncoder(tokenizer_file(), 1), tokens.Encoder(tokenizer_file(), 1)
+    draw = random.Random(4)
+    for _ in range(40):
+        texts = ["".join(draw.choices(alphabet, k=draw.randint(0, 12))).encode() for _ in range(50)]
+        assert by_word.encode(texts) == plain.encode(texts)
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_go_word_by_word():
     with pytest.raises(ValueError, match="white space"):
         tokens.WordEncoder(tokenizer_file("byte_bpe_50k.json"), 1)

@@ -28,8 +28,7 @@ FAN_IN = 16
 
 # Best fit wastes little only among thousands of pieces, and a task holds a number for each open bin.
 _MIN_PARTITION_DOCUMENTS, _MAX_PARTITION_DOCUMENTS = 8192, 1 << 20
-# Best fit leaves at most one bin of a node half empty, so its emptiest bins are all that merging can use.
-_BINS_HANDED_UP = 4096
+_MIN_BINS_HANDED_UP = 4096
 
 
 def pack_pieces(
@@ -55,12 +54,12 @@ def pack_pieces(
     ordered = _longest_first(items, partitions, F.col("row.doc_id"), F.col("row.piece"))
     placed = level = _best_fit(ordered.withColumn("item", F.monotonically_increasing_id()), capacity)
 
-    nodes = partitions
+    nodes, useful_bins = partitions, max(_MIN_BINS_HANDED_UP, _useful_bins(partitions, fan_in))
     while nodes > 1:
         nodes = -(-nodes // fan_in)
         bins = level.groupBy("node", F.col("bin").alias("item")).agg(F.sum("length").alias("length"))
         underfull = bins.where(F.col("length") < nearly_full * capacity)
-        emptiest = top_per_key(underfull, ["node"], ["length", "item"], _BINS_HANDED_UP)
+        emptiest = top_per_key(underfull, ["node"], ["length", "item"], useful_bins)
         handed_up = emptiest.selectExpr(f"CAST(node DIV {fan_in} AS INT) AS node", "length", "item")
         level = _best_fit(_longest_first(handed_up, nodes, F.col("item")), capacity)
         placed = _follow_merges(placed, level)
@@ -90,6 +89,17 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", "length", ids.alias("ids"), bounds.alias("pieces"))
 
 
+def _useful_bins(partitions: int, fan_in: int) -> int:
+    """How many of its emptiest bins a node must hand up, so that no bin misses a merge for want of the others.
+
+    Only a bin that is at most half full can be put into another, and best fit leaves at most one such in a node.
+    Each level therefore moves no more than ``fan_in`` bins into as many others. One more than all levels can
+    touch stays as it is, and has room for whatever a bin that was left behind could have taken.
+    """
+    most_levels = (partitions - 1).bit_length()
+    return 2 * fan_in * most_levels + 1
+
+
 def _longest_first(items: DataFrame, nodes: int, *ties: Column) -> DataFrame:
     return items.repartitionById(nodes, "node").sortWithinPartitions(F.desc("length"), *ties)
 
