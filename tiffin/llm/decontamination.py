@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tiffin.llm.batches import broadcast_with_code, map_texts
 from tiffin.llm.documents import unused_name
 from tiffin.llm.hashing import RollingHash
-from tiffin.llm.words import Words
+from tiffin.llm.stretches import by_stretches
+from tiffin.llm.words import Words, word_stretches
 from tiffin.storage.workspace import materialize_as_table
 
 WINDOW_WORDS = 13
@@ -55,17 +56,28 @@ class WindowIndex:
 
     def overlaps(self, texts: Sequence[bytes]) -> list[dict]:
         """For each text, the verified occurrences of indexed windows."""
-        words = Words(texts)
-        spans, item_ids, verified = defaultdict(list), defaultdict(set), {}
+        shared = max(self._lengths, default=1) - 1
+        spans, item_ids, passed = defaultdict(list), defaultdict(set), [0] * len(texts)
+        for numbers, parts in by_stretches(texts, partial(word_stretches, shared=shared)):
+            words = Words(parts)
+            for part_no, position, length, items in self._occurrences(words):
+                text_no = numbers[part_no]
+                start = passed[text_no] + position
+                spans[text_no].append((start, start + length))
+                item_ids[text_no] |= items
+            for text_no, count in zip(numbers, words.counts.tolist()):
+                passed[text_no] += count - shared
+        return [_overlap(count + shared, item_ids[no], spans[no]) for no, count in enumerate(passed)]
+
+    def _occurrences(self, words: Words) -> Iterator[tuple[int, int, int, set[str | None]]]:
+        """Text, position in it, length and items of every candidate that an item holds word for word."""
+        verified = {}
         for text_no, start, length, entries in self._candidates(words):
             passage = words.folded[words.starts[start] : words.ends[start + length - 1]]
             if passage not in verified:
                 verified[passage] = self._items_with(passage.split(), entries)
             if verified[passage]:
-                position = start - int(words.first[text_no])
-                spans[text_no].append((position, position + length))
-                item_ids[text_no] |= verified[passage]
-        return [_overlap(count, item_ids[no], spans[no]) for no, count in enumerate(words.counts.tolist())]
+                yield text_no, start - int(words.first[text_no]), length, verified[passage]
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, slice]]:
         """Text, first word, length and index entries of every window whose hash is indexed."""

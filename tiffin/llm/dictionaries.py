@@ -11,12 +11,14 @@ from __future__ import annotations
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import zstandard
 
 from tiffin.llm.hashing import mix
-from tiffin.llm.words import Words
+from tiffin.llm.stretches import by_stretches
+from tiffin.llm.words import Words, word_stretches
 
 FOLDS = 8
 WINDOW_WORDS = 12
@@ -49,11 +51,15 @@ class DictionaryPair:
 
         A window saves what it is shorter with the toxic dictionary than with the ordinary one.
         """
-        words = Words(texts)
-        windows, text_of = _windows(words)
-        saved = _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic)
-        totals = [np.bincount(text_of, saved * (saved >= threshold), len(texts)) for threshold in thresholds]
-        return words.counts, np.column_stack(totals)
+        counts, totals = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(thresholds)))
+        for numbers, parts in by_stretches(texts, partial(word_stretches, step=WINDOW_WORDS)):
+            words = Words(parts)
+            windows, part_of = _windows(words)
+            saved = _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic)
+            counts[numbers] += words.counts
+            for column, threshold in enumerate(thresholds):
+                totals[numbers, column] += np.bincount(part_of, saved * (saved >= threshold), len(parts))
+        return counts, totals
 
 
 class DictionaryTrainer:

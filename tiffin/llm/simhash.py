@@ -6,7 +6,7 @@ Equal fingerprints are collapsed before the search, so a text may have any numbe
 from __future__ import annotations
 
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import xxhash
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tiffin.llm.batches import map_texts
 from tiffin.llm.documents import document_key
 from tiffin.llm.hamming import hamming_links
+from tiffin.llm.stretches import stretches
 from tiffin.operators.components import connected_components
 from tiffin.operators.groups import first_per_key
 from tiffin.operators.joins import lookup
@@ -69,11 +70,14 @@ def drop_near_copies(
 
 
 def _fingerprints(shingle_words: int, texts: list[bytes]) -> list[int]:
-    return [_fingerprint(text.lower().split(), shingle_words) for text in texts]
+    return [_fingerprint(text, shingle_words) for text in texts]
 
 
-def _fingerprint(words: list[bytes], shingle_words: int) -> int:
-    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words))))))
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    words = chain.from_iterable(stretch.lower().split() for stretch in stretches(text))
+    first_shingle = list(islice(words, shingle_words))
+    readers = tee(chain(first_shingle, words), len(first_shingle))
+    shingles = map(b" ".join, zip(*(islice(reader, start, None) for start, reader in enumerate(readers))))
     digests = map(xxhash.xxh64_digest, shingles, repeat(_HASH_SEED))
     ones, total = np.zeros(64, np.int64), 0
     while some := b"".join(islice(digests, _SHINGLES_AT_ONCE)):

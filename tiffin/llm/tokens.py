@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tiffin.llm.batches import broadcast_with_code, map_texts
+from tiffin.llm.stretches import by_stretches
 
 ID_TYPE = np.dtype("<u4")
 
@@ -55,11 +56,17 @@ class WordEncoder(Encoder):
             raise ValueError(f"the ids of {path} depend on white space; use Encoder")
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
+        encoded = [[] for _ in texts]
+        for numbers, parts in by_stretches(texts):
+            for number, ids in zip(numbers, self._look_up(parts)):
+                encoded[number].append(ids)
+        return [b"".join([*parts, self._end]) for parts in encoded]
+
+    def _look_up(self, texts: list[bytes]) -> list[bytes]:
         words_of = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
         words = words_of.flatten().view(pa.binary()).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
-        joined = pc.binary_join(pa.ListArray.from_arrays(words_of.offsets, ids), b"")
-        return [text_ids + self._end for text_ids in joined.to_pylist()]
+        return pc.binary_join(pa.ListArray.from_arrays(words_of.offsets, ids), b"").to_pylist()
 
     def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
         known = pa.Table.from_batches(self._known, _WORD_TABLE)

@@ -5,14 +5,17 @@ A word is a run of ASCII letters, digits and non-ASCII characters. Only A to Z a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 from tiffin.llm.hashing import mix
+from tiffin.llm.stretches import stretches
 
 _SPACE = ord(" ")
 _FOLD = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
+_BETWEEN_WORDS = re.compile(rb"[^0-9A-Za-z\x80-\xff]")
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -48,3 +51,15 @@ class Words:
     def _load(self, positions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         eight_bytes_from = np.ndarray(len(self.folded) - 7, "<u8", self.folded, strides=(1,))
         return eight_bytes_from[positions] & _LOW_BYTES[sizes]
+
+
+def word_stretches(text: bytes, step: int = 1, shared: int = 0) -> Iterator[bytes]:
+    """A text's words in stretches that begin at a multiple of ``step`` and repeat the ``shared`` words before."""
+    parts = stretches(text, _BETWEEN_WORDS)
+    pending = next(parts)
+    for part in parts:
+        words = pending.translate(_FOLD).split()
+        if done := max(len(words) - shared, 0) // step * step:
+            yield b" ".join(words[: done + shared])
+        pending = b" ".join([*words[done:], part])
+    yield pending
