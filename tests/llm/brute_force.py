@@ -87,7 +87,7 @@ def firm_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", r"[0-9a-f]+", 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, regex, group, least in kinds
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
