@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
@@ -138,3 +139,12 @@ def executed_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def shuffles_of(rows: DataFrame, column: str) -> int:
+    """Run a DataFrame and count the shuffles that carried a column, those behind a cache included."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    stages = re.findall(r"\) ShuffleQueryStage\nOutput \[\d+\]: \[(.*)\]", printed.getvalue())
+    return sum(any(name.startswith(f"{column}#") for name in columns.split(", ")) for columns in stages)

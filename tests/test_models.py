@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from tests.support import assert_same_rows, frame, run_sql, shuffles_of, tuples
 from tiffin.functions.times import moment
 from tiffin.models.cancellation import backtest_cancellation
 from tiffin.models.churn import DEFAULT_FORECAST_TIME, backtest_churn
@@ -26,6 +26,7 @@ from tiffin.models.recommendations import backtest_suggestions
 from tiffin.models.segments import Segmentation, learn_segments
 from tiffin.plain_sql import with_shared_statements
 from tiffin.schema import DIMENSIONS, DRIVERS, ORDERS, RESTAURANTS
+from tiffin.session import temporary_settings
 from tiffin.sources.tables import read_dimensions, read_table
 
 
@@ -291,3 +292,20 @@ def test_every_order_gets_one_rank_by_falling_suspicion(spark, awkward, folder):
     assert_same_rows([row[3:] for row in ranked], awkward.fact.distinct())
     assert [row[0] for row in ranked] == list(range(1, len(ranked) + 1))
     assert all(math.inf > higher[1] >= lower[1] >= 0 for higher, lower in zip(ranked, ranked[1:]))
+
+
+def test_ranking_shuffles_orders_three_times_when_no_profile_may_be_broadcast(spark, folder, monkeypatch):
+    keys = ["order_id", *(kind.key for kind in DIMENSIONS)]
+    orders = [dict.fromkeys(keys, n) | {"order_date": datetime(2025, 11, 1)} for n in range(1000)]
+    fact = frame(spark, ORDERS, orders)
+    dimensions = {kind: frame(spark, kind, [{kind.key: key} for key in range(1000)]) for kind in DIMENSIONS}
+    checkpoint, shuffles = type(fact).checkpoint, []
+
+    def counting_checkpoint(rows):
+        shuffles.append(shuffles_of(rows, "order_status"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(fact), "checkpoint", counting_checkpoint)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        shuffles.append(shuffles_of(rank_by_suspicion(fact, dimensions, folder), "order_status"))
+    assert sum(shuffles) == 3

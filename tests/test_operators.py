@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, executed_plan, tuples, values
+from tests.support import assert_same_rows, executed_plan, shuffles_of, tuples, values
 from tiffin.operators.components import connected_components
 from tiffin.operators.edit_distance import similar_texts
 from tiffin.operators.groups import repeat_rows, top_per_key
@@ -77,6 +77,13 @@ def test_numbering_spreads_a_hot_key_over_tasks(skewed):
     assert max(count["counts"] for count in numbered["task"].value_counts().to_pylist()) < 12_000
 
 
+def test_numbering_without_keys_does_not_shuffle_the_stored_rows_again(skewed):
+    numbered = with_position(skewed, [], [F.desc("key"), "id"], "position")
+    ordered = sorted(tuples(skewed), key=lambda row: (-row[0], row[1]))
+    assert_same_rows(numbered, [(*row, position) for position, row in enumerate(ordered)])
+    assert shuffles_of(numbered.select("*"), "id") == 0
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_preceding_sums_and_maxima(table, keys):
     random = Random(1)

@@ -7,22 +7,23 @@ to the score, and the largest one is given as the reason.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import day_of, hour_start
 from tiffin.models.evaluation import repeatable
-from tiffin.operators.joins import lookup
+from tiffin.operators.parts import GROUPS, PART, Parts, part_count
 from tiffin.operators.running import with_position
 from tiffin.reports.orders import distinct_orders
 from tiffin.schema import CUSTOMERS, DRIVERS, ORDERS, RESTAURANTS, VALID_RANGES, Dimension
 from tiffin.session import run_concurrently
 from tiffin.sources.tables import read_dimensions, read_table
 from tiffin.storage.location import Location
-from tiffin.storage.workspace import materialize, new_workspace
+from tiffin.storage.workspace import cached, new_workspace
 from tiffin.warehouse.audits import member_id_sets, with_unknown_member_flags
-from tiffin.warehouse.members import with_attributes
+from tiffin.warehouse.members import member_attributes
 
 _FLAGS = ("unknown_customer", "unknown_restaurant", "unknown_driver", "before_registration")
 
@@ -39,25 +40,39 @@ _PRIOR_ORDERS = 5
 # drowning all other evidence.
 _TAIL_WEIGHT = 6
 
+# All that an order carries on from one surprise to the next, as it is before the first.
+_NO_EVIDENCE = ("0D AS suspicion_score", "STRING(NULL) AS main_reason", "0D AS greatest_surprise")
+# A task that learns profiles adds up several parts, as a single one holds few orders of any restaurant or driver.
+_PARTS_PER_SUM = 16
+
 
 def rank_by_suspicion(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame], folder: Location) -> DataFrame:
     """Every order with its suspicion_score, its rank from 1 and the main_reason for it.
 
     The member profiles are learned from valid values only and saved in ``folder``. An order is compared with
     profiles that leave the order itself out, so that it cannot make itself look normal.
-    """
-    orders = materialize(_with_flags(distinct_orders(fact), dimensions))
-    overall = _saved_overall_profile(orders, folder)
-    profiles = run_concurrently(folder.spark, lambda dimension: _saved_profiles(orders, dimension, folder), _HABITS)
-    evidence = _with_orders_in_hour(orders)
-    for dimension, profile in zip(_HABITS, profiles):
-        evidence = lookup(evidence, profile, dimension.key)
 
-    surprises = {flag: F.when(F.col(flag), overall[f"rarity_{flag}"]) for flag in _FLAGS}
-    surprises["many_orders_in_an_hour"] = _TAIL_WEIGHT * F.log("orders_in_hour")
-    for dimension, measures in _HABITS.items():
-        surprises |= {f"{name}_unusual_for_{dimension.kind}": _surprise(dimension, name, overall) for name in measures}
-    return _ranked(evidence, surprises)
+    The orders are shuffled three times at any size: by customer, by restaurant and driver at once, and by score.
+    Profiles are brought to the orders and do not travel on with them.
+    """
+    count = part_count(fact)
+    by_customer = Parts(fact, count, F.xxhash64(CUSTOMERS.key))
+    by_restaurant_and_driver = Parts(fact, count, _grid_cell(count))
+    with cached(_flagged_orders(fact, dimensions, by_customer)) as orders:
+        overall = _saved_overall_profile(orders, folder)
+        gathered = orders.coalesce(max(count // _PARTS_PER_SUM, folder.spark.sparkContext.defaultParallelism))
+        learned = run_concurrently(folder.spark, lambda kind: _saved_profiles(gathered, kind, folder), _HABITS)
+        profiles = dict(zip(_HABITS, learned))
+
+        surprises = {flag: F.when(F.col(flag), overall[f"rarity_{flag}"]) for flag in _FLAGS}
+        surprises["many_orders_in_an_hour"] = _TAIL_WEIGHT * F.log("orders_in_hour")
+        blank = orders.selectExpr("*", *_NO_EVIDENCE).withColumn("hour", hour_start("order_date"))
+        evidence = _weighed(by_customer.lookup(blank, _busy_hours(orders), CUSTOMERS.key, "hour"), surprises)
+        evidence = _with_habits(evidence, by_customer, CUSTOMERS, profiles[CUSTOMERS], overall)
+        evidence = by_restaurant_and_driver.deal(evidence.drop(PART))
+        for dimension in (RESTAURANTS, DRIVERS):
+            evidence = _with_habits(evidence, by_restaurant_and_driver, dimension, profiles[dimension], overall)
+        return _ranked(evidence)
 
 
 def detect_suspicious_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +86,28 @@ def _valid(measure: str) -> str:
     return f"IF({measure} BETWEEN {least} AND {greatest}, DOUBLE({measure}), NULL)"
 
 
-def _with_flags(orders: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    orders = with_unknown_member_flags(orders, member_id_sets(dimensions))
-    orders = with_attributes(orders, dimensions[CUSTOMERS], CUSTOMERS, "registration_date")
-    return orders.withColumn("before_registration", day_of("order_date") < F.col("registration_date"))
+def _grid_cell(parts: int) -> Column:
+    """An order's place in a grid, in which a restaurant's profile is needed in one row and a driver's in one column."""
+    rows = isqrt(parts)
+    columns = GROUPS // rows
+    return F.expr(f"pmod(xxhash64(restaurant_id), {rows}) * {columns} + pmod(xxhash64(driver_id), {columns})")
+
+
+def _flagged_orders(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame], by_customer: Parts) -> DataFrame:
+    flagged = with_unknown_member_flags(by_customer.thinned(fact), member_id_sets(dimensions))
+    orders = distinct_orders(by_customer.deal(flagged))
+    registrations = member_attributes(dimensions[CUSTOMERS], CUSTOMERS, "registration_date")
+    return (
+        by_customer.lookup(orders, registrations, CUSTOMERS.key)
+        .withColumn("before_registration", day_of("order_date") < F.col("registration_date"))
+        .drop("registration_date")
+    )
 
 
-def _with_orders_in_hour(orders: DataFrame) -> DataFrame:
-    """Add the number of the customer's orders in the same clock hour, where there are several."""
-    orders = orders.withColumn("hour", hour_start("order_date"))
-    counts = orders.groupBy("customer_id", "hour").agg(F.count("*").alias("orders_in_hour"))
-    return lookup(orders, counts.dropna().where("orders_in_hour > 1"), "customer_id", "hour")
+def _busy_hours(orders: DataFrame) -> DataFrame:
+    """The number of a customer's orders in each clock hour that has several."""
+    by_hour = orders.groupBy("customer_id", hour_start("order_date").alias("hour"))
+    return by_hour.agg(F.count("*").alias("orders_in_hour")).dropna().where("orders_in_hour > 1")
 
 
 def _saved_overall_profile(orders: DataFrame, folder: Location) -> Row:
@@ -122,12 +148,28 @@ def _surprise(dimension: Dimension, measure: str, overall: Row) -> Column:
     return (_TAIL_WEIGHT + 1) / 2 * F.log1p(squared_distance / _TAIL_WEIGHT)
 
 
-def _ranked(orders: DataFrame, surprises: Mapping[str, Column]) -> DataFrame:
+def _with_habits(orders: DataFrame, parts: Parts, dimension: Dimension, profiles: DataFrame, overall: Row) -> DataFrame:
+    """Weigh how far each order departs from the habits of one of its members."""
+    measures = _HABITS[dimension]
+    surprises = {f"{name}_unusual_for_{dimension.kind}": _surprise(dimension, name, overall) for name in measures}
+    return _weighed(parts.lookup(orders, profiles, dimension.key), surprises)
+
+
+def _weighed(orders: DataFrame, surprises: Mapping[str, Column]) -> DataFrame:
+    """Add surprises to the evidence, and drop what they were worked out from. Of equal ones the first is the reason."""
+    greatest = f"greatest(greatest_surprise, {', '.join(surprises)})"
     reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in surprises)
-    scored = orders.withColumns({name: F.zeroifnull(surprise) for name, surprise in surprises.items()}).select(
-        repeatable(F.expr(" + ".join(surprises))).alias("suspicion_score"),
-        F.expr(f"CASE greatest({', '.join(surprises)}) WHEN 0 THEN NULL {reasons} END AS main_reason"),
+    return orders.withColumns({name: F.zeroifnull(surprise) for name, surprise in surprises.items()}).selectExpr(
+        f"suspicion_score + {' + '.join(surprises)} AS suspicion_score",
+        f"CASE {greatest} WHEN greatest_surprise THEN main_reason {reasons} END AS main_reason",
+        f"{greatest} AS greatest_surprise",
         *ORDERS.columns,
+        PART,
     )
-    ranked = with_position(materialize(scored), [], [F.desc("suspicion_score"), *ORDERS.columns], "position")
+
+
+def _ranked(evidence: DataFrame) -> DataFrame:
+    score = repeatable(F.col("suspicion_score")).alias("suspicion_score")
+    scored = evidence.select(score, "main_reason", *ORDERS.columns)
+    ranked = with_position(scored, [], [F.desc("suspicion_score"), *ORDERS.columns], "position")
     return ranked.selectExpr("position + 1 AS rank_no", *scored.columns)

@@ -70,10 +70,22 @@ def with_preceding(
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows of each key from 0, without gaps, in ``order``."""
+    """Number the rows of each key from 0, without gaps, in ``order``. The rows are stored before this returns."""
+    if not keys:
+        return _with_overall_position(rows, order, name)
     return with_preceding(rows.withColumn("_one", F.lit(1)), keys, order, {name: sum_of("_one")}).drop("_one")
 
 
+def _with_overall_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Without keys, each range can be numbered as it is sorted. That saves the shuffle that a window would need."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(ordered.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    ranges = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min(name).alias("first"))
+    shift = F.sum("size").over(Window.orderBy("_range")) - F.col("size") - F.col("first")
+    shifted = lookup(ranged, F.broadcast(ranges.select("_range", shift.alias("_shift"))), "_range")
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")
+
+
 def with_quantile_scores(rows: DataFrame, measures: Mapping[str, Column], groups: int) -> DataFrame:
     """Score each row from 1 to ``groups`` on several non-null BIGINT measures, by the share of smaller values.
 
