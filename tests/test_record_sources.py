@@ -7,6 +7,8 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
+
 from tests.support import assert_same_rows, at, frame, record, send, tuples, values
 from tiffin.functions.payloads import with_order_fields
 from tiffin.schema import ORDERS, RECORDS
@@ -37,6 +39,21 @@ def test_records_are_numbered_in_order_within_and_across_publishes(spark, folder
     assert sorted(numbers, key=numbers.get) == list(range(40))
 
 
+def test_a_publishing_task_writes_its_records_without_gathering_them_first(spark, folder):
+    path = folder.path
+
+    def messages(_):
+        """Each payload tells how many files had been begun when its message was made."""
+        for _ in range(100):
+            begun = str(len(list(Path(path).rglob("*.parquet")))).ljust(1000).encode()
+            yield pa.record_batch({"partition_key": list(map(str, range(1000))), "payload": [begun] * 1000})
+
+    log = RecordLog(folder)
+    log.publish(spark.range(1, numPartitions=1).mapInArrow(messages, "partition_key string, payload binary"))
+    assert tuples(log.read().selectExpr("count(*)", "max(INT(STRING(payload)))")) == [(100_000, log.shard_count)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_reading_one_shard_opens_no_file_of_the_others(spark, folder):
     log = RecordLog(folder, shard_count=2)
     log.publish(order_messages(frame(spark, ORDERS, [{"order_id": order_id} for order_id in range(20)])))

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import from_instant
 from tiffin.schema import RECORDS
+from tiffin.session import temporary_settings
 from tiffin.storage.location import Location, unique_name
 
 DEFAULT_SHARD_COUNT = 16
 
+# The Parquet row groups that a publishing task has under way share this many bytes.
+_WRITE_BUFFER_BYTES = 64 * 2**20
+# Every open file has buffers of its own besides. With more shards, Spark sorts a task's records instead.
+_MAX_OPEN_FILES = 64
+
 
 def shard_of(partition_key: Column | str, shard_count: int) -> Column:
     """The shard for a routing key: the first 32 bits of its MD5, modulo the number of shards."""
@@ -43,22 +49,24 @@ class RecordLog:
         """Append messages (partition_key, payload) as one segment with a folder per shard.
 
         The records are numbered in the order of the messages and above all earlier ones, with gaps. Nothing
-        is shuffled: every task writes its own file for each shard, so a busy shard holds up no one.
+        is shuffled: every task writes its own file for each shard, so a busy shard holds up no one. It keeps
+        these files open side by side, so it need not gather and sort its records, however many they are.
         """
         draft = self.new_draft()
-        (
-            messages.withColumn("shard", shard_of("partition_key", self.shard_count))
-            .select(
-                (F.monotonically_increasing_id() + self._last_sequence_number() + 1).alias("sequence_number"),
-                F.col("shard").alias("shard_no"),
-                "partition_key",
-                from_instant(F.current_timestamp()).alias("arrived_at"),
-                "payload",
-                "shard",
-            )
-            .write.partitionBy("shard")
-            .parquet(draft.path)
+        records = messages.withColumn("shard", shard_of("partition_key", self.shard_count)).select(
+            (F.monotonically_increasing_id() + self._last_sequence_number() + 1).alias("sequence_number"),
+            F.col("shard").alias("shard_no"),
+            "partition_key",
+            from_instant(F.current_timestamp()).alias("arrived_at"),
+            "payload",
+            "shard",
         )
+        open_files = min(self.shard_count, _MAX_OPEN_FILES)
+        writer = records.write.option("parquet.block.size", _WRITE_BUFFER_BYTES // open_files).partitionBy("shard")
+        # Spark starts to sort as soon as this number is reached, not when it is exceeded.
+        settings = {"spark.sql.maxConcurrentOutputFileWriters": str(open_files + 1)}
+        with temporary_settings(messages.sparkSession, settings):
+            writer.parquet(draft.path)
         self.add_segment(draft)
 
     def new_draft(self) -> Location:
