@@ -9,8 +9,20 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import assert_same_rows, at, csv_lines, executed_plan, frame, record, rows_on_disk, tuples, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    csv_lines,
+    executed_plan,
+    frame,
+    record,
+    rows_on_disk,
+    shuffles_of,
+    tuples,
+    values,
+)
 from tiffin.schema import CUSTOMERS, ORDERS, RECORDS, RESTAURANTS
+from tiffin.session import temporary_settings
 from tiffin.sources.extracts import BAD_LINE_SCHEMA
 from tiffin.sources.tables import read_dimensions, read_table
 from tiffin.storage.append_table import AppendTable
@@ -24,7 +36,7 @@ from tiffin.warehouse.dimension_changes import DimensionHistory, merge_extract
 from tiffin.warehouse.erasure import closed_accounts, erase_customers
 from tiffin.warehouse.placeholders import add_placeholders
 from tiffin.warehouse.reconciliation import backfill, reconcile
-from tiffin.warehouse.wide_orders import store_wide_orders
+from tiffin.warehouse.wide_orders import store_wide_orders, wide_orders
 
 
 @pytest.fixture
@@ -75,6 +87,14 @@ def test_the_wide_table_replaces_an_earlier_run(spark, folder, awkward_data, fac
     assert "PartitionFilters: [isnotnull(order_day" in executed_plan(wide.where("order_day = '2025-12-01'"))
 
 
+def test_the_wide_table_shuffles_orders_once_when_no_dimension_may_be_broadcast(spark, folder, awkward_data, fact):
+    dimensions = read_dimensions(spark, awkward_data)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffles_of(wide_orders(fact, dimensions), "order_status") == 1
+        days = values(store_wide_orders(fact, dimensions, Warehouse.in_workspace(folder)), "order_day")
+    assert len(list(Path(folder.path).rglob("*.parquet"))) <= len(days) + spark.sparkContext.defaultParallelism
+
+
 def test_merging_an_extract_again_changes_nothing(spark, folder, awkward_data, quarantine):
     table = VersionedTable(folder / "customers", CUSTOMERS.schema)
     lines = read_table(spark, awkward_data, CUSTOMERS.extract)

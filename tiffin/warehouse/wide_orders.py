@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.functions.orders import amount_paid
 from tiffin.functions.times import day_of
+from tiffin.operators.parts import PART, Parts, part_count
 from tiffin.schema import CUSTOMERS, DRIVERS, ORDERS, RESTAURANTS, Dimension
 from tiffin.sources.tables import read_dimensions, read_table
 from tiffin.storage.workspace import new_workspace
 from tiffin.warehouse.catalog import Warehouse
-from tiffin.warehouse.members import with_attributes
+from tiffin.warehouse.members import member_attributes
 
 REPORTED_ATTRIBUTES = {
     CUSTOMERS: ("customer_name", "registration_date"),
@@ -22,17 +24,21 @@ REPORTED_ATTRIBUTES = {
 
 
 def wide_orders(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Each distinct fact row exactly once, with its total amount and the attributes of its three members."""
-    orders = fact.distinct().withColumn("total_amount", amount_paid())
+    """Each distinct fact row exactly once, with its total amount and the attributes of its three members.
+
+    The orders are shuffled once, while they are still narrow, and come out lying together by day.
+    """
+    by_day = Parts(fact, part_count(fact), F.unix_date(day_of("order_date")))
+    orders = by_day.deal(by_day.thinned(fact)).distinct().withColumn("total_amount", amount_paid())
     for dimension, attributes in REPORTED_ATTRIBUTES.items():
-        orders = with_attributes(orders, dimensions[dimension], dimension, *attributes)
-    return orders
+        orders = by_day.lookup(orders, member_attributes(dimensions[dimension], dimension, *attributes), dimension.key)
+    return orders.drop(PART)
 
 
 def store_wide_orders(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Publish the catalog table wide_orders, partitioned by order_day. It replaces an earlier run once complete."""
     orders = wide_orders(fact, dimensions).withColumn("order_day", day_of("order_date"))
-    return warehouse.publish("wide_orders", orders, partition_by="order_day")
+    return warehouse.publish("wide_orders", orders, partition_by="order_day", rebalance=False)
 
 
 def build_wide_orders(spark: SparkSession, data_dir: str) -> DataFrame:
