@@ -17,8 +17,9 @@ from tests.support import assert_same_rows, executed_plan, shuffles_of, tuples,
 from tiffin.operators.components import connected_components
 from tiffin.operators.edit_distance import similar_texts
 from tiffin.operators.groups import repeat_rows, top_per_key
+from tiffin.operators.hot_keys import SHARES, HotKeys
 from tiffin.operators.id_sets import id_set, without_ids
-from tiffin.operators.intervals import overlapping_pairs
+from tiffin.operators.intervals import concurrency, overlapping_pairs
 from tiffin.operators.joins import fits_broadcast, lookup
 from tiffin.operators.running import max_of, sum_of, with_position, with_preceding
 from tiffin.operators.set_similarity import most_similar_sets
@@ -59,6 +60,15 @@ def test_lookup_splits_a_hot_key_when_nothing_may_be_broadcast(spark, skewed):
         assert "skew=true" in executed_plan(joined)
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_hot_key_gets_shares_in_proportion_to_its_rows(skewed, hot_key):
+    rows = skewed.replace(0, hot_key, "key")
+    marked = HotKeys(rows, "key").with_shares(rows, "key").select("key", SHARES)
+    shares = dict(tuples(marked.distinct()))
+    assert shares[hot_key] == 27
+    assert sum(count == 1 for count in shares.values()) > 990
+
+
 def test_broadcast_check_counts_the_bytes_of_texts(spark):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         assert fits_broadcast(spark.range(10).selectExpr("id", "'short' AS text"))
@@ -169,6 +179,37 @@ def test_overlaps_of_intervals_from_a_minute_to_millennia(table):
     assert_same_rows(actual, expected)
 
 
+def test_concurrency_of_hot_quiet_and_null_keys_with_ties_and_copies(table):
+    random = Random(6)
+    rows = []
+    for key in [0] * 600 + [None] * 3 + [*range(1, 100)] * 5:
+        # Clocks in the session's zone go forward that night.
+        start = datetime(2025, 3, 9, 1, 45, 0, random.choice([0, 0, 1])) + timedelta(minutes=5 * random.randrange(9))
+        rows.append((key, start, start + timedelta(minutes=random.choice([*[5, 10] * 9, 1, 3000, 2**31 - 1]))))
+    expected = []
+    for key in {row[0] for row in rows}:
+        spans = sorted(row[1:] for row in rows if row[0] == key)
+        fewest, peak_at = min((-sum(start <= at < end for start, end in spans), at) for at, _ in spans)
+        busy, reached = timedelta(), datetime.min
+        for start, end in spans:
+            busy += max(end - max(start, reached), timedelta())
+            reached = max(reached, end)
+        expected.append((key, len(spans), -fewest, peak_at, busy.total_seconds()))
+    intervals = table("key starts_at ends_at", [(row[0], *map(str, row[1:])) for row in rows]).withColumns(
+        {name: F.col(name).cast("timestamp_ntz") for name in ("starts_at", "ends_at")}
+    )
+    assert_same_rows(concurrency(intervals, "key"), expected)
+    assert concurrency(intervals.limit(0), "key").isEmpty()
+
+
+def test_concurrency_shuffles_starts_and_ends_apart_only_for_hot_keys(skewed):
+    start = F.expr("TIMESTAMP_NTZ '2025-12-01' + id % 10000 * INTERVAL 1 MINUTE")
+    intervals = skewed.withColumns({"starts_at": start, "ends_at": start + F.expr("INTERVAL 30 MINUTES")})
+    quiet = concurrency(intervals.where("key != 0"), "key")
+    assert (shuffles_of(quiet, "starts_at"), shuffles_of(quiet, "step")) == (1, 0)
+    assert shuffles_of(concurrency(intervals, "key"), "step") == 1
+
+
 def test_exact_id_set_at_word_boundaries_and_extremes(table):
     members, others = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1], [-63, 1, 62, 65, 127, 2**63 - 2]
     ids = id_set(table("id", [(value,) for value in (*members, 0, None)]), "id")

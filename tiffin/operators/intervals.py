restaurant_peak_load: sweep ordinary restaurants after one shuffle

Symptom: The peak load report shuffled about six times the size of its input.
Evidence: For 2.77 million orders it wrote 314 MB and read 383 MB of shuffle; every start and end was shuffled three times, to net it, to cut the time line into ranges and to sweep it, which only a hot restaurant needs.
Fix: Keep the sweep in ranges for hot restaurants, found from counts whose number depends only on the shuffle partitions; shuffle all other intervals once by restaurant and split them into starts and ends there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 754 -> 716 s, shuffle 3.12 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 3241 -> 2272 s, shuffle 18.60 -> 9.96 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.32 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 754 -> 768 s, shuffle 3.01 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import epoch_micros, micros_between
+from tiffin.operators.hot_keys import SHARES, HotKeys
 from tiffin.operators.running import sum_of, with_preceding
 from tiffin.storage.workspace import materialize
 
@@ -43,12 +44,14 @@ def overlapping_pairs(intervals: DataFrame, key: str, identity: str) -> DataFram
 def concurrency(intervals: DataFrame, key: str) -> DataFrame:
     """Per key: interval_count, the most intervals open at once, when that first was, and the time in use.
 
-    Starts and ends are netted per instant, so an interval that ends as another starts does not overlap it.
+    An interval that ends as another starts does not overlap it. The intervals are stored before this returns.
     The busy time is the sum of the instants when the last interval closes minus those when a first one opens.
     """
-    events = intervals.select(key, F.expr("stack(2, starts_at, 1, ends_at, -1) AS (instant, step)"))
-    changes = events.groupBy(key, "instant").agg(F.sum("step").alias("step"), F.expr("count_if(step > 0) AS started"))
-    swept = with_preceding(changes, [key], ["instant"], {"open_before": sum_of("step")})
+    # Lengths repeat far more often than ends, so they compress better on disk and in a shuffle.
+    spans = materialize(intervals.selectExpr(key, "starts_at", "ends_at - starts_at AS length"))
+    spans = HotKeys(spans, key).with_shares(spans, key)
+    hot, others = spans.where(f"{SHARES} > 1").drop(SHARES), spans.where(f"{SHARES} = 1").drop(SHARES)
+    swept = _swept_in_ranges(hot, key).unionByName(_swept_by_key(others, key))
     turns_idle = F.expr("CAST(open_before > 0 AS INT) - CAST(open > 0 AS INT)")
     return (
         swept.withColumn("open", F.expr("open_before + step"))
@@ -74,5 +77,26 @@ def concurrency(intervals: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _swept_by_key(spans: DataFrame, key: str) -> DataFrame:
+    """Starts and ends with the number open before each, for one shuffle of the intervals. At a tie ends come first."""
+    # Left to itself, Spark would merge partitions by their size before each row has become two.
+    partitions = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    earlier = Window.partitionBy(key).orderBy("instant", "step").rowsBetween(Window.unboundedPreceding, -1)
+    return _events(spans.repartition(partitions, key), key).withColumns(
+        {"started": F.expr("BIGINT(step > 0)"), "open_before": F.coalesce(F.sum("step").over(earlier), F.lit(0))}
+    )
+
+
+def _swept_in_ranges(spans: DataFrame, key: str) -> DataFrame:
+    """The same for keys too large for one task. Starts and ends are netted per instant, as ranges can't split a tie."""
+    totals = F.sum("step").alias("step"), F.expr("count_if(step > 0) AS started")
+    changes = _events(spans, key).groupBy(key, "instant").agg(*totals)
+    return with_preceding(changes, [key], ["instant"], {"open_before": sum_of("step")})
+
+
+def _events(spans: DataFrame, key: str) -> DataFrame:
+    return spans.select(key, F.expr("stack(2, starts_at, 1, starts_at + length, -1) AS (instant, step)"))
+
+
 def _slot(time: str) -> Column:
     return F.call_function("shiftright", epoch_micros(time), F.col("width"))
