@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations
@@ -17,7 +18,7 @@ from tests.support import assert_same_rows, executed_plan, shuffles_of, tuples,
 from tiffin.operators.components import connected_components
 from tiffin.operators.edit_distance import similar_texts
 from tiffin.operators.groups import repeat_rows, top_per_key
-from tiffin.operators.hot_keys import SHARES, HotKeys
+from tiffin.operators.hot_keys import SHARES, HotKeys, lookup_distinct
 from tiffin.operators.id_sets import id_set, without_ids
 from tiffin.operators.intervals import concurrency, overlapping_pairs
 from tiffin.operators.joins import fits_broadcast, lookup
@@ -69,6 +70,24 @@ def test_a_hot_key_gets_shares_in_proportion_to_its_rows(skewed, hot_key):
     assert sum(count == 1 for count in shares.values()) > 990
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_lookup_of_distinct_rows_spreads_a_hot_key_in_its_one_shuffle(spark, skewed, hot_key):
+    rows = skewed.union(skewed.where("id % 5 = 0")).replace(0, hot_key, "key")
+    names = spark.range(500).selectExpr("INT(nullif(id, 7)) AS key", "STRING(id) AS name")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup_distinct(rows, names, "key", ["id"])
+        assert shuffles_of(joined, "id") == 1
+        assert_same_rows(joined, lookup(rows.distinct(), names, "key"))
+        assert max(values(joined.withColumn("task", F.spark_partition_id()), "task").values()) < 12_000
+
+
+def test_lookup_of_distinct_rows_combines_a_mass_of_copies_before_it_shuffles(spark, skewed):
+    rows = skewed.selectExpr("key", "IF(key = 0, 0, id) AS id")
+    joined = lookup_distinct(rows, spark.range(500).selectExpr("id AS key", "STRING(id) AS name"), "key", ["id"])
+    assert re.search(r"Exchange .*\n.*HashAggregate", executed_plan(joined))
+    assert joined.count() == 40_001
+
+
 def test_broadcast_check_counts_the_bytes_of_texts(spark):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         assert fits_broadcast(spark.range(10).selectExpr("id", "'short' AS text"))

orders_with_restaurant_version: shuffle each table once

Symptom: Joining orders to restaurant versions shuffled about five times the size of its input.
Evidence: For 2.77 million orders it wrote and read 304 MB of shuffle; orders and extracts each moved once to drop repeated rows (124 and 24 MB) and again by restaurant (122 and 28 MB).
Fix: Drop repeated rows in the shuffle by restaurant; a narrow counting pass finds hot restaurants, which are spread over tasks, and masses of copies, which are still combined first. Only the hot buckets, their totals and the extract dates are marked for broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 693 -> 811 s, shuffle 3.12 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.95 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 2657 -> 2238 s, shuffle 19.12 -> 9.09 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 5.68 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 674 -> 704 s, shuffle 3.27 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.93 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +28,18 @@ class HotKeys:
     def __init__(self, table: DataFrame, *keys: str) -> None:
         all_shares = _SHARES_PER_TASK * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._bucket_count = _BUCKETS_PER_SHARE * all_shares
+        self._types = dict(table.dtypes)
         buckets = table.unpivot([], [self._bucket(key).alias(key) for key in keys], "_key", "_bucket")
-        shares = F.ceil(F.col("count") * all_shares / F.sum("count").over(Window.partitionBy("_key")))
-        sized = buckets.groupBy("_key", "_bucket").count().select("_key", "_bucket", shares.alias(SHARES))
+        counts = buckets.groupBy("_key", "_bucket").count()
+        totals = counts.groupBy("_key").agg(F.sum("count").alias("total"))
+        shares = F.ceil(F.col("count") * all_shares / F.col("total"))
+        sized = lookup(counts, F.broadcast(totals), "_key").select("_key", "_bucket", shares.alias(SHARES))
         self._hot = materialize(sized.where(f"{SHARES} > 1"))
 
+    def any_in(self, key: str) -> bool:
+        """Whether a column has a hot value."""
+        return not self._hot_buckets(key).isEmpty()
+
     def with_shares(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the column ``SHARES``: how many shares of the table the row's key fills, which is 1 unless it is hot."""
         marked = lookup(rows.withColumn("_bucket", self._bucket(key)), F.broadcast(self._hot_buckets(key)), "_bucket")
@@ -40,4 +49,30 @@ class HotKeys:
         return self._hot.where(F.col("_key") == key).drop("_key")
 
     def _bucket(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self._bucket_count))
+        """Equal values hash alike only in the same type, so those of other tables are given this table's."""
+        return F.pmod(F.xxhash64(F.col(key).try_cast(self._types[key])), F.lit(self._bucket_count))
+
+
+def lookup_distinct(rows: DataFrame, per_key: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
+    """``lookup`` by an integer key for the distinct rows of a stored table, which are shuffled once instead of twice.
+
+    Copies meet in the join's own shuffle and sort, and are dropped there. A hot key is spread over its shares by
+    a hash of the whole row. That cannot spread a mass of copies, so they are combined in a shuffle of their own if
+    many rows agree in ``identity``, a few columns that tell most rows apart. The result does not depend on those.
+    """
+    hot = HotKeys(rows.select(key, F.xxhash64(*identity).alias("_identity")), key, "_identity")
+    if hot.any_in("_identity"):
+        return lookup(rows.distinct(), per_key, key)
+
+    own_share = F.pmod(F.xxhash64(*rows.columns), F.col(SHARES))
+    every_share = F.explode(F.sequence(F.lit(0), F.col(SHARES) - 1))
+    spread = hot.with_shares(rows, key).withColumn("_share", own_share).drop(SHARES)
+    entries = hot.with_shares(per_key, key).withColumn("_share", every_share).drop(SHARES)
+
+    # What a null-safe join hashes and sorts by. Rows that arrive this way are neither shuffled nor sorted again.
+    join_keys = [part for name in (key, "_share") for part in (F.coalesce(name, F.lit(0)), F.isnull(name))]
+    ordered = spread.repartition(*join_keys).sortWithinPartitions(*join_keys, *rows.columns)
+    row = F.struct(*rows.columns)
+    is_copy = F.lag(row).over(Window.partitionBy(*join_keys).orderBy(*rows.columns)).eqNullSafe(row)
+    distinct = ordered.withColumn("_is_copy", is_copy).where("NOT _is_copy")
+    return lookup(distinct, entries, key, "_share").drop("_share", "_is_copy")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.operators.groups import first_per_key
+from tiffin.operators.hot_keys import HotKeys, lookup_distinct
 from tiffin.operators.joins import lookup
 from tiffin.schema import ORDERS, RESTAURANT_SNAPSHOTS, RESTAURANTS, Dimension
 from tiffin.sources.tables import read_table
@@ -23,7 +24,9 @@ def versions_from_snapshots(snapshots: DataFrame, dimension: Dimension) -> DataF
     """
     key, attributes = dimension.key, dimension.columns[1:]
     known = snapshots.where(f"{key} IS NOT NULL")
-    members = first_per_key(known, [key, "snapshot_date"], list(map(F.asc_nulls_last, attributes)))
+    # One shuffle by id serves all steps, unless an id is repeated so often that it must be cut down before it moves.
+    by_id = known if HotKeys(known, key).any_in(key) else known.repartition(key)
+    members = first_per_key(by_id, [key, "snapshot_date"], list(map(F.asc_nulls_last, attributes)))
     # One row per extract, and below that at most one per extract for each member.
     next_extract = F.lead("snapshot_date").over(Window.orderBy("snapshot_date"))
     extracts = known.select("snapshot_date").distinct().withColumn("held_until", next_extract)
@@ -32,7 +35,7 @@ def versions_from_snapshots(snapshots: DataFrame, dimension: Dimension) -> DataF
     follows_on = F.lag("held_until").over(history).eqNullSafe(F.col("snapshot_date"))
     continues = follows_on & F.lag(row).over(history).eqNullSafe(row)
     return (
-        lookup(members, extracts, "snapshot_date")
+        lookup(members, F.broadcast(extracts), "snapshot_date")
         .withColumn("begins", ~continues)
         .withColumn("valid_from", F.max(F.when(F.col("begins"), F.col("snapshot_date"))).over(history))
         .groupBy(*dimension.columns, "valid_from")
@@ -40,19 +43,21 @@ def versions_from_snapshots(snapshots: DataFrame, dimension: Dimension) -> DataF
     )
 
 
-def with_version(orders: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
+def with_version(orders: DataFrame, versions: DataFrame, dimension: Dimension, distinct: bool = False) -> DataFrame:
     """Add the attributes and dates of the member's version on the day of each order; nulls if none covers it.
 
     A member has at most one version per extract, so they travel as one short list per key.
+    With ``distinct``, equal orders count once, which costs less than dropping them first.
     """
     version = F.struct(*dimension.columns[1:], "valid_from", "valid_to")
     per_member = versions.groupBy(dimension.key).agg(F.collect_list(version).alias("versions"))
     covers = "v.valid_from <= DATE(order_date) AND nvl(DATE(order_date) < v.valid_to, true)"
-    return (
-        lookup(orders, per_member, dimension.key)
-        .withColumn("version", F.expr(f"get(filter(versions, v -> {covers}), 0)"))
-        .select(*orders.columns, "version.*")
-    )
+    if distinct:
+        joined = lookup_distinct(orders, per_member, dimension.key, identity=[ORDERS.key, "order_date"])
+    else:
+        joined = lookup(orders, per_member, dimension.key)
+    valid = F.expr(f"get(filter(versions, v -> {covers}), 0)")
+    return joined.withColumn("version", valid).select(*orders.columns, "version.*")
 
 
 def orders_with_restaurant_version(spark: SparkSession, data_dir: str, loaded_on: date = LAST_LOAD_DAY) -> DataFrame:
@@ -61,4 +66,4 @@ def orders_with_restaurant_version(spark: SparkSession, data_dir: str, loaded_on
     versions = versions_from_snapshots(
         read_table(spark, data_dir, RESTAURANT_SNAPSHOTS).unionByName(loaded), RESTAURANTS
     )
-    return with_version(read_table(spark, data_dir, ORDERS).distinct(), versions, RESTAURANTS)
+    return with_version(read_table(spark, data_dir, ORDERS), versions, RESTAURANTS, distinct=True)
