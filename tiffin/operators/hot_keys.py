orders_with_restaurant_version: leave room for hot restaurants

Symptom: On large tables the single shuffle needed more memory in a task than the two it replaced.
Evidence: The event log for 27.7 million orders shows 118 MB against 101 MB, as a hot restaurant's rows now share the ordinary partitions.
Fix: Use twice the session's shuffle partitions for this join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 693 -> 811 s, shuffle 3.12 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.95 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 2657 -> 2238 s, shuffle 19.12 -> 9.09 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 5.68 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 674 -> 704 s, shuffle 3.27 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.93 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -71,7 +71,9 @@ def lookup_distinct(rows: DataFrame, per_key: DataFrame, key: str, identity: Seq
 
     # What a null-safe join hashes and sorts by. Rows that arrive this way are neither shuffled nor sorted again.
     join_keys = [part for name in (key, "_share") for part in (F.coalesce(name, F.lit(0)), F.isnull(name))]
-    ordered = spread.repartition(*join_keys).sortWithinPartitions(*join_keys, *rows.columns)
+    # Hot keys get no tasks of their own here, so the partitions are halved to leave room for their shares.
+    partitions = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = spread.repartition(partitions, *join_keys).sortWithinPartitions(*join_keys, *rows.columns)
     row = F.struct(*rows.columns)
     is_copy = F.lag(row).over(Window.partitionBy(*join_keys).orderBy(*rows.columns)).eqNullSafe(row)
     distinct = ordered.withColumn("_is_copy", is_copy).where("NOT _is_copy")
